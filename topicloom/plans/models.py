@@ -25,7 +25,7 @@ def select_covariance_bic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose full, diagonal or tied covariance for the embeddings: fit each and compare BIC."""
     start = Mixture.from_means(tables.saved_model(spark, data_dir, EMBEDDING_MODEL).means)
     vectors = spread(tables.word_vectors(spark, data_dir))
-    return selection.select_covariance_bic(vectors, start).report.drop("n_rows")
+    return selection.select_covariance_bic(vectors, start, FIXED_PASSES).report.drop("n_rows")
 
 
 def fit_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
