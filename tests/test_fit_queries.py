@@ -18,6 +18,11 @@ def per_dimension(model, *extra):
     ]
 
 
+def from_flat(result):
+    rows = np.array(sorted(rows_of(result)))
+    return bf.Model(rows[:, 1], rows[:, 2:4], rows[:, [4, 5, 5, 6]].reshape(41, 2, 2))
+
+
 def saved_models(folder, key):
     records = json_lines(folder)
     return {n: bf.to_model([r for r in records if r[key] == n]) for n in {r[key] for r in records}}
@@ -197,6 +202,16 @@ def test_random_restarts_differ_improve_and_mark_the_best(spark, data_dir, local
     assert len(set(before)) == 5 and (np.array(after) > before).all()
 
 
+def test_the_floor_merges_wide_topics_whatever_the_start(spark, data_dir, local):
+    report = {row[:2]: row[3:] for row in rows_of(models.diagnose_collapse(spark, data_dir))}
+    points = local.vectors.matrix
+    one_cluster = bf.log_likelihood(points, bf.em_pass(points, bf.spherical(points[:1]), "diag")[0])
+    for start in ("random", "kmeans"):
+        assert report[start, True] == pytest.approx((one_cluster, 0.0), abs=1e-6, rel=1e-6)
+        total, separation = report[start, False]
+        assert total > one_cluster and separation > 0.2
+
+
 def test_holdout_likelihood(spark, data_dir, local):
     early = np.array(local.points["exported_at"]) < datetime(2025, 3, 1)
     train, test, expected = local.points.matrix[early], local.points.matrix[~early], []
@@ -208,9 +223,7 @@ def test_holdout_likelihood(spark, data_dir, local):
 
 
 def test_online_fit_explains_the_points_better_than_its_start(spark, data_dir, local):
-    rows = np.array(sorted(rows_of(streams.stream_online_fit(spark, data_dir))))
-    model = bf.Model(rows[:, 1], rows[:, 2:4], rows[:, [4, 5, 5, 6]].reshape(41, 2, 2))
-    points = local.points.matrix
+    model, points = from_flat(streams.stream_online_fit(spark, data_dir)), local.points.matrix
     assert model.weights.sum() == pytest.approx(1)
     assert bf.log_likelihood(points, model) > bf.log_likelihood(points, local.start)
 
@@ -238,6 +251,12 @@ def test_init_random_groups(spark, data_dir, local):
     assert_same_rows(groups, expected)
 
 
+def test_init_kmeans_starts_better_than_a_single_gaussian(spark, data_dir, local):
+    model, points = from_flat(starts.init_kmeans(spark, data_dir)), local.points.matrix
+    assert model.weights.sum() == pytest.approx(1)
+    assert bf.log_likelihood(points, model) > bf.log_likelihood(points, bf.single_gaussian(points))
+
+
 def lloyd_pass(points, centres):
     """The report rows of the centres as they are, and where the pass moves them."""
     squares = ((points[:, None] - centres) ** 2).sum(axis=2)

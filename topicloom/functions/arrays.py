@@ -36,6 +36,6 @@ def to_lists(values: np.ndarray) -> pa.Array:
 
 def row_chunks(matrix: np.ndarray, cells_per_row: int) -> Iterator[np.ndarray]:
     """Runs of rows whose working arrays fit the cache. An empty matrix is one empty run."""
-    step = max(64, CACHE_CELLS // cells_per_row)
+    step = 64 * max(1, CACHE_CELLS // (64 * cells_per_row))
     for start in range(0, max(len(matrix), 1), step):
         yield matrix[start : start + step]

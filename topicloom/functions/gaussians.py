@@ -3,8 +3,13 @@
 Results have one row per component and one column per point.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+
 import numpy as np
 
+from topicloom.functions.arrays import row_chunks
 from topicloom.mixture import Mixture
 
 # Eigenvalues up to this fraction of a covariance's largest count as zero.
@@ -20,6 +25,8 @@ NARROW_WIDTH = 8
 _LARGEST_CANCELLED = 1e5
 # exp() slows down tenfold where its result underflows.
 _LOWEST_EXPONENT = -700.0
+# Stands in for minus infinity, which a matrix product could turn into NaN.
+_LOG_OF_ZERO = -1e300
 
 
 class Gaussians:
@@ -27,7 +34,7 @@ class Gaussians:
 
     Narrow, diagonal and tied models are multiplied out about one origin, so that one matrix
     product scores all components. The others, and ``sharp`` components, which are too tight for
-    their distance from that origin, are scored one by one about their own means.
+    their distance from that origin, whiten the points one by one.
 
     With a ``cutoff``, directions of negligible variance are ignored: distance along them costs
     nothing, and the normalising constant still uses the full width.
@@ -37,8 +44,8 @@ class Gaussians:
         whitening, log_determinants, self.ranks = _factorise(model.covariances, cutoff)
         self.k, self.width = model.k, model.width
         self.log_constants = -0.5 * (model.width * np.log(2 * np.pi) + log_determinants)
-        with np.errstate(divide="ignore"):
-            self.log_weights = np.log(model.weights)
+        self.log_weights = np.full(model.k, _LOG_OF_ZERO)
+        np.log(model.weights, out=self.log_weights, where=model.weights > 0)
         self.origin = np.median(model.means, axis=0)
         offsets = model.means - self.origin
         precisions = whitening.mT @ whitening
@@ -56,39 +63,48 @@ class Gaussians:
             linear = np.einsum("kij,kj->ki", precisions, offsets)
             constant = (linear * offsets).sum(axis=1, keepdims=True)
             self._coefficients = np.hstack([constant, -2 * linear, quadratic])
-        one_by_one = np.flatnonzero(self.sharp | (quadratic is None))
-        self._one_by_one = [(k, model.means[k], whitening[k]) for k in one_by_one]
+        self._one_by_one = np.flatnonzero(self.sharp | (quadratic is None))
+        affine = np.concatenate([-whitening @ offsets[:, :, None], whitening], axis=2)
+        self._affine_whitening = affine[self._one_by_one]
+
+    def chunks(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """Runs of points that are scored within the cache."""
+        return row_chunks(points, self.k + 2 * self.width)
 
     def squared_distances(self, points: np.ndarray) -> np.ndarray:
         """Squared Mahalanobis distances from each component's mean."""
-        distances = self._scaled_distances(points, 1.0)
+        distances = self._scaled_distances(points, 1.0, np.zeros(self.k))
         return distances.clip(0.0, np.inf, out=distances)
 
     def log_terms(self, points: np.ndarray) -> np.ndarray:
         """The natural log of each component's weight times density."""
-        terms = self._scaled_distances(points, -0.5)
-        terms += (self.log_constants + self.log_weights)[:, None]
-        return terms
+        return self._scaled_distances(points, -0.5, self.log_constants + self.log_weights)
 
-    def _scaled_distances(self, points: np.ndarray, scale: float) -> np.ndarray:
+    def _scaled_distances(self, points: np.ndarray, scale: float, shift: np.ndarray) -> np.ndarray:
+        columns = with_ones(points, self.origin)
         if self._coefficients is None:
             result = np.empty((self.k, len(points)))
         else:
-            result = (scale * self._coefficients) @ self._monomials(points)
-        for k, mean, whitening in self._one_by_one:
-            whitened = whitening @ (points - mean).T
-            result[k] = scale * np.einsum("in,in->n", whitened, whitened)
+            coefficients = scale * self._coefficients
+            coefficients[:, 0] += shift
+            result = coefficients @ np.concatenate([columns, self._products(columns[1:])])
+        for k, whitening in zip(self._one_by_one, self._affine_whitening):
+            whitened = whitening @ columns
+            result[k] = scale * np.einsum("in,in->n", whitened, whitened) + shift[k]
         return result
 
-    def _monomials(self, points: np.ndarray) -> np.ndarray:
-        shifted = np.subtract(points.T, self.origin[:, None], order="C")
+    def _products(self, columns: np.ndarray) -> np.ndarray:
         if self.width <= NARROW_WIDTH:
-            products = coordinate_products(shifted)
-        elif self._tied_whitening is None:
-            products = shifted**2
-        else:
-            products = (self._tied_whitening @ shifted) ** 2
-        return np.concatenate([np.ones((1, len(points))), shifted, products])
+            return coordinate_products(columns)
+        return (columns if self._tied_whitening is None else self._tied_whitening @ columns) ** 2
+
+
+def with_ones(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """One column per point: a 1, then its coordinates measured from ``origin``."""
+    columns = np.empty((1 + len(origin), len(points)))
+    columns[0] = 1.0
+    np.subtract(points.T, origin[:, None], out=columns[1:])
+    return columns
 
 
 def coordinate_products(columns: np.ndarray) -> np.ndarray:
@@ -125,8 +141,8 @@ def _invert_triangles(lower: np.ndarray) -> np.ndarray:
     return inverses
 
 
-def memberships(log_terms: np.ndarray, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's share of its point's total, and the log of that total, without underflow.
+def scaled_terms(log_terms: np.ndarray, floor: float = 0.0) -> tuple[np.ndarray, ...]:
+    """Terms scaled per point so that they cannot underflow, their totals, and the true log-totals.
 
     ``floor`` is added to every term first. ``log_terms`` is overwritten.
     """
@@ -138,8 +154,13 @@ def memberships(log_terms: np.ndarray, floor: float = 0.0) -> tuple[np.ndarray,
     if floor:
         terms += np.exp(np.log(floor) - top)
     totals = terms.sum(axis=0)
-    terms *= 1 / totals
-    return terms, top + np.log(totals)
+    return terms, totals, top + np.log(totals)
+
+
+def memberships(log_terms: np.ndarray, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's share of its point's total, and the log of that total; see ``scaled_terms``."""
+    terms, totals, log_totals = scaled_terms(log_terms, floor)
+    return np.divide(terms, totals, out=terms), log_totals
 
 
 def reported_exp(logs: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
+from topicloom.functions.arrays import to_lists, to_matrix
 from topicloom.functions.gaussians import (
     EIGENVALUE_CUTOFF,
     TRAINING_FLOOR,
@@ -65,7 +65,7 @@ def mixture_scores(
     @F.arrow_udf(", ".join(f"{name} {MEASURES[name]}" for name in measures))
     def score_batch(vectors: pa.Array) -> pa.Array:
         pieces = {name: [] for name in measures}
-        for points in row_chunks(to_matrix(vectors, gaussians.width), gaussians.k):
+        for points in gaussians.chunks(to_matrix(vectors, gaussians.width)):
             scores = _Scores(gaussians, points, floor)
             for name in measures:
                 pieces[name].append(getattr(scores, name).T)

@@ -110,6 +110,12 @@ class Mixture:
         """One row per component, in ``MODEL_SCHEMA``."""
         return spark.createDataFrame(self.to_arrow())
 
+    def separation(self) -> float:
+        """The share of the mixture's total variance that lies between its components' means."""
+        between = self.weights @ ((self.means - self.weights @ self.means) ** 2).sum(axis=1)
+        within = self.weights @ np.trace(self.covariances, axis1=1, axis2=2)
+        return float(between / (between + within))
+
     def diagonal(self) -> Mixture:
         """The same model with every covariance between two different dimensions set to 0."""
         return Mixture(self.weights, self.means, self.covariances * np.eye(self.width))

@@ -58,8 +58,8 @@ class PointBlocks:
                 work[groups[slot] if groups else 0][slot] = statistics[slot]
             partials = self._blocks.mapInArrow(partial(_partial_sums, work, self.width), _TAGGED)
             partial_bytes = sum(totals[slot].nbytes for slot in slots)
-            for slot, doubles in self._merge(partials, partial_bytes).collect():
-                totals[slot] += np.frombuffer(doubles)
+            for slot, sums in _unpack(self._merge(partials, partial_bytes).toArrow().to_batches()):
+                totals[slot] += sums
         return totals
 
     def _merge(self, partials: DataFrame, partial_bytes: int) -> DataFrame:

@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicloom.functions.arrays import row_chunks
-from topicloom.functions.gaussians import Gaussians, memberships
+from topicloom.functions.gaussians import Gaussians, scaled_terms
 from topicloom.mixture import Mixture
 from topicloom.operators.blocks import PointBlocks, point_blocks
 from topicloom.operators.moments import EMSettings, Expectation, Moments
@@ -107,8 +106,8 @@ class _LogLikelihood:
         self._gaussians = Gaussians(fit.model, fit.settings.cutoff)
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        terms = map(self._gaussians.log_terms, row_chunks(points, self._gaussians.k))
-        return np.array([sum(memberships(chunk)[1].sum() for chunk in terms)])
+        terms = map(self._gaussians.log_terms, self._gaussians.chunks(points))
+        return np.array([sum(scaled_terms(chunk)[2].sum() for chunk in terms)])
 
 
 def final_log_likelihoods(blocks: PointBlocks, fits: Sequence[Fit]) -> list[float]:

@@ -40,6 +40,7 @@ class Lookup:
         """The ``inner`` or ``left`` join of rows to the table."""
         if self.fits:
             return rows.join(F.broadcast(self.table), self.key, how)
+        rows = materialize(rows, "lookup-rows")
         hot_keys = F.broadcast(self._hot_keys(rows))
         hot_entries = F.broadcast(self.table.join(hot_keys, self.key, "semi"))
         hot = rows.join(hot_keys, self.key, "semi").join(hot_entries, self.key, how)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
+from topicloom.functions.arrays import to_lists, to_matrix
 from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, TRAINING_FLOOR, Gaussians, memberships
 from topicloom.functions.scores import mixture_scores
 from topicloom.functions.vectors import sum_vectors
@@ -93,7 +93,7 @@ def topic_overlap(points: DataFrame, model: Mixture) -> DataFrame:
     def partial_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((gaussians.k, gaussians.k))
         for batch in batches:
-            for chunk in row_chunks(to_matrix(batch["features"], gaussians.width), gaussians.k):
+            for chunk in gaussians.chunks(to_matrix(batch["features"], gaussians.width)):
                 posteriors, _ = memberships(gaussians.log_terms(chunk))
                 posteriors[posteriors < _SMALLEST_FACTOR] = 0.0
                 products += posteriors @ posteriors.T

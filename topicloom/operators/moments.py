@@ -10,23 +10,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
+from topicloom.functions.arrays import to_lists, to_matrix
 from topicloom.functions.gaussians import (
     EIGENVALUE_CUTOFF,
     NARROW_WIDTH,
     TRAINING_FLOOR,
     Gaussians,
     coordinate_products,
-    memberships,
     reported,
+    scaled_terms,
+    with_ones,
 )
 from topicloom.functions.vectors import sum_vectors
 from topicloom.mixture import COVARIANCE_TYPES, Mixture
 
 # A component with less total membership than this keeps its mean and covariance.
 MIN_MASS = 1e-9
-# Beside a mass of at least MIN_MASS, memberships below this vanish in rounding.
-_NEGLIGIBLE_MEMBERSHIP = 1e-30
+# Memberships below this fraction of a component's mass vanish in rounding.
+_NEGLIGIBLE = 1e-20
 
 _MOMENTS_SCHEMA = (
     "component int, mass double, first array<double>, second array<double>, "
@@ -121,10 +122,10 @@ class Expectation:
         k, width = model.k, model.width
         self._covariance, self._floor = settings.covariance, settings.floor
         self._gaussians = gaussians = Gaussians(model, settings.cutoff)
-        self._wide = settings.covariance == "full" and width > NARROW_WIDTH
-        self._one_by_one = gaussians.sharp | self._wide
+        one_by_one = gaussians.sharp | (settings.covariance == "full" and width > NARROW_WIDTH)
+        self._one_by_one = np.flatnonzero(one_by_one)
         self._origin = gaussians.origin * centred
-        self.centres = np.where(self._one_by_one[:, None], model.means * centred, self._origin)
+        self.centres = np.where(one_by_one[:, None], model.means * centred, self._origin)
         shapes = {"full": (k, width**2), "diag": (k, width), "tied": (1, width**2)}
         self._second_shape = shapes[settings.covariance]
         self.size = 2 + k + k * width + int(np.prod(self._second_shape))
@@ -140,37 +141,45 @@ class Expectation:
         sums = np.zeros(self.size)
         parts = self.moments(sums)
         sums[0] = len(points)
-        for chunk in row_chunks(points, self._gaussians.k):
-            shares, log_totals = memberships(self._gaussians.log_terms(chunk), self._floor)
+        for chunk in self._gaussians.chunks(points):
+            terms, totals, log_totals = scaled_terms(self._gaussians.log_terms(chunk), self._floor)
             sums[1] += log_totals.sum()
-            parts.mass[:] += shares.sum(axis=1)
-            for k in np.flatnonzero(self._one_by_one):
-                self._add_component(parts, chunk, shares[k], k)
-                shares[k] = 0.0
-            if not self._wide:
-                self._add_together(parts, chunk, shares)
+            for k in self._one_by_one:
+                self._add_component(parts, chunk, terms[k] / totals, k)
+                terms[k] = 0.0
+            if len(self._one_by_one) < len(terms):
+                self._add_together(parts, chunk, terms, totals)
         return sums
 
-    def _add_together(self, parts: Moments, points: np.ndarray, shares: np.ndarray) -> None:
-        shifted = np.subtract(points.T, self._origin[:, None], order="C")
-        parts.first[:] += shares @ shifted.T
-        if self._covariance == "diag":
-            parts.second[:] += shares @ (shifted**2).T
-        elif self._covariance == "tied":
-            parts.second[0] += ((shifted * shares.sum(axis=0)) @ shifted.T).ravel()
+    def _add_together(
+        self, parts: Moments, points: np.ndarray, terms: np.ndarray, totals: np.ndarray
+    ) -> None:
+        columns = with_ones(points, self._origin)
+        shifted = columns[1:]
+        if self._covariance == "tied":
+            sums = terms @ (columns / totals).T
+            parts.second[0] += ((shifted * (terms.sum(axis=0) / totals)) @ shifted.T).ravel()
         else:
-            parts.second[:] += shares @ coordinate_products(shifted).T
+            products = shifted**2 if self._covariance == "diag" else coordinate_products(shifted)
+            sums = terms @ (np.concatenate([columns, products]) / totals).T
+            parts.second[:] += sums[:, len(columns) :]
+        parts.mass[:] += sums[:, 0]
+        parts.first[:] += sums[:, 1 : len(columns)]
 
     def _add_component(self, parts: Moments, points: np.ndarray, share: np.ndarray, k: int) -> None:
-        rows = np.flatnonzero(share > _NEGLIGIBLE_MEMBERSHIP)
-        deviations = points[rows] - self.centres[k]
-        weighted = deviations * share[rows, None]
-        parts.first[k] += share[rows] @ deviations
+        mass = share.sum()
+        parts.mass[k] += mass
+        (rows,) = np.nonzero(share > _NEGLIGIBLE * max(mass, MIN_MASS))
+        if len(rows) == 0:
+            return
+        roots = np.sqrt(share[rows])
+        weighted = (points[rows] - self.centres[k]) * roots[:, None]
+        parts.first[k] += roots @ weighted
         if self._covariance == "diag":
-            parts.second[k] += np.einsum("ni,ni->i", weighted, deviations)
+            parts.second[k] += np.einsum("ni,ni->i", weighted, weighted)
         else:
             slot = 0 if self._covariance == "tied" else k
-            parts.second[slot] += (weighted.T @ deviations).ravel()
+            parts.second[slot] += (weighted.T @ weighted).ravel()
 
 
 class MomentPass:

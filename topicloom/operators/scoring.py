@@ -4,6 +4,8 @@ Each takes a table whose ``features`` are finite and as wide as the model, and k
 Keyword options (``cutoff``, ``floor``) are those of ``mixture_scores``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ def hard_assign(
 
 
 def log_likelihood(
-    points: DataFrame, model: Mixture, by: tuple[str, ...] = (), **options: float
+    points: DataFrame, model: Mixture, by: Sequence[str] = (), **options: float
 ) -> DataFrame:
     """How well a model fits each group of points: ``n_rows`` and their summed ``log_likelihood``."""
     scored = attach_model(points.select(*by, "features"), model, "log_likelihood", **options)

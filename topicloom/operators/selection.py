@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.gaussians import TRAINING_FLOOR
 from topicloom.mixture import COVARIANCE_TYPES, Mixture, parameter_count
 from topicloom.operators.blocks import point_blocks
 from topicloom.operators.em import Fit, final_log_likelihoods, run_fits
@@ -18,7 +19,7 @@ from topicloom.operators.kmeans import kmeans_on_portion
 from topicloom.operators.moments import EMSettings
 from topicloom.operators.sampling import DEFAULT_SEED
 from topicloom.operators.scoring import attach_models
-from topicloom.operators.seeding import init_from_clusters, init_random_groups
+from topicloom.operators.seeding import init_from_clusters, init_kmeans, init_random_groups
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,34 @@ def select_restart(
     return Selection(starts, _models(fits), chosen, _report(points.sparkSession, rows, schema))
 
 
+def diagnose_collapse(
+    points: DataFrame,
+    k: int,
+    settings: EMSettings = EMSettings(),
+    ids: Sequence[str] = (),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tell whether the start or the floor merges topics, by fitting every combination of the two.
+
+    ``separation`` is the share of the fitted mixture's variance that lies between its means. It
+    is near 0 when all topics have become the same giant cluster.
+    """
+    n_rows = points.count()
+    starts = {
+        "random": init_random_groups(points, k, max(1, min(10, n_rows // k)), ids, seed, n_rows),
+        "kmeans": init_kmeans(points, k, ids, seed),
+    }
+    fits = {
+        (name, floor > 0): Fit(start, replace(settings, floor=floor))
+        for name, start in starts.items()
+        for floor in (TRAINING_FLOOR, 0.0)
+    }
+    finals = _fit_and_score(points, fits)
+    rows = [(*key, fit.passes, finals[key], fit.model.separation()) for key, fit in fits.items()]
+    schema = "start string, floored boolean, passes int, log_likelihood double, separation double"
+    return _report(points.sparkSession, rows, schema)
+
+
 def holdout_likelihood(
     points: DataFrame,
     is_training: Column,

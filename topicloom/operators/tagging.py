@@ -1,19 +1,24 @@
 """Give stories topics from the topics of their words.
 
-A lexicon says what the model makes of each known word. It is scored once per word and joined to
-the tokens through a ``Lookup``, so the commonest words cannot pile up in one task.
+A lexicon says what the model makes of each known word. It is joined to the tokens through a
+``Lookup``, so the commonest words cannot pile up in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
+from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, NARROW_WIDTH, Gaussians, memberships
 from topicloom.functions.text import tokens
 from topicloom.functions.vectors import divide, rank_key, sum_vectors
 from topicloom.mixture import Mixture
-from topicloom.operators.lookup import Lookup
+from topicloom.operators.lookup import BROADCAST_BYTES, Lookup
 from topicloom.operators.ranking import latest, top_per_group
 from topicloom.operators.scoring import attach_model
 
@@ -22,16 +27,46 @@ TAGS_PER_STORY = 3
 
 @dataclass(frozen=True)
 class SoftLexicon:
-    """Each known ``word`` with its ``k`` ``posteriors``."""
+    """The known words, from which each one's posteriors under ``model`` follow.
+
+    An entry of ``words`` holds the ``posteriors`` themselves. For a narrow model it holds the
+    word's ``features`` instead, which are far smaller to send around and cheap to score.
+    """
 
     words: Lookup
-    k: int
+    model: Mixture
+    cutoff: float
+
+    @property
+    def is_scored(self) -> bool:
+        return "posteriors" in self.words.table.columns
+
+    def table(self) -> DataFrame:
+        """Every known ``word`` with its ``posteriors``."""
+        return self._scored(self.words.table)
+
+    def posteriors(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``word`` is known, with its ``posteriors``."""
+        return self._scored(self.words.join(rows))
+
+    def _scored(self, entries: DataFrame) -> DataFrame:
+        if self.is_scored:
+            return entries
+        return attach_model(entries, self.model, "posteriors", cutoff=self.cutoff).drop("features")
 
 
-def soft_lexicon(words: DataFrame, model: Mixture, **options: float) -> SoftLexicon:
-    """Score unique words, given with their ``features``, for soft tagging."""
-    scored = attach_model(words, model, "posteriors", **options).select("word", "posteriors")
-    return SoftLexicon(Lookup(scored, "word", value_bytes=8 * model.k), model.k)
+def soft_lexicon(
+    words: DataFrame,
+    model: Mixture,
+    cutoff: float = EIGENVALUE_CUTOFF,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> SoftLexicon:
+    """Prepare unique words, given with their ``features``, for soft tagging."""
+    entries, length = words.select("word", "features"), model.width
+    if model.width > NARROW_WIDTH:
+        entries = attach_model(entries, model, "posteriors", cutoff=cutoff).drop("features")
+        length = model.k
+    return SoftLexicon(Lookup(entries, "word", 8 * length, broadcast_bytes), model, cutoff)
 
 
 def hard_lexicon(words: DataFrame, model: Mixture, **options: float) -> Lookup:
@@ -54,14 +89,42 @@ def story_tokens(stories: DataFrame, keys: Sequence[str] = ("story_id",)) -> Dat
 def story_scores(
     stories: DataFrame, lexicon: SoftLexicon, keys: Sequence[str] = ("story_id",)
 ) -> DataFrame:
-    """Per story with a known token: ``known_tokens``, and their mean posteriors in ``scores``."""
+    """Per story with a known token: ``known_tokens``, and their mean posteriors in ``scores``.
+
+    The first of the ``keys`` tells the stories apart, and the others are carried along.
+    """
     known = lexicon.words.join(story_tokens(stories, keys))
-    sums = known.groupBy(*keys).agg(
-        F.count("*").alias("known_tokens"), sum_vectors("posteriors", lexicon.k).alias("scores")
+    known = known.select(*keys, "posteriors" if lexicon.is_scored else "features")
+    gaussians = None if lexicon.is_scored else Gaussians(lexicon.model, lexicon.cutoff)
+    fields = [f"`{name}` {kind}" for name, kind in known.dtypes[:-1]]
+    schema = ", ".join([*fields, "known_tokens bigint", "scores array<double>"])
+    runs = known.mapInArrow(partial(_sum_runs, gaussians, lexicon.model.k), schema)
+    sums = runs.groupBy(*keys).agg(
+        F.sum("known_tokens").alias("known_tokens"),
+        sum_vectors("scores", lexicon.model.k).alias("scores"),
     )
     return sums.withColumn("scores", divide("scores", F.col("known_tokens")))
 
 
+def _sum_runs(
+    gaussians: Gaussians | None, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reduce each run of one story's tokens to a row of their count and summed posteriors."""
+    for batch in batches:
+        *keys, entries = batch.columns
+        story = keys[0].to_numpy(zero_copy_only=False)
+        begins = np.append(True, story[1:] != story[:-1])
+        runs = begins.cumsum() - 1
+        sums = np.zeros((runs[-1] + 1, k))
+        for values, run in zip(row_chunks(to_matrix(entries), k), row_chunks(runs, k)):
+            shares = memberships(gaussians.log_terms(values))[0] if gaussians else values.T
+            numbers, starts = np.unique(run, return_index=True)
+            sums[numbers] += np.add.reduceat(shares, starts, axis=1).T
+        firsts = batch.remove_column(len(keys)).filter(begins)
+        counted = firsts.append_column("known_tokens", pa.array(np.bincount(runs)))
+        yield counted.append_column("scores", to_lists(sums))
+
+
 def best_topics(scores: Column | str, n: int, decimals: int = 9) -> Column:
     """The ``n`` highest scores as structs of ``rank``, ``component`` and ``score``.
 
@@ -101,15 +164,10 @@ def tag_versions(scrapes: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_STO
     The tags are null without a known token. Merged into a stored table, such a row deletes the
     story's tags and keeps an older version from bringing them back.
     """
-    keys = ["story_id", "scraped_at"]
-    words = latest_stories(scrapes).select(*keys, F.explode_outer(tokens("text")).alias("word"))
-    sums = (
-        lexicon.words.join(words, "left")
-        .groupBy(*keys)
-        .agg(F.count("posteriors").alias("known"), sum_vectors("posteriors", lexicon.k).alias("sums"))
-    )
-    tags = F.when(F.col("known") > 0, best_topics(divide("sums", F.col("known")), n))
-    return sums.select(*keys, tags.alias("tags"))
+    versions = scrapes.groupBy("story_id").agg(F.max("scraped_at").alias("scraped_at"))
+    scores = story_scores(latest_stories(scrapes), lexicon)
+    tagged = scores.select("story_id", best_topics("scores", n).alias("tags"))
+    return versions.join(tagged.hint("merge"), "story_id", "left")
 
 
 def tag_by_votes(stories: DataFrame, lexicon: Lookup, least_share: float = 0.1) -> DataFrame:
@@ -127,7 +185,7 @@ def evidence_words(stories: DataFrame, lexicon: SoftLexicon, n: int = 5) -> Data
     tagged = stories.join(main.hint("shuffle_hash"), "story_id")
     counts = story_tokens(tagged, main.columns).groupBy(*main.columns, "word").count()
     mass = F.col("count") * F.col("posteriors")[F.col("component")]
-    contributions = lexicon.words.join(counts).select(
+    contributions = lexicon.posteriors(counts).select(
         "story_id", "component", "word", (mass / F.col("known_tokens")).alias("contribution")
     )
     best = top_per_group(contributions, ["story_id"], [rank_key("contribution", 9).desc(), "word"], n)

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.vectors import all_finite, divide, euclidean_norm, is_finite, is_usable
+from topicloom.functions.arrays import to_lists, to_matrix
+from topicloom.functions.vectors import all_finite, is_finite, is_usable
 from topicloom.operators.ranking import latest
 
 
@@ -44,10 +47,16 @@ def select_features(vectors: DataFrame, positions: Sequence[int] | None = None)
 
 def l2_normalize(vectors: DataFrame) -> DataFrame:
     """Scale ``features`` to length 1 and add its former ``norm``. A zero vector stays zero."""
-    features = F.col("features").cast("array<double>")
-    divisor = F.when(F.col("norm") > 0, F.col("norm")).otherwise(1.0)
-    with_norm = vectors.withColumn("norm", euclidean_norm(features))
-    return with_norm.withColumn("features", divide(features, divisor))
+
+    @F.arrow_udf("norm double, features array<double>")
+    def normalise(features: pa.Array) -> pa.Array:
+        matrix = to_matrix(features)
+        norms = np.linalg.norm(matrix, axis=1)
+        scaled = matrix / np.where(norms > 0, norms, 1.0)[:, None]
+        return pa.StructArray.from_arrays([norms, to_lists(scaled)], ["norm", "features"])
+
+    others = [column for column in vectors.columns if column != "features"]
+    return vectors.withColumn("_scaled", normalise("features")).select(*others, "_scaled.*")
 
 
 def vector_shape(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:

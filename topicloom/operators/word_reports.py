@@ -3,10 +3,10 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.vectors import divide, rank_key, sum_vectors
+from topicloom.functions.vectors import rank_key, sum_vectors
 from topicloom.mixture import Mixture
 from topicloom.operators.ranking import global_rank, top_per_group
 from topicloom.operators.scoring import attach_model, every_component
@@ -55,17 +55,12 @@ def multi_topic_words(points: DataFrame, model: Mixture, threshold: float = 0.2)
     words = scored.groupBy("word").agg(
         F.count("*").alias("n_points"), sum_vectors("posteriors", model.k).alias("sums")
     )
-    numbered = F.transform(
-        divide("sums", F.col("n_points")),
-        lambda share, topic: F.struct(topic.alias("component"), share.alias("membership")),
-    )
-    least = round(threshold * 1e9)
-    topics = F.filter(numbered, lambda topic: rank_key(topic["membership"], 9) >= least)
-    # As a generator's output, the topics are worked out once, not again in the filter on them.
-    listed = words.select("word", "n_points", F.explode_outer(F.array(topics)).alias("topics"))
-    return listed.where(F.size("topics") > 1).select(
-        "word", F.inline("topics"), F.size("topics").alias("n_topics"), "n_points"
-    )
+    sums = words.select("word", "n_points", F.posexplode_outer("sums").alias("component", "sum"))
+    membership = (F.col("sum") / F.col("n_points")).alias("membership")
+    topics = sums.where(rank_key(membership, 9) >= round(threshold * 1e9))
+    # The window sees at most 1 / threshold rows per word.
+    n_topics = F.count("*").over(Window.partitionBy("word")).cast("int").alias("n_topics")
+    return topics.select("word", "component", membership, n_topics, "n_points").where("n_topics > 1")
 
 
 def outliers(vectors: DataFrame, model: Mixture, id_column: str, share: float = 0.01) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.mixture import Mixture
 from topicloom.operators import model_checks, selection
-from topicloom.operators.moments import FIXED_PASSES
+from topicloom.operators.moments import FIXED_PASSES, EMSettings
 from topicloom.runtime import new_folder, spread, write_table
 from topicloom.sources import tables
 from topicloom.sources.model_files import write_models
@@ -38,6 +38,12 @@ def fit_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report
 
 
+def diagnose_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether a random start or the training floor is what merges the embedding topics."""
+    vectors = spread(tables.word_vectors(spark, data_dir))
+    return selection.diagnose_collapse(vectors, TOPICS, EMSettings("diag"), ["vector_id"])
+
+
 def holdout_likelihood(spark: SparkSession, data_dir: str, split: str = "2025-03-01") -> DataFrame:
     """Check for overfitting: fit three topic counts before a date, and score them from it on."""
     saved = tables.map_models(spark, data_dir)

@@ -39,6 +39,19 @@ def responsibilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.select("point_id", "component", "posterior", "floored")
 
 
+def soft_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each map point its unweighted densities under all topics, as one array."""
+    model = tables.saved_model(spark, data_dir, MAP_MODEL)
+    scored = scoring.soft_scores(tables.map_points(spark, data_dir), model)
+    return scored.select("point_id", "word", "scores")
+
+
+def log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the map model fits the points of each category."""
+    model = tables.saved_model(spark, data_dir, MAP_MODEL)
+    return scoring.log_likelihood(tables.map_points(spark, data_dir), model, ["category"])
+
+
 def hard_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each embedding to one topic, by density alone and by posterior."""
     model = tables.saved_model(spark, data_dir, EMBEDDING_MODEL)

@@ -15,6 +15,21 @@ SELECT point_id, component, if(posterior < 1e-300, 0, posterior) AS posterior,
 FROM lifted
 """
 
+POINT_SOFT_SCORES = f"""
+WITH {SCORED_POINTS}
+SELECT point_id, word, list({DENSITY} ORDER BY component) AS scores
+FROM densities
+GROUP BY point_id, word
+"""
+
+FIT_PER_CATEGORY = f"""
+WITH {SCORED_POINTS}
+SELECT category, count(*) AS n_rows, sum(log_likelihood) AS log_likelihood
+FROM posteriors
+WHERE component = 0
+GROUP BY category
+"""
+
 FIRST_TOPIC_MEMBERS = rf"""
 WITH {SCORED_POINTS}
 SELECT word, {DENSITY} AS density

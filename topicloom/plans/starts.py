@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.jobs.preparation import find_starting_means
 from topicloom.operators import sampling, seeding
 from topicloom.operators.kmeans import refine_centres
-from topicloom.plans.views import mean_columns
+from topicloom.plans.views import gaussian_columns, mean_columns
 from topicloom.runtime import new_folder, spread
 from topicloom.sources import tables
 from topicloom.sources.model_files import write_seed_means
@@ -36,6 +36,12 @@ def init_random_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def init_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a starting model from the k-means clusters of a portion of the map."""
+    model = seeding.init_kmeans(tables.map_points(spark, data_dir), TOPICS, ["point_id"])
+    return model.to_table(spark).select("component", "weight", *gaussian_columns())
+
+
 def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored starting means by ten passes of k-means over the whole map."""
     start = tables.starting_model(spark, data_dir).means

@@ -9,6 +9,12 @@ from topicloom.sources import tables, vector_text
 from topicloom.sources.tables import EMBEDDING_WIDTH, MAP_WIDTH
 
 
+def read_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the layout's text files as typed vectors of their own width, skipping bad lines."""
+    layout = tables.as_text_files(spark, data_dir, "layout_lines")
+    return vector_text.read_vector_text(spark, layout, on_bad="drop")
+
+
 def parse_vectors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Turn raw embedding lines into a typed table. Bad ones are quarantined, or fail if strict."""
     lines = spread(tables.read(spark, data_dir, "vector_lines").drop("category"))

@@ -2,6 +2,11 @@
 
 from topicloom.plans.shared_sql import CHECKED_LINES, VECTORS
 
+LAYOUT_VECTORS = f"""
+WITH {CHECKED_LINES}
+SELECT word, features FROM checked_lines WHERE width = 2 AND kind = 'good'
+"""
+
 PARSED_VECTORS = f"""
 WITH {CHECKED_LINES}
 SELECT file_name, line_no, word, features FROM checked_lines WHERE width = 100 AND kind = 'good'

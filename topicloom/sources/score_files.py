@@ -22,7 +22,7 @@ def write_topic_members(assigned: DataFrame, path: str, k: int) -> None:
 
     Rebalancing splits a giant topic over many tasks and spares the others a file from every task.
     """
-    lines = assigned.select("component", vector_line(F.array("density")))
+    lines = assigned.select("component", vector_line(F.col("density").cast("string")))
     lines.hint("rebalance", "component").write.partitionBy("component").text(path)
     spark = assigned.sparkSession
     for topic in set(range(k)) - set(files.partition_numbers(spark, path, "component")):

@@ -6,13 +6,11 @@ Word vectors, 2-D layouts, soft scores and topic members are all written in it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.decimals import DECIMAL_CHARACTERS, format_decimals, parse_decimals
 from topicloom.functions.text import is_blank
-from topicloom.functions.vectors import all_finite
+from topicloom.functions.vectors import all_finite, is_usable
 from topicloom.runtime import spread
 
-# Held to these characters, a cast accepts just the decimal numbers, with or without spaces around.
-_DECIMAL_FIELDS = r"^[^,]*,[0-9eE+\-., ]*\z"
-
 
 def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
     """Text files as ``file_name`` and ``line``, or a table in another format that has a ``line``."""
@@ -23,8 +21,8 @@ def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> Da
 
 def line_width(lines: DataFrame) -> int:
     """The number of values that most numeric lines have, the smaller on ties."""
-    width = (F.size(F.split("line", ",")) - 1).alias("width")
-    counts = lines.where(F.col("line").rlike(_DECIMAL_FIELDS)).groupBy(width).count()
+    numeric = lines.where(_after_word().rlike(DECIMAL_CHARACTERS))
+    counts = numeric.groupBy(_value_count().alias("width")).count()
     commonest = counts.orderBy(F.desc("count"), "width").first()
     if commonest is None:
         raise ValueError("the input holds no word vector line")
@@ -36,23 +34,31 @@ def check_lines(lines: DataFrame, width: int, element: str = "double") -> DataFr
 
     The reasons are ``blank``, ``wrong_width``, ``no_word`` and ``bad_number``.
     """
-    fields = F.split("line", ",")
-    values = F.slice(fields, 2, width + 1).try_cast(f"array<{element}>")
     # As a generator's output, the values are parsed once, not again in every filter on them.
-    parsed = lines.select(
-        "*",
-        F.substring_index("line", ",", 1).alias("word"),
-        F.explode_outer(F.array(values)).alias("features"),
-    )
+    values = F.explode_outer(F.array(parse_decimals(_after_word(), width, element)))
     reason = (
-        F.when(is_blank("line"), "blank")
-        .when(~F.array_size("features").eqNullSafe(width), "wrong_width")
+        F.when(is_usable("features", width) & (F.col("word") != ""), None)
+        .when(is_blank("line"), "blank")
+        .when(_value_count() != width, "wrong_width")
         .when(F.col("word") == "", "no_word")
-        .when(~(all_finite("features") & F.col("line").rlike(_DECIMAL_FIELDS)), "bad_number")
+        .otherwise("bad_number")
     )
+    parsed = lines.select("*", _word().alias("word"), values.alias("features"))
     return parsed.withColumn("reason", reason)
 
 
+def _word() -> Column:
+    return F.substring_index("line", ",", 1)
+
+
+def _after_word() -> Column:
+    return F.substr("line", F.length(_word()) + 2)
+
+
+def _value_count() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+
+
 def good_lines(checked: DataFrame) -> DataFrame:
     """The typed vectors among the result of ``check_lines``."""
     return checked.where(F.col("reason").isNull()).drop("line", "reason")
@@ -110,14 +116,14 @@ def read_vector_text(
 
 def write_vector_text(vectors: DataFrame, path: str, values: str = "features") -> None:
     """Write each ``word`` with its ``values``. A word that the format cannot hold is an error."""
-    vectors.select(vector_line(F.col(values))).write.text(path)
+    vectors.select(vector_line(format_decimals(values))).write.text(path)
 
 
 def vector_line(values: Column) -> Column:
-    """The ``word`` and its values as a line whose numbers read back exactly."""
+    """The ``word`` and its printed ``values`` as a line."""
     problem = word_problem()
     failure = F.raise_error(F.concat(F.lit("a word cannot be written: "), problem))
-    line = F.concat_ws(",", "word", values.cast("array<string>"))
+    line = F.concat_ws(",", "word", values)
     return F.when(problem.isNull(), line).otherwise(failure).alias("value")
 
 

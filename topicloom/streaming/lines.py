@@ -17,7 +17,7 @@ def score_lines(lines: DataFrame, model: Mixture, output: str) -> list[DataStrea
     checked = check_lines(lines, model.width)
     assigned = attach_model(good_lines(checked), model, "component", "density").drop("features")
     writers = {
-        "topics": assigned.writeStream.partitionBy("component"),
+        "topics": assigned.hint("rebalance", "component").writeStream.partitionBy("component"),
         "quarantine": bad_lines(checked).writeStream,
     }
     return [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicloom.runtime import new_folder, spread
+from topicloom.runtime import new_folder
 from topicloom.sources import files
 
 StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
@@ -33,7 +33,7 @@ def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
     spark = table.sparkSession
     folder = new_folder(spark, "replay")
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-    dealt = spread(table).withColumn("delivery", delivery)
+    dealt = table.withColumn("delivery", delivery)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/inbox")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
