@@ -158,7 +158,7 @@ class LocalTables:
 
     @cached_property
     def start(self):
-        means = {k: v for row in self.rows("centre_lines") for k, v in json.loads(row["line"]).items()}
+        means = dict(json.loads(row["line"]).popitem() for row in self.rows("centre_lines"))
         return spherical(np.array([means[f"mean_{k}"] for k in range(41)]))
 
     @cached_property

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 NAN, INF = math.nan, math.inf
 WORDS = ["".join(parts) for parts in product("bdklmrst", "aeiou", "nvzжラ", ["", "é"])]
-ODD_WORDS = [None, "", " pad ", "Ban", "bén", 'qu"ote', "a,b", "two\nlines", "cr\r", "w" * 400]
+ODD_WORDS = [None, "", " pad ", "Ban", "be\u0301n", 'qu"ote', "a,b", "two\nlines", "cr\r", "w" * 400]
 CATEGORIES = ["technology", "technology", "sport", "Sport", "world", None]
 BAD_NUMBERS = ["nan", "inf", "-Infinity", "1e999", "None", "1.2.5", "", "1d", "0x1p3", "\t1", "1 2"]
 GOOD_NUMBERS = ["+1.5E+01", " 2.5 ", ".5", "3.", "-0", "1e-999"]
@@ -28,12 +28,7 @@ def write_all(folder: str) -> None:
         "layout_lines": _lines(random, centres, 900, spread=2.0),
         "vector_lines": _lines(random, wide_centres[:12], 240, spread=0.8),
         "run_lines": _run_lines(random),
-        "centre_lines": pa.table(
-            {
-                "line_no": range(40, -1, -1),
-                "line": [json.dumps({f"mean_{k}": list(centres[k] + 1)}) for k in range(40, -1, -1)],
-            }
-        ),
+        "centre_lines": _centre_lines(centres + 1),
         "mixtures": _mixtures(random, centres, wide_centres),
         "embeddings": _embeddings(random),
     }
@@ -57,7 +52,7 @@ def _around(random, centres, count, spread):
 
 
 def _map_points(random, centres):
-    odd = [(NAN, 1.0), (None, 2.0), (INF, 0.0), (1.0, -INF), (0.0, 0.0), (0.0, 0.0), (250.0, -300.0)]
+    odd = [(NAN, 1.0), (None, 2.0), (INF, 0.0), (1.0, -INF), (0, 0), (0, 0), (250.0, -300.0)]
     places = [*_around(random, centres[:40], 1500, 2.0).tolist(), *odd]
     places += _around(random, centres[:1], len(ODD_WORDS), 0.1).tolist()
     words = [*_choices(random, WORDS[:330] + ["ban"] * 160, 1500 + len(odd)), *ODD_WORDS]
@@ -97,7 +92,8 @@ def _lines(random, centres, count, spread):
     rest = ",0.25" * (width - 1)
     lines += [f"odd,{number}{rest}" for number in BAD_NUMBERS + GOOD_NUMBERS]
     lines += ["", "   ", "\t", "bare", f",1{rest}", f"trail,1{rest},", f"in,side,1{rest}", lines[5]]
-    lines += ["word," + ",".join(f"v{i}" for i in range(width)), f"end{rest},1 ", f"cut{rest}"]
+    lines += ["word," + ",".join(f"v{i}" for i in range(width))]
+    lines += [f"end{rest},1\u2028", f"cut{rest}"]
     order = random.permutation(len(lines))
     return pa.table(
         {
@@ -109,15 +105,21 @@ def _lines(random, centres, count, spread):
     )
 
 
+def _centre_lines(means):
+    lines = [json.dumps({f"mean_{k}": mean}) for k, mean in enumerate(means.tolist())]
+    return pa.table({"line_no": range(len(lines)), "line": lines})[::-1]
+
+
 def _stories(random):
     def text(length):
         theme = int(random.integers(10)) * 40
         words = _choices(random, WORDS[theme : theme + 40] + ["ban"] * 10, length)
-        joins = _choices(random, [" ", " ", ", ", "\n", "-3", "́", "\xa0"], length)
+        joins = _choices(random, [" ", " ", ", ", "\n", "-3", "\u0301", "\xa0"], length)
         return "".join(w.upper() + j if j == "\n" else w + j for w, j in zip(words, joins))
 
     texts = [text(int(length)) for length in random.integers(5, 120, 90)]
-    texts += [None, "", "123 … 4", "nothing known here", "Ban", texts[0], texts[0].upper(), text(2500)]
+    texts += [None, "", "123 … 4", "nothing known here", "Ban"]
+    texts += [texts[0], texts[0].upper(), text(2500)]
     sites = _choices(random, ["a.example", "a.example", "b.example", "A.example", None], len(texts))
     sites[90], sites[91] = "silent.example", "silent.example"
     rows = [
@@ -163,7 +165,8 @@ def _run_lines(random):
         '{"mean":[1,2]}',
         "null",
     ]
-    log = [f"Iteration {i} log_likelihood:{v}" for i, v in enumerate([-9, -7.5, "nan", -8, "-7e0", -7])]
+    values = [-9, -7.5, "nan", -8, "-7e0", -7]
+    log = [f"Iteration {i} log_likelihood:{value}" for i, value in enumerate(values)]
     files = {
         (1, "iteration0_params.json"): [gaussian(shape) for shape in shapes],
         (1, "model_params.json"): [*model(3), gaussian([[3, 1], [-5, 2]]), "  "],

@@ -24,10 +24,12 @@ def vectors(tmp_path):
 
 def test_starting_means_then_topics_then_scores(vectors, tmp_path):
     main(["starting-means", vectors, "2", f"{tmp_path}/start"])
-    main(["word-topics", vectors, "2", "3", "10", f"{tmp_path}/fit", "--start", f"{tmp_path}/start/means"])
+    start = f"--start={tmp_path}/start/means"
+    main(["word-topics", vectors, "2", "3", "10", f"{tmp_path}/fit", start])
     main(["score", vectors, f"{tmp_path}/fit/model", f"{tmp_path}/again"])
 
-    topics = [{line[0] for line in text_lines(tmp_path / f"fit/topics/component={k}")} for k in (0, 1)]
+    folders = tmp_path.glob("fit/topics/component=*")
+    topics = [{line[0] for line in text_lines(folder)} for folder in folders]
     assert topics in ([{"a"}, {"b"}], [{"b"}, {"a"}])
     assert len(text_lines(tmp_path / "again/scores")) == 40
 

@@ -38,7 +38,11 @@ def check_neighbours(found, ids, matrix, k):
 
 def story_scores(local, lexicon):
     known = {story: [w for w in text if w in lexicon] for story, text in local.stories.items()}
-    return {s: (np.mean([lexicon[w] for w in ws], axis=0), len(ws)) for s, ws in known.items() if ws}
+    return {
+        story: (np.mean([lexicon[word] for word in text], axis=0), len(text))
+        for story, text in known.items()
+        if text
+    }
 
 
 def test_mahalanobis(spark, data_dir, local):
@@ -79,7 +83,8 @@ def test_topic_summary(spark, data_dir, local):
 
 def test_outlier_words(spark, data_dir, local):
     vectors, model = local.vectors, local.model("wide41")
-    ids, names, totals = vectors["vector_id"], vectors["word"], bf.posteriors(vectors.matrix, model)[1]
+    ids, names = vectors["vector_id"], vectors["word"]
+    _, totals = bf.posteriors(vectors.matrix, model)
     nearest = bf.distances_and_log_densities(vectors.matrix, model)[0].argmin(axis=1)
     worst = np.lexsort((ids, totals.round(6)))[: math.ceil(len(ids) / 100)]
     expected = [(ids[i], rank, names[i], totals[i], nearest[i]) for rank, i in enumerate(worst, 1)]
@@ -120,8 +125,8 @@ def test_related_stories(spark, data_dir, local):
 
 
 def test_project_2d(spark, data_dir, local):
-    vectors = local.vectors
-    expected = zip(vectors["vector_id"], vectors["word"], *bf.principal_projection(vectors.matrix).T)
+    x, y = bf.principal_projection(local.vectors.matrix).T
+    expected = zip(local.vectors["vector_id"], local.vectors["word"], x, y)
     assert_same_rows(maps.project_2d(spark, data_dir), expected)
 
 

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows, points_table, rows_of
@@ -32,7 +31,8 @@ def lines(spark):
 
 
 def test_bad_lines_are_dropped_or_fail(lines):
-    assert rows_of(vector_text.parse_vectors(lines, 2, "drop")) == [(n, "a", [1, 2]) for n in (0, 1)]
+    kept = vector_text.parse_vectors(lines, 2, "drop")
+    assert rows_of(kept) == [(0, "a", [1, 2]), (1, "a", [1, 2])]
     with pytest.raises(SparkRuntimeException, match="bad vector line"):
         vector_text.parse_vectors(lines, 2).count()
 
@@ -48,8 +48,10 @@ def test_every_line_is_kept_or_quarantined(spark, lines, tmp_path):
 @pytest.mark.parametrize("width", [1, 2, 12])
 def test_short_and_long_lines_accept_just_the_decimals(spark, width):
     random = np.random.default_rng(width)
-    fields = ["".join(random.choice(list("0159.eE+- ,fx\t"), n)) for n in random.integers(7, size=4000)]
-    texts = ["w" + ",1" * (width - 1) + f",{field}" for field in fields] + ["1", "1" + ",1" * (width - 1)]
+    characters = list("0159.eE+- ,fx\t")
+    fields = ["".join(random.choice(characters, n)) for n in random.integers(7, size=4000)]
+    padding = ",1" * (width - 1)
+    texts = [f"w{padding},{field}" for field in fields] + ["1", f"1{padding}"]
     rows = spark.createDataFrame(list(enumerate(texts)), "line_no bigint, line string")
     expected = [(n, *good) for n, text in enumerate(texts) if (good := bf.parse_line(text, width))]
     assert_same_rows(vector_text.parse_vectors(rows, width, "drop"), expected, 0, 0)
@@ -77,7 +79,7 @@ def test_a_rerun_replaces_the_topic_folders_and_empty_topics_have_one(spark, tmp
     second = points_table(spark, [[0, 0], [50, 0]], word=["new", "a,b"])
     publish_topic_members(second, MODEL, str(tmp_path))
     folders = current_topic_folders(spark, str(tmp_path))
-    members = [rows_of(read_topic_members(spark, folders, topic).select("word")) for topic in (0, 1)]
+    members = [rows_of(read_topic_members(spark, folders, k).select("word")) for k in (0, 1)]
     assert members == [[("new",)], []]
     quarantine = spark.read.parquet(f"{folders}/../quarantine")
     assert rows_of(quarantine.select("word", "reason")) == [("a,b", "separator_in_word")]

@@ -174,7 +174,8 @@ def test_select_k_bic_reports_its_written_models(spark, data_dir, local):
     totals = {k: bf.log_likelihood(points, model) for k, model in written.items()}
     bic = {k: (6 * k - 1) * math.log(len(points)) - 2 * total for k, total in totals.items()}
     best = min(bic, key=bic.get)
-    assert_same_rows(result, [(k, len(points), 6 * k - 1, totals[k], bic[k], k == best) for k in bic])
+    expected = [(k, len(points), 6 * k - 1, totals[k], bic[k], k == best) for k in bic]
+    assert_same_rows(result, expected)
     assert totals[best] > bf.log_likelihood(points, bf.single_gaussian(points))
 
 

@@ -25,7 +25,7 @@ def planted():
     """Three tilted clusters with weights 0.5, 0.3 and 0.2."""
     random = np.random.default_rng(3)
     shapes = [(1500, [0, 0], 0.8), (900, [20, 5], -0.6), (600, [5, 25], 0.3)]
-    return np.vstack([random.normal(size=(n, 2)) @ [[1, tilt], [0, 1]] + c for n, c, tilt in shapes])
+    return np.vstack([random.normal(size=(n, 2)) @ [[1, t], [0, 1]] + c for n, c, t in shapes])
 
 
 def test_two_squares_converge_on_the_third_pass(spark):
@@ -116,7 +116,9 @@ def test_samples_do_not_depend_on_order_or_splits(spark, planted):
         seeding.random_groups(points, 301, 10, ["id"])
 
 
-@pytest.mark.parametrize(("n_rows", "least", "most"), [(900, 900, 900), (20_000, 5000, 6000), (200_000, 19_000, 21_000)])
+@pytest.mark.parametrize(
+    ("n_rows", "least", "most"), [(900, 900, 900), (20_000, 5000, 6000), (200_000, 19_000, 21_000)]
+)
 def test_a_portion_is_a_tenth_but_not_tiny(spark, n_rows, least, most):
     assert least <= sampling.sample_portion(spark.range(n_rows), ["id"]).count() <= most
 
@@ -127,7 +129,9 @@ def test_group_mean_and_population_variance(spark):
     assert_same_rows(vectors.vector_variance(points), [([1.0, 4.0],)])
 
 
-@pytest.mark.parametrize("options", [{"covariance": "round"}, {"max_passes": -1}, {"floor": math.nan}])
+@pytest.mark.parametrize(
+    "options", [{"covariance": "oval"}, {"max_passes": -1}, {"floor": math.nan}]
+)
 def test_bad_settings_are_refused(options):
     with pytest.raises(ValueError, match=next(iter(options))):
         EMSettings(**options)

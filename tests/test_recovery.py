@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as bf
-from tests.helpers import assert_same_rows, points_table, rows_of
+from tests.helpers import assert_same_rows, points_table
 from topicloom.jobs import training
 from topicloom.jobs.upserts import StoryTagTable
 from topicloom.mixture import Mixture
@@ -40,7 +40,7 @@ def stream_with_crashes(spark, tmp_path, schema, batches, job):
         spark.createDataFrame(batch, schema).write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")
         run_available(job(stream))
-        commits = [p for p in tmp_path.rglob("commits/*") if p.name.lstrip(".").startswith(str(number))]
+        commits = [*tmp_path.rglob(f"commits/{number}"), *tmp_path.rglob(f"commits/.{number}.crc")]
         assert commits
         for commit in commits:
             commit.unlink()
@@ -72,7 +72,8 @@ def test_a_fit_ignores_a_half_written_snapshot_and_redoes_nothing(spark, tmp_pat
 
 def test_monthly_fits_go_on_with_the_first_month_not_written(spark, tmp_path):
     months = F.when(F.col("id") < 30, date(2024, 12, 31)).otherwise(date(2025, 2, 1))
-    points, settings = points_table(spark, POINTS).withColumn("exported_at", months), EMSettings(max_passes=1)
+    points = points_table(spark, POINTS).withColumn("exported_at", months)
+    settings = EMSettings(max_passes=1)
     training.refit_monthly(points.where("id < 30"), MODEL, str(tmp_path), settings)
     stopped = modification_times(tmp_path)
     history = training.refit_monthly(points, MODEL, str(tmp_path), settings)
@@ -140,7 +141,8 @@ def test_online_fit_takes_one_step_per_batch(spark, tmp_path):
 def test_a_late_point_updates_its_periods(spark, tmp_path):
     batches = [[(day(20), 0.0, 0.0), (day(2), None, 0.0)], [(day(1), 500.0, 0.0)]]
     job = partial(models.watch_drift, model=MODEL, output=str(tmp_path), period_days=2)
-    stream_with_crashes(spark, tmp_path, "exported_at timestamp_ntz, x double, y double", batches, job)
+    schema = "exported_at timestamp_ntz, x double, y double"
+    stream_with_crashes(spark, tmp_path, schema, batches, job)
     report = models.drift_report(spark, str(tmp_path))
     counts = report.select(F.day("period_start"), "n_rows", "n_bad", "n_unexplained")
     expected = [(31, 1, 0, 1), (1, 1, 1, 1), (2, 0, 1, 0), (19, 1, 0, 0), (20, 1, 0, 0)]
@@ -155,7 +157,8 @@ def test_an_older_scrape_never_brings_tags_back(spark, tmp_path, words):
     table = StoryTagTable(spark, f"{tmp_path}/tags", soft_lexicon(words, MODEL))
     job = partial(stories.tag_arriving_stories, table=table, checkpoint=f"{tmp_path}/checkpoint")
     stream_with_crashes(spark, tmp_path, SCRAPES, batches, job)
-    assert_same_rows(table.read().where("rank = 1").select("story_id", "component"), [(2, 0), (3, 1)])
+    main_topics = table.read().where("rank = 1").select("story_id", "component")
+    assert_same_rows(main_topics, [(2, 0), (3, 1)])
 
 
 def test_a_repeated_delivery_is_mentioned_once(spark, tmp_path, words):

@@ -39,7 +39,8 @@ def models_and_points(draw):
         covariances[0] *= 1 if kind == "tied" else 1e-4
     own = random.integers(k, size=200)
     noise = np.linalg.cholesky(covariances)[own] @ random.normal(size=(200, width, 1))
-    return bf.Model(random.dirichlet(np.full(k, 3.0)), means, covariances), means[own] + noise[..., 0]
+    weights = random.dirichlet(np.full(k, 3.0))
+    return bf.Model(weights, means, covariances), means[own] + noise[..., 0]
 
 
 @settings(deadline=None, derandomize=True, database=None)

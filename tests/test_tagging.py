@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, physical_plan, points_table, rows_of
 from topicloom.mixture import Mixture
@@ -22,15 +21,16 @@ def test_a_story_scores_the_mean_posterior_of_its_known_tokens(spark):
     stories = spark.createDataFrame(texts, "story_id bigint, text string")
     tags = tagging.tag_documents(stories, tagging.soft_lexicon(words, model))
     long = (0.7 * 25_000 + 0.1) / 25_001
-    expected = [(1, 1, 0, 0.7, 3), (1, 2, 1, 0.3, 3), (4, 1, 1, long, 25_001), (4, 2, 0, 1 - long, 25_001)]
+    expected = [(1, 1, 0, 0.7, 3), (1, 2, 1, 0.3, 3)]
+    expected += [(4, 1, 1, long, 25_001), (4, 2, 0, 1 - long, 25_001)]
     assert_same_rows(tags, expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_broadcasts_hot_keys_and_shuffles_the_rest(spark, how):
-    table = spark.range(0, 1000, 2).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
-    key = F.when(F.col("id") < 1500, F.col("id")).when(F.col("id") < 2500, 0).when(F.col("id") < 2900, 1)
-    rows = spark.range(3000).select(key.cast("string").alias("key"), "id")
+    table = spark.createDataFrame([(str(n), n) for n in range(0, 1000, 2)], "key string, value int")
+    keys = [*map(str, range(1500)), *["0"] * 1000, *["absent"] * 400, *[None] * 100]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     joined = Lookup(table, "key", 8, broadcast_bytes=10_000).join(rows, how)
     assert "SortMergeJoin" in physical_plan(joined)
     assert_same_rows(joined, rows.join(table, "key", how))

@@ -65,7 +65,7 @@ def refit_monthly(
 
 
 def monthly_movement(history: ModelHistory) -> DataFrame:
-    """The models of ``refit_monthly``, each mean with the distance it ``moved`` in its ``month``."""
+    """The models of ``refit_monthly``, with how far each mean ``moved`` in its ``month``."""
     before = F.lag("mean").over(Window.partitionBy("component").orderBy("month"))
     moved = euclidean_norm(F.zip_with("mean", "before", lambda now, then: now - then))
     first_day = F.make_date(F.floor(F.col("month") / 100), F.col("month") % 100, F.lit(1))

@@ -40,7 +40,7 @@ class StoryTagTable:
         self._table.merge(tag_versions(scrapes, self._lexicon))
 
     def read(self) -> DataFrame:
-        """Per story and tag: ``rank``, ``component``, ``score`` and the version's ``scraped_at``."""
+        """Per story and tag: ``rank``, ``component``, ``score`` and ``scraped_at``."""
         return self._table.read().select("story_id", F.inline("tags"), "scraped_at")
 
 

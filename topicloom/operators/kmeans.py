@@ -149,7 +149,7 @@ def kmeans_on_portion(
         return run_lloyd(blocks, [picks[:k] for k in counts], max_moves, tolerance)
 
 
-def cell_centres(points: DataFrame, count: int, n_rows: int, seed: int = DEFAULT_SEED) -> np.ndarray:
+def cell_centres(points: DataFrame, count: int, n_rows: int, seed: int) -> np.ndarray:
     """Up to ``count`` distinct centres that cut points with an ``id`` into compact cells.
 
     They start at random points, so crowded regions get more cells and sizes stay alike.
@@ -160,7 +160,7 @@ def cell_centres(points: DataFrame, count: int, n_rows: int, seed: int = DEFAULT
     start = to_matrix(sample_points(points, count, ["id"], seed, n_rows).toArrow()["features"])
     portion = points.where(draw(["id"], seed) <= _ROWS_PER_CELL_CENTRE * count / n_rows)
     with point_blocks(portion, width) as blocks:
-        (clusters,) = run_lloyd(blocks, [start], max_moves=3, tolerance=0.005)
+        (clusters,) = run_lloyd(blocks, [start], max_moves=2, tolerance=0.005)
     return np.unique(clusters.means, axis=0)
 
 

@@ -1,6 +1,6 @@
 """Join skewed rows, such as the tokens of a corpus, to a table with one row per key."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.runtime import materialize
@@ -30,10 +30,9 @@ class Lookup:
         self.key = key
         self._key_bytes = F.octet_length(F.col(key).cast("string"))
         entry_bytes = value_bytes + _ROW_OVERHEAD_BYTES
-        size = Observation()
-        measured = table.observe(size, F.sum(self._key_bytes + entry_bytes).alias("bytes"))
-        self.table = materialize(measured, "lookup")
-        self.fits = (size.get.get("bytes") or 0) <= broadcast_bytes
+        self.table = materialize(table, "lookup")
+        size = self.table.agg(F.sum(self._key_bytes + entry_bytes)).first()[0] or 0
+        self.fits = size <= broadcast_bytes
         self._most_hot_keys = max(1, broadcast_bytes // (entry_bytes + _HOT_KEY_BYTES))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -53,11 +53,12 @@ def collapse_audit(points: DataFrame, models: dict[str, Mixture]) -> DataFrame:
 
 
 def kmeans_agreement(points: DataFrame, model: Mixture) -> DataFrame:
-    """Per component: the points it wins by density, by nearest mean and by both, and the Jaccard."""
+    """Per component: the points it wins by density, by nearest mean and by both."""
     assigned = attach_model(points.select("features"), model, "component")
     assigned = assigned.withColumn("nearest", nearest_centre("features", model.means))
     pairs = assigned.groupBy(F.col("component").alias("densest"), "nearest").count()
-    sides = pairs.withColumn("component", F.explode(F.array_distinct(F.array("densest", "nearest"))))
+    winners = F.array_distinct(F.array("densest", "nearest"))
+    sides = pairs.withColumn("component", F.explode(winners))
     densest, nearest = (F.col(side) == F.col("component") for side in ("densest", "nearest"))
     counts = sides.groupBy("component").agg(
         F.sum(F.when(densest, F.col("count"))).alias("n_mixture"),

@@ -14,7 +14,7 @@ _POSITION_BITS = 33
 
 
 def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``order``. Every task reduces its rows before the shuffle."""
+    """Each key's row with the greatest ``order``. Tasks reduce their rows before the shuffle."""
     others = [column for column in rows.columns if column != key]
     winners = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
     return winners.select(key, "_row.*").select(*rows.columns)

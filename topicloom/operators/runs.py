@@ -3,49 +3,43 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.operators.lookup import Lookup
 from topicloom.sources.run_files import FINAL_MODEL_FILE
 
 # A log is read in stretches of this many lines, so a very long one is shared among tasks.
 STRETCH_LINES = 100_000
 
 
-def model_file_status(lines: DataFrame) -> DataFrame:
-    """Per run and model file: ``n_lines``, ``bad_lines``, ``expected_lines`` and ``complete``.
+def recover_models(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each run's last complete model, and the incomplete files, from ``run_files.model_lines``.
 
     A run's starting snapshot tells how many components it has. A file is complete if it holds
-    one good line for each of them and nothing else. ``lines`` comes from ``model_lines``.
+    one good line for each of them and nothing else. The final model is taken if it is complete,
+    or else the last such snapshot. The files hold no weights, so ``weight`` is null.
     """
-    counts = lines.groupBy("run_id", "file_name", "iteration").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(~F.col("good")).alias("bad_lines"),
-        ((F.min("line_no") == 0) & (F.max("line_no") == F.count("*") - 1)).alias("gapless"),
+    n_lines, bad_lines = F.count("*"), F.count_if(~F.col("good"))
+    gapless = (F.min("line_no") == 0) & (F.max("line_no") == n_lines - 1)
+    model_files = lines.groupBy("run_id", "file_name", "iteration").agg(
+        n_lines.alias("n_lines"),
+        bad_lines.alias("bad_lines"),
+        (gapless & (bad_lines == 0)).alias("sound"),
     )
-    at_start = F.max(F.when(F.col("iteration") == 0, F.col("n_lines")))
-    expected = F.coalesce(at_start.over(Window.partitionBy("run_id")), F.lit(0))
-    whole = (F.col("n_lines") == F.col("expected_lines")) & (F.col("bad_lines") == 0)
-    return (
-        counts.withColumn("expected_lines", expected)
-        .withColumn("complete", whole & F.col("gapless"))
-        .drop("iteration", "gapless")
-    )
-
 
-def last_complete_models(lines: DataFrame, status: DataFrame) -> DataFrame:
-    """Each run's final model if it is complete, or else its last complete snapshot.
-
-    The files hold no weights, so ``weight`` is null.
-    """
     name = F.col("file_name")
     # Without leading zeros, the longer of two snapshot names has the greater number.
-    recency = F.struct(name == FINAL_MODEL_FILE, F.length(name), name)
-    chosen = status.where("complete").groupBy("run_id").agg(F.max_by(name, recency).alias("file_name"))
-    return lines.join(chosen, ["run_id", "file_name"], "semi").select(
-        "run_id",
-        "file_name",
-        "component",
-        F.lit(None).cast("double").alias("weight"),
-        "mean",
-        "covariance",
+    recency = F.when(F.col("sound"), F.struct(name == FINAL_MODEL_FILE, F.length(name), name))
+    by_size = model_files.groupBy("run_id", F.col("n_lines").alias("expected_lines")).agg(
+        F.max_by(name, recency).alias("chosen"), F.min("iteration").alias("earliest")
+    )
+    runs = Lookup(by_size.where(F.col("earliest") == 0), "run_id", value_bytes=64)
+
+    complete = F.col("sound") & F.col("n_lines").eqNullSafe(F.col("expected_lines"))
+    incomplete = runs.join(model_files, "left").where(~complete)
+    models = runs.join(lines).where(name == F.col("chosen"))
+    weight = F.lit(None).cast("double").alias("weight")
+    return (
+        models.select("run_id", "file_name", "component", weight, "mean", "covariance"),
+        incomplete.select("run_id", "file_name", "n_lines", "bad_lines", "expected_lines"),
     )
 
 

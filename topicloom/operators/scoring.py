@@ -109,7 +109,7 @@ def hard_assign(
 def log_likelihood(
     points: DataFrame, model: Mixture, by: Sequence[str] = (), **options: float
 ) -> DataFrame:
-    """How well a model fits each group of points: ``n_rows`` and their summed ``log_likelihood``."""
+    """How well a model fits each group: its ``n_rows`` and their summed ``log_likelihood``."""
     scored = attach_model(points.select(*by, "features"), model, "log_likelihood", **options)
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_rows"), F.sum("log_likelihood").alias("log_likelihood")

@@ -31,7 +31,8 @@ def vocabulary(stories: DataFrame) -> DataFrame:
 def coverage_by_site(stories: DataFrame, known_words: DataFrame) -> DataFrame:
     """Per site: the share of its tokens that are known, and its commonest unknown one."""
     known = Lookup(known_words.select("word", F.lit(True).alias("known")).distinct(), "word", 8)
-    words = stories.select("story_id", "site", F.posexplode_outer(tokens("text")).alias("at", "word"))
+    numbered = F.posexplode_outer(tokens("text")).alias("at", "word")
+    words = stories.select("story_id", "site", numbered)
     # A story's known tokens all fall in one group, and its first token stands for the story.
     unknown = F.when(F.col("known").isNull(), F.col("word")).alias("unknown")
     per_story = (
@@ -131,7 +132,7 @@ def topic_cooccurrence(scores: DataFrame) -> DataFrame:
 
 def related_stories(scores: DataFrame, n: int = 5) -> DataFrame:
     """For each story, the ``n`` others whose scores have the highest cosine ``similarity``."""
-    mixes = l2_normalize(scores.select(F.col("story_id").alias("id"), F.col("scores").alias("features")))
+    mixes = l2_normalize(scores.select("story_id", "scores").toDF("id", "features"))
     # Between unit vectors, the cosine falls as the Euclidean distance grows.
     return neighbour_rows(nearest_neighbours(materialize(mixes, "topic-mixes"), n)).select(
         F.col("id").alias("story_id"),

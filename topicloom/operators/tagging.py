@@ -182,11 +182,12 @@ def evidence_words(stories: DataFrame, lexicon: SoftLexicon, n: int = 5) -> Data
     """The ``n`` words with the greatest ``contribution`` to each story's main topic's score."""
     main = tag_documents(stories, lexicon, n=1).select("story_id", "component", "known_tokens")
     # Joined to whole stories, not to their tokens, the main topics cost one row per story.
-    tagged = stories.join(main.hint("shuffle_hash"), "story_id")
+    tagged = stories.join(main.hint("merge"), "story_id")
     counts = story_tokens(tagged, main.columns).groupBy(*main.columns, "word").count()
     mass = F.col("count") * F.col("posteriors")[F.col("component")]
     contributions = lexicon.posteriors(counts).select(
         "story_id", "component", "word", (mass / F.col("known_tokens")).alias("contribution")
     )
-    best = top_per_group(contributions, ["story_id"], [rank_key("contribution", 9).desc(), "word"], n)
+    order = [rank_key("contribution", 9).desc(), "word"]
+    best = top_per_group(contributions, ["story_id"], order, n)
     return best.select("story_id", "rank", "component", "word", "contribution")

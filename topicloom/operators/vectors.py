@@ -86,7 +86,7 @@ def vector_mean_variance(vectors: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def diagonal_gaussians(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """As ``vector_mean_variance``, with one row per group and arrays in ``mean`` and ``variance``."""
+    """As ``vector_mean_variance``, with one row per group that holds arrays."""
     dims = F.sort_array(F.collect_list(F.struct("dim", "mean", "variance"))).alias("dims")
     groups = vector_mean_variance(vectors, by).groupBy(*by, "n_rows").agg(dims)
     return groups.select(*by, "n_rows", "dims.mean", "dims.variance")

@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import tokens
@@ -33,7 +33,7 @@ def word_vectors(
     epochs: int | None = None,
     max_trained_values: int = MAX_TRAINED_VALUES,
 ) -> DataFrame:
-    """Each sufficiently frequent ``word`` of the ``text`` with its ``occurrences`` and ``features``.
+    """Each frequent ``word`` of the ``text`` with its ``occurrences`` and ``features``.
 
     Stories are used whole, and no context crosses two of them. If the vocabulary is too large
     for MLlib, its most frequent words are trained, and every other word gets the mean vector of
@@ -46,8 +46,10 @@ def word_vectors(
     counts = materialize(counts, "vocabulary")
 
     threshold, n_tokens, rarest = _trainable(counts, max_trained_values // width)
+    if rarest is None:
+        return counts.withColumn("features", F.lit(None).cast("array<double>"))
     if threshold is None:
-        raise ValueError(f"no word that occurs {min_occurrences} times can be trained")
+        raise ValueError("even the most frequent words alone exceed max_trained_values")
     vectors = _train(sentences, width, threshold, n_tokens, seed, epochs)
     if rarest < threshold:
         rare = counts.where(F.col("occurrences") < threshold).select("word")
@@ -57,7 +59,7 @@ def word_vectors(
         F.sequence(F.lit(1), F.lit(width)),
         lambda position: F.xxhash64(F.lit(seed), "word", position) / 2.0**64 / width,
     )
-    joined = counts.join(vectors.hint("shuffle_hash"), "word", "left")
+    joined = counts.join(vectors.hint("merge"), "word", "left")
     return joined.withColumn("features", F.coalesce("features", unlearnt))
 
 
@@ -93,8 +95,10 @@ def _train(
     return trained.select("word", vector_to_array(F.col("vector")).alias("features"))
 
 
-def _from_contexts(rare: DataFrame, sentences: DataFrame, trained: DataFrame, width: int) -> DataFrame:
-    def with_context(word, position):
+def _from_contexts(
+    rare: DataFrame, sentences: DataFrame, trained: DataFrame, width: int
+) -> DataFrame:
+    def with_context(word: Column, position: Column) -> Column:
         first = F.greatest(position - _WINDOW, F.lit(0))
         context = F.slice("words", first + 1, position + _WINDOW + 1 - first)
         return F.struct(word.alias("word"), context.alias("context"))

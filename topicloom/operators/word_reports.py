@@ -43,8 +43,8 @@ def topic_summary(vectors: DataFrame, model: Mixture) -> DataFrame:
     words = scored.groupBy("component").agg(F.count_distinct("word").alias("n_words"))
     shares = scored.select(F.posexplode("posteriors").alias("component", "posterior"))
     masses = shares.groupBy("component").agg(F.sum("posterior").alias("mass"))
-    summary = every_component(model, members, words, masses).fillna(0, ["n_rows", "n_words", "mass"])
-    return summary.select(
+    summary = every_component(model, members, words, masses)
+    return summary.fillna(0, ["n_rows", "n_words", "mass"]).select(
         "component", "n_rows", "n_words", "mean_log_density", "top_category", "mass"
     )
 
@@ -60,7 +60,8 @@ def multi_topic_words(points: DataFrame, model: Mixture, threshold: float = 0.2)
     topics = sums.where(rank_key(membership, 9) >= round(threshold * 1e9))
     # The window sees at most 1 / threshold rows per word.
     n_topics = F.count("*").over(Window.partitionBy("word")).cast("int").alias("n_topics")
-    return topics.select("word", "component", membership, n_topics, "n_points").where("n_topics > 1")
+    counted = topics.select("word", "component", membership, n_topics, "n_points")
+    return counted.where(F.col("n_topics") > 1)
 
 
 def outliers(vectors: DataFrame, model: Mixture, id_column: str, share: float = 0.01) -> DataFrame:
@@ -86,7 +87,7 @@ def score_quantiles(points: DataFrame, model: Mixture) -> DataFrame:
     topics = assigned.groupBy("component").agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(word, _SKETCH_BITS)).alias("n_words"),
-        F.percentile_approx("log_density", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx("log_density", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("cuts"),
     )
-    quantiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])]
+    quantiles = [F.col("cuts")[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])]
     return topics.select("component", "n_rows", "n_words", *quantiles)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from topicloom.operators import runs
 from topicloom.operators.maps import model_ellipses
 from topicloom.plans.views import gaussian_columns
-from topicloom.runtime import cached, new_folder, write_table
+from topicloom.runtime import cached, new_folder, spread, write_table
 from topicloom.sources import run_files, tables
 
 
 def snapshot_ellipses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ellipse of every topic at every iteration of every run; set bad lines aside."""
     output = new_folder(spark, "snapshot-ellipses")
-    run_lines = tables.read(spark, data_dir, "run_lines")
+    run_lines = spread(tables.read(spark, data_dir, "run_lines"))
     with cached(run_files.model_lines(run_lines).where(F.col("iteration").isNotNull())) as lines:
         lines.where(~F.col("good")).select(*run_lines.columns).write.parquet(f"{output}/quarantine")
         ellipses = model_ellipses(lines.where("good"), "run_id", "iteration", "component")
@@ -23,11 +23,11 @@ def snapshot_ellipses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run's last complete model as a typed table, and list the incomplete files."""
     output = new_folder(spark, "recovered-models")
-    run_lines = tables.read(spark, data_dir, "run_lines")
+    run_lines = spread(tables.read(spark, data_dir, "run_lines"))
     with cached(run_files.model_lines(run_lines).drop("line")) as lines:
-        status = runs.model_file_status(lines)
-        status.where(~F.col("complete")).write.parquet(f"{output}/incomplete")
-        models = write_table(runs.last_complete_models(lines, status), f"{output}/models")
+        models, incomplete = runs.recover_models(lines)
+        incomplete.write.parquet(f"{output}/incomplete")
+        models = write_table(models, f"{output}/models")
     return models.select("run_id", "component", "file_name", *gaussian_columns())
 
 

@@ -1,5 +1,7 @@
 """Queries that replay a table through a streaming job and give what it has stored at the end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.jobs.upserts import StoryTagTable
@@ -26,7 +28,7 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     output = new_folder(spark, "scored-lines")
     layout = tables.read(spark, data_dir, "layout_lines").drop("category")
-    replay(layout, lambda stream: lines.score_lines(stream, model, output))
+    replay(layout, partial(lines.score_lines, model=model, output=output))
     assigned = spark.read.parquet(f"{output}/topics")
     return assigned.select("file_name", "line_no", "word", "component", "density")
 
@@ -35,7 +37,7 @@ def stream_em_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running topic statistics over arriving points, so an updated model is always ready."""
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     output = new_folder(spark, "running-model")
-    replay(_points(spark, data_dir), lambda stream: models.running_em_step(stream, model, output))
+    replay(_points(spark, data_dir), partial(models.running_em_step, model=model, output=output))
     updated = models.running_model(spark, output)
     return updated.select("component", "mass", "weight", *gaussian_columns())
 
@@ -44,7 +46,7 @@ def stream_online_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep learning the map topics from arriving points, and give the latest model."""
     start = tables.starting_model(spark, data_dir)
     output = new_folder(spark, "online-model")
-    replay(_points(spark, data_dir), lambda stream: models.online_fit(stream, start, output))
+    replay(_points(spark, data_dir), partial(models.online_fit, start=start, output=output))
     learnt = models.online_models(spark, output).last_table()
     return learnt.select("component", "weight", *gaussian_columns())
 
@@ -53,25 +55,24 @@ def stream_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch how well the map model fits arriving points over sliding weeks."""
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     output = new_folder(spark, "model-drift")
-    replay(_points(spark, data_dir), lambda stream: models.watch_drift(stream, model, output))
+    replay(_points(spark, data_dir), partial(models.watch_drift, model=model, output=output))
     return models.drift_report(spark, output)
 
 
 def stream_tag_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag stories as scrapes arrive; a newer version replaces the tags and an older one does not."""
+    """Tag stories as scrapes arrive; only a newer version replaces the tags."""
     output = new_folder(spark, "streamed-tags")
     table = StoryTagTable(spark, f"{output}/tags", map_lexicon(spark, data_dir))
-    replay(
-        _scrapes(spark, data_dir),
-        lambda stream: stories.tag_arriving_stories(stream, table, f"{output}/checkpoint"),
-    )
+    job = partial(stories.tag_arriving_stories, table=table, checkpoint=f"{output}/checkpoint")
+    replay(_scrapes(spark, data_dir), job)
     return table.read()
 
 
 def stream_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day how often each topic's words appear in scrapes, ignoring repeated deliveries."""
+    """Count per day how often each topic's words appear in distinct scrapes."""
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     lexicon = hard_lexicon(tables.current_positions(spark, data_dir), model)
     output = new_folder(spark, "topic-mentions")
-    replay(_scrapes(spark, data_dir), lambda stream: stories.count_mentions(stream, lexicon, output))
+    job = partial(stories.count_mentions, lexicon=lexicon, output=output)
+    replay(_scrapes(spark, data_dir), job)
     return stories.mention_counts(spark, output)

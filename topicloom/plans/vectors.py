@@ -36,8 +36,9 @@ def write_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.read(spark, data_dir, "word_vectors")
     problem = vector_text.vector_problem(EMBEDDING_WIDTH)
     writable = vector_text.set_aside(rows, problem, f"{output}/quarantine")
-    vector_text.write_vector_text(spread(writable), f"{output}/vectors")
-    return vector_text.read_vector_text(spark, f"{output}/vectors", EMBEDDING_WIDTH, element="float")
+    path = f"{output}/vectors"
+    vector_text.write_vector_text(spread(writable), path)
+    return vector_text.read_vector_text(spark, path, EMBEDDING_WIDTH, element="float")
 
 
 def select_features(

@@ -14,13 +14,13 @@ from topicloom.sources.versions import Versions
 
 
 def write_model(spark: SparkSession, model: Mixture, folder: str) -> None:
-    """Write ``model.json``: per line a ``component``, its ``weight``, ``mean`` and ``covariance``."""
+    """Write ``model.json``: per line a component with its weight, mean and covariance."""
     _write_json_lines(spark, f"{folder}/model.json", _records(model))
 
 
 def write_models(spark: SparkSession, models: dict[object, Mixture], key: str, folder: str) -> None:
     """Write several models to ``models.json``, told apart by a field named ``key``."""
-    records = [{key: name, **record} for name, model in models.items() for record in _records(model)]
+    records = [{key: name, **line} for name, model in models.items() for line in _records(model)]
     _write_json_lines(spark, f"{folder}/models.json", records)
 
 
@@ -70,7 +70,7 @@ def read_seed_means(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_trace(spark: SparkSession, fit: Fit, folder: str) -> None:
-    """Write ``trace.json``: each pass's ``iteration``, ``log_likelihood`` and ``largest_weight``."""
+    """Write ``trace.json``: each pass's number, log-likelihood and largest weight."""
     _write_json_lines(spark, f"{folder}/trace.json", fit.trace().to_pylist())
 
 

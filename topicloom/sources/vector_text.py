@@ -13,7 +13,7 @@ from topicloom.runtime import spread
 
 
 def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
-    """Text files as ``file_name`` and ``line``, or a table in another format that has a ``line``."""
+    """Text files as ``file_name`` and ``line``, or a table of another format with a ``line``."""
     if input_format != "text":
         return spread(spark.read.format(input_format).load(path))
     return spread(spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line")))

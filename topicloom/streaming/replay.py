@@ -28,7 +28,7 @@ def run_available(writers: Sequence[DataStreamWriter]) -> None:
 def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
     """Hand every row to the job in one of several deliveries, in no order of time or key.
 
-    The job is started anew for each delivery, as a scheduler would, and goes on from its checkpoint.
+    The job is started anew for each delivery, and goes on from its checkpoint.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "replay")

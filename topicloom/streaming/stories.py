@@ -1,5 +1,8 @@
 """Tag stories and count topic mentions as scrapes arrive, however late or often they do."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +13,8 @@ from topicloom.operators.tagging import story_tokens
 from topicloom.runtime import cached
 from topicloom.sources.versions import Versions
 
+_SCRAPE_KEY = ["story_id", "scraped_at"]
+
 
 def tag_arriving_stories(
     scrapes: DataFrame, table: StoryTagTable, checkpoint: str
@@ -41,7 +46,8 @@ def count_mentions(scrapes: DataFrame, lexicon: Lookup, output: str) -> list[Dat
             )
             totals.publish(summed.write.parquet, number)
 
-    unique = scrapes.select("story_id", "scraped_at", "text").dropDuplicates(["story_id", "scraped_at"])
+    scrapes = scrapes.select(*_SCRAPE_KEY, "text")
+    unique = scrapes.mapInArrow(_thin_copies, scrapes.schema).dropDuplicates(_SCRAPE_KEY)
     writer = unique.writeStream.foreachBatch(add)
     return [writer.option("checkpointLocation", f"{output}/checkpoint")]
 
@@ -53,12 +59,18 @@ def mention_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def daily_mentions(scrapes: DataFrame, lexicon: Lookup) -> DataFrame:
     """Per ``day`` and ``component`` of distinct scrapes: its tokens, and the scrapes with any."""
-    keys = ["story_id", "scraped_at"]
-    per_scrape = lexicon.join(story_tokens(scrapes, keys)).groupBy(*keys, "component").count()
+    known = lexicon.join(story_tokens(scrapes, _SCRAPE_KEY))
+    per_scrape = known.groupBy(*_SCRAPE_KEY, "component").count()
     return per_scrape.groupBy(F.col("scraped_at").cast("date").alias("day"), "component").agg(
         F.sum("count").alias("mentions"), F.count("*").alias("n_scrapes")
     )
 
 
+def _thin_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle, which streaming deduplication does not do by itself."""
+    for batch in batches:
+        yield batch.filter(~batch.select(_SCRAPE_KEY).to_pandas().duplicated().to_numpy())
+
+
 def _mention_totals(spark: SparkSession, output: str) -> Versions:
     return Versions(spark, f"{output}/totals", "batch")
