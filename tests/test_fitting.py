@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows, points_table, rows_of
 from topicloom.mixture import Mixture, parameter_count
-from topicloom.operators import blocks, grouped_em, sampling, seeding, selection, vectors
+from topicloom.operators import blocks, grouped_em, moments, sampling, seeding, selection, vectors
 from topicloom.operators.em import Fit, fit_mixture, fit_mixtures
 from topicloom.operators.moments import FIXED_PASSES, FLOORED, EMSettings, em_step
 
@@ -73,6 +73,20 @@ def test_merging_on_executors_and_splitting_scans_give_the_same_fit(spark, plant
         np.testing.assert_allclose(fit.model.covariances, history[-1].covariances, rtol=1e-9)
 
 
+def test_adding_in_lanes_gives_the_same_pass(spark, planted, monkeypatch):
+    monkeypatch.setattr(moments, "CORES_PER_LANE", 1)
+    start = bf.spherical(planted[::1000])
+    model = em_step(points_table(spark, planted).repartition(7), Mixture(*start))
+    np.testing.assert_allclose(model.covariances, bf.em_pass(planted, start)[0].covariances)
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, planted):
+    start = bf.spherical(planted[::1000])
+    fit = Fit(Mixture(*start), replace(FIXED_PASSES, max_passes=3))
+    fit_mixtures(points_table(spark, planted), [fit], lambda _: spark.catalog.clearCache())
+    assert fit.log_likelihoods == pytest.approx(bf.fit(planted, start, 3, tolerance=0)[1])
+
+
 def test_large_groups_are_fitted_across_tasks_like_small_ones(spark, planted, monkeypatch):
     monkeypatch.setattr(grouped_em, "GROUPS_PER_BATCH", 2)
     names = np.array(["hot", None, "warm", "rare"])

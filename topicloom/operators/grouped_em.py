@@ -1,7 +1,6 @@
 """Fit a separate mixture to every group of points, however many and however uneven they are."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,14 +39,13 @@ def fit_per_group(
     sizes = points.groupBy(group).count()
     large = sizes.where(F.col("count") * start.width > task_cells)
     large = materialize(large.select(F.col(group).alias("_name")), "large-groups")
-    results, small = [], points
+    same_group = F.col(group).eqNullSafe(F.col("_name"))
+    models = _fit_small(points.join(large, same_group, "anti"), group, start, settings)
     for names, count in _batches(large, Expectation(start, settings).size):
-        same_group = F.col(group).eqNullSafe(F.col("_name"))
         members = points.join(F.broadcast(names), same_group)
         fitted = _fit_large(members, count, start, settings).join(F.broadcast(names), "_slot")
-        results.append(fitted.withColumnRenamed("_name", group).drop("_slot"))
-        small = small.join(F.broadcast(names), same_group, "anti")
-    return reduce(DataFrame.unionByName, results, _fit_small(small, group, start, settings))
+        models = models.unionByName(fitted.withColumnRenamed("_name", group).drop("_slot"))
+    return models
 
 
 def _batches(large: DataFrame, sums_per_group: int) -> Iterator[tuple[DataFrame, int]]:

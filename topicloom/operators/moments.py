@@ -28,6 +28,8 @@ from topicloom.mixture import COVARIANCE_TYPES, Mixture
 MIN_MASS = 1e-9
 # Memberships below this fraction of a component's mass vanish in rounding.
 _NEGLIGIBLE = 1e-20
+# On a large cluster, a component's partial sums are first added in one lane per this many cores.
+CORES_PER_LANE = 32
 
 _MOMENTS_SCHEMA = (
     "component int, mass double, first array<double>, second array<double>, "
@@ -210,13 +212,18 @@ class MomentPass:
             )
 
         partials = points.select("features").mapInArrow(partial_moments, _MOMENTS_SCHEMA)
-        return partials.groupBy("component").agg(
+        sums = [
             F.sum("mass").alias("mass"),
             sum_vectors("first", width).alias("first"),
             sum_vectors("second", width if self._diagonal else width**2).alias("second"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("log_likelihood").alias("log_likelihood"),
-        )
+        ]
+        lanes = points.sparkSession.sparkContext.defaultParallelism // CORES_PER_LANE
+        if lanes > 1 and not points.isStreaming:
+            dealt = partials.withColumn("lane", F.spark_partition_id() % lanes)
+            partials = dealt.groupBy("component", "lane").agg(*sums)
+        return partials.groupBy("component").agg(*sums)
 
     def collect(self, aggregated: DataFrame) -> Moments:
         """The rows that ``aggregate`` gave, one per component, as ``Moments``."""

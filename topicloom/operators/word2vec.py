@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import tokens
@@ -45,13 +45,13 @@ def word_vectors(
     counts = counts.where(F.col("count") >= min_occurrences).toDF("word", "occurrences")
     counts = materialize(counts, "vocabulary")
 
-    threshold, n_tokens, rarest = _trainable(counts, max_trained_values // width)
-    if rarest is None:
+    n_words, n_tokens = counts.agg(F.count("*"), F.sum("occurrences")).first()
+    if not n_words:
         return counts.withColumn("features", F.lit(None).cast("array<double>"))
-    if threshold is None:
-        raise ValueError("even the most frequent words alone exceed max_trained_values")
+    trained_share = max_trained_values // width / n_words
+    threshold = min_occurrences if trained_share >= 1 else _threshold(counts, trained_share)
     vectors = _train(sentences, width, threshold, n_tokens, seed, epochs)
-    if rarest < threshold:
+    if threshold > min_occurrences:
         rare = counts.where(F.col("occurrences") < threshold).select("word")
         vectors = vectors.unionByName(_from_contexts(rare, sentences, vectors, width))
     # A rare word with no trained word near it keeps a small random vector, as all start out.
@@ -63,18 +63,10 @@ def word_vectors(
     return joined.withColumn("features", F.coalesce("features", unlearnt))
 
 
-def _trainable(counts: DataFrame, most_words: int) -> tuple[int | None, int, int]:
-    """The lowest count that leaves at most ``most_words``, their tokens, and the lowest of all."""
-    occurrences = F.col("occurrences")
-    # The window sees one row per distinct count, at most the root of twice the number of tokens.
-    levels = counts.groupBy(occurrences).count()
-    fits = F.sum("count").over(Window.orderBy(occurrences.desc())) <= most_words
-    trained = F.when(F.col("fits"), occurrences)
-    return (
-        levels.withColumn("fits", fits)
-        .agg(F.min(trained), F.sum(trained * F.col("count")), F.min(occurrences))
-        .first()
-    )
+def _threshold(counts: DataFrame, share: float) -> int:
+    """The lowest number of occurrences that at most ``share`` of the words reach."""
+    below = F.expr(f"percentile_disc({1 - share}) WITHIN GROUP (ORDER BY occurrences)")
+    return int(counts.agg(below).first()[0]) + 1
 
 
 def _train(
