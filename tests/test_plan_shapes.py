@@ -37,6 +37,13 @@ def test_scoring_prunes_columns_pushes_filters_and_shuffles_nothing(spark, sampl
     assert "GreaterThan(x,-Infinity)" in plan and "Exchange" not in plan
 
 
+def test_a_filter_on_scores_does_not_score_twice_or_hold_back_others(spark, sample_root):
+    assigned = scores.hard_assign(spark, f"{sample_root}/sf0.001")
+    plan = physical_plan(assigned.where("component = 3 AND vector_id = 7"))
+    above, below = plan.split("ArrowEvalPython")
+    assert "= 3" in above and "= 7" in below
+
+
 def test_a_pass_shuffles_only_partial_sums(spark, data_dir):
     plan = physical_plan(fits.weighted_moments(spark, data_dir))
     assert "Exchange" not in plan[plan.index("MapInArrow") :]

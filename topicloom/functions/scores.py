@@ -75,6 +75,11 @@ def mixture_scores(
     return score_batch(features)
 
 
+def densest_component(features: Column | str, model: Mixture) -> Column:
+    """The component with the highest unweighted density, the lowest on ties."""
+    return mixture_scores(features, model, ["component"])["component"]
+
+
 def _first_best(values: np.ndarray) -> np.ndarray:
     return (values >= values.max(axis=0) - _TIE).argmax(axis=0).astype(np.int32)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from topicloom.runtime import materialize
 
 BROADCAST_BYTES = 128 * 2**20
-_ROW_OVERHEAD_BYTES = 64
+# What Spark's hash table adds to every entry.
+_ROW_OVERHEAD_BYTES = 128
 _HOT_KEY_BYTES = 256
 # Hot keys are spotted in this share of the rows. It decides their route, never the result.
 _PROBED_SHARE = 0.05

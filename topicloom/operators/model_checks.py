@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import to_lists, to_matrix
 from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, TRAINING_FLOOR, Gaussians, memberships
-from topicloom.functions.scores import mixture_scores
+from topicloom.functions.scores import densest_component
 from topicloom.functions.vectors import sum_vectors
 from topicloom.mixture import Mixture
 from topicloom.operators.kmeans import nearest_centre
 from topicloom.operators.moments import MIN_MASS
-from topicloom.operators.scoring import attach_model, attach_models, every_component
+from topicloom.operators.scoring import attach_models, every_component
 
 # Products of posteriors below this would underflow, which is slow and adds nothing.
 _SMALLEST_FACTOR = 1e-150
@@ -54,9 +54,11 @@ def collapse_audit(points: DataFrame, models: dict[str, Mixture]) -> DataFrame:
 
 def kmeans_agreement(points: DataFrame, model: Mixture) -> DataFrame:
     """Per component: the points it wins by density, by nearest mean and by both."""
-    assigned = attach_model(points.select("features"), model, "component")
-    assigned = assigned.withColumn("nearest", nearest_centre("features", model.means))
-    pairs = assigned.groupBy(F.col("component").alias("densest"), "nearest").count()
+    choices = points.select(
+        densest_component("features", model).alias("densest"),
+        nearest_centre("features", model.means).alias("nearest"),
+    )
+    pairs = choices.groupBy("densest", "nearest").count()
     winners = F.array_distinct(F.array("densest", "nearest"))
     sides = pairs.withColumn("component", F.explode(winners))
     densest, nearest = (F.col(side) == F.col("component") for side in ("densest", "nearest"))
@@ -73,8 +75,8 @@ def kmeans_agreement(points: DataFrame, model: Mixture) -> DataFrame:
 def topic_migration(points: DataFrame, old: Mixture, new: Mixture) -> DataFrame:
     """How many points move from each old topic to each new one, and which is its ``successor``."""
     moves = points.select(
-        mixture_scores("features", old, ["component"])["component"].alias("old_component"),
-        mixture_scores("features", new, ["component"])["component"].alias("new_component"),
+        densest_component("features", old).alias("old_component"),
+        densest_component("features", new).alias("new_component"),
     )
     counts = moves.groupBy("old_component", "new_component").agg(F.count("*").alias("n_rows"))
     origin = Window.partitionBy("old_component")

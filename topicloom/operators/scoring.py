@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.barriers import once
 from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, Gaussians
 from topicloom.functions.scores import mixture_scores
 from topicloom.mixture import Mixture
@@ -17,7 +18,7 @@ from topicloom.mixture import Mixture
 def attach_model(points: DataFrame, model: Mixture, *measures: str, **options: float) -> DataFrame:
     """Add one column per measure, all from a single evaluation of the model."""
     scores = mixture_scores("features", model, measures, **options)
-    return points.withColumn("_scores", scores).select(*points.columns, "_scores.*")
+    return points.withColumn("_scores", once(scores)).select(*points.columns, "_scores.*")
 
 
 def attach_models(
@@ -46,8 +47,7 @@ def _per_component(
     """One row per point and ``component``; ``columns`` names each array measure's elements."""
     (first, first_name), *others = columns.items()
     scored = attach_model(points, model, *columns, **options)
-    # The arrays are never empty. An inner explode would test that, and score every row twice.
-    rows = scored.select("*", F.posexplode_outer(first).alias("component", first_name))
+    rows = scored.select("*", F.posexplode(first).alias("component", first_name))
     elements = [F.col(measure)[F.col("component")].alias(name) for measure, name in others]
     return rows.select(*points.columns, "component", first_name, *elements)
 

@@ -72,8 +72,8 @@ def topic_keywords(
     counts = story_tokens(stories, []).groupBy("word").agg(F.count("*").alias("occurrences"))
     used = attach_model(words.join(counts.hint("merge"), "word"), model, "posteriors")
     candidates = (
-        used.select("word", "occurrences", F.posexplode_outer("posteriors").alias("component", "p"))
-        .where(F.coalesce(F.col("p") >= threshold, F.lit(False)))
+        used.select("word", "occurrences", F.posexplode("posteriors").alias("component", "p"))
+        .where(F.col("p") >= threshold)
         .withColumn("mass", F.col("p") * F.col("occurrences"))
     )
     best = top_per_group(candidates, ["component"], [rank_key("mass", 6).desc(), "word"], n)

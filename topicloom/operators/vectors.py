@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import to_lists, to_matrix
+from topicloom.functions.barriers import once
 from topicloom.functions.vectors import all_finite, is_finite, is_usable
 from topicloom.operators.ranking import latest
 
@@ -56,7 +57,7 @@ def l2_normalize(vectors: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([norms, to_lists(scaled)], ["norm", "features"])
 
     others = [column for column in vectors.columns if column != "features"]
-    return vectors.withColumn("_scaled", normalise("features")).select(*others, "_scaled.*")
+    return vectors.withColumn("_scaled", once(normalise("features"))).select(*others, "_scaled.*")
 
 
 def vector_shape(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -29,7 +29,8 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "scored-lines")
     layout = tables.read(spark, data_dir, "layout_lines").drop("category")
     replay(layout, partial(lines.score_lines, model=model, output=output))
-    assigned = spark.read.parquet(f"{output}/topics")
+    schema = "file_name string, line_no bigint, word string, density double, component int"
+    assigned = spark.read.schema(schema).parquet(f"{output}/topics")
     return assigned.select("file_name", "line_no", "word", "component", "density")
 
 

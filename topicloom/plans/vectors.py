@@ -25,7 +25,7 @@ def parse_vectors(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def vector_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each layout and embedding file's good lines, kinds of bad line and repeated words."""
-    layouts = audit_files(tables.read(spark, data_dir, "layout_lines"), MAP_WIDTH)
+    layouts = audit_files(spread(tables.read(spark, data_dir, "layout_lines")), MAP_WIDTH)
     embeddings = audit_files(spread(tables.read(spark, data_dir, "vector_lines")), EMBEDDING_WIDTH)
     return layouts.unionByName(embeddings)
 

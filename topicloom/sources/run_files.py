@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.barriers import once
 from topicloom.functions.text import is_blank
 from topicloom.functions.vectors import is_finite, is_usable
 
@@ -27,8 +28,7 @@ def model_lines(run_lines: DataFrame) -> DataFrame:
     # The JSON reader ignores whatever follows a first value. Inside a list, with one more
     # element after it, the line has to be a whole value for that element to be reached.
     listed = F.from_json(F.concat(F.lit("["), "line", F.lit(",{}]")), _GAUSSIANS, _STRICT_JSON)
-    # As a generator's output, the list is parsed once, not again in every filter on it.
-    parsed = lines.where(~is_blank("line")).withColumn("_list", F.explode_outer(F.array(listed)))
+    parsed = lines.where(~is_blank("line")).withColumn("_list", once(listed))
     gaussian = F.get("_list", 0)
     mean, covariance = gaussian["mean"], gaussian["covariance"]
     good = (F.size("_list") == 2) & (F.size(covariance) == 2)

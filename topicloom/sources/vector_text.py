@@ -6,6 +6,7 @@ Word vectors, 2-D layouts, soft scores and topic members are all written in it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.barriers import once
 from topicloom.functions.decimals import DECIMAL_CHARACTERS, format_decimals, parse_decimals
 from topicloom.functions.text import is_blank
 from topicloom.functions.vectors import all_finite, is_usable
@@ -34,8 +35,7 @@ def check_lines(lines: DataFrame, width: int, element: str = "double") -> DataFr
 
     The reasons are ``blank``, ``wrong_width``, ``no_word`` and ``bad_number``.
     """
-    # As a generator's output, the values are parsed once, not again in every filter on them.
-    values = F.explode_outer(F.array(parse_decimals(_after_word(), width, element)))
+    values = once(parse_decimals(_after_word(), width, element))
     reason = (
         F.when(is_usable("features", width) & (F.col("word") != ""), None)
         .when(is_blank("line"), "blank")

@@ -35,8 +35,13 @@ def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
     dealt = table.withColumn("delivery", delivery)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    numbers = files.partition_numbers(spark, f"{folder}/waiting", "delivery")
+    if not numbers:
+        # An empty table still makes one batch, so that the job publishes its empty result.
+        table.write.parquet(f"{folder}/waiting/delivery=0")
+
     files.make_folder(spark, f"{folder}/inbox")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-    for number in files.partition_numbers(spark, f"{folder}/waiting", "delivery"):
+    for number in numbers or [0]:
         files.rename(spark, f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
         run_available(job(reader.parquet(f"{folder}/inbox")))
