@@ -50,6 +50,12 @@ def data_dir(request, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def output(tmp_path):
+    """A folder for a job to write to, which does not exist yet."""
+    return tmp_path / "output"
+
+
 @pytest.fixture(scope="session")
 def local(data_dir):
     """The same tables as plain Python rows and NumPy arrays."""

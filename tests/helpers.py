@@ -3,14 +3,12 @@
 import json
 import math
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from topicloom.functions.arrays import to_lists
-from topicloom.runtime import new_folder
 
 
 def points_table(spark, matrix, **columns):
@@ -46,12 +44,6 @@ def assert_same_rows(actual, expected, relative=1e-7, absolute=1e-9):
     assert not wrong, f"{len(wrong)} rows differ; the first is {wrong[0][0]}, not {wrong[0][1]}"
 
 
-def last_output(spark, name):
-    """The newest folder that a query made under this name in the shared folder."""
-    parent = Path(urlparse(new_folder(spark, name)).path).parent
-    return max(parent.glob(f"{name}-{'?' * 12}"), key=lambda folder: folder.stat().st_mtime)
-
-
 def text_lines(folder):
     """The lines of all data files under a folder."""
     paths = [p for p in sorted(Path(folder).rglob("[!._]*")) if p.is_file()]

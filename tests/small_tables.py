@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 NAN, INF = math.nan, math.inf
 WORDS = ["".join(parts) for parts in product("bdklmrst", "aeiou", "nvzжラ", ["", "é"])]
-ODD_WORDS = [None, "", " pad ", "Ban", "be\u0301n", 'qu"ote', "a,b", "two\nlines", "cr\r", "w" * 400]
+ODD_WORDS = [None, "", " pad ", "Ban", "be\u0301n", 'qu"ote', "a,b", "l\nf", "cr\r", "w" * 400]
 CATEGORIES = ["technology", "technology", "sport", "Sport", "world", None]
 BAD_NUMBERS = ["nan", "inf", "-Infinity", "1e999", "None", "1.2.5", "", "1d", "0x1p3", "\t1", "1 2"]
 GOOD_NUMBERS = ["+1.5E+01", " 2.5 ", ".5", "3.", "-0", "1e-999"]

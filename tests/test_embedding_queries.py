@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force as bf
-from tests.helpers import assert_same_rows, json_lines, last_output, rows_of, text_lines
+from tests.helpers import assert_same_rows, json_lines, rows_of, text_lines
 from topicloom.plans import maps, scores, stories, words
 
 
@@ -137,8 +137,8 @@ def test_word_neighbours(spark, data_dir, local):
         np.testing.assert_allclose(found[key][1], distances, rtol=1e-12)
 
 
-def test_tsne_affinities(spark, data_dir, local):
-    found = ranked_lists(maps.tsne_affinities(spark, data_dir))
+def test_tsne_affinities(spark, data_dir, local, output):
+    found = ranked_lists(maps.tsne_affinities(spark, data_dir, str(output)))
     measured = check_neighbours(found, local.vectors["vector_id"], local.vectors.matrix, 90)
     pairs = Counter()
     for key, (others, sigmas, affinities) in found.items():
@@ -148,19 +148,20 @@ def test_tsne_affinities(spark, data_dir, local):
         if measured[key][29] > measured[key][0]:
             assert np.exp(-affinities @ np.log(affinities)) == pytest.approx(30, rel=0.01)
         pairs.update({(min(key, o), max(key, o)): a / 2 for o, a in zip(others, affinities)})
-    graph = spark.read.parquet(str(last_output(spark, "affinities") / "symmetric"))
+    graph = spark.read.parquet(str(output / "symmetric"))
     assert_same_rows(graph, [(*pair, weight) for pair, weight in pairs.items()])
 
 
-def test_tsne_layout_keeps_more_neighbours_than_a_projection(spark, data_dir, local):
-    placed = {row[:3]: row[3:] for row in rows_of(maps.tsne_layout_job(spark, data_dir))}
+def test_tsne_layout_keeps_more_neighbours_than_a_projection(spark, data_dir, local, output):
+    result = maps.tsne_layout_job(spark, data_dir, str(output))
 
+    placed = {row[:3]: row[3:] for row in rows_of(result)}
     lines = local.wide_lines
     layout = np.array([placed[k] for k in zip(lines["file_name"], lines["line_no"], lines["word"])])
     assert len(placed) == len(layout) and np.isfinite(layout).all()
     projection = bf.principal_projection(lines.matrix)
     assert bf.preservation(lines.matrix, layout) > bf.preservation(lines.matrix, projection)
-    written = text_lines(last_output(spark, "tsne-layout") / "layout")
+    written = text_lines(output / "layout")
     assert_same_rows([bf.parse_line(line, 2) for line in written], zip(lines["word"], layout), 0, 0)
 
 
@@ -183,12 +184,12 @@ def test_place_new_words(spark, data_dir, local):
     assert_same_rows(maps.place_new_words(spark, data_dir), expected)
 
 
-def test_trained_vectors_put_words_of_the_same_stories_together(spark, data_dir, local):
-    rows = rows_of(stories.train_word_vectors(spark, data_dir))
+def test_trained_vectors_put_words_of_the_same_stories_together(spark, data_dir, local, output):
+    rows = rows_of(stories.train_word_vectors(spark, data_dir, str(output)))
 
     counts = Counter(word for text in local.stories.values() for word in text)
     assert sorted(row[:2] for row in rows) == sorted(c for c in counts.items() if c[1] >= 5)
-    written = text_lines(last_output(spark, "word-vectors") / "vectors")
+    written = text_lines(output / "vectors")
     assert_same_rows([bf.parse_line(line, 100) for line in written], [r[::2] for r in rows], 0, 0)
 
     vectors = np.array([row[2] for row in rows])
@@ -199,11 +200,16 @@ def test_trained_vectors_put_words_of_the_same_stories_together(spark, data_dir,
     assert np.take_along_axis(jaccard, nearest, axis=1).mean() > 1.2 * jaccard.mean()
 
 
-def test_story_topics_job_tags_follow_from_what_it_wrote(spark, data_dir, local):
-    tags = ranked_lists(stories.story_topics_job(spark, data_dir))
+@pytest.mark.parametrize(
+    ("job", "folder", "width"),
+    [(stories.story_topics_job, "vectors", 100), (stories.story_map_topics_job, "layout", 2)],
+)
+def test_story_tags_follow_from_what_was_written(
+    spark, data_dir, local, output, job, folder, width
+):
+    tags = ranked_lists(job(spark, data_dir, str(output)))
 
-    output = last_output(spark, "story-topics")
-    vectors = dict(bf.parse_line(line, 100) for line in text_lines(output / "vectors"))
+    vectors = dict(bf.parse_line(line, width) for line in text_lines(output / folder))
     counts = Counter(word for text in local.stories.values() for word in text)
     assert vectors.keys() == {word for word, count in counts.items() if count >= 5}
     lexicon = dict(zip(*pq.read_table(output / "posteriors").to_pydict().values()))

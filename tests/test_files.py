@@ -8,8 +8,9 @@ from tests import brute_force as bf
 from tests.helpers import assert_same_rows, points_table, rows_of
 from topicloom.jobs.word_topics import current_topic_folders, publish_topic_members
 from topicloom.mixture import MODEL_SCHEMA, Mixture
-from topicloom.operators.runs import convergence_report
+from topicloom.operators.runs import convergence_report, recover_models
 from topicloom.operators.seeding import init_from_means
+from topicloom.plans import vectors as vector_plans
 from topicloom.plans.runs_sql import CONVERGENCE_PER_RUN
 from topicloom.sources import model_files, run_files, tables, vector_text
 from topicloom.sources.score_files import read_topic_members
@@ -131,6 +132,34 @@ def test_starting_means_read_back_and_are_checked(spark, tmp_path):
             init_from_means(seeds, k, width)
 
 
+def test_strict_parsing_fails_on_the_first_bad_line(spark, data_dir):
+    with pytest.raises(Exception, match="bad vector line"):
+        vector_plans.parse_vectors(spark, data_dir, strict=True)
+
+
+def test_every_vector_is_exported_or_set_aside_with_a_reason(spark, data_dir, local, output):
+    exported = vector_plans.write_vector_text(spark, data_dir, str(output)).count()
+    reasons = rows_of(spark.read.parquet(f"{output}/quarantine").select("reason"))
+    assert exported + len(reasons) == len(local.rows("word_vectors")) and (None,) not in reasons
+
+
+def test_recovery_lists_incomplete_files_and_leaves_weights_null(spark):
+    good = f'{{"mean":[1,2],"covariance":{IDENTITY}}}'
+    # Made up for the test: a run that was stopped in mid-line, and one without a first snapshot.
+    contents = {
+        (1, "iteration0_params.json"): [good, good],
+        (1, "iteration1_params.json"): [good, good[:20]],
+        (1, "model_params.json"): [good],
+        (2, "model_params.json"): [good],
+    }
+    rows = [(*file, *line) for file, texts in contents.items() for line in enumerate(texts)]
+    run_lines = spark.createDataFrame(rows, tables.SCHEMAS["run_lines"])
+    models, incomplete = recover_models(run_files.model_lines(run_lines))
+    recovered = [(1, "iteration0_params.json", k, None, [1.0, 2.0], IDENTITY) for k in (0, 1)]
+    assert_same_rows(models, recovered)
+    assert_same_rows(incomplete.select("run_id", "file_name"), list(contents)[1:])
+
+
 def test_a_log_split_into_stretches_gives_the_same_report(spark, data_dir, duck):
     log = run_files.log_lines(tables.read(spark, data_dir, "run_lines"))
     expected = duck.execute(CONVERGENCE_PER_RUN).fetchall()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force as bf
-from tests.helpers import assert_same_rows, json_lines, last_output, rows_of, text_lines
+from tests.helpers import assert_same_rows, json_lines, rows_of, text_lines
 from topicloom.plans import fits, models, starts, streams
 
 
@@ -28,16 +28,15 @@ def saved_models(folder, key):
     return {n: bf.to_model([r for r in records if r[key] == n]) for n in {r[key] for r in records}}
 
 
-def test_word_topics_job_trains_with_the_floor_and_writes_everything(spark, data_dir, local):
+def test_word_topics_job_uses_the_floor_and_writes_everything(spark, data_dir, local, output):
     points, words = local.layout.matrix, local.layout["word"]
     history, trace = bf.fit(points, local.start, 50, floor=bf.FLOOR, ridge=0.0, cutoff=bf.CUTOFF)
     logs = bf.log_densities(points, history[-1], bf.CUTOFF)
     densities = np.where(logs < math.log(1e-300), 0.0, np.exp(logs))
     expected = list(zip(words, logs.argmax(axis=1), densities.max(axis=1)))
 
-    assert_same_rows(fits.word_topics_job(spark, data_dir), expected, absolute=0.0)
+    assert_same_rows(fits.word_topics_job(spark, data_dir, str(output)), expected, absolute=0.0)
 
-    output = last_output(spark, "word-topics")
     scores = [bf.parse_line(line, 41) for line in text_lines(output / "scores")]
     assert_same_rows(scores, zip(words, densities), 1e-6, absolute=0.0)
     folders = [output / f"topics/component={k}" for k in range(41)]
@@ -50,10 +49,10 @@ def test_word_topics_job_trains_with_the_floor_and_writes_everything(spark, data
         np.testing.assert_allclose(bf.flat(bf.to_model(json_lines(folder))), bf.flat(model), 1e-6)
 
 
-def test_wide_job_assigns_by_its_written_model_and_does_not_collapse(spark, data_dir, local):
-    result = fits.word_topics_wide_job(spark, data_dir)
+def test_wide_job_assigns_by_its_written_model_without_collapse(spark, data_dir, local, output):
+    result = fits.word_topics_wide_job(spark, data_dir, str(output))
 
-    lines, output = local.wide_lines, last_output(spark, "wide-word-topics")
+    lines = local.wide_lines
     model = bf.to_model(json_lines(output / "model"))
     logs = bf.log_densities(lines.matrix, model)
     keys = lines["file_name"], lines["line_no"], lines["word"]
@@ -77,11 +76,11 @@ def test_em_step_full(spark, data_dir, local):
     assert_same_rows(fits.em_step_full(spark, data_dir), expected)
 
 
-def test_em_step_tied(spark, data_dir, local):
+def test_em_step_tied(spark, data_dir, local, output):
     model, _ = bf.em_pass(local.vectors.matrix, local.model("wide41"), "tied")
     expected = [(i, j, value) for (i, j), value in np.ndenumerate(model.covariances[0])]
-    assert_same_rows(fits.em_step_tied(spark, data_dir), expected)
-    for written, wanted in zip(bf.to_model(json_lines(last_output(spark, "tied-model"))), model):
+    assert_same_rows(fits.em_step_tied(spark, data_dir, str(output)), expected)
+    for written, wanted in zip(bf.to_model(json_lines(output)), model):
         np.testing.assert_allclose(written, wanted, atol=1e-9)
 
 
@@ -165,11 +164,11 @@ def test_fit_monthly_update(spark, data_dir, local):
     assert_same_rows(fits.fit_monthly_update(spark, data_dir), expected)
 
 
-def test_select_k_bic_reports_its_written_models(spark, data_dir, local):
-    result = models.select_k_bic(spark, data_dir)
+def test_select_k_bic_reports_its_written_models(spark, data_dir, local, output):
+    result = models.select_k_bic(spark, data_dir, str(output))
 
     points = local.points.matrix
-    written = saved_models(last_output(spark, "topic-counts") / "models", "k")
+    written = saved_models(output / "models", "k")
     assert {k: len(model.weights) for k, model in written.items()} == {k: k for k in range(2, 101)}
     totals = {k: bf.log_likelihood(points, model) for k, model in written.items()}
     bic = {k: (6 * k - 1) * math.log(len(points)) - 2 * total for k, total in totals.items()}
@@ -189,10 +188,10 @@ def test_select_covariance_bic(spark, data_dir, local):
     assert_same_rows(models.select_covariance_bic(spark, data_dir), expected)
 
 
-def test_random_restarts_differ_improve_and_mark_the_best(spark, data_dir, local):
-    result = models.fit_random_restarts(spark, data_dir)
+def test_random_restarts_differ_improve_and_mark_the_best(spark, data_dir, local, output):
+    result = models.fit_random_restarts(spark, data_dir, str(output))
 
-    points, output = local.points.matrix, last_output(spark, "restarts")
+    points = local.points.matrix
     begun, ended = (saved_models(output / name, "restart") for name in ("starts", "models"))
     before, after = ([bf.log_likelihood(points, m[r]) for r in range(5)] for m in (begun, ended))
     expected = [
@@ -223,10 +222,11 @@ def test_holdout_likelihood(spark, data_dir, local):
     assert_same_rows(models.holdout_likelihood(spark, data_dir), expected)
 
 
-def test_online_fit_explains_the_points_better_than_its_start(spark, data_dir, local):
+def test_online_fit_gains_most_of_what_a_batch_fit_does(spark, data_dir, local):
     model, points = from_flat(streams.stream_online_fit(spark, data_dir)), local.points.matrix
     assert model.weights.sum() == pytest.approx(1)
-    assert bf.log_likelihood(points, model) > bf.log_likelihood(points, local.start)
+    _, trace = bf.fit(points, local.start)
+    assert bf.log_likelihood(points, model) - trace[0] > 0.5 * (trace[-1] - trace[0])
 
 
 def test_sample_points_is_a_uniform_subset(spark, data_dir, local):
@@ -275,10 +275,10 @@ def test_kmeans_refine(spark, data_dir, local):
     assert_same_rows(starts.kmeans_refine(spark, data_dir), expected)
 
 
-def test_kmeans_centres_job_writes_settled_distinct_centres(spark, data_dir, local):
-    result = starts.kmeans_centres_job(spark, data_dir)
+def test_kmeans_centres_job_writes_settled_distinct_centres(spark, data_dir, local, output):
+    result = starts.kmeans_centres_job(spark, data_dir, str(output))
 
-    lines = json_lines(last_output(spark, "starting-means") / "means")
+    lines = json_lines(output / "means")
     centres = np.array([line[f"mean_{k}"] for k, line in enumerate(lines)])
     expected, moved = lloyd_pass(local.layout.matrix, centres)
     assert_same_rows(result, expected)

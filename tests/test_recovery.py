@@ -115,27 +115,30 @@ def test_running_statistics_count_no_point_twice(spark, tmp_path):
     job = partial(models.running_em_step, model=MODEL, output=str(tmp_path))
     stream_with_crashes(spark, tmp_path, "x double, y double", batches, job)
     expected = [(k, *row, 60 * row[0]) for k, row in enumerate(zip(*bf.em_pass(POINTS, START)[0]))]
-    assert_same_rows(models.running_model(spark, str(tmp_path)), expected)
+    assert_same_rows(models.published_model(spark, str(tmp_path)), expected)
 
 
-def test_online_fit_takes_one_step_per_batch(spark, tmp_path):
+def test_online_fit_pools_each_batch_once(spark, tmp_path):
     batches = [POINTS[:25], POINTS[25:]]
     job = partial(models.online_fit, start=MODEL, output=str(tmp_path))
     stream_with_crashes(spark, tmp_path, "x double, y double", [b.tolist() for b in batches], job)
 
-    def statistics(model):
+    def statistics(model, n_rows):
+        mass = n_rows * model.weights
         squares = model.covariances + model.means[:, :, None] * model.means[:, None]
-        return model.weights, model.weights * model.means.T, model.weights * squares.T
-
-    model = START
-    for number, batch in enumerate(batches):
-        share = (number + 2) ** -0.6
-        pairs = zip(statistics(model), statistics(bf.em_pass(batch, model)[0]))
-        mass, first, second = ((1 - share) * old + share * new for old, new in pairs)
-        means = (first / mass).T
-        model = bf.Model(mass, means, (second / mass).T - means[:, :, None] * means[:, None])
-    expected = [(k, *row) for k, row in enumerate(zip(*model))]
-    assert_same_rows(models.online_models(spark, str(tmp_path)).last_table(), expected)
+        return mass, mass * model.means.T, mass * squares.T
+
+    model, earlier = START, statistics(START, 4)
+    for batch in batches:
+        for _ in range(3):
+            own = statistics(bf.em_pass(batch, model)[0], len(batch))
+            mass, first, second = map(np.add, earlier, own)
+            means = (first / mass).T
+            covariances = (second / mass).T - means[:, :, None] * means[:, None]
+            model = bf.Model(mass / mass.sum(), means, covariances)
+        earlier = mass, first, second
+    expected = [(k, *row) for k, row in enumerate(zip(*model, mass))]
+    assert_same_rows(models.published_model(spark, str(tmp_path)), expected)
 
 
 def test_a_late_point_updates_its_periods(spark, tmp_path):

@@ -42,7 +42,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _story_topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from a Parquet table of scraped stories to each story's topic tags."""
-    story_topics(spark.read.parquet(args.stories), args.output, args.topics, args.width)
+    scrapes = spark.read.parquet(args.stories)
+    story_topics(scrapes, args.output, args.topics, args.width, on_map=args.on_map)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     tag = add("story-topics", _story_topics, stories=str, topics=int)
     for job in (learn, tag):
         job.add_argument("--width", type=int, default=100, help="the length of a word vector")
+    tag.add_argument("--on-map", action="store_true", help="cluster a t-SNE map of the vectors")
     fit.add_argument(
         "--start",
         default="kmeans",

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from topicloom.functions.arrays import to_lists, to_matrix
 
@@ -30,7 +30,7 @@ def check_model_size(k: int, width: int) -> None:
         raise ValueError(f"{k} covariances of width {width} are outside the supported model size")
 
 
-def parameter_count(k: int, width: int, covariance: str = "full") -> int:
+def parameter_count(k: int | Column, width: int, covariance: str = "full") -> int | Column:
     """The free parameters of a mixture: its weights, means and covariances."""
     triangle = width * (width + 1) // 2
     in_covariances = {"full": k * triangle, "diag": k * width, "tied": triangle}[covariance]

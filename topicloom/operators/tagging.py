@@ -94,35 +94,35 @@ def story_scores(
     The first of the ``keys`` tells the stories apart, and the others are carried along.
     """
     known = lexicon.words.join(story_tokens(stories, keys))
-    known = known.select(*keys, "posteriors" if lexicon.is_scored else "features")
-    gaussians = None if lexicon.is_scored else Gaussians(lexicon.model, lexicon.cutoff)
-    fields = [f"`{name}` {kind}" for name, kind in known.dtypes[:-1]]
-    schema = ", ".join([*fields, "known_tokens bigint", "scores array<double>"])
-    runs = known.mapInArrow(partial(_sum_runs, gaussians, lexicon.model.k), schema)
+    if lexicon.is_scored:
+        runs = known.withColumn("known_tokens", F.lit(1))
+    else:
+        fields = [f"`{name}` {kind}" for name, kind in known.select(*keys).dtypes]
+        schema = ", ".join([*fields, "known_tokens bigint", "posteriors array<double>"])
+        sum_runs = partial(_sum_runs, Gaussians(lexicon.model, lexicon.cutoff))
+        runs = known.select(*keys, "features").mapInArrow(sum_runs, schema)
     sums = runs.groupBy(*keys).agg(
         F.sum("known_tokens").alias("known_tokens"),
-        sum_vectors("scores", lexicon.model.k).alias("scores"),
+        sum_vectors("posteriors", lexicon.model.k).alias("scores"),
     )
     return sums.withColumn("scores", divide("scores", F.col("known_tokens")))
 
 
-def _sum_runs(
-    gaussians: Gaussians | None, k: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sum_runs(gaussians: Gaussians, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each run of one story's tokens to a row of their count and summed posteriors."""
+    k = gaussians.k
     for batch in batches:
-        *keys, entries = batch.columns
-        story = keys[0].to_numpy(zero_copy_only=False)
+        story = batch[0].to_numpy(zero_copy_only=False)
         begins = np.append(True, story[1:] != story[:-1])
         runs = begins.cumsum() - 1
         sums = np.zeros((runs[-1] + 1, k))
-        for values, run in zip(row_chunks(to_matrix(entries), k), row_chunks(runs, k)):
-            shares = memberships(gaussians.log_terms(values))[0] if gaussians else values.T
+        for points, run in zip(row_chunks(to_matrix(batch["features"]), k), row_chunks(runs, k)):
+            posteriors, _ = memberships(gaussians.log_terms(points))
             numbers, starts = np.unique(run, return_index=True)
-            sums[numbers] += np.add.reduceat(shares, starts, axis=1).T
-        firsts = batch.remove_column(len(keys)).filter(begins)
+            sums[numbers] += np.add.reduceat(posteriors, starts, axis=1).T
+        firsts = batch.drop_columns("features").filter(begins)
         counted = firsts.append_column("known_tokens", pa.array(np.bincount(runs)))
-        yield counted.append_column("scores", to_lists(sums))
+        yield counted.append_column("posteriors", to_lists(sums))
 
 
 def best_topics(scores: Column | str, n: int, decimals: int = 9) -> Column:

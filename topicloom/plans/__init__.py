@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of tables; each takes ``(spark, data_dir)``.
 
-A query that writes files does so in a new folder under ``spark.checkpoint.dir``. The ``*_sql``
-modules state the same results in DuckDB SQL, and the tests compare the two.
+A query that writes files does so in ``output``, or else in a new folder under
+``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB SQL, and the
+tests compare the two.
 """

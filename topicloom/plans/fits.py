@@ -25,15 +25,16 @@ from topicloom.sources.tables import EMBEDDING_MODEL, EMBEDDING_WIDTH, MAP_MODEL
 from topicloom.sources.vector_text import parse_vectors
 
 
-def word_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_topics_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the 2-D layout files from the stored starting means, with floored training."""
+    output = output or new_folder(spark, "word-topics")
     assignments = word_topics(
         spark,
         tables.as_text_files(spark, data_dir, "layout_lines"),
         k=TOPICS,
         max_passes=50,
         samples_per_component=10,
-        output=new_folder(spark, "word-topics"),
+        output=output,
         start=tables.as_text_files(spark, data_dir, "centre_lines"),
         settings=FLOORED,
         width=MAP_WIDTH,
@@ -41,15 +42,18 @@ def word_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.select("word", "component", "density")
 
 
-def word_topics_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_topics_wide_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cluster the embedding files directly, starting from k-means."""
+    output = output or new_folder(spark, "wide-word-topics")
     assignments = word_topics(
         spark,
         tables.table_path(data_dir, "vector_lines"),
         k=TOPICS,
         max_passes=10,
         samples_per_component=10,
-        output=new_folder(spark, "wide-word-topics"),
+        output=output,
         width=EMBEDDING_WIDTH,
         input_format="parquet",
         keep_history=False,
@@ -87,20 +91,22 @@ def em_step_diag(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_rows(model.to_table(spark))
 
 
-def em_step_tied(spark: SparkSession, data_dir: str) -> DataFrame:
+def em_step_tied(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the embedding model by one pass, and give the covariance that all topics share."""
+    output = output or new_folder(spark, "tied-model")
     start = tables.saved_model(spark, data_dir, EMBEDDING_MODEL)
     model = moments.em_step(spread(tables.word_vectors(spark, data_dir)), start, EMSettings("tied"))
-    write_model(spark, model, new_folder(spark, "tied-model"))
+    write_model(spark, model, output)
     cells = covariance_cells(model.to_table(spark).where(F.col("component") == 0))
     return cells.select("dim_i", "dim_j", "covariance")
 
 
-def fit_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mixture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit full-covariance topics to the map from the stored starting means."""
+    output = output or new_folder(spark, "map-model")
     start = tables.starting_model(spark, data_dir)
     fit = em.fit_mixture(spread(tables.map_points(spark, data_dir)), start)
-    write_model(spark, fit.model, new_folder(spark, "map-model"))
+    write_model(spark, fit.model, output)
     return fit.model.to_table(spark).select(
         "component",
         "weight",
@@ -110,11 +116,11 @@ def fit_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_mixture_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mixture_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the saved embedding model to the current embeddings, with full covariances."""
+    output = output or new_folder(spark, "embedding-model")
     start = tables.saved_model(spark, data_dir, EMBEDDING_MODEL)
     fit = em.fit_mixture(spread(tables.word_vectors(spark, data_dir)), start)
-    output = new_folder(spark, "embedding-model")
     write_model(spark, fit.model, f"{output}/model")
     write_trace(spark, fit, f"{output}/trace")
     return dimension_rows(fit.model.to_table(spark)).withColumn("passes", F.lit(fit.passes))
@@ -129,21 +135,23 @@ def fit_normalized_diag(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_rows(fit.model.to_table(spark)).withColumn("passes", F.lit(fit.passes))
 
 
-def fit_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_per_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit a separate mixture of five topics to the map points of every category."""
+    output = output or new_folder(spark, "category-models")
     start = tables.saved_model(spark, data_dir, "map5")
     models = fit_per_group(tables.map_points(spark, data_dir), "category", start)
-    return write_table(models, new_folder(spark, "category-models")).select(
+    return write_table(models, output).select(
         "category", "component", "n_rows", "passes", "weight", *gaussian_columns()
     )
 
 
-def fit_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_on_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit on a random tenth of the map, then assign every point by posterior."""
+    output = output or new_folder(spark, "sample-model")
     points = tables.map_points(spark, data_dir)
     sample = sample_portion(points, ["point_id"])
     model = em.fit_mixture(sample, tables.starting_model(spark, data_dir), FIXED_PASSES).model
-    write_model(spark, model, new_folder(spark, "sample-model"))
+    write_model(spark, model, output)
     assigned = hard_assign(points, model, by="posterior", cutoff=FIXED_PASSES.cutoff)
     return assigned.select("point_id", "word", "component")
 
@@ -160,13 +168,13 @@ def fit_embeddings_tied(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("vec_id", label.alias("component"), "posterior")
 
 
-def fit_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trace ten passes over the layout with and without the floor, to see if topics merge."""
+    output = output or new_folder(spark, "traces")
     lines = spread(tables.read(spark, data_dir, "layout_lines"))
     start = tables.starting_model(spark, data_dir)
     fits = [em.Fit(start, replace(FIXED_PASSES, floor=floor)) for floor in (TRAINING_FLOOR, 0.0)]
     em.fit_mixtures(parse_vectors(lines, MAP_WIDTH, on_bad="drop"), fits)
-    output = new_folder(spark, "traces")
     for fit in fits:
         write_trace(spark, fit, f"{output}/floored={fit.settings.floor > 0}")
     return read_trace(spark, output).select(
@@ -174,18 +182,18 @@ def fit_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_resume_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the map for four passes, stop, go on to ten from the saved history, and read it back."""
+    output = output or new_folder(spark, "fit-history")
     points = spread(tables.map_points(spark, data_dir))
-    output = new_folder(spark, "fit-history")
     fit_with_history(points, output, passes=4, start=tables.starting_model(spark, data_dir))
     history = fit_with_history(points, output, passes=10)
     return history.table().select("iteration", "component", "weight", *gaussian_columns())
 
 
-def fit_monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_monthly_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the map model month by month, and report how far each topic moved."""
+    output = output or new_folder(spark, "monthly-models")
     start = tables.saved_model(spark, data_dir, MAP_MODEL)
-    output = new_folder(spark, "monthly-models")
     months = monthly_movement(refit_monthly(tables.map_points(spark, data_dir), start, output))
     return months.select("month", "component", "weight", *gaussian_columns(), "moved")

@@ -12,11 +12,11 @@ from topicloom.sources.model_files import write_models
 from topicloom.sources.tables import EMBEDDING_MODEL, MAP_MODEL, TOPICS
 
 
-def select_k_bic(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_k_bic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the number of topics: fit every count from 2 to 100 to the map and compare BIC."""
+    output = output or new_folder(spark, "topic-counts")
     points = spread(tables.map_points(spark, data_dir))
     result = selection.select_k_bic(points, range(2, 101), ids=["point_id"])
-    output = new_folder(spark, "topic-counts")
     write_models(spark, result.models, "k", f"{output}/models")
     return write_table(result.report, f"{output}/bic")
 
@@ -28,11 +28,11 @@ def select_covariance_bic(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.select_covariance_bic(vectors, start, FIXED_PASSES).report.drop("n_rows")
 
 
-def fit_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_restarts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the map from five random starts, mark the best, and show whether any collapsed."""
+    output = output or new_folder(spark, "restarts")
     points = spread(tables.map_points(spark, data_dir))
     result = selection.select_restart(points, TOPICS, 5, FIXED_PASSES, ids=["point_id"])
-    output = new_folder(spark, "restarts")
     write_models(spark, result.starts, "restart", f"{output}/starts")
     write_models(spark, result.models, "restart", f"{output}/models")
     return result.report

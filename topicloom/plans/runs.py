@@ -10,9 +10,11 @@ from topicloom.runtime import cached, new_folder, spread, write_table
 from topicloom.sources import run_files, tables
 
 
-def snapshot_ellipses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_ellipses_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the ellipse of every topic at every iteration of every run; set bad lines aside."""
-    output = new_folder(spark, "snapshot-ellipses")
+    output = output or new_folder(spark, "snapshot-ellipses")
     run_lines = spread(tables.read(spark, data_dir, "run_lines"))
     with cached(run_files.model_lines(run_lines).where(F.col("iteration").isNotNull())) as lines:
         lines.where(~F.col("good")).select(*run_lines.columns).write.parquet(f"{output}/quarantine")
@@ -20,9 +22,11 @@ def snapshot_ellipses_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(ellipses, f"{output}/ellipses")
 
 
-def recover_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each run's last complete model as a typed table, and list the incomplete files."""
-    output = new_folder(spark, "recovered-models")
+    output = output or new_folder(spark, "recovered-models")
     run_lines = spread(tables.read(spark, data_dir, "run_lines"))
     with cached(run_files.model_lines(run_lines).drop("line")) as lines:
         models, incomplete = runs.recover_models(lines)

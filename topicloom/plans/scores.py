@@ -60,17 +60,22 @@ def hard_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("vector_id", "word", *measures)
 
 
-def topic_members(spark: SparkSession, data_dir: str, topic: int = 0) -> DataFrame:
+def topic_members(
+    spark: SparkSession, data_dir: str, output: str | None = None, topic: int = 0
+) -> DataFrame:
     """Store the map's words in one folder per topic, then fetch the members of one."""
+    output = output or new_folder(spark, "topic-members")
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     points = tables.map_points(spark, data_dir)
-    folders = publish_topic_members(points, model, new_folder(spark, "topic-members"))
+    folders = publish_topic_members(points, model, output)
     return read_topic_members(spark, folders, topic)
 
 
-def score_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_model_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score the layout files with a model restored from its file, and read the scores back."""
-    output = new_folder(spark, "saved-model-scores")
+    output = output or new_folder(spark, "saved-model-scores")
     write_model(spark, tables.saved_model(spark, data_dir, MAP_MODEL), f"{output}/model")
     layout = tables.as_text_files(spark, data_dir, "layout_lines")
     return score_with_saved_model(spark, layout, f"{output}/model", output)

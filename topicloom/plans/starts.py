@@ -42,17 +42,18 @@ def init_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.to_table(spark).select("component", "weight", *gaussian_columns())
 
 
-def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_refine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored starting means by ten passes of k-means over the whole map."""
+    output = output or new_folder(spark, "refined-means")
     start = tables.starting_model(spark, data_dir).means
     clusters = refine_centres(spread(tables.map_points(spark, data_dir)), start, passes=10)
-    write_seed_means(spark, clusters.centres, new_folder(spark, "refined-means"))
+    write_seed_means(spark, clusters.centres, output)
     return clusters.to_table(spark).select("component", *mean_columns(), "n_rows", "cost")
 
 
-def kmeans_centres_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_centres_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find starting means by k-means on a portion of the layout files, and write their file."""
+    output = output or new_folder(spark, "starting-means")
     layout = tables.as_text_files(spark, data_dir, "layout_lines")
-    output = new_folder(spark, "starting-means")
     centres = find_starting_means(spark, layout, TOPICS, output, width=MAP_WIDTH)
     return centres.select("component", *mean_columns(), "n_rows", "cost")

@@ -28,16 +28,27 @@ def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return tagging.story_scores(stories, map_lexicon(spark, data_dir), ["story_id", *columns])
 
 
-def story_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def story_topics_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn word vectors from the stories, cluster them, and give each story three topics."""
+    output = output or new_folder(spark, "story-topics")
     scrapes = tables.read(spark, data_dir, "stories")
-    return story_topics(scrapes, new_folder(spark, "story-topics"), TOPICS, EMBEDDING_WIDTH)
+    return story_topics(scrapes, output, TOPICS, EMBEDDING_WIDTH)
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def story_map_topics_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Learn word vectors, draw their t-SNE map, cluster that, and give each story three topics."""
+    output = output or new_folder(spark, "story-map-topics")
+    scrapes = tables.read(spark, data_dir, "stories")
+    return story_topics(scrapes, output, TOPICS, EMBEDDING_WIDTH, on_map=True)
+
+
+def train_word_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn word vectors from the stories and write them as text lines."""
+    output = output or new_folder(spark, "word-vectors")
     scrapes = tables.read(spark, data_dir, "stories")
-    return learn_word_vectors(scrapes, new_folder(spark, "word-vectors"), EMBEDDING_WIDTH)
+    return learn_word_vectors(scrapes, output, EMBEDDING_WIDTH)
 
 
 def story_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +57,11 @@ def story_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("kept", F.col("occurrences") >= MIN_OCCURRENCES)
 
 
-def tag_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_stories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag every story with its three main map topics, and store the tags."""
+    output = output or new_folder(spark, "story-tags")
     tags = tagging.tag_documents(_stories(spark, data_dir), map_lexicon(spark, data_dir))
-    return write_table(tags, new_folder(spark, "story-tags"))
+    return write_table(tags, output)
 
 
 def tag_stories_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +82,14 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return story_reports.coverage_by_site(stories, tables.map_points(spark, data_dir))
 
 
-def story_tags_upsert(spark: SparkSession, data_dir: str, split: str = "2025-03-01") -> DataFrame:
+def story_tags_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, split: str = "2025-03-01"
+) -> DataFrame:
     """Store the tags of the scrapes before a date, merge the rest in, and report what changed."""
+    output = output or new_folder(spark, "story-tag-table")
     scrapes = tables.read(spark, data_dir, "stories")
     earlier = F.col("scraped_at") < F.lit(split).cast("timestamp_ntz")
-    table = StoryTagTable(spark, new_folder(spark, "story-tag-table"), map_lexicon(spark, data_dir))
+    table = StoryTagTable(spark, output, map_lexicon(spark, data_dir))
     table.load(scrapes.where(earlier))
     before = table.read()
     table.load(scrapes.where(~earlier))

@@ -39,7 +39,7 @@ def stream_em_step(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     output = new_folder(spark, "running-model")
     replay(_points(spark, data_dir), partial(models.running_em_step, model=model, output=output))
-    updated = models.running_model(spark, output)
+    updated = models.published_model(spark, output)
     return updated.select("component", "mass", "weight", *gaussian_columns())
 
 
@@ -48,7 +48,7 @@ def stream_online_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     start = tables.starting_model(spark, data_dir)
     output = new_folder(spark, "online-model")
     replay(_points(spark, data_dir), partial(models.online_fit, start=start, output=output))
-    learnt = models.online_models(spark, output).last_table()
+    learnt = models.published_model(spark, output)
     return learnt.select("component", "weight", *gaussian_columns())
 
 

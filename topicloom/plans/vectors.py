@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import vectors
 from topicloom.operators.line_audit import audit_files
-from topicloom.runtime import new_folder, spread
+from topicloom.runtime import new_folder, spread, write_table
 from topicloom.sources import tables, vector_text
 from topicloom.sources.tables import EMBEDDING_WIDTH, MAP_WIDTH
 
@@ -15,12 +15,15 @@ def read_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_text.read_vector_text(spark, layout, on_bad="drop")
 
 
-def parse_vectors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def parse_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn raw embedding lines into a typed table. Bad ones are quarantined, or fail if strict."""
+    output = output or new_folder(spark, "vectors")
     lines = spread(tables.read(spark, data_dir, "vector_lines").drop("category"))
     if strict:
-        return vector_text.parse_vectors(lines, EMBEDDING_WIDTH, on_bad="error")
-    return vector_text.quarantine_bad_lines(lines, EMBEDDING_WIDTH, new_folder(spark, "vectors"))
+        return write_table(vector_text.parse_vectors(lines, EMBEDDING_WIDTH, "error"), output)
+    return vector_text.quarantine_bad_lines(lines, EMBEDDING_WIDTH, output)
 
 
 def vector_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,9 @@ def vector_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.unionByName(embeddings)
 
 
-def write_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_vector_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the embeddings as text lines, set aside those that cannot be, and read them back."""
-    output = new_folder(spark, "vector-export")
+    output = output or new_folder(spark, "vector-export")
     rows = tables.read(spark, data_dir, "word_vectors")
     problem = vector_text.vector_problem(EMBEDDING_WIDTH)
     writable = vector_text.set_aside(rows, problem, f"{output}/quarantine")

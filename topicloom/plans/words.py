@@ -41,10 +41,11 @@ def topic_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_reports.score_quantiles(tables.map_points(spark, data_dir), model)
 
 
-def word_topics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_topics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the map in three batches into a stored table of each word's current topic."""
+    output = output or new_folder(spark, "word-topic-table")
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
-    table = WordTopicTable(spark, new_folder(spark, "word-topic-table"), model)
+    table = WordTopicTable(spark, output, model)
     for batch in rising_batches(tables.map_points(spark, data_dir), "point_id", 3):
         table.load(batch)
     return table.read()

@@ -100,13 +100,9 @@ class ModelHistory:
         latest = self._versions.latest()
         return latest.number if latest else None
 
-    def last_table(self) -> DataFrame:
-        """The last complete snapshot as a model table."""
-        return read_model(self._spark, self._versions.current_path())
-
     def last_model(self) -> Mixture:
         """The last complete snapshot."""
-        return Mixture.from_table(self.last_table())
+        return load_model(self._spark, self._versions.current_path())
 
     def table(self) -> DataFrame:
         """All complete snapshots, numbered in a column that is named after the label."""

@@ -12,13 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.functions.gaussians import TRAINING_FLOOR
 from topicloom.functions.vectors import is_finite
-from topicloom.mixture import Mixture
-from topicloom.operators.moments import EMSettings, MomentPass, em_step
+from topicloom.mixture import MODEL_SCHEMA, Mixture
+from topicloom.operators.blocks import point_blocks
+from topicloom.operators.moments import EMSettings, Expectation, MomentPass
 from topicloom.operators.scoring import attach_model
 from topicloom.operators.vectors import usable_points
-from topicloom.sources.model_files import ModelHistory
 from topicloom.sources.versions import Versions
 
+_PUBLISHED_SCHEMA = f"{MODEL_SCHEMA}, mass double"
+# A starting model counts as this many rows, so that a tiny first batch cannot empty a topic.
+_START_ROWS_PER_COMPONENT = 2
+
 
 def running_em_step(
     points: DataFrame, model: Mixture, output: str, settings: EMSettings = EMSettings()
@@ -27,52 +31,65 @@ def running_em_step(
 
     The state is one row of sums per component, however long the stream runs.
     """
-    spark, step = points.sparkSession, MomentPass(model, settings)
+    step, models = MomentPass(model, settings), _models(points.sparkSession, output)
 
     def publish(sums: DataFrame, batch: int) -> None:
         moments = step.collect(sums)
-        table = moments.update(model, settings).to_arrow().append_column("mass", [moments.mass])
-        writer = spark.createDataFrame(table).coalesce(1).write
-        Versions(spark, f"{output}/models", "batch").publish(writer.parquet, batch)
+        _publish(models, batch, moments.update(model, settings), moments.mass)
 
     totals = step.aggregate(usable_points(points))
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return [writer.option("checkpointLocation", f"{output}/checkpoint")]
 
 
-def running_model(spark: SparkSession, output: str) -> DataFrame:
-    """The model table that ``running_em_step`` published last, with each component's ``mass``."""
-    return spark.read.parquet(Versions(spark, f"{output}/models", "batch").current_path())
-
-
 def online_fit(
     points: DataFrame,
     start: Mixture,
     output: str,
-    settings: EMSettings = EMSettings(),
-    decay: float = 0.6,
+    settings: EMSettings = EMSettings(max_passes=3),
+    memory_rows: float = math.inf,
 ) -> list[DataStreamWriter]:
-    """Keep learning by stepwise EM (Cappé and Moulines, 2009), publishing after each batch.
+    """Keep learning by incremental EM (Neal and Hinton, 1998), publishing after each batch.
 
-    Batch t moves the model a share (t + 2) ^ -decay of the way to what that batch alone implies.
-    A ``decay`` above 0.5 and up to 1 converges; a lower one follows a drifting stream.
+    A batch gets ``settings.max_passes`` passes. In each, its statistics are pooled with those of
+    all earlier points, for which the last published model stands. Those count as no more than
+    ``memory_rows`` rows, so a finite memory lets the model follow a drifting stream.
     """
-    models = online_models(points.sparkSession, output)
+    spark = points.sparkSession
+    models = _models(spark, output)
 
     def learn(batch: DataFrame, number: int) -> None:
-        last = models.last_number()
-        if last is None or last < number:
-            current = start if last is None else models.last_model()
-            implied = em_step(batch, current, settings)
-            models.write(number, blend(current, implied, (number + 2) ** -decay))
+        if models.get(number):
+            return
+        before, remembered = start, _START_ROWS_PER_COMPONENT * start.k
+        if previous := models.get(number - 1):
+            table = spark.read.schema(_PUBLISHED_SCHEMA).parquet(previous.path).toArrow()
+            before, remembered = Mixture.from_arrow(table), table["mass"].to_numpy().sum()
+        model, pooled = before, remembered
+        with point_blocks(batch, start.width) as blocks:
+            for _ in range(settings.max_passes):
+                step = Expectation(model, settings)
+                moments = step.moments(*blocks.sum([step]))
+                pooled = min(remembered, memory_rows) + moments.n_rows
+                model = blend(before, moments.update(model, settings), moments.n_rows / pooled)
+        _publish(models, number, model, pooled * model.weights)
 
     writer = usable_points(points).writeStream.foreachBatch(learn)
     return [writer.option("checkpointLocation", f"{output}/checkpoint")]
 
 
-def online_models(spark: SparkSession, output: str) -> ModelHistory:
-    """The model that ``online_fit`` published after each batch."""
-    return ModelHistory(spark, f"{output}/models", label="batch")
+def published_model(spark: SparkSession, output: str) -> DataFrame:
+    """The last model of ``running_em_step`` or ``online_fit``, with each component's ``mass``."""
+    return spark.read.schema(_PUBLISHED_SCHEMA).parquet(_models(spark, output).current_path())
+
+
+def _models(spark: SparkSession, output: str) -> Versions:
+    return Versions(spark, f"{output}/models", "batch")
+
+
+def _publish(models: Versions, batch: int, model: Mixture, mass: np.ndarray) -> None:
+    table = models.spark.createDataFrame(model.to_arrow().append_column("mass", [mass]))
+    models.publish(table.coalesce(1).write.parquet, batch)
 
 
 def blend(old: Mixture, new: Mixture, share: float) -> Mixture:
