@@ -1,7 +1,5 @@
 """Fit a separate mixture to every group of points, however many and however uneven they are."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +8,14 @@ from topicloom.functions.arrays import to_matrix
 from topicloom.mixture import MODEL_SCHEMA, Mixture
 from topicloom.operators.blocks import SCAN_BYTES, point_blocks
 from topicloom.operators.em import Fit, run_fits
+from topicloom.operators.lookup import Lookup
 from topicloom.operators.moments import EMSettings, Expectation
 from topicloom.operators.ranking import global_rank
 from topicloom.runtime import materialize
 
-# A group of up to this many coordinates (8 MB) is fitted inside one task.
-TASK_CELLS = 2**20
-# Larger groups are fitted this many at a time, which bounds their broadcast names and models.
+# A group of up to this many coordinates (512 KB) is fitted inside one task.
+TASK_CELLS = 2**16
+# Larger groups are fitted this many at a time, which bounds the models that tasks are sent.
 GROUPS_PER_BATCH = 10_000
 
 _FIT_SCHEMA = f"{MODEL_SCHEMA}, n_rows bigint, passes int, converged boolean"
@@ -36,35 +35,39 @@ def fit_per_group(
     share one scan per pass.
     """
     points = points.select(group, "features")
-    sizes = points.groupBy(group).count()
-    large = sizes.where(F.col("count") * start.width > task_cells)
-    large = materialize(large.select(F.col(group).alias("_name")), "large-groups")
-    same_group = F.col(group).eqNullSafe(F.col("_name"))
-    models = _fit_small(points.join(large, same_group, "anti"), group, start, settings)
-    for names, count in _batches(large, Expectation(start, settings).size):
-        members = points.join(F.broadcast(names), same_group)
-        fitted = _fit_large(members, count, start, settings).join(F.broadcast(names), "_slot")
-        models = models.unionByName(fitted.withColumnRenamed("_name", group).drop("_slot"))
+    large = points.groupBy(group).count().where(F.col("count") * start.width > task_cells)
+    large = materialize(large.select(group), "large-groups")
+    n_large = large.count()
+    if not n_large:
+        return _fit_small(points, group, start, settings)
+
+    names = global_rank(large, [group]).select(group, (F.col("rank") - 1).alias("_number"))
+    # A key under which null is a name like any other.
+    key = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("_key")
+    numbers = Lookup(names.select(key, "_number"), "_key", value_bytes=8)
+    per_batch = max(1, min(GROUPS_PER_BATCH, SCAN_BYTES // (8 * Expectation(start, settings).size)))
+    dealt = numbers.join(points.select("*", key), "left").withColumns(
+        {"_batch": F.floor(F.col("_number") / per_batch), "_slot": F.col("_number") % per_batch}
+    )
+    if n_large > per_batch:
+        dealt = materialize(dealt, "group-batches", partition_by="_batch")
+
+    small = dealt.where(F.col("_batch").isNull()).select(*points.columns)
+    models = _fit_small(small, group, start, settings)
+    for batch, first in enumerate(range(0, n_large, per_batch)):
+        members = dealt.where(F.col("_batch") == batch)
+        fitted = _fit_large(members, range(first, min(first + per_batch, n_large)), start, settings)
+        models = models.unionByName(fitted.join(names, "_number").drop("_number"))
     return models
 
 
-def _batches(large: DataFrame, sums_per_group: int) -> Iterator[tuple[DataFrame, int]]:
-    """Bounded batches of group names, each numbered from 0 in ``_slot``, with their counts."""
-    total = large.count()
-    if not total:
-        return
-    per_batch = max(1, min(GROUPS_PER_BATCH, SCAN_BYTES // (8 * sums_per_group)))
-    ranked = global_rank(large, ["_name"])
-    for before in range(0, total, per_batch):
-        names = ranked.select("_name", (F.col("rank") - before - 1).alias("_slot"))
-        yield names.where(F.col("_slot").between(0, per_batch - 1)), min(per_batch, total - before)
-
-
-def _fit_large(members: DataFrame, count: int, start: Mixture, settings: EMSettings) -> DataFrame:
-    fits = [Fit(start, settings) for _ in range(count)]
+def _fit_large(
+    members: DataFrame, numbers: range, start: Mixture, settings: EMSettings
+) -> DataFrame:
+    fits = [Fit(start, settings) for _ in numbers]
     with point_blocks(members.sortWithinPartitions("_slot"), start.width, "_slot") as blocks:
         run_fits(blocks, fits, grouped=True)
-    rows = pa.concat_tables(_rows(fit, "_slot", pa.scalar(slot)) for slot, fit in enumerate(fits))
+    rows = pa.concat_tables(_rows(fit, "_number", pa.scalar(n)) for n, fit in zip(numbers, fits))
     return materialize(members.sparkSession.createDataFrame(rows), "group-models")
 
 

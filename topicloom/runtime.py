@@ -31,15 +31,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/topicloom-{application}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
-    return write_table(rows, new_folder(rows.sparkSession, name))
+    return write_table(rows, new_folder(rows.sparkSession, name), partition_by)
 
 
 @contextmanager

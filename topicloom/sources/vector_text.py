@@ -10,7 +10,7 @@ from topicloom.functions.barriers import once
 from topicloom.functions.decimals import DECIMAL_CHARACTERS, format_decimals, parse_decimals
 from topicloom.functions.text import is_blank
 from topicloom.functions.vectors import all_finite, is_usable
-from topicloom.runtime import spread
+from topicloom.runtime import spread, write_table
 
 
 def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
@@ -97,8 +97,7 @@ def quarantine_bad_lines(lines: DataFrame, width: int, path: str) -> DataFrame:
             "status": F.when(bad, "quarantine").otherwise("good"),
         }
     )
-    routed.write.partitionBy("status").parquet(path)
-    stored = lines.sparkSession.read.schema(routed.schema).parquet(path)
+    stored = write_table(routed, path, partition_by="status")
     return stored.where(F.col("status") == "good").drop("line", "reason", "status")
 
 
