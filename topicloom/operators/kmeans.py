@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
 from topicloom.operators.blocks import PointBlocks, point_blocks
 from topicloom.operators.sampling import DEFAULT_SEED, draw, sample_points, sample_portion
+from topicloom.runtime import cached
 
 # Centres are sent to every task, so their size is bounded: 2^23 coordinates are 64 MB.
 MAX_CENTRE_CELLS = 2**23
@@ -139,14 +140,14 @@ def kmeans_on_portion(
 
     Centres repeat only if the points have fewer distinct positions than are asked for.
     """
-    portion = sample_portion(points.select(*ids, "features"), ids, seed)
-    candidates = sample_points(portion, _CANDIDATES_PER_CENTRE * max(counts), ids, seed + 1)
-    candidates = to_matrix(candidates.toArrow()["features"])
-    if len(candidates) == 0:
-        raise ValueError("k-means needs at least one point")
-    picks = _pick_apart(candidates, max(counts), np.random.default_rng(seed))
-    with point_blocks(portion, candidates.shape[1]) as blocks:
-        return run_lloyd(blocks, [picks[:k] for k in counts], max_moves, tolerance)
+    with cached(sample_portion(points.select(*ids, "features"), ids, seed)) as portion:
+        candidates = sample_points(portion, _CANDIDATES_PER_CENTRE * max(counts), ids, seed + 1)
+        candidates = to_matrix(candidates.toArrow()["features"])
+        if len(candidates) == 0:
+            raise ValueError("k-means needs at least one point")
+        picks = _pick_apart(candidates, max(counts), np.random.default_rng(seed))
+        with point_blocks(portion, candidates.shape[1]) as blocks:
+            return run_lloyd(blocks, [picks[:k] for k in counts], max_moves, tolerance)
 
 
 def cell_centres(points: DataFrame, count: int, n_rows: int, seed: int) -> np.ndarray:

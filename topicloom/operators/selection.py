@@ -17,9 +17,10 @@ from topicloom.operators.blocks import point_blocks
 from topicloom.operators.em import Fit, final_log_likelihoods, run_fits
 from topicloom.operators.kmeans import kmeans_on_portion
 from topicloom.operators.moments import EMSettings
-from topicloom.operators.sampling import DEFAULT_SEED
+from topicloom.operators.sampling import DEFAULT_SEED, sample_points
 from topicloom.operators.scoring import attach_models
 from topicloom.operators.seeding import init_from_clusters, init_kmeans, init_random_groups
+from topicloom.runtime import cached
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,13 @@ def select_restart(
     A ``largest_weight`` near 1 in the report marks a fit that collapsed into one cluster.
     """
     n_rows = points.count()
-    starts = {
-        restart: init_random_groups(points, k, group_size, ids, seed + restart, n_rows)
-        for restart in range(restarts)
-    }
+    n_drawn = min(n_rows, restarts * k * group_size)
+    # One scan draws a pool that is large enough for all restarts, and each draws from that.
+    with cached(sample_points(points.select(*ids, "features"), n_drawn, ids, seed, n_rows)) as pool:
+        starts = {
+            restart: init_random_groups(pool, k, group_size, ids, seed + 1 + restart, n_drawn)
+            for restart in range(restarts)
+        }
     fits = {restart: Fit(start, settings) for restart, start in starts.items()}
     finals = _fit_and_score(points, fits)
     chosen = max(finals, key=finals.get)
