@@ -1,7 +1,7 @@
 """What jobs need from the cluster: a shared scratch folder, cut lineage and busy cores."""
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,22 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses ``$TOPICLOOM_LOCAL_DIR``, or
+    else its own warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get("TOPICLOOM_LOCAL_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="topicloom-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """An unused path in the shared folder, for the output of a job that was given none."""
+    return _unused_path(spark, "outputs", name)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, which nothing needs once the application has ended."""
+    return _unused_path(spark, "scratch", name)
+
+
+def _unused_path(spark: SparkSession, kind: str, name: str) -> str:
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/topicloom-{application}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/topicloom-{kind}/{application}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -39,7 +48,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 def materialize(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
-    return write_table(rows, new_folder(rows.sparkSession, name), partition_by)
+    return write_table(rows, scratch_folder(rows.sparkSession, name), partition_by)
 
 
 @contextmanager
