@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import re
 
 import pyarrow as pa
 
@@ -11,6 +12,10 @@ CLASHING = """score fingerprint n_tokens n_words words ids kept copy rate count
     text_hash component_id values group shard terms label toxic lines digest license part""".split()
 
 
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def prose(seed, words=120):
     """Sentences of invented words and stop words, three to a line."""
     rng = random.Random(seed)

@@ -23,11 +23,12 @@ class Occurrences(NamedTuple):
         in_order = parts.take(self.index)
         return pa.ListArray.from_arrays(in_order.offsets.take(self.bounds), in_order.values)
 
-    def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Parallel arrays: a text, one of its distinct strings and how often it has that string."""
-        texts = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-        pairs, counts = np.unique(texts << 32 | self.index, return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+def count_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For runs of 32-bit values, parallel arrays: a run, a value in it and how often it is there."""
+    runs = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    pairs, counts = np.unique(runs << 32 | values, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,14 +1,19 @@
 """Ready-made queries that apply one corpus operator each to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.llm import tables
 from topicloom.llm.bpe import encode_documents
 from topicloom.llm.exact_search import build_index, quantise, search_index
+from topicloom.llm.licenses import known_licenses, scan_licenses
+from topicloom.llm.mixing import mix_sources, repetition_rates
 from topicloom.llm.pretokens import tokenizer_path
+from topicloom.llm.quality import judge_quality
+from topicloom.llm.simhash import near_duplicates
 from topicloom.llm.token_counts import count_tokens
 from topicloom.llm.token_files import read_token_files, write_token_files
+from topicloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from topicloom.runtime import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -23,6 +28,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labels of the corpus give, with a third of them held out."""
+    labels = tables.read(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(tables.read(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    scored = score_toxicity(tables.documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest inner product."""
     vectors = quantise(tables.read(spark, data_dir, "embeddings"))
@@ -41,6 +63,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat and shuffle the documents so that each source weighs like the root of its size."""
+    docs = tables.read(spark, data_dir, "documents")
+    return mix_sources(docs, repetition_rates(docs))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that are a known licence or carry a known licence notice."""
+    return scan_licenses(tables.documents(spark, data_dir), known_licenses(spark))
+
+
 def token_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read back each document's place and checksum."""
     output = output or new_folder(spark, "token-files")
@@ -48,3 +81,17 @@ def token_file_export(spark: SparkSession, data_dir: str, output: str | None = N
     write_token_files(docs, tokenizer_path(BYTE_TOKENIZER), output)
     stored = read_token_files(spark, output, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and its group of near duplicates."""
+    groups = near_duplicates(tables.documents(spark, data_dir))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, let the quality rules vote on it, and say whether it is kept."""
+    verdicts, _ = judge_quality(tables.documents(spark, data_dir))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")

@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import text_batches
+from topicloom.llm.batches import count_per_run, text_batches
 from topicloom.llm.expressions import whole_text
 from topicloom.llm.pretokens import LibraryEncoder, Pretokenizer
 from topicloom.runtime import materialize
@@ -86,7 +86,7 @@ def _count_common(texts: DataFrame, pretokenizer: Pretokenizer, common: Broadcas
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             found = pretokenizer.split(batch["text"])
-            text, pre_token, frequency = found.frequencies()
+            text, pre_token, frequency = count_per_run(found.index, found.bounds)
             entry = pc.index_in(found.distinct, common.value["pre_token"])
             pieces = common.value["pieces"].take(entry).fill_null(0).to_numpy()[pre_token]
             tokens = np.bincount(text, pieces * frequency, len(batch)).astype(np.int64)
