@@ -5,27 +5,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from topicloom.llm.batches import bounded_runs, bounds_of, utf8_bytes
+from topicloom.llm.pretokens import byte_characters
 
 _NO_MERGE = np.iinfo(np.int32).max
 # The arrays of a round stay in a core's cache for about this many symbols.
 _SYMBOLS_AT_ONCE = 2**17
 
 
-def _byte_characters() -> list[str]:
-    """How vocabularies spell each byte: visible ones as themselves, the rest from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
-
-
 class MergeTable:
     """The merges of a tokenizer as a sorted array of pair keys, with the rank of each."""
 
     def __init__(self, spec: dict) -> None:
         ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
         word_end = spec["model"]["end_of_word_suffix"] or ""
-        self._inner_byte = np.array([ids[c] for c in _byte_characters()], np.int64)
-        self._last_byte = np.array([ids[c + word_end] for c in _byte_characters()], np.int64)
+        self._inner_byte = np.array([ids[c] for c in byte_characters()], np.int64)
+        self._last_byte = np.array([ids[c + word_end] for c in byte_characters()], np.int64)
         triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
         left, right, self._merged = np.array(triples, np.int64).T
         ranks = np.arange(len(merges), dtype=np.int32)
@@ -101,7 +95,7 @@ class Spellings:
         decoder = (spec["decoder"] or {}).get("type")
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"the decoder {decoder} is not supported")
-        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
         tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._gap = b"" if decoder else b" "
         # The extra last entry stands for all unknown ids.

@@ -3,15 +3,17 @@
 Most of a corpus is repeats of few pre-tokens, so the token operators work on the distinct ones.
 """
 
+import codecs
 import json
 import os
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from topicloom.llm.batches import Occurrences, cut_texts, utf8_bytes
 
@@ -141,30 +143,33 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return at[after_letter | among(_MARKS)[last] & among(_SPACES)[data[at]]]
 
 
+def byte_characters() -> str:
+    """How vocabularies spell each byte: visible ones as themselves, the rest from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
+
+
 class LibraryEncoder:
-    """Encodes ready-made pre-tokens with the tokenizers library."""
+    """Encodes ready-made pre-tokens with the BPE model of the tokenizers library."""
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._tokenizer.normalizer = None
-        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(
-            add_prefix_space=False, use_regex=False
-        )
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        tokenizer = Tokenizer.from_file(path)
+        added = tokenizer.get_added_tokens_decoder()
+        self._specials = {token.content.encode(): [number] for number, token in added.items()}
+        self._model = tokenizer.model
+        self.largest_id = max(tokenizer.get_vocab().values())
 
     def count(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of pieces of each pre-token."""
-        return pa.array(map(len, self._encodings(pre_tokens)), pa.int32())
+        return pa.array(map(len, self._pieces(pre_tokens)), pa.int32())
 
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids of each pre-token."""
-        return pa.array([found.ids for found in self._encodings(pre_tokens)], pa.list_(pa.int32()))
-
-    def _encodings(self, pre_tokens: pa.Array):
-        # A task owns one core, so the library must not start a thread for each of the machine's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for start in range(0, len(pre_tokens), _ENCODED_AT_ONCE):
-            run = pre_tokens[start : start + _ENCODED_AT_ONCE].to_pylist()
-            yield from self._tokenizer.encode_batch_fast(run, add_special_tokens=False)
+        return pa.array(self._pieces(pre_tokens), pa.list_(pa.int32()))
+
+    def _pieces(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
+        characters, tokenize = byte_characters(), self._model.tokenize
+        for content in pre_tokens.cast(pa.binary()).to_numpy(zero_copy_only=False):
+            spelt, _ = codecs.charmap_decode(content, "strict", characters)
+            yield self._specials.get(content) or [piece.id for piece in tokenize(spelt)]
