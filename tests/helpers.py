@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -54,5 +55,15 @@ def json_lines(folder):
     return [json.loads(line) for line in text_lines(folder)]
 
 
+@contextmanager
+def setting(spark, name, value):
+    """A session setting for a block of code."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
