@@ -4,9 +4,11 @@ import random
 import re
 
 import pyarrow as pa
+import xxhash
 
 STOP_WORDS = "the of and to in is that with for as".split()
 SYLLABLES = "ba ke li mo nu ra se ti vo zu pel dor".split()
+INSULTS = "blorg snarp gruck wézel".split()
 # Names that the operators use for their own columns.
 CLASHING = """score fingerprint n_tokens n_words words ids kept copy rate count rank row key hash
     text_hash component_id values group shard terms label toxic lines digest license part""".split()
@@ -29,6 +31,29 @@ def prose(seed, words=120):
     return "\n".join(" ".join(sentences[at : at + 3]) for at in range(0, len(sentences), 3))
 
 
+def junk(seed):
+    """Prose that is corrupted on purpose, in one of four ways."""
+    words = prose(seed).split()
+    return [
+        " ".join(word + "$$$" for word in words),
+        " | ".join(word for word in words if len(word) > 4),
+        " ".join(word.upper() + "!!" for word in words),
+        " ".join(str(7919 * at % 10007) for at in range(100 * seed, 100 * seed + 100)),
+    ][seed % 4]
+
+
+def rude(seed, words=60):
+    first, second = random.Random(seed).sample(INSULTS, 2)
+    return f"{prose(seed, words)} {first.capitalize()}, {second}!"
+
+
+def fingerprint_of(text):
+    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 AWKWARD_TEXTS = [
     None,
     "",

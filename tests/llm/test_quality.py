@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.helpers import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpus import documents, odd_documents, prose, words_of
+from tests.llm.corpus import documents, junk, odd_documents, prose, words_of
 from topicloom.llm.quality import BAD, fit_label_model, judge_quality
 from topicloom.llm.signals import text_signals
 
@@ -30,17 +30,6 @@ def base_counts(text):
     )
 
 
-def junk(seed):
-    """Prose that is corrupted on purpose, in one of four ways."""
-    words = prose(seed).split()
-    return [
-        " ".join(word + "$$$" for word in words),
-        " | ".join(word for word in words if len(word) > 4),
-        " ".join(word.upper() + "!!" for word in words),
-        " ".join(str(7919 * at % 10007) for at in range(seed, seed + 100)),
-    ][seed % 4]
-
-
 def test_base_counts_match_brute_force(spark):
     eight = "a b c d e f g h"
     filler = " ".join(f"w{i}" for i in range(42))

@@ -1,27 +1,17 @@
 """Fingerprints, anchor points and components, against comparing all pairs."""
 
 import random
-import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import documents, odd_documents, prose, words_of
+from tests.helpers import assert_same_rows, rows_of, setting
+from tests.llm.corpus import documents, odd_documents, prose
 from topicloom.llm.anchors import anchor_copies, close_links
 from topicloom.llm.components import LINKS, connected_components
 from topicloom.llm.simhash import drop_near_duplicates, near_duplicates
 
 
-def fingerprint_of(text):
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
 def signed(bits):
     return bits - (bits >> 63 << 64)
 
@@ -79,11 +69,8 @@ def test_anchors_miss_no_link_even_when_crowded(spark, distance, cell):
     crowd = [flipped(rng, starts[0], rng.randint(3, 6)) for _ in range(400)]
     values = sorted({signed(bits) for bits in starts + pairs + crowd})
     table = spark.createDataFrame(pa.table({"fingerprint": values}))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
-    try:
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 97):
         links = rows_of(close_links(table, distance, cell, cell))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert smallest_reachable(values, links) == smallest_reachable(values, close_pairs(values, distance))
     assert len(links) <= 3 * len(values)
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, setting
 from tests.llm.corpus import documents, odd_documents, prose
 from topicloom.llm.elias_fano import EliasFano
 from topicloom.llm.pretokens import tokenizer_path
@@ -42,11 +42,8 @@ def test_unordered_values_and_ranges_outside_are_refused():
 def test_documents_come_back_in_order_and_without_gaps(spark, tokenizer, library, output, end_id):
     rows = odd_documents()
     docs = documents(spark, rows)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         manifest = write_token_files(docs, tokenizer, f"{output}/a b", end_id, shard_ids=400)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     stored = rows_of(read_token_files(spark, f"{output}/a b").orderBy("start"))
     assert manifest.count() > 4
     assert_same_rows(

@@ -1,6 +1,5 @@
 """The toxicity model, on made-up insults and group names."""
 
-import random
 import zlib
 
 import numpy as np
@@ -8,17 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import physical_plan, rows_of
-from tests.llm.corpus import documents, odd_documents, prose, table
+from tests.llm.corpus import INSULTS, documents, odd_documents, prose, rude, table
 from topicloom.llm.factorization import FactorizationMachine
 from topicloom.llm.toxicity import THRESHOLD, fit_toxicity, hash_terms, score_toxicity
 
 LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
-INSULTS = "blorg snarp gruck wézel".split()
-
-
-def rude(seed, words=60):
-    first, second = random.Random(seed).sample(INSULTS, 2)
-    return f"{prose(seed, words)} {first.capitalize()}, {second}!"
 
 
 def accuracy(spark, model, texts, labels):

@@ -1,12 +1,10 @@
 """A second-order factorization machine over sets of features (Rendle 2010)."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _BATCH_ROWS = 256
-# For the bias, the weights and the factors. Factors act through products, so they move more slowly.
-_LEARNING_RATES = 0.3, 0.3, 0.02
 
 
 @dataclass(frozen=True)
@@ -29,13 +27,14 @@ class FactorizationMachine:
         log_odds = self.bias + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2
         return (1 + np.tanh(log_odds / 2)) / 2, sums[1:]
 
-    def gradients(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> tuple:
+    def gradients(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> dict:
         """The gradients of the mean logistic loss by the bias, the weights and the factors."""
         probability, sums = self.predict(row, feature, len(labels))
         error = (probability - labels) / len(labels)
         width = len(self.weights)
         pulls = np.array([np.bincount(feature, e[row], width) for e in (error, *(error * sums))])
-        return error.sum(keepdims=True), pulls[0], pulls[1:] - pulls[0] * self.factors
+        factors = pulls[1:] - pulls[0] * self.factors
+        return {"bias": error.sum(keepdims=True), "weights": pulls[0], "factors": factors}
 
 
 def fit_machine(
@@ -43,40 +42,65 @@ def fit_machine(
     labels: np.ndarray,
     width: int,
     rank: int,
-    steps: int = 800,
+    steps: int = 500,
     sparsity: float = 0.5,
+    pair_cost: float = 0.003,
     dropout: float = 0.3,
     seed: int = 0,
 ) -> FactorizationMachine:
-    """Minimise the logistic loss by Adam, on rows of ``width`` features packed into bits.
+    """Minimise the logistic loss on rows of ``width`` features, packed into bits.
 
-    An L1 penalty of ``sparsity``, set against the loss of all rows, holds the parameters of neutral
-    features at zero, so that they do not add up in a long text. Each step hides the share
-    ``dropout`` of a row's features, so that a telling one learns to count without the others.
-    Rows of the rarer label are drawn more often, by the root of its rarity.
+    Weights are fitted first, with the share ``dropout`` of each row hidden, so that a telling
+    feature learns to count without the others. Factors then join in for what weights cannot
+    explain; given a free hand, they would learn the rows by heart.
+
+    L1 penalties hold neutral features at zero, so that they do not add up in a long text:
+    ``sparsity`` is set against the loss of all rows, and ``pair_cost`` is due for each row that a
+    factor acts on. Rows of the rarer label are drawn more often, by the root of its rarity.
     """
     rng = np.random.default_rng(seed)
     chance = np.bincount(labels)[labels] ** -0.5
     chance /= chance.sum()
     share = np.clip(chance[labels == 1].sum(), 0.01, 0.99)
-    parameters = np.log([share / (1 - share)]), np.zeros(width), rng.normal(0, 0.01, (rank, width))
-    machine = FactorizationMachine(*parameters)
+    machine = FactorizationMachine(np.log([share / (1 - share)]), np.zeros(width), np.zeros((0, width)))
     if not len(labels):
         return machine
-    moments = [np.zeros((2, *values.shape)) for values in parameters]
-    for step, rows in enumerate(rng.choice(len(labels), (steps, _BATCH_ROWS), p=chance), 1):
+    thresholds = np.cumsum(chance[:-1])
+
+    def batch(hidden: float) -> tuple[np.ndarray, ...]:
+        rows = np.searchsorted(thresholds, rng.random(_BATCH_ROWS))
         present = np.flatnonzero(np.unpackbits(packed[rows], axis=1, count=width).view(bool))
-        row, feature = np.divmod(present[rng.random(len(present)) >= dropout], width)
-        gradients = machine.gradients(row, feature, labels[rows])
-        # A factor at zero has no gradient, so factors get time to grow before they are held down.
-        penalties = 0, sparsity, sparsity * (step > steps / 4)
-        for values, slope, (mean, square), rate, penalty in zip(
-            parameters, gradients, moments, _LEARNING_RATES, penalties
-        ):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            size = rate * (1 - step / steps) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-            values -= size * mean
-            shrink = size * penalty / len(labels)
-            values -= np.clip(values, -shrink, shrink)
+        return *np.divmod(present[rng.random(len(present)) >= hidden], width), labels[rows]
+
+    def train(hidden: float, count: int, **optimisers: _Adam) -> None:
+        for step in range(count):
+            gradients = machine.gradients(*batch(hidden))
+            for name, optimiser in optimisers.items():
+                optimiser.step(gradients[name], 1 - step / count)
+
+    penalty = sparsity / len(labels)
+    train(dropout, 2 * steps, bias=_Adam(machine.bias, 0.3), weights=_Adam(machine.weights, 0.3, penalty))
+
+    machine = replace(machine, factors=rng.normal(0, 0.01, (rank, width)))
+    frequency = np.bincount(batch(0.0)[1], minlength=width) / _BATCH_ROWS
+    # A factor at zero has no gradient, so factors get time to grow before they are held down.
+    train(0.0, steps // 5, factors=_Adam(machine.factors, 0.02))
+    train(0.0, steps, factors=_Adam(machine.factors, 0.02, penalty + pair_cost * frequency))
     return machine
+
+
+class _Adam:
+    """Updates an array in place, and after each step shrinks it by its L1 penalty."""
+
+    def __init__(self, values: np.ndarray, rate: float, penalty: np.ndarray | float = 0.0) -> None:
+        self._values, self._rate, self._penalty = values, rate, penalty
+        self._mean, self._square = np.zeros((2, *values.shape))
+        self._steps = 0
+
+    def step(self, gradient: np.ndarray, pace: float) -> None:
+        self._steps += 1
+        self._mean += 0.1 * (gradient - self._mean)
+        self._square += 0.01 * (gradient**2 - self._square)
+        size = self._rate * pace / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-3)
+        self._values -= size * self._mean
+        self._values -= np.clip(self._values, -size * self._penalty, size * self._penalty)
