@@ -23,6 +23,8 @@ SMALLEST_REPORTED = 1e-300
 NARROW_WIDTH = 8
 # Multiplying out a quadratic form may cancel terms up to this size and still keep 11 digits.
 _LARGEST_CANCELLED = 1e5
+# A wider triangle is inverted by halves, so that matrix products do most of the work.
+_LARGEST_SUBSTITUTED = 128
 # exp() slows down tenfold where its result underflows.
 _LOWEST_EXPONENT = -700.0
 # Stands in for minus infinity, which a matrix product could turn into NaN.
@@ -41,31 +43,35 @@ class Gaussians:
     """
 
     def __init__(self, model: Mixture, cutoff: float) -> None:
-        whitening, log_determinants, self.ranks = _factorise(model.covariances, cutoff)
         self.k, self.width = model.k, model.width
+        narrow = model.width <= NARROW_WIDTH
+        spreads = model.covariances if narrow else model.spreads
+        self._whitening, log_determinants, ranks = _factorise(spreads, cutoff)
+        self.ranks, log_determinants = np.resize(ranks, self.k), np.resize(log_determinants, self.k)
         self.log_constants = -0.5 * (model.width * np.log(2 * np.pi) + log_determinants)
         self.log_weights = np.full(model.k, _LOG_OF_ZERO)
         np.log(model.weights, out=self.log_weights, where=model.weights > 0)
         self.origin = np.median(model.means, axis=0)
-        offsets = model.means - self.origin
-        precisions = whitening.mT @ whitening
-        diagonals = np.diagonal(precisions, axis1=1, axis2=2)
-        self.sharp = (offsets**2 * diagonals).sum(axis=1) > _LARGEST_CANCELLED
+        offsets, whitening = model.means - self.origin, self._whitening
 
-        self._tied_whitening = self._coefficients = quadratic = None
-        if model.width <= NARROW_WIDTH:
-            quadratic = precisions.reshape(model.k, -1)
-        elif np.count_nonzero(precisions) == np.count_nonzero(diagonals):
-            quadratic = diagonals
-        elif (model.covariances == model.covariances[0]).all():
-            self._tied_whitening, quadratic = whitening[0], np.ones_like(diagonals)
+        if whitening.ndim == 2:
+            self._whitened_means = whitening * offsets
+            linear = whitening * self._whitened_means
+            diagonals = quadratic = whitening**2
+        else:
+            self._whitened_means = (whitening @ offsets[:, :, None])[:, :, 0]
+            linear = (self._whitened_means[:, None] @ whitening)[:, 0]
+            diagonals, quadratic = np.einsum("kij,kij->kj", whitening, whitening), None
+            if narrow:
+                quadratic = (whitening.mT @ whitening).reshape(model.k, -1)
+            elif len(whitening) == 1:
+                quadratic = np.ones_like(offsets)
+        self.sharp = (offsets**2 * diagonals).sum(axis=1) > _LARGEST_CANCELLED
+        self._one_by_one = np.flatnonzero(self.sharp | (quadratic is None))
+        self._coefficients = None
         if quadratic is not None:
-            linear = np.einsum("kij,kj->ki", precisions, offsets)
             constant = (linear * offsets).sum(axis=1, keepdims=True)
             self._coefficients = np.hstack([constant, -2 * linear, quadratic])
-        self._one_by_one = np.flatnonzero(self.sharp | (quadratic is None))
-        affine = np.concatenate([-whitening @ offsets[:, :, None], whitening], axis=2)
-        self._affine_whitening = affine[self._one_by_one]
 
     def chunks(self, points: np.ndarray) -> Iterator[np.ndarray]:
         """Runs of points that are scored within the cache."""
@@ -88,15 +94,20 @@ class Gaussians:
             coefficients = scale * self._coefficients
             coefficients[:, 0] += shift
             result = coefficients @ np.concatenate([columns, self._products(columns[1:])])
-        for k, whitening in zip(self._one_by_one, self._affine_whitening):
-            whitened = whitening @ columns
+        for k in self._one_by_one:
+            whitened = self._whiten(columns[1:], k)
+            whitened -= self._whitened_means[k, :, None]
             result[k] = scale * np.einsum("in,in->n", whitened, whitened) + shift[k]
         return result
 
     def _products(self, columns: np.ndarray) -> np.ndarray:
         if self.width <= NARROW_WIDTH:
             return coordinate_products(columns)
-        return (columns if self._tied_whitening is None else self._tied_whitening @ columns) ** 2
+        return (columns if self._whitening.ndim == 2 else self._whiten(columns, 0)) ** 2
+
+    def _whiten(self, columns: np.ndarray, k: int) -> np.ndarray:
+        whitening = self._whitening[k % len(self._whitening)]
+        return whitening[:, None] * columns if whitening.ndim == 1 else whitening @ columns
 
 
 def with_ones(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
@@ -114,9 +125,12 @@ def coordinate_products(columns: np.ndarray) -> np.ndarray:
 
 
 def _factorise(covariances: np.ndarray, cutoff: float) -> tuple[np.ndarray, ...]:
-    """Whitening matrices, log-determinants and ranks; pseudo-inverses where they are singular."""
-    k, width, _ = covariances.shape
-    if not cutoff:
+    """Whitening matrices, log-determinants and ranks; pseudo-inverses where they are singular.
+
+    Rows of variances in place of matrices give rows of whitening factors.
+    """
+    (k, width), diagonal = covariances.shape[:2], covariances.ndim == 2
+    if not cutoff and not diagonal:
         try:
             roots = np.linalg.cholesky(covariances)
         except np.linalg.LinAlgError:
@@ -124,16 +138,23 @@ def _factorise(covariances: np.ndarray, cutoff: float) -> tuple[np.ndarray, ...]
         else:
             log_determinants = 2 * np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1)
             return _invert_triangles(roots), log_determinants, np.full(k, width)
-    variances, axes = np.linalg.eigh(covariances)
-    kept = variances > cutoff * np.abs(variances[:, -1:])
+    variances, axes = (covariances, None) if diagonal else np.linalg.eigh(covariances)
+    kept = variances > cutoff * np.abs(variances.max(axis=1, keepdims=True))
     variances = np.where(kept, variances, 1.0)
-    whitening = (kept / np.sqrt(variances))[:, :, None] * axes.mT
+    factors = kept / np.sqrt(variances)
+    whitening = factors if diagonal else factors[:, :, None] * axes.mT
     return whitening, np.log(variances).sum(axis=1), kept.sum(axis=1)
 
 
 def _invert_triangles(lower: np.ndarray) -> np.ndarray:
     """Forward substitution. ``np.linalg.inv`` can deadlock in OpenBLAS once the JVM is forked."""
     inverses = np.zeros_like(lower)
+    if lower.shape[1] > _LARGEST_SUBSTITUTED:
+        half = lower.shape[1] // 2
+        top = inverses[:, :half, :half] = _invert_triangles(lower[:, :half, :half])
+        bottom = inverses[:, half:, half:] = _invert_triangles(lower[:, half:, half:])
+        inverses[:, half:, :half] = -bottom @ lower[:, half:, :half] @ top
+        return inverses
     for i in range(lower.shape[1]):
         inverses[:, i, :i] = -(lower[:, i, None, :i] @ inverses[:, :i, :i])[:, 0]
         inverses[:, i, i] = 1.0

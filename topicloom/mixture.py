@@ -15,19 +15,25 @@ MODEL_SCHEMA = "component int, weight double, mean array<double>, covariance arr
 MODEL_COLUMNS = ("component", "weight", "mean", "covariance")
 COVARIANCE_TYPES = ("full", "diag", "tied")
 
-# A model is sent to every task, so its size is bounded: 2^24 covariance cells are 128 MB.
+# A model is sent to every task, so its size is bounded. A fit may be given another limit in bytes.
 MAX_COMPONENTS = 4096
-MAX_COVARIANCE_CELLS = 2**24
+MAX_MODEL_BYTES = 2**30
 
 STARTING_VARIANCE = 10.0
 
 
-def check_model_size(k: int, width: int) -> None:
+def check_model_size(
+    k: int, width: int, covariance: str = "full", max_bytes: int = MAX_MODEL_BYTES
+) -> None:
     """Raise unless a model of ``k`` components and ``width`` dimensions can be sent to tasks."""
     if not 1 <= k <= MAX_COMPONENTS:
         raise ValueError(f"a model needs 1 to {MAX_COMPONENTS} components, not {k}")
-    if not 1 <= k * width * width <= MAX_COVARIANCE_CELLS:
-        raise ValueError(f"{k} covariances of width {width} are outside the supported model size")
+    rows = {"full": k * width, "diag": k, "tied": width}[covariance]
+    if not 0 < (size := 8 * width * (k + rows)) <= max_bytes:
+        raise ValueError(
+            f"{k} {covariance} covariances of width {width} take {size} bytes; "
+            f"the model size is limited to {max_bytes}"
+        )
 
 
 def parameter_count(k: int | Column, width: int, covariance: str = "full") -> int | Column:
@@ -39,18 +45,23 @@ def parameter_count(k: int | Column, width: int, covariance: str = "full") -> in
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """``k`` weighted Gaussians in ``width`` dimensions. A component's position is its topic."""
+    """``k`` weighted Gaussians in ``width`` dimensions. A component's position is its topic.
+
+    ``spreads`` holds no more than the covariances need: a stack of ``k`` matrices, a stack of one
+    matrix that all components share, or ``k`` rows of variances.
+    """
 
     weights: np.ndarray
     means: np.ndarray
-    covariances: np.ndarray
+    spreads: np.ndarray
 
     def __post_init__(self) -> None:
         k, width = self.means.shape
-        check_model_size(k, width)
-        if self.weights.shape != (k,) or self.covariances.shape != (k, width, width):
+        check_model_size(k, width, "diag")
+        shapes = (k, width, width), (1, width, width), (k, width)
+        if self.weights.shape != (k,) or self.spreads.shape not in shapes:
             raise ValueError("weights, means and covariances disagree in count or width")
-        if not all(np.isfinite(v).all() for v in (self.weights, self.means, self.covariances)):
+        if not all(np.isfinite(v).all() for v in (self.weights, self.means, self.spreads)):
             raise ValueError("a model must hold finite numbers only")
         if self.weights.min() < 0 or abs(self.weights.sum() - 1) > 1e-6:
             raise ValueError("weights must not be negative and must sum to 1")
@@ -63,6 +74,18 @@ class Mixture:
     def width(self) -> int:
         return self.means.shape[1]
 
+    @property
+    def covariances(self) -> np.ndarray:
+        """One matrix per component. For a diagonal model, they are built anew each time."""
+        if self.spreads.ndim == 2:
+            return self.spreads[:, :, None] * np.eye(self.width)
+        return np.broadcast_to(self.spreads, (self.k, self.width, self.width))
+
+    @property
+    def variances(self) -> np.ndarray:
+        """The diagonal of each component's covariance."""
+        return self.spreads if self.spreads.ndim == 2 else self.covariances.diagonal(0, 1, 2)
+
     @classmethod
     def from_means(
         cls, means: np.ndarray, variances: float | np.ndarray = STARTING_VARIANCE
@@ -72,10 +95,7 @@ class Mixture:
         ``variances`` is one number, one per dimension, or one per component and dimension.
         """
         means = np.asarray(means, dtype=float)
-        k, width = means.shape
-        check_model_size(k, width)
-        diagonals = np.broadcast_to(variances, means.shape)
-        return cls(np.full(k, 1 / k), means, diagonals[:, :, None] * np.eye(width))
+        return cls(np.ones(len(means)) / len(means), means, np.ones_like(means) * variances)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Mixture:
@@ -96,8 +116,8 @@ class Mixture:
         rows = to_matrix(pc.list_flatten(table["covariance"]), width)
         unweighted = table["weight"].null_count == k
         weights = np.full(k, 1 / k) if unweighted else table["weight"].to_numpy()
-        model = cls(weights, means, rows.reshape(k, width, width))
-        _check_covariances(model.covariances)
+        model = cls(weights, means, _compact(rows.reshape(k, width, width)))
+        _check_spreads(model.spreads)
         return model
 
     def to_arrow(self) -> pa.Table:
@@ -113,15 +133,23 @@ class Mixture:
     def separation(self) -> float:
         """The share of the mixture's total variance that lies between its components' means."""
         between = self.weights @ ((self.means - self.weights @ self.means) ** 2).sum(axis=1)
-        within = self.weights @ np.trace(self.covariances, axis1=1, axis2=2)
+        within = self.weights @ self.variances.sum(axis=1)
         return float(between / (between + within))
 
     def diagonal(self) -> Mixture:
         """The same model with every covariance between two different dimensions set to 0."""
-        return Mixture(self.weights, self.means, self.covariances * np.eye(self.width))
+        return Mixture(self.weights, self.means, self.variances)
+
+
+def _compact(covariances: np.ndarray) -> np.ndarray:
+    variances = covariances.diagonal(0, 1, 2)
+    if np.count_nonzero(covariances) == np.count_nonzero(variances):
+        return variances.copy()
+    return covariances[:1].copy() if (covariances == covariances[0]).all() else covariances
 
 
-def _check_covariances(covariances: np.ndarray) -> None:
+def _check_spreads(spreads: np.ndarray) -> None:
+    covariances = spreads if spreads.ndim == 3 else spreads.reshape(-1, 1, 1)
     scale = np.abs(covariances).max(axis=(1, 2), keepdims=True)
     slack = 1e-9 * np.where(scale > 0, scale, 1.0)
     if (np.abs(covariances - covariances.mT) > slack).any():

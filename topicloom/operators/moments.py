@@ -22,7 +22,7 @@ from topicloom.functions.gaussians import (
     with_ones,
 )
 from topicloom.functions.vectors import sum_vectors
-from topicloom.mixture import COVARIANCE_TYPES, Mixture
+from topicloom.mixture import COVARIANCE_TYPES, MAX_MODEL_BYTES, Mixture, check_model_size
 
 # A component with less total membership than this keeps its mean and covariance.
 MIN_MASS = 1e-9
@@ -49,6 +49,7 @@ class EMSettings:
         regularisation: Added to every variance after each update.
         floor: Added to every weighted density. It merges topics where densities are small.
         cutoff: Densities ignore eigenvalues up to this fraction of a covariance's largest.
+        max_model_bytes: The largest model to fit. A task needs about five times as much memory.
     """
 
     covariance: str = "full"
@@ -58,6 +59,7 @@ class EMSettings:
     regularisation: float = 1e-6
     floor: float = 0.0
     cutoff: float = 0.0
+    max_model_bytes: int = MAX_MODEL_BYTES
 
     def __post_init__(self) -> None:
         if self.covariance not in COVARIANCE_TYPES:
@@ -66,6 +68,10 @@ class EMSettings:
             if name != "covariance" and not value >= 0:
                 raise ValueError(f"{name} must not be negative")
 
+    def check_size(self, k: int, width: int) -> None:
+        """Raise if a model of this shape would be too large."""
+        check_model_size(k, width, self.covariance, self.max_model_bytes)
+
 
 # Runs all its passes, however little the likelihood moves.
 FIXED_PASSES = EMSettings(tolerance=0.0)
@@ -95,21 +101,26 @@ class Moments:
         live = self.mass >= MIN_MASS
         mass = np.where(live, self.mass, np.inf)[:, None]
         shifts = self.first / mass
-        identity = np.eye(model.width)
+        weights = reported(self.mass / self.n_rows)
+        means = np.where(live[:, None], self.centres + shifts, model.means)
         if settings.covariance == "diag":
-            variances = np.maximum(self.second / mass - shifts**2, 0.0)
-            covariances = variances[:, :, None] * identity
-        elif settings.covariance == "tied":
-            scatter = self.second.sum(axis=0).reshape(identity.shape) - self.first.T @ shifts
-            covariances = np.broadcast_to(scatter / self.n_rows, model.covariances.shape)
+            variances = np.maximum(self.second / mass - shifts**2, 0.0) + settings.regularisation
+            if live.all() or model.spreads.ndim == 2:
+                return Mixture(weights, means, np.where(live[:, None], variances, model.variances))
+            covariances = variances[:, :, None] * np.eye(model.width)
         else:
-            products = (self.second / mass).reshape(model.covariances.shape)
-            covariances = products - shifts[:, :, None] * shifts[:, None, :]
-        covariances = (covariances + covariances.mT) / 2 + settings.regularisation * identity
-        if settings.covariance != "tied":
+            square = -1, model.width, model.width
+            if settings.covariance == "tied":
+                scatter = self.second.sum(axis=0).reshape(square) - self.first.T @ shifts
+                covariances = scatter / self.n_rows
+            else:
+                products = (self.second / mass).reshape(square)
+                covariances = products - shifts[:, :, None] * shifts[:, None, :]
+            covariances = (covariances + covariances.mT) / 2
+            covariances += settings.regularisation * np.eye(model.width)
+        if settings.covariance != "tied" and not live.all():
             covariances[~live] = model.covariances[~live]
-        means = np.where(live[:, None], self.centres + shifts, model.means)
-        return Mixture(reported(self.mass / self.n_rows), means, covariances)
+        return Mixture(weights, means, covariances)
 
 
 class Expectation:
@@ -122,6 +133,7 @@ class Expectation:
 
     def __init__(self, model: Mixture, settings: EMSettings, centred: bool = True) -> None:
         k, width = model.k, model.width
+        settings.check_size(k, width)
         self._covariance, self._floor = settings.covariance, settings.floor
         self._gaussians = gaussians = Gaussians(model, settings.cutoff)
         one_by_one = gaussians.sharp | (settings.covariance == "full" and width > NARROW_WIDTH)

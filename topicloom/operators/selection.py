@@ -41,6 +41,8 @@ def select_k_bic(
     seed: int = DEFAULT_SEED,
 ) -> Selection:
     """Fit every topic count ``k`` from k-means centres and choose the lowest BIC."""
+    if first := points.select(F.size("features")).first():
+        settings.check_size(max(counts), first[0])
     clusters = kmeans_on_portion(points, counts, ids, seed, tolerance=0.01)
     fits = {k: Fit(init_from_clusters(found), settings) for k, found in zip(counts, clusters)}
     return _select_by_bic(points, fits, "k", "int")
