@@ -1,15 +1,17 @@
 """Story tags in closed form, and the routes taken when a vocabulary is too large to broadcast."""
 
+import itertools
 import math
 
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, physical_plan, points_table, rows_of
+from tests import brute_force as bf
+from tests.helpers import assert_same_rows, physical_plan, points_table, rows_of, setting
 from topicloom.mixture import Mixture
 from topicloom.operators import tagging
 from topicloom.operators.lookup import Lookup
-from topicloom.operators.word2vec import word_vectors
+from topicloom.operators.word2vec import SkipGramSettings, word_vectors
 from topicloom.plans.stories_sql import STORY_TAGS
 from topicloom.sources import tables
 
@@ -27,13 +29,16 @@ def test_a_story_scores_the_mean_posterior_of_its_known_tokens(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_lookup_broadcasts_hot_keys_and_shuffles_the_rest(spark, how):
+def test_a_large_lookup_splits_its_hot_keys(spark, how):
     table = spark.createDataFrame([(str(n), n) for n in range(0, 1000, 2)], "key string, value int")
     keys = [*map(str, range(1500)), *["0"] * 1000, *["absent"] * 400, *[None] * 100]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     joined = Lookup(table, "key", 8, broadcast_bytes=10_000).join(rows, how)
     assert "SortMergeJoin" in physical_plan(joined)
     assert_same_rows(joined, rows.join(table, "key", how))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        placed = rows_of(joined.selectExpr("key", "spark_partition_id()"))
+    assert len({task for key, task in placed if key == "0"}) > 1
 
 
 def test_tags_are_the_same_when_the_lexicon_is_not_broadcast(spark, data_dir, duck):
@@ -42,14 +47,41 @@ def test_tags_are_the_same_when_the_lexicon_is_not_broadcast(spark, data_dir, du
     lexicon = tagging.soft_lexicon(words, model, broadcast_bytes=10_000)
     stories = tagging.latest_stories(tables.read(spark, data_dir, "stories"))
     assert not lexicon.words.fits
-    assert_same_rows(tagging.tag_documents(stories, lexicon), duck.execute(STORY_TAGS).fetchall())
+    tags = tagging.tag_documents(stories, lexicon)
+    plan = physical_plan(tags)
+    assert_same_rows(tags, duck.execute(STORY_TAGS).fetchall())
+    # From the top: Python, the join, counting per story and word, and one tokenising of the texts.
+    steps = "MapInArrow", "SortMergeJoin", "count(1)", "Generate explode(regexp_extract_all"
+    places = [plan.index(step) for step in steps]
+    assert places == sorted(places) and plan.count(steps[-1]) == 1
+    assert "regexp_extract_all" not in physical_plan(tagging.evidence_words(stories, lexicon))
 
 
-def test_words_beyond_the_trained_vocabulary_get_the_mean_of_their_contexts(spark):
-    texts = ["sun moon " * 20, "sun sun comet moon", "moon comet", "alone", "alone", "once", None]
-    stories = spark.createDataFrame([(text,) for text in texts], "text string")
-    learnt = word_vectors(stories, width=4, min_occurrences=2, epochs=1, max_trained_values=8)
-    vectors = {word: np.array(features) for word, _, features in rows_of(learnt)}
-    assert vectors.keys() == {"sun", "moon", "comet", "alone"}
-    np.testing.assert_allclose(vectors["comet"], (vectors["sun"] + vectors["moon"]) / 2)
-    assert np.isfinite(vectors["alone"]).all() and vectors["alone"].all()
+def test_the_rarest_words_are_trained_like_all_others_in_any_number_of_blocks(spark):
+    random = np.random.default_rng(0)
+    names = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=2)]
+    chances = 1 / np.arange(1, 65) / (1 / np.arange(1, 65)).sum()
+    texts = [
+        [topic + name for name in random.choice(names, 30, p=chances)]
+        for topic in "uvwxyz"
+        for _ in range(40)
+    ]
+    rows = [(" ".join(text),) for text in texts] + [("alone",)] * 5 + [("once",), (None,)]
+    stories = spark.createDataFrame(rows, "text string")
+
+    def train(**options):
+        settings = SkipGramSettings(row_contexts=200, **options)
+        learnt = sorted(rows_of(word_vectors(stories, width=16, settings=settings)))
+        return map(np.array, zip(*learnt))
+
+    words, counts, vectors = train(block_pairs=800)
+    np.testing.assert_allclose(list(train())[2], vectors, atol=1e-3)
+    assert words[0] == "alone" and np.isfinite(vectors).all() and vectors.any(axis=1).all()
+    nearest = bf.nearest_others(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 10)
+    used = np.float32([np.isin(words, text) for text in [*texts, ["alone"]]])
+    together = used.T @ used
+    jaccard = together / (used.sum(axis=0) + used.sum(axis=0)[:, None] - together)
+    rarest = np.flatnonzero(counts == 5)[1:]
+    assert np.take_along_axis(jaccard, nearest, axis=1)[rarest].mean() > 3 * jaccard[rarest].mean()
+    topics = words.astype("U1")
+    assert len(rarest) > 10 and (topics[nearest[rarest]] == topics[rarest, None]).mean() > 0.95

@@ -1,6 +1,6 @@
 """Column expressions over words and story text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def tokens_of(stories: DataFrame) -> Column:
+    """The column ``tokens`` if the stories have been tokenised, and else those of their ``text``."""
+    return F.col("tokens") if "tokens" in stories.columns else tokens("text")
+
+
 def is_blank(line: Column | str) -> Column:
     """Whether a line is empty or holds only spaces."""
     return F.trim(line) == ""

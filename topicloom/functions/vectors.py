@@ -43,12 +43,14 @@ def divide(vector: Column | str, divisor: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda a, b: a / b)
 
 
-def sum_vectors(column: str, width: int) -> Column:
+def sum_vectors(column: str, width: int, weight: str | None = None) -> Column:
     """Aggregate: the element-wise sum of a column of arrays, combined before the shuffle."""
     if width <= _MOST_SEPARATE_SUMS:
-        sums = ", ".join(f"sum(`{column}`[{position}])" for position in range(width))
+        factor = f" * `{weight}`" if weight else ""
+        sums = ", ".join(f"sum(`{column}`[{position}]{factor})" for position in range(width))
         return F.expr(f"array({sums})")
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
+    weights = F.col(weight).cast("double") if weight else None
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column)), weights))
 
 
 def rank_key(value: Column | str, decimals: int) -> Column:

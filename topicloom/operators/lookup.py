@@ -1,24 +1,27 @@
-"""Join skewed rows, such as the tokens of a corpus, to a table with one row per key."""
+"""Join skewed rows, such as the words of a corpus, to a table with one row per key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from topicloom.runtime import materialize
 
 BROADCAST_BYTES = 128 * 2**20
+# Hot keys are spotted in this share of the rows. It decides their route, never the result.
+PROBED_SHARE = 0.05
+
 # What Spark's hash table adds to every entry.
 _ROW_OVERHEAD_BYTES = 128
-_HOT_KEY_BYTES = 256
-# Hot keys are spotted in this share of the rows. It decides their route, never the result.
-_PROBED_SHARE = 0.05
+# A key is split until no piece holds more than about one part in this many of a task's rows.
+_PIECES_PER_TASK = 4
 
 
 class Lookup:
     """A table with unique keys, computed once and measured so that it can be joined safely.
 
-    If it fits in ``broadcast_bytes``, it is broadcast. Otherwise only the entries of the most
-    frequent keys are, as many as fit; the rows with other keys, of which none is frequent, take
-    a shuffle join. ``value_bytes`` bounds the size of an entry without its key.
+    If it fits in ``broadcast_bytes``, it is broadcast. Otherwise it takes a shuffle join, in which
+    the rows of a hot key are dealt among several copies of its entry. Either way the rows are
+    scanned once and never stored. ``value_bytes`` bounds the size of an entry without its key.
     """
 
     def __init__(
@@ -29,31 +32,38 @@ class Lookup:
         broadcast_bytes: int = BROADCAST_BYTES,
     ) -> None:
         self.key = key
-        self._key_bytes = F.octet_length(F.col(key).cast("string"))
-        entry_bytes = value_bytes + _ROW_OVERHEAD_BYTES
         self.table = materialize(table, "lookup")
-        size = self.table.agg(F.sum(self._key_bytes + entry_bytes)).first()[0] or 0
-        self.fits = size <= broadcast_bytes
-        self._most_hot_keys = max(1, broadcast_bytes // (entry_bytes + _HOT_KEY_BYTES))
+        entry_bytes = F.octet_length(F.col(key).cast("string")) + value_bytes + _ROW_OVERHEAD_BYTES
+        self.fits = (self.table.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes
+        self._hot_keys = None
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The ``inner`` or ``left`` join of rows to the table."""
+    def join(self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
+        """The ``inner`` or ``left`` join of rows to the table.
+
+        Hot keys are found in the first join only, from a sample of its rows. Pass ``probe`` if
+        there is a cheaper sample than one taken from the finished rows.
+        """
         if self.fits:
             return rows.join(F.broadcast(self.table), self.key, how)
-        rows = materialize(rows, "lookup-rows")
-        hot_keys = F.broadcast(self._hot_keys(rows))
-        hot_entries = F.broadcast(self.table.join(hot_keys, self.key, "semi"))
-        hot = rows.join(hot_keys, self.key, "semi").join(hot_entries, self.key, how)
-        cold = rows.join(hot_keys, self.key, "anti").where(F.col(self.key).isNotNull())
-        joined = hot.unionByName(cold.join(self.table.hint("merge"), self.key, how))
-        if how == "inner":
-            return joined
-        return joined.unionByName(rows.where(F.col(self.key).isNull()), allowMissingColumns=True)
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys with over 1/n of the rows each, of which there are fewer than n."""
-        keys = rows.select(self.key).sample(_PROBED_SHARE, seed=0)
-        counts = keys.where(self._key_bytes <= _HOT_KEY_BYTES).groupBy(self.key).count()
-        counts = materialize(counts, "key-counts")
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        return counts.where(F.col("count") > total / self._most_hot_keys).select(self.key)
+        if self._hot_keys is None:
+            sample = rows.sample(PROBED_SHARE, seed=0) if probe is None else probe
+            self._hot_keys = self._find_hot_keys(sample)
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        dealt = self._with_pieces(rows).withColumn("_piece", F.pmod(F.xxhash64(*plain), "_pieces"))
+        each_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        entries = self._with_pieces(self.table).withColumn("_piece", each_piece)
+        joined = dealt.join(entries.drop("_pieces").hint("merge"), [self.key, "_piece"], how)
+        return joined.drop("_piece", "_pieces")
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(self.key))
+        marked = hashed.join(F.broadcast(self._hot_keys), "_hash", "left")
+        return marked.drop("_hash").fillna(1, "_pieces")
+
+    def _find_hot_keys(self, sample: DataFrame) -> DataFrame:
+        """The hashes of the keys with over 1/n of the rows each, of which there are fewer than n."""
+        tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = materialize(sample.groupBy(F.xxhash64(self.key).alias("_hash")).count(), "key-counts")
+        total = counts.agg(F.sum("count")).first()[0] or 1
+        pieces = F.ceil(F.col("count") * _PIECES_PER_TASK * tasks / total).alias("_pieces")
+        return materialize(counts.select("_hash", pieces).where("_pieces > 1"), "hot-keys")

@@ -32,7 +32,8 @@ def coverage_by_site(stories: DataFrame, known_words: DataFrame) -> DataFrame:
     """Per site: the share of its tokens that are known, and its commonest unknown one."""
     known = Lookup(known_words.select("word", F.lit(True).alias("known")).distinct(), "word", 8)
     numbered = F.posexplode_outer(tokens("text")).alias("at", "word")
-    words = stories.select("story_id", "site", numbered)
+    words = stories.select("story_id", "site", numbered).groupBy("story_id", "site", "word")
+    words = words.agg(F.min("at").alias("at"), F.count("word").alias("count"))
     # A story's known tokens all fall in one group, and its first token stands for the story.
     unknown = F.when(F.col("known").isNull(), F.col("word")).alias("unknown")
     per_story = (
@@ -40,8 +41,8 @@ def coverage_by_site(stories: DataFrame, known_words: DataFrame) -> DataFrame:
         .groupBy("story_id", "site", unknown)
         .agg(
             F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_stories"),
-            F.count("word").alias("tokens"),
-            F.count("known").alias("known_tokens"),
+            F.sum("count").alias("tokens"),
+            F.sum(F.when(F.col("known"), F.col("count")).otherwise(0)).alias("known_tokens"),
         )
     )
     per_word = per_story.groupBy("site", "unknown").agg(

@@ -1,7 +1,7 @@
 """Give stories topics from the topics of their words.
 
-A lexicon says what the model makes of each known word. It is joined to the tokens through a
-``Lookup``, so the commonest words cannot pile up in one task.
+A lexicon says what the model makes of each known word. It is joined to each story's word counts
+through a ``Lookup``, so the commonest words cannot pile up in one task.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
 from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, NARROW_WIDTH, Gaussians, memberships
-from topicloom.functions.text import tokens
+from topicloom.functions.text import tokens, tokens_of
 from topicloom.functions.vectors import divide, rank_key, sum_vectors
 from topicloom.mixture import Mixture
-from topicloom.operators.lookup import BROADCAST_BYTES, Lookup
+from topicloom.operators.lookup import BROADCAST_BYTES, PROBED_SHARE, Lookup
 from topicloom.operators.ranking import latest, top_per_group
 from topicloom.operators.scoring import attach_model
+from topicloom.runtime import materialize
 
 TAGS_PER_STORY = 3
 
@@ -43,13 +44,10 @@ class SoftLexicon:
 
     def table(self) -> DataFrame:
         """Every known ``word`` with its ``posteriors``."""
-        return self._scored(self.words.table)
+        return self.scored(self.words.table)
 
-    def posteriors(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``word`` is known, with its ``posteriors``."""
-        return self._scored(self.words.join(rows))
-
-    def _scored(self, entries: DataFrame) -> DataFrame:
+    def scored(self, entries: DataFrame) -> DataFrame:
+        """Rows that hold an entry of ``words``, with its ``posteriors``."""
         if self.is_scored:
             return entries
         return attach_model(entries, self.model, "posteriors", cutoff=self.cutoff).drop("features")
@@ -81,9 +79,25 @@ def latest_stories(scrapes: DataFrame, *columns: str) -> DataFrame:
     return latest(needed, "story_id", ["scraped_at"])
 
 
+def tokenised(stories: DataFrame) -> DataFrame:
+    """Store each ``story_id`` with its ``tokens``, for a job that goes over them more than once."""
+    return materialize(stories.select("story_id", tokens("text").alias("tokens")), "tokens")
+
+
 def story_tokens(stories: DataFrame, keys: Sequence[str] = ("story_id",)) -> DataFrame:
     """One row per token occurrence: the story's ``keys`` and the ``word``."""
-    return stories.select(*keys, F.explode(tokens("text")).alias("word"))
+    return stories.select(*keys, F.explode(tokens_of(stories)).alias("word"))
+
+
+def known_words(
+    stories: DataFrame, lexicon: Lookup, keys: Sequence[str] = ("story_id",)
+) -> DataFrame:
+    """One row per story and known ``word``: its ``count`` there and its entry in the lexicon."""
+
+    def counts(some: DataFrame) -> DataFrame:
+        return story_tokens(some, keys).groupBy(*keys, "word").count()
+
+    return lexicon.join(counts(stories), probe=counts(stories.sample(PROBED_SHARE, seed=0)))
 
 
 def story_scores(
@@ -93,35 +107,43 @@ def story_scores(
 
     The first of the ``keys`` tells the stories apart, and the others are carried along.
     """
-    known = lexicon.words.join(story_tokens(stories, keys))
+    return _mean_posteriors(known_words(stories, lexicon.words, keys), lexicon, keys)
+
+
+def _mean_posteriors(known: DataFrame, lexicon: SoftLexicon, keys: Sequence[str]) -> DataFrame:
     if lexicon.is_scored:
-        runs = known.withColumn("known_tokens", F.lit(1))
+        runs = known.withColumnRenamed("count", "known_tokens")
+        total = sum_vectors("posteriors", lexicon.model.k, weight="known_tokens")
     else:
+        if not lexicon.words.fits:
+            # The join has scattered each story. Narrow features are far cheaper to bring together
+            # than the posteriors that they turn into.
+            known = known.repartition(keys[0]).sortWithinPartitions(keys[0])
         fields = [f"`{name}` {kind}" for name, kind in known.select(*keys).dtypes]
         schema = ", ".join([*fields, "known_tokens bigint", "posteriors array<double>"])
         sum_runs = partial(_sum_runs, Gaussians(lexicon.model, lexicon.cutoff))
-        runs = known.select(*keys, "features").mapInArrow(sum_runs, schema)
-    sums = runs.groupBy(*keys).agg(
-        F.sum("known_tokens").alias("known_tokens"),
-        sum_vectors("posteriors", lexicon.model.k).alias("scores"),
-    )
+        runs = known.select(*keys, "count", "features").mapInArrow(sum_runs, schema)
+        total = sum_vectors("posteriors", lexicon.model.k)
+    sums = runs.groupBy(*keys).agg(F.sum("known_tokens").alias("known_tokens"), total.alias("scores"))
     return sums.withColumn("scores", divide("scores", F.col("known_tokens")))
 
 
 def _sum_runs(gaussians: Gaussians, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each run of one story's tokens to a row of their count and summed posteriors."""
+    """Reduce each run of one story's words to a row of their tokens and summed posteriors."""
     k = gaussians.k
     for batch in batches:
-        story = batch[0].to_numpy(zero_copy_only=False)
+        story, counts = batch[0].to_numpy(zero_copy_only=False), batch["count"].to_numpy()
         begins = np.append(True, story[1:] != story[:-1])
         runs = begins.cumsum() - 1
         sums = np.zeros((runs[-1] + 1, k))
-        for points, run in zip(row_chunks(to_matrix(batch["features"]), k), row_chunks(runs, k)):
+        columns = to_matrix(batch["features"]), counts, runs
+        for points, count, run in zip(*(row_chunks(column, k) for column in columns)):
             posteriors, _ = memberships(gaussians.log_terms(points))
             numbers, starts = np.unique(run, return_index=True)
-            sums[numbers] += np.add.reduceat(posteriors, starts, axis=1).T
-        firsts = batch.drop_columns("features").filter(begins)
-        counted = firsts.append_column("known_tokens", pa.array(np.bincount(runs)))
+            sums[numbers] += np.add.reduceat(posteriors * count, starts, axis=1).T
+        firsts = batch.drop_columns(["count", "features"]).filter(begins)
+        n_tokens = pa.array(np.add.reduceat(counts, np.flatnonzero(begins)))
+        counted = firsts.append_column("known_tokens", n_tokens)
         yield counted.append_column("posteriors", to_lists(sums))
 
 
@@ -172,20 +194,19 @@ def tag_versions(scrapes: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_STO
 
 def tag_by_votes(stories: DataFrame, lexicon: Lookup, least_share: float = 0.1) -> DataFrame:
     """Each story's topics with at least ``least_share`` of its known tokens' ``votes``."""
-    known = lexicon.join(story_tokens(stories))
-    votes = known.groupBy("story_id", "component").agg(F.count("*").alias("votes"))
+    known = known_words(stories, lexicon)
+    votes = known.groupBy("story_id", "component").agg(F.sum("count").alias("votes"))
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy("story_id"))
     return votes.withColumn("share", share).where(F.col("share") >= least_share)
 
 
 def evidence_words(stories: DataFrame, lexicon: SoftLexicon, n: int = 5) -> DataFrame:
     """The ``n`` words with the greatest ``contribution`` to each story's main topic's score."""
-    main = tag_documents(stories, lexicon, n=1).select("story_id", "component", "known_tokens")
-    # Joined to whole stories, not to their tokens, the main topics cost one row per story.
-    tagged = stories.join(main.hint("merge"), "story_id")
-    counts = story_tokens(tagged, main.columns).groupBy(*main.columns, "word").count()
+    known = materialize(known_words(stories, lexicon.words), "known-words")
+    topic = best_topics("scores", 1)[0]["component"].alias("component")
+    main = _mean_posteriors(known, lexicon, ["story_id"]).select("story_id", topic, "known_tokens")
     mass = F.col("count") * F.col("posteriors")[F.col("component")]
-    contributions = lexicon.posteriors(counts).select(
+    contributions = lexicon.scored(known.join(main.hint("merge"), "story_id")).select(
         "story_id", "component", "word", (mass / F.col("known_tokens")).alias("contribution")
     )
     order = [rank_key("contribution", 9).desc(), "word"]

@@ -1,28 +1,56 @@
-"""Word vectors learnt from story text by Word2Vec (Mikolov et al., 2013)."""
+"""Word vectors by skip-gram with negative sampling (Mikolov et al., 2013), in sharded tables.
+
+The loss depends on a corpus only through how often each word meets each context (Levy and
+Goldberg, 2014), so those counts are gathered once. It is then minimised by turns: in a pass, blocks
+of words fetch their contexts' vectors by a join and fit their own. The counts are symmetric, so the
+fitted vectors are the contexts of the next pass.
+
+Every word is trained alike at any size. No task holds more than a block, and nothing larger than
+a fixed sample of noise words is collected.
+"""
 
 import math
+from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import tokens
+from topicloom.functions.arrays import to_lists, to_matrix
+from topicloom.functions.skipgram import NegativeSampling
+from topicloom.functions.text import tokens_of
 from topicloom.functions.vectors import divide, sum_vectors
 from topicloom.operators.lookup import Lookup
-from topicloom.operators.sampling import DEFAULT_SEED
-from topicloom.runtime import materialize
+from topicloom.operators.sampling import DEFAULT_SEED, draw
+from topicloom.runtime import cached, materialize
 
 MIN_OCCURRENCES = 5
-# MLlib sends all trained vectors to every task, so their size is bounded: 2^25 values are 128 MB.
-MAX_TRAINED_VALUES = 2**25
 
-_WINDOW = 5
-# Partitions train apart and are averaged, so each needs enough text to learn from.
-_TOKENS_PER_PARTITION = 100_000
-# A small corpus is read several times, to reach about this many tokens.
-_LEAST_TOKENS_SEEN = 300_000
-_MOST_EPOCHS = 10
+_NOISE_WORDS = 1024
+_VECTOR_SCHEMA = "id bigint, occurrences bigint, features array<float>"
+
+
+@dataclass(frozen=True)
+class SkipGramSettings:
+    """How word vectors are trained.
+
+    Attributes:
+        epochs: How often words and contexts each take their turn.
+        window: How far a context may be from its word. Nearer ones count more.
+        negatives: The noise contexts per real one.
+        subsampling: A context with a larger share of the corpus counts less, by the root.
+        block_pairs: About the most word and context pairs in a task. It changes no vector.
+        row_contexts: A word with more contexts is fitted to random parts of them, and averaged.
+    """
+
+    epochs: int = 2
+    window: int = 5
+    negatives: int = 5
+    subsampling: float = 1e-3
+    block_pairs: int = 2**19
+    row_contexts: int = 2**16
 
 
 def word_vectors(
@@ -30,78 +58,105 @@ def word_vectors(
     width: int = 100,
     min_occurrences: int = MIN_OCCURRENCES,
     seed: int = DEFAULT_SEED,
-    epochs: int | None = None,
-    max_trained_values: int = MAX_TRAINED_VALUES,
+    settings: SkipGramSettings = SkipGramSettings(),
 ) -> DataFrame:
-    """Each frequent ``word`` of the ``text`` with its ``occurrences`` and ``features``.
+    """Each frequent ``word`` of the ``tokens`` or ``text`` with its ``occurrences`` and ``features``.
 
-    Stories are used whole, and no context crosses two of them. If the vocabulary is too large
-    for MLlib, its most frequent words are trained, and every other word gets the mean vector of
-    the trained words around its occurrences.
+    Stories are used whole, and no context crosses two of them. They are read twice.
     """
-    sentences = stories.where(F.col("text").isNotNull()).select(tokens("text").alias("words"))
-    sentences = materialize(sentences, "sentences")
+    sentences = stories.select(tokens_of(stories).alias("words"))
     counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
     counts = counts.where(F.col("count") >= min_occurrences).toDF("word", "occurrences")
-    counts = materialize(counts, "vocabulary")
-
-    n_words, n_tokens = counts.agg(F.count("*"), F.sum("occurrences")).first()
+    vocabulary = materialize(counts.withColumn("id", F.xxhash64("word")), "vocabulary")
+    n_words, n_tokens = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
     if not n_words:
         return counts.withColumn("features", F.lit(None).cast("array<double>"))
-    trained_share = max_trained_values // width / n_words
-    threshold = min_occurrences if trained_share >= 1 else _threshold(counts, trained_share)
-    vectors = _train(sentences, width, threshold, n_tokens, seed, epochs)
-    if threshold > min_occurrences:
-        rare = counts.where(F.col("occurrences") < threshold).select("word")
-        vectors = vectors.unionByName(_from_contexts(rare, sentences, vectors, width))
-    # A rare word with no trained word near it keeps a small random vector, as all start out.
-    unlearnt = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda position: F.xxhash64(F.lit(seed), "word", position) / 2.0**64 / width,
-    )
-    joined = counts.join(vectors.hint("merge"), "word", "left")
-    return joined.withColumn("features", F.coalesce("features", unlearnt))
-
-
-def _threshold(counts: DataFrame, share: float) -> int:
-    """The lowest number of occurrences that at most ``share`` of the words reach."""
-    below = F.expr(f"percentile_disc({1 - share}) WITHIN GROUP (ORDER BY occurrences)")
-    return int(counts.agg(below).first()[0]) + 1
 
-
-def _train(
-    sentences: DataFrame, width: int, threshold: int, n_tokens: int, seed: int, epochs: int | None
+    rows = materialize(_context_rows(sentences, vocabulary, n_words, settings), "contexts")
+    n_rows, n_pairs = rows.agg(F.count("*"), F.sum(F.size("counts"))).first()
+    cores = stories.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(n_pairs / settings.block_pairs))
+    rows = rows.withColumn("block", F.pmod(F.hash("id", "part"), F.lit(blocks)))
+    routes = rows.select("block", F.explode("contexts").alias("id")).distinct()
+    routes = materialize(routes, "context-routes")
+
+    def start(position: Column) -> Column:
+        return (F.xxhash64(F.lit(seed), "id", position) / 2.0**63).cast("float")
+
+    random = F.transform(F.sequence(F.lit(1), F.lit(width)), start).alias("features")
+    vectors = vocabulary.select("id", "occurrences", random)
+    # Kept by block, the counts are shuffled once; a pass moves vectors only.
+    with cached(rows.repartition(blocks, "block")) as rows:
+        for _ in range(2 * settings.epochs):
+            step = _Pass(vectors, settings.subsampling * n_tokens, settings.negatives, seed)
+            known = routes.join(vectors, "id").repartition(blocks, "block")
+            vectors = step.run(rows, known)
+            if n_rows > n_words:
+                mean = divide(sum_vectors("features", width), F.count("*")).alias("features")
+                vectors = vectors.groupBy("id", "occurrences").agg(mean)
+            vectors = materialize(vectors, "vectors")
+    trained = vocabulary.join(vectors.drop("occurrences"), "id")
+    return trained.select("word", "occurrences", F.col("features").cast("array<double>"))
+
+
+def _context_rows(
+    sentences: DataFrame, vocabulary: DataFrame, n_words: int, settings: SkipGramSettings
 ) -> DataFrame:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    trainer = Word2Vec(
-        inputCol="words",
-        vectorSize=width,
-        minCount=threshold,
-        windowSize=_WINDOW,
-        numPartitions=min(cores, math.ceil(n_tokens / _TOKENS_PER_PARTITION)),
-        maxIter=epochs or min(_MOST_EPOCHS, math.ceil(_LEAST_TOKENS_SEEN / n_tokens)),
-        maxSentenceLength=sentences.agg(F.max(F.size("words"))).first()[0],
-        seed=seed,
+    """Per word ``id`` and ``part``: its ``contexts``, with the ``counts`` of their meetings."""
+    ids = sentences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("ids"))
+    gaps = F.explode(F.sequence(F.lit(1), F.lit(settings.window))).alias("gap")
+    met = ids.select("ids", F.posexplode_outer("ids").alias("at", "id")).select("*", gaps)
+    met = met.withColumn("other", F.get("ids", F.col("at") + F.col("gap"))).where("other is not null")
+    closeness = (settings.window + 1 - F.col("gap")) / settings.window
+    # A pair is counted once, and only then given to both of its words.
+    pairs = met.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    pairs = pairs.agg(F.sum(closeness).cast("float").alias("count"))
+    pairs = pairs.selectExpr("stack(2, a, b, b, a) as (id, context)", "count")
+    # Every word also meets itself once, so that none is left without a known context.
+    pairs = pairs.union(vocabulary.select("id", "id", F.lit(1).cast("float")))
+
+    parts = F.ceil(2 * settings.window * F.col("occurrences") / settings.row_contexts)
+    known = Lookup(vocabulary.select("id", "occurrences"), "id", 8).join(pairs)
+    known = Lookup(vocabulary.select(F.col("id").alias("context")), "context", 0).join(known)
+    part = F.pmod("context", F.least(parts, F.lit(math.ceil(n_words / settings.row_contexts))))
+    rows = known.groupBy("id", "occurrences", part.alias("part"))
+    rows = rows.agg(F.collect_list(F.struct("context", "count")).alias("met"))
+    # Each part needs the word's own vector to start from, which counts for nothing.
+    return rows.select(
+        "id",
+        "occurrences",
+        "part",
+        F.array_append("met.context", F.col("id")).alias("contexts"),
+        F.array_append(F.col("met")["count"], F.lit(0).cast("float")).alias("counts"),
     )
-    trained = trainer.fit(sentences).getVectors()
-    return trained.select("word", vector_to_array(F.col("vector")).alias("features"))
 
 
-def _from_contexts(
-    rare: DataFrame, sentences: DataFrame, trained: DataFrame, width: int
-) -> DataFrame:
-    def with_context(word: Column, position: Column) -> Column:
-        first = F.greatest(position - _WINDOW, F.lit(0))
-        context = F.slice("words", first + 1, position + _WINDOW + 1 - first)
-        return F.struct(word.alias("word"), context.alias("context"))
-
-    occurrences = sentences.select(F.inline(F.transform("words", with_context)))
-    pairs = Lookup(rare, "word", 0).join(occurrences)
-    pairs = pairs.select(F.col("word").alias("rare"), F.explode("context").alias("word"))
-    sums = (
-        Lookup(trained, "word", 8 * width)
-        .join(pairs)
-        .groupBy("rare")
-        .agg(sum_vectors("features", width).alias("sums"), F.count("*").alias("contexts"))
-    )
-    return sums.select("rare", divide("sums", F.col("contexts"))).toDF("word", "features")
+class _Pass:
+    def __init__(self, vectors: DataFrame, frequent: float, negatives: int, seed: int) -> None:
+        """Draw the noise words by priority sampling (Duffield, Lund and Thorup, 2007)."""
+        mass = F.least(F.col("occurrences"), F.sqrt(frequent * F.col("occurrences")))
+        priority = (mass / F.greatest(draw(["id"], seed), F.lit(2.0**-64))).alias("priority")
+        ranked = vectors.select("features", mass.alias("mass"), priority).orderBy(F.desc("priority"))
+        noise = ranked.limit(_NOISE_WORDS + 1).toArrow()
+        threshold = noise["priority"].to_numpy()[_NOISE_WORDS:].sum()
+        noise = noise[:_NOISE_WORDS]
+        weights = np.maximum(noise["mass"].to_numpy(), threshold)
+        self._loss = NegativeSampling(to_matrix(noise["features"]), weights / weights.sum(), negatives)
+        self._frequent = frequent
+
+    def run(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """Fit the words of every ``block``, given the vectors that it needs."""
+        blocks = rows.groupBy("block").cogroup(known.groupBy("block"))
+        return blocks.applyInArrow(lambda words, known: self._fit(words, known), _VECTOR_SCHEMA)
+
+    def _fit(self, words: pa.Table, known: pa.Table) -> pa.Table:
+        contexts = pc.index_in(pc.list_flatten(words["contexts"]), known["id"]).to_numpy()
+        kept = np.minimum(1.0, np.sqrt(self._frequent / known["occurrences"].to_numpy()))
+        fitted = self._loss.fit(
+            to_matrix(known["features"]),
+            pc.index_in(words["id"], known["id"]).to_numpy(),
+            pc.list_value_length(words["contexts"]).to_numpy(),
+            contexts,
+            pc.list_flatten(words["counts"]).to_numpy() * kept[contexts],
+        )
+        return words.select(["id", "occurrences"]).append_column("features", to_lists(fitted))
