@@ -150,19 +150,22 @@ def kmeans_on_portion(
             return run_lloyd(blocks, [picks[:k] for k in counts], max_moves, tolerance)
 
 
-def cell_centres(points: DataFrame, count: int, n_rows: int, seed: int) -> np.ndarray:
-    """Up to ``count`` distinct centres that cut points with an ``id`` into compact cells.
+def cell_centres(
+    points: DataFrame, count: int, n_rows: int, seed: int, cuts: int = 1
+) -> list[np.ndarray]:
+    """Several different ways to cut points with an ``id`` into up to ``count`` compact cells.
 
-    They start at random points, so crowded regions get more cells and sizes stay alike.
+    Centres start at random points, so crowded regions get more cells and sizes stay alike.
     """
     points = points.select("id", "features")
     width = len(points.first()["features"])
-    count = min(count, MAX_CENTRE_CELLS // width)
-    start = to_matrix(sample_points(points, count, ["id"], seed, n_rows).toArrow()["features"])
+    count = min(count, MAX_CENTRE_CELLS // (cuts * width))
+    drawn = to_matrix(sample_points(points, cuts * count, ["id"], seed, n_rows).toArrow()["features"])
+    starts = [drawn[first : first + count] for first in range(0, len(drawn), count)]
     portion = points.where(draw(["id"], seed) <= _ROWS_PER_CELL_CENTRE * count / n_rows)
     with point_blocks(portion, width) as blocks:
-        (clusters,) = run_lloyd(blocks, [start], max_moves=2, tolerance=0.005)
-    return np.unique(clusters.means, axis=0)
+        results = run_lloyd(blocks, starts, max_moves=2, tolerance=0.005)
+    return [np.unique(clusters.means, axis=0) for clusters in results]
 
 
 def _pick_apart(candidates: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
