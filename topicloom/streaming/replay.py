@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicloom.runtime import new_folder, spread
+from topicloom.runtime import scratch_folder, spread
 from topicloom.sources import files
 
 StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
@@ -25,13 +25,16 @@ def run_available(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
+def replay(
+    table: DataFrame, job: StreamingJob, deliveries: int = 3, batch_bytes: int = 8 * 2**30
+) -> None:
     """Hand every row to the job in one of several deliveries, in no order of time or key.
 
-    The job is started anew for each delivery, and goes on from its checkpoint.
+    The job is started anew for each delivery, and goes on from its checkpoint. It reads a
+    large delivery in several batches of about ``batch_bytes``.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
+    folder = scratch_folder(spark, "replay")
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
     dealt = spread(table).withColumn("delivery", delivery)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
@@ -41,7 +44,8 @@ def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
         table.write.parquet(f"{folder}/waiting/delivery=0")
 
     files.make_folder(spark, f"{folder}/inbox")
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(table.schema)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     for number in numbers or [0]:
         files.rename(spark, f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
         run_available(job(reader.parquet(f"{folder}/inbox")))

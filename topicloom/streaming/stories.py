@@ -1,16 +1,14 @@
 """Tag stories and count topic mentions as scrapes arrive, however late or often they do."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.jobs.upserts import StoryTagTable
 from topicloom.operators.lookup import Lookup
-from topicloom.operators.tagging import story_tokens
+from topicloom.operators.tagging import known_words
 from topicloom.runtime import cached
+from topicloom.sources import files
 from topicloom.sources.versions import Versions
 
 _SCRAPE_KEY = ["story_id", "scraped_at"]
@@ -27,17 +25,21 @@ def tag_arriving_stories(
 def count_mentions(scrapes: DataFrame, lexicon: Lookup, output: str) -> list[DataStreamWriter]:
     """Keep each topic's ``mentions`` and ``n_scrapes`` per day in a stored table.
 
-    A delivery may be repeated after any delay, so the state holds the key of every scrape seen;
-    on a long stream, use Spark's RocksDB state store. Each batch's totals are built on those of
-    the batch before, so one that is run again is not counted twice.
+    A delivery may be repeated after any delay, so the key of every scrape is stored, by day, and a
+    batch reads only the days that it touches. Nothing is kept in memory between batches. A batch
+    sees only the keys and totals of earlier ones, so one that is run again is not counted twice.
     """
     spark = scrapes.sparkSession
-    totals = _mention_totals(spark, output)
+    totals, keys_path = _mention_totals(spark, output), f"{output}/scrapes"
+    files.make_folder(spark, keys_path)
 
     def add(batch: DataFrame, number: int) -> None:
-        with cached(batch) as fresh:
-            # Even if its totals are stored already, a batch must be read to commit its state.
-            fresh.count()
+        dated = batch.withColumns({"batch": F.lit(number).cast("long"), "day": _scrape_day()})
+        with cached(dated.dropDuplicates(_SCRAPE_KEY)) as unique:
+            days = [row.day for row in unique.select("day").distinct().collect()]
+            stored = batch.sparkSession.read.schema(unique.drop("text").schema).parquet(keys_path)
+            seen = stored.where(F.col("day").isin(days) & (F.col("batch") < number))
+            fresh = unique.join(seen, _SCRAPE_KEY, "anti")
             counts = daily_mentions(fresh, lexicon)
             if before := totals.get(number - 1):
                 counts = counts.unionByName(spark.read.schema(counts.schema).parquet(before.path))
@@ -45,10 +47,10 @@ def count_mentions(scrapes: DataFrame, lexicon: Lookup, output: str) -> list[Dat
                 F.sum("mentions").alias("mentions"), F.sum("n_scrapes").alias("n_scrapes")
             )
             totals.publish(summed.write.parquet, number)
+            new_keys = fresh.drop("text").hint("rebalance", "day")
+            new_keys.write.parquet(keys_path, mode="append", partitionBy="day")
 
-    scrapes = scrapes.select(*_SCRAPE_KEY, "text")
-    unique = scrapes.mapInArrow(_thin_copies, scrapes.schema).dropDuplicates(_SCRAPE_KEY)
-    writer = unique.writeStream.foreachBatch(add)
+    writer = scrapes.select(*_SCRAPE_KEY, "text").writeStream.foreachBatch(add)
     return [writer.option("checkpointLocation", f"{output}/checkpoint")]
 
 
@@ -59,17 +61,15 @@ def mention_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def daily_mentions(scrapes: DataFrame, lexicon: Lookup) -> DataFrame:
     """Per ``day`` and ``component`` of distinct scrapes: its tokens, and the scrapes with any."""
-    known = lexicon.join(story_tokens(scrapes, _SCRAPE_KEY))
-    per_scrape = known.groupBy(*_SCRAPE_KEY, "component").count()
-    return per_scrape.groupBy(F.col("scraped_at").cast("date").alias("day"), "component").agg(
+    known = known_words(scrapes, lexicon, _SCRAPE_KEY)
+    per_scrape = known.groupBy(*_SCRAPE_KEY, "component").agg(F.sum("count").alias("count"))
+    return per_scrape.groupBy(_scrape_day().alias("day"), "component").agg(
         F.sum("count").alias("mentions"), F.count("*").alias("n_scrapes")
     )
 
 
-def _thin_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies before the shuffle, which streaming deduplication does not do by itself."""
-    for batch in batches:
-        yield batch.filter(~batch.select(_SCRAPE_KEY).to_pandas().duplicated().to_numpy())
+def _scrape_day() -> Column:
+    return F.col("scraped_at").cast("date")
 
 
 def _mention_totals(spark: SparkSession, output: str) -> Versions:
