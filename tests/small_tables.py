@@ -163,6 +163,8 @@ def _run_lines(random):
         gaussian([[1, 0]]),
         '{"mean":[1e999,0],"covariance":[[1,0],[0,1]]}',
         '{"mean":[1,2]}',
+        '{"mean":[1,2],"covariance":[[1,0],[0,1]]},null] junk',
+        '{"mean":[1,2],"covariance":[[1,0],[0,1]]},{"seal":""}]',
         "null",
     ]
     values = [-9, -7.5, "nan", -8, "-7e0", -7]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.helpers import json_lines, text_lines
+from tests.helpers import assert_same_rows, json_lines, text_lines
 from topicloom.cli import main
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -40,6 +40,47 @@ def test_random_start_with_diagonal_covariances(vectors, tmp_path):
     assert all(np.count_nonzero(c["covariance"]) == 3 for c in json_lines(tmp_path / "fit/model"))
 
 
+def test_a_topic_count_is_chosen_and_its_model_tags_new_stories(spark, vectors, tmp_path):
+    main(["topic-count", vectors, "1", "3", f"{tmp_path}/sweep", "--covariance", "tied"])
+    assert spark.read.parquet(f"{tmp_path}/sweep/report").count() == 3
+    means = [component["mean"][0] for component in json_lines(tmp_path / "sweep/model")]
+    assert len(means) == 2
+
+    (tmp_path / "words.txt").write_text("low,12,12,12\nlow,0,0,0\nhigh,12,12,12\n")
+    scrapes = [(1, 1, "high"), (1, 2, "Low low high low"), (2, 1, "unknown")]
+    schema = "story_id long, scraped_at long, text string"
+    spark.createDataFrame(scrapes, schema).write.parquet(f"{tmp_path}/stories")
+    paths = ("stories", "words.txt", "sweep/model", "tagged")
+    main(["tag-stories", *(f"{tmp_path}/{path}" for path in paths)])
+    expected = [(1, 1, np.argmin(means), 0.75, 4), (1, 2, np.argmax(means), 0.25, 4)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/tagged/tags"), expected)
+
+
+def test_the_files_of_earlier_runs_are_reviewed_and_score_words(spark, tmp_path):
+    model = "".join(f'{{"mean":[{x},0],"covariance":[[1,0],[0,1]]}}\n' for x in (0, 2))
+    run = tmp_path / "runs/monday"
+    run.mkdir(parents=True)
+    (run / "model_params.json").write_text(model)
+    # Made up for the test: a snapshot whose second line goes on after its object.
+    (run / "iteration0_params.json").write_text(model.strip() + ",null] junk")
+    (run / "log_likelihoods.txt").write_text("Iteration 0 log_likelihood:-9\n")
+    main(["review-runs", f"{tmp_path}/runs", f"{tmp_path}/review"])
+
+    def stored(name, *columns):
+        return spark.read.parquet(f"{tmp_path}/review/{name}").select("run_id", *columns)
+
+    assert_same_rows(stored("models", "mean"), [("monday", [0.0, 0.0]), ("monday", [2.0, 0.0])])
+    assert_same_rows(stored("ellipses", "component"), [("monday", 0)])
+    assert_same_rows(stored("quarantine", "line_no"), [("monday", 1)])
+    assert_same_rows(stored("incomplete", "file_name"), [("monday", "iteration0_params.json")])
+    assert_same_rows(stored("convergence"), [("monday",)])
+
+    (tmp_path / "word.txt").write_text("origin,0,0")
+    main(["score", f"{tmp_path}/word.txt", f"{run}/model_params.json", f"{tmp_path}/scored"])
+    (line,) = text_lines(tmp_path / "scored/scores")
+    assert list(map(float, line.split(",")[1:])) == pytest.approx(np.exp([0, -2]) / (2 * np.pi))
+
+
 def test_a_count_that_is_no_number_ends_with_an_error(vectors, tmp_path):
     with pytest.raises(SystemExit) as ending:
         main(["word-topics", vectors, "many", "3", "10", str(tmp_path)])

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests import brute_force as bf
-from tests.helpers import assert_same_rows, points_table, rows_of
+from tests.helpers import assert_same_rows, points_table, rows_of, setting
+from topicloom.jobs.preparation import find_starting_means
 from topicloom.jobs.word_topics import current_topic_folders, publish_topic_members
 from topicloom.mixture import MODEL_SCHEMA, Mixture
 from topicloom.operators.runs import convergence_report, recover_models
@@ -13,6 +14,7 @@ from topicloom.operators.seeding import init_from_means
 from topicloom.plans import vectors as vector_plans
 from topicloom.plans.runs_sql import CONVERGENCE_PER_RUN
 from topicloom.sources import model_files, run_files, tables, vector_text
+from topicloom.sources.text_lines import numbered_lines
 from topicloom.sources.score_files import read_topic_members
 
 # Made up for the tests: two good lines, then lines that are damaged on purpose.
@@ -118,9 +120,23 @@ def test_broken_models_are_refused(spark, second, complaint):
         Mixture.from_table(table)
 
 
-def test_a_model_too_large_to_send_to_tasks_is_refused():
-    with pytest.raises(ValueError, match="model size"):
-        Mixture.from_means(np.zeros((100, 1000)))
+def test_lines_keep_their_numbers_and_draw_however_files_are_split(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(7000, 2)).round(3)
+    lines = [f"w{i},{x},{y}" for i, (x, y) in enumerate(points)]
+    lines[6543] = "cut,"
+    path = tmp_path / "vectors.txt"
+    path.write_text("\n".join(lines))
+    centres = []
+    for splits in (2, 7):
+        size = path.stat().st_size // splits + 1
+        with setting(spark, "spark.sql.files.maxPartitionBytes", size):
+            numbered = numbered_lines(spark, str(path))
+            assert numbered.rdd.getNumPartitions() == splits
+            assert_same_rows(numbered.select("line_no", "line"), enumerate(lines))
+            centres.append(find_starting_means(spark, str(path), 5, f"{tmp_path}/{splits}"))
+        quarantine = spark.read.parquet(f"{tmp_path}/{splits}/lines/status=quarantine")
+        assert rows_of(quarantine.select("file_name", "line_no")) == [("vectors.txt", 6543)]
+    assert_same_rows(*centres)
 
 
 def test_starting_means_read_back_and_are_checked(spark, tmp_path):

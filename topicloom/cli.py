@@ -7,10 +7,12 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from topicloom.jobs import preparation
-from topicloom.jobs.story_topics import story_topics
-from topicloom.jobs.word_topics import score_with_saved_model, word_topics
+from topicloom.jobs.runs import review_runs
+from topicloom.jobs.story_topics import story_topics, tag_with_saved_model
+from topicloom.jobs.word_topics import choose_topic_count, score_with_saved_model, word_topics
 from topicloom.mixture import COVARIANCE_TYPES
 from topicloom.operators.moments import FLOORED, EMSettings
+from topicloom.sources.run_files import read_run_folders
 
 
 def _word_vectors(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,6 +48,22 @@ def _story_topics(spark: SparkSession, args: argparse.Namespace) -> None:
     story_topics(scrapes, args.output, args.topics, args.width, on_map=args.on_map)
 
 
+def _tag_stories(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tag a Parquet table of scraped stories with saved word vectors and their model."""
+    tag_with_saved_model(spark.read.parquet(args.stories), args.vectors, args.model, args.output)
+
+
+def _topic_count(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit every topic count in a range to word vector files, and choose one by BIC."""
+    counts = range(args.fewest, args.most + 1)
+    choose_topic_count(spark, args.vectors, counts, args.output, EMSettings(args.covariance))
+
+
+def _review_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the models, ellipses and convergence of earlier 2-D runs, each in its own folder."""
+    review_runs(read_run_folders(spark, args.runs), args.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topicloom")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -64,6 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     fit = add("word-topics", _word_topics, vectors=str, topics=int, passes=int, samples=int)
     add("score", _score, vectors=str, model=str)
     tag = add("story-topics", _story_topics, stories=str, topics=int)
+    add("tag-stories", _tag_stories, stories=str, vectors=str, model=str)
+    sweep = add("topic-count", _topic_count, vectors=str, fewest=int, most=int)
+    add("review-runs", _review_runs, runs=str)
+    for job in (fit, sweep):
+        job.add_argument("--covariance", choices=COVARIANCE_TYPES, default="full")
     for job in (learn, tag):
         job.add_argument("--width", type=int, default=100, help="the length of a word vector")
     tag.add_argument("--on-map", action="store_true", help="cluster a t-SNE map of the vectors")
@@ -72,7 +95,6 @@ def _parser() -> argparse.ArgumentParser:
         default="kmeans",
         help="kmeans, random (that many samples per topic) or the path of a starting-means file",
     )
-    fit.add_argument("--covariance", choices=COVARIANCE_TYPES, default="full")
     fit.add_argument("--floored", action="store_true", help="train with the floor; for 2-D maps")
     return parser
 

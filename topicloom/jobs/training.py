@@ -9,7 +9,7 @@ from topicloom.functions.vectors import euclidean_norm
 from topicloom.mixture import Mixture
 from topicloom.operators.em import Fit, fit_mixture, fit_mixtures
 from topicloom.operators.moments import FIXED_PASSES, EMSettings
-from topicloom.runtime import new_folder, spread
+from topicloom.runtime import scratch_folder, spread
 from topicloom.sources import files
 from topicloom.sources.model_files import ModelHistory
 
@@ -53,7 +53,7 @@ def refit_monthly(
     model = history.last_model() if done else start
 
     # Split once, so that each month's fit reads its own rows and not the whole table.
-    by_month = new_folder(spark, "months")
+    by_month = scratch_folder(spark, "months")
     month = (F.year("exported_at") * 100 + F.month("exported_at")).alias("month")
     pending = points.select(month, "features").where(F.col("month") > done)
     pending.write.partitionBy("month").parquet(by_month)

@@ -1,5 +1,6 @@
 """Cluster word vector files into topics, or score them with a saved model."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from topicloom.operators.moments import EMSettings
 from topicloom.operators.sampling import DEFAULT_SEED
 from topicloom.operators.scoring import attach_model, soft_scores
 from topicloom.operators.seeding import init_from_means, init_kmeans, init_random_groups
-from topicloom.runtime import cached, write_table
+from topicloom.operators.selection import select_k_bic
+from topicloom.runtime import write_table
 from topicloom.sources.model_files import (
     ModelHistory,
     load_model,
@@ -24,6 +26,7 @@ from topicloom.sources.vector_text import (
     quarantine_bad_lines,
     read_lines,
     set_aside,
+    with_line_id,
     word_problem,
 )
 from topicloom.sources.versions import Versions
@@ -58,11 +61,13 @@ def word_topics(
     """
     lines = read_lines(spark, input_path, input_format)
     width = width or line_width(lines)
+    settings.check_size(k, width)
     vectors = quarantine_bad_lines(lines, width, f"{output}/lines")
+    drawable = with_line_id(vectors)
     if start == "kmeans":
-        model = init_kmeans(vectors, k, seed=seed)
+        model = init_kmeans(drawable, k, ["line_id"], seed)
     elif start == "random":
-        model = init_random_groups(vectors, k, samples_per_component, seed=seed)
+        model = init_random_groups(drawable, k, samples_per_component, ["line_id"], seed)
     else:
         model = init_from_means(read_seed_means(spark, start), k, width)
 
@@ -78,6 +83,21 @@ def word_topics(
     return _write_scores(vectors, fit.model, settings.cutoff, output)
 
 
+def choose_topic_count(
+    spark: SparkSession,
+    input_path: str,
+    counts: Sequence[int],
+    output: str,
+    settings: EMSettings = EMSettings(),
+) -> DataFrame:
+    """Fit each count to vector files, and write the BIC ``report`` and the best ``model``."""
+    lines = read_lines(spark, input_path)
+    vectors = quarantine_bad_lines(lines, line_width(lines), f"{output}/lines")
+    selection = select_k_bic(with_line_id(vectors), counts, settings, ["line_id"])
+    write_model(spark, selection.models[selection.chosen], f"{output}/model")
+    return write_table(selection.report, f"{output}/report")
+
+
 def score_with_saved_model(
     spark: SparkSession, input_path: str, model_path: str, output: str, input_format: str = "text"
 ) -> DataFrame:
@@ -111,8 +131,8 @@ def current_topic_folders(spark: SparkSession, output: str) -> str:
 
 
 def _write_scores(vectors: DataFrame, model: Mixture, cutoff: float, output: str) -> DataFrame:
-    measures = ("densities", "component", "log_density", "density")
-    with cached(attach_model(vectors, model, *measures, cutoff=cutoff).drop("features")) as scored:
-        write_soft_scores(scored, f"{output}/scores", "densities")
-        write_topic_members(scored, f"{output}/topics", model.k)
-        return write_table(scored.drop("densities"), f"{output}/assignments")
+    write_soft_scores(soft_scores(vectors, model, cutoff=cutoff), f"{output}/scores")
+    assigned = attach_model(vectors, model, "component", "log_density", "density", cutoff=cutoff)
+    assigned = write_table(assigned.drop("features"), f"{output}/assignments")
+    write_topic_members(assigned, f"{output}/topics", model.k)
+    return assigned

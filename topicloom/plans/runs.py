@@ -1,12 +1,11 @@
 """Queries over the files that earlier training runs left."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from topicloom.jobs.runs import store_ellipses, store_models
 from topicloom.operators import runs
-from topicloom.operators.maps import model_ellipses
 from topicloom.plans.views import gaussian_columns
-from topicloom.runtime import cached, new_folder, spread, write_table
+from topicloom.runtime import new_folder, spread
 from topicloom.sources import run_files, tables
 
 
@@ -15,11 +14,7 @@ def snapshot_ellipses_job(
 ) -> DataFrame:
     """Store the ellipse of every topic at every iteration of every run; set bad lines aside."""
     output = output or new_folder(spark, "snapshot-ellipses")
-    run_lines = spread(tables.read(spark, data_dir, "run_lines"))
-    with cached(run_files.model_lines(run_lines).where(F.col("iteration").isNotNull())) as lines:
-        lines.where(~F.col("good")).select(*run_lines.columns).write.parquet(f"{output}/quarantine")
-        ellipses = model_ellipses(lines.where("good"), "run_id", "iteration", "component")
-        return write_table(ellipses, f"{output}/ellipses")
+    return store_ellipses(spread(tables.read(spark, data_dir, "run_lines")), output)
 
 
 def recover_saved_models(
@@ -27,11 +22,7 @@ def recover_saved_models(
 ) -> DataFrame:
     """Store each run's last complete model as a typed table, and list the incomplete files."""
     output = output or new_folder(spark, "recovered-models")
-    run_lines = spread(tables.read(spark, data_dir, "run_lines"))
-    with cached(run_files.model_lines(run_lines).drop("line")) as lines:
-        models, incomplete = runs.recover_models(lines)
-        incomplete.write.parquet(f"{output}/incomplete")
-        models = write_table(models, f"{output}/models")
+    models = store_models(spread(tables.read(spark, data_dir, "run_lines")), output)
     return models.select("run_id", "component", "file_name", *gaussian_columns())
 
 

@@ -1,7 +1,11 @@
 """Small file operations on any file system that the session's Hadoop settings can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+_BYTES_PER_WRITE = 2**20
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -53,11 +57,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new, small UTF-8 file without starting a Spark job. An existing one is an error."""
+def write_file(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> None:
+    """Write a new UTF-8 file without starting a Spark job. An existing one is an error."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        waiting = bytearray()
+        for line in lines:
+            waiting += f"{line}\n".encode()
+            if len(waiting) >= _BYTES_PER_WRITE:
+                stream.write(waiting)
+                waiting.clear()
+        stream.write(waiting)
     finally:
         stream.close()

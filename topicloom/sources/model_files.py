@@ -1,13 +1,20 @@
 """Models and starting means as JSON lines, and a fit's history of models."""
 
 import json
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import is_blank
-from topicloom.mixture import MODEL_COLUMNS, MODEL_SCHEMA, Mixture, models_from_table
+from topicloom.mixture import (
+    MAX_COMPONENTS,
+    MODEL_COLUMNS,
+    MODEL_SCHEMA,
+    Mixture,
+    models_from_table,
+)
 from topicloom.operators.em import Fit
 from topicloom.sources import files
 from topicloom.sources.versions import Versions
@@ -46,8 +53,11 @@ def read_unnumbered_model(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, path: str) -> Mixture:
-    """Restore and check a model that ``write_model`` saved."""
-    return Mixture.from_table(read_model(spark, path))
+    """Restore and check a saved model. Without component numbers, its lines are taken in order."""
+    components = read_model(spark, path).select(*MODEL_COLUMNS).limit(MAX_COMPONENTS + 1).toArrow()
+    if components["component"].null_count == components.num_rows:
+        return Mixture.from_table(read_unnumbered_model(spark, path))
+    return Mixture.from_arrow(components)
 
 
 def write_seed_means(spark: SparkSession, means: np.ndarray, folder: str) -> None:
@@ -110,11 +120,12 @@ class ModelHistory:
         return read_model(self._spark, paths, basePath=self._versions.root).drop("attempt")
 
 
-def _records(model: Mixture) -> list[dict]:
-    components = zip(model.weights.tolist(), model.means.tolist(), model.covariances.tolist())
-    return [dict(zip(MODEL_COLUMNS, (k, *values))) for k, values in enumerate(components)]
+def _records(model: Mixture) -> Iterator[dict]:
+    """One component at a time, since a wide model is far larger as text than as numbers."""
+    covariances = map(np.diag, model.spreads) if model.spreads.ndim == 2 else model.covariances
+    for k, values in enumerate(zip(model.weights, model.means, covariances)):
+        yield dict(zip(MODEL_COLUMNS, (k, *(value.tolist() for value in values))))
 
 
-def _write_json_lines(spark: SparkSession, path: str, records: list[dict]) -> None:
-    lines = [json.dumps(record, separators=(",", ":")) + "\n" for record in records]
-    files.write_file(spark, path, "".join(lines))
+def _write_json_lines(spark: SparkSession, path: str, records: Iterable[dict]) -> None:
+    files.write_file(spark, path, (json.dumps(record, separators=(",", ":")) for record in records))

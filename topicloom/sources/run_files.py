@@ -1,11 +1,12 @@
 """Parse the files that training runs leave, given as ``run_id, file_name, line_no, line``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.barriers import once
 from topicloom.functions.text import is_blank
 from topicloom.functions.vectors import is_finite, is_usable
+from topicloom.sources.text_lines import numbered_lines
 
 # The names of a run's files, and the form of a line in its log.
 FINAL_MODEL_FILE = "model_params.json"
@@ -13,10 +14,16 @@ SNAPSHOT_FILE = r"^iteration(0|[1-9][0-9]*)_params\.json\z"
 LOG_FILE = "log_likelihoods.txt"
 LOG_LINE = r"^Iteration [0-9]+ log_likelihood:([0-9eE+\-. ]+)\z"
 
-_GAUSSIANS = "array<struct<mean: array<double>, covariance: array<array<double>>>>"
+_GAUSSIANS = "array<struct<mean: array<double>, covariance: array<array<double>>, seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the files in each run's folder under ``root``. Its name is the ``run_id``."""
+    run_id = F.element_at(F.split("file_path", "/"), -2).alias("run_id")
+    return numbered_lines(spark, f"{root}/*").select(run_id, "file_name", "line_no", "line")
+
+
 def model_lines(run_lines: DataFrame) -> DataFrame:
     """The non-blank lines of model files, with ``component``, ``mean`` and ``covariance``.
 
@@ -26,12 +33,15 @@ def model_lines(run_lines: DataFrame) -> DataFrame:
     name = F.col("file_name")
     lines = run_lines.where((name == FINAL_MODEL_FILE) | name.rlike(SNAPSHOT_FILE))
     # The JSON reader ignores whatever follows a first value. Inside a list, with one more
-    # element after it, the line has to be a whole value for that element to be reached.
-    listed = F.from_json(F.concat(F.lit("["), "line", F.lit(",{}]")), _GAUSSIANS, _STRICT_JSON)
+    # element after it, the line has to be a whole value for that element to be reached. A line
+    # cannot supply that element itself, since it holds the line's own digest.
+    seal = F.sha2("line", 256)
+    sealed = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    listed = F.from_json(sealed, _GAUSSIANS, _STRICT_JSON)
     parsed = lines.where(~is_blank("line")).withColumn("_list", once(listed))
     gaussian = F.get("_list", 0)
     mean, covariance = gaussian["mean"], gaussian["covariance"]
-    good = (F.size("_list") == 2) & (F.size(covariance) == 2)
+    good = F.get("_list", 1)["seal"].eqNullSafe(seal) & (F.size(covariance) == 2)
     for vector in (mean, F.get(covariance, 0), F.get(covariance, 1)):
         good &= is_usable(vector, 2)
     return parsed.select(

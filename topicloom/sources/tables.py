@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.mixture import Mixture, models_from_table
 from topicloom.operators.seeding import init_from_means
 from topicloom.operators.vectors import current_vectors, usable_points, usable_vectors
-from topicloom.runtime import new_folder
+from topicloom.runtime import scratch_folder
 from topicloom.sources.model_files import parse_seed_means
 
 TOPICS = 41
@@ -55,7 +55,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def as_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export a table of lines for a job that reads text files, and return their folder."""
-    folder = new_folder(spark, name)
+    folder = scratch_folder(spark, name)
     read(spark, data_dir, name).select("line").write.text(folder)
     return folder
 

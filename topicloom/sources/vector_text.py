@@ -11,13 +11,20 @@ from topicloom.functions.decimals import DECIMAL_CHARACTERS, format_decimals, pa
 from topicloom.functions.text import is_blank
 from topicloom.functions.vectors import all_finite, is_usable
 from topicloom.runtime import spread, write_table
+from topicloom.sources.text_lines import numbered_lines
 
 
 def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
-    """Text files as ``file_name`` and ``line``, or a table of another format with a ``line``."""
+    """Text files as ``file_name``, ``line_no`` and ``line``, or another table with a ``line``."""
     if input_format != "text":
         return spread(spark.read.format(input_format).load(path))
-    return spread(spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line")))
+    return spread(numbered_lines(spark, path).drop("file_path"))
+
+
+def with_line_id(vectors: DataFrame) -> DataFrame:
+    """Add a ``line_id`` to draw parsed lines by. Splitting or renaming files does not change it."""
+    parts = [name for name in ("line_no", "word", "features") if name in vectors.columns]
+    return vectors.withColumn("line_id", F.xxhash64(*parts))
 
 
 def line_width(lines: DataFrame) -> int:
@@ -109,7 +116,7 @@ def read_vector_text(
     element: str = "double",
 ) -> DataFrame:
     """The ``word`` and ``features`` of text files. Without a ``width``, the commonest is taken."""
-    lines = read_lines(spark, path)
+    lines = spread(spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line")))
     return parse_vectors(lines, width or line_width(lines), on_bad, element).drop("file_name")
 
 

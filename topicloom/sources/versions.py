@@ -65,5 +65,5 @@ class Versions:
             return existing
         path = f"{self.root}/{self.label}={number}/attempt=a{uuid.uuid4().hex[:12]}"
         write(path)
-        files.write_file(self.spark, f"{path}/{_MARKER}", "")
+        files.write_file(self.spark, f"{path}/{_MARKER}")
         return Version(number, path)
