@@ -23,6 +23,11 @@ def from_flat(result):
     return bf.Model(rows[:, 1], rows[:, 2:4], rows[:, [4, 5, 5, 6]].reshape(41, 2, 2))
 
 
+def assert_saved(folder, model):
+    for written, expected in zip(bf.to_model(json_lines(folder)), model):
+        np.testing.assert_allclose(written, expected, rtol=1e-7, atol=1e-9)
+
+
 def saved_models(folder, key):
     records = json_lines(folder)
     return {n: bf.to_model([r for r in records if r[key] == n]) for n in {r[key] for r in records}}
@@ -84,16 +89,20 @@ def test_em_step_tied(spark, data_dir, local, output):
         np.testing.assert_allclose(written, wanted, atol=1e-9)
 
 
-def test_fit_mixture(spark, data_dir, local):
+def test_fit_mixture(spark, data_dir, local, output):
     history, trace = bf.fit(local.points.matrix, local.start)
     converged = abs(trace[-1] - trace[-2]) < 0.5
     expected = [(k, *row, len(trace), converged) for k, row in enumerate(bf.flat(history[-1]))]
-    assert_same_rows(fits.fit_mixture(spark, data_dir), expected)
+    assert_same_rows(fits.fit_mixture(spark, data_dir, str(output)), expected)
+    assert_saved(output, history[-1])
 
 
-def test_fit_mixture_wide(spark, data_dir, local):
+def test_fit_mixture_wide(spark, data_dir, local, output):
     history, trace = bf.fit(local.vectors.matrix, local.model("wide41"))
-    assert_same_rows(fits.fit_mixture_wide(spark, data_dir), per_dimension(history[-1], len(trace)))
+    result = fits.fit_mixture_wide(spark, data_dir, str(output))
+    assert_same_rows(result, per_dimension(history[-1], len(trace)))
+    assert_saved(output / "model", history[-1])
+    assert [line["log_likelihood"] for line in json_lines(output / "trace")] == pytest.approx(trace)
 
 
 def test_fit_normalized_diag(spark, data_dir, local):
@@ -117,11 +126,13 @@ def test_fit_per_category(spark, data_dir, local):
     assert_same_rows(fits.fit_per_category(spark, data_dir), expected)
 
 
-def test_fit_on_sample_mostly_agrees_with_the_whole_fit(spark, data_dir, local):
+def test_fit_on_sample_mostly_agrees_with_the_whole_fit(spark, data_dir, local, output):
     history, _ = bf.fit(local.points.matrix, local.start, tolerance=0)
     topics = bf.posteriors(local.points.matrix, history[-1])[0].argmax(axis=1)
     expected = set(zip(local.points["point_id"], local.points["word"], topics))
-    actual = rows_of(fits.fit_on_sample(spark, data_dir))
+    actual = rows_of(fits.fit_on_sample(spark, data_dir, str(output)))
+    shares, _ = bf.posteriors(local.points.matrix, bf.to_model(json_lines(output)))
+    assert_same_rows(actual, zip(local.points["point_id"], local.points["word"], shares.argmax(1)))
     assert_same_rows([row[:2] for row in actual], [row[:2] for row in expected])
     assert len(expected & set(actual)) >= 0.8 * len(expected)
 
@@ -267,12 +278,14 @@ def lloyd_pass(points, centres):
     return rows, np.array(moved)
 
 
-def test_kmeans_refine(spark, data_dir, local):
+def test_kmeans_refine(spark, data_dir, local, output):
     centres = local.start.means
     for _ in range(10):
         _, centres = lloyd_pass(local.points.matrix, centres)
     expected, _ = lloyd_pass(local.points.matrix, centres)
-    assert_same_rows(starts.kmeans_refine(spark, data_dir), expected)
+    assert_same_rows(starts.kmeans_refine(spark, data_dir, str(output)), expected)
+    written = [line[f"mean_{k}"] for k, line in enumerate(json_lines(output))]
+    np.testing.assert_allclose(written, centres, atol=1e-9)
 
 
 def test_kmeans_centres_job_writes_settled_distinct_centres(spark, data_dir, local, output):

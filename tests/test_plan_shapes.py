@@ -31,14 +31,14 @@ def test_rows_cross_into_python_once_and_meet_no_cross_join(spark, data_dir, que
     assert not any(node in plan for node in ("BatchEvalPython", "NestedLoop", "Cartesian"))
 
 
-def test_scoring_prunes_columns_pushes_filters_and_shuffles_nothing(spark, sample_root):
-    plan = physical_plan(scores.soft_scores(spark, f"{sample_root}/sf0.001"))
+def test_scoring_prunes_columns_pushes_filters_and_shuffles_nothing(spark, data_dir):
+    plan = physical_plan(scores.soft_scores(spark, data_dir))
     assert "ReadSchema: struct<point_id:bigint,word:string,x:double,y:double>" in plan
     assert "GreaterThan(x,-Infinity)" in plan and "Exchange" not in plan
 
 
-def test_a_filter_on_scores_does_not_score_twice_or_hold_back_others(spark, sample_root):
-    assigned = scores.hard_assign(spark, f"{sample_root}/sf0.001")
+def test_a_filter_on_scores_does_not_score_twice_or_hold_back_others(spark, data_dir):
+    assigned = scores.hard_assign(spark, data_dir)
     plan = physical_plan(assigned.where("component = 3 AND vector_id = 7"))
     above, below = plan.split("ArrowEvalPython")
     assert "= 3" in above and "= 7" in below
