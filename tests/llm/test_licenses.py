@@ -19,16 +19,17 @@ def test_form_is_ignored_and_wording_is_not(spark):
     as_comment = textwrap.indent(textwrap.fill(mit, 31), " * ").replace("\n", "\r\n")
     respelt = mit.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS")
     bulleted = bsd.replace("1.", "*").replace("2.", "(b)").replace("3.", "(c)")
+    reserved = "Copyright 1999 Example\nAll rights reserved."
     cases = [
         (f"The MIT License (MIT)\n\nCopyright (c) 2020 Jo Example\n{mit}", "MIT", ["MIT"]),
         (f"/*\r\n * © Example Ltd\r\n{as_comment}\r\n */", "MIT", ["MIT"]),
         (respelt.upper().replace(" AND ", " & ").replace('"', "”"), "MIT", ["MIT"]),
-        (f"Copyright 1999 Example\nAll rights reserved.\n{bulleted}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (f"{reserved}\n{bulleted}", "BSD-3-Clause", ["BSD-3-Clause"]),
         (f"{mit}\nIt must not be used on Sundays.", None, []),
         (mit.replace("without restriction", "with restriction"), None, []),
         (f"{prose(1, 20_000)}\nReleased under the MIT Licence.", None, ["MIT"]),
-        (f"{prose(1)}\n\nLicensed under the Apache\nLicense, Version 2.0\n\n\nEnd", None, ["Apache-2.0"]),
-        ("Licensed under CC BY-NC 4.0\nText\nAll rights reserved", None, ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED]),
+        ("Text\n\nLicensed under the Apache\nLicense, Version 2.0\n\n\nEnd", None, ["Apache-2.0"]),
+        (f"Licensed under CC BY-NC 4.0\n{reserved}", None, ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED]),
         ("This is not released under the MIT License.", None, []),
     ]
     found = scan(spark, [(i, case[0]) for i, case in enumerate(cases)]).drop("digest")
@@ -48,7 +49,8 @@ def test_odd_rows_each_get_a_row_without_a_licence(spark):
 
 
 def test_a_folder_of_texts_can_be_the_catalogue(spark, tmp_path):
-    for name, text in {"Own-1": "Do as you\nplease.", "Own-2": "do as you please", "None": "."}.items():
+    texts = {"Own-1": "Do as you\nplease.", "Own-2": "do as you please", "None": "."}
+    for name, text in texts.items():
         (tmp_path / f"{name}.txt").write_text(text)
     docs = documents(spark, [(1, "DO AS YOU PLEASE!"), (2, None)])
     digests = [hashlib.sha256(text).hexdigest() for text in (b"doasyouplease", b"")]

@@ -1,5 +1,6 @@
 """Poisson replication reaches the target weights, repeatably."""
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -16,20 +17,23 @@ SCHEMA = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
 
 def sourced(spark, sizes, partitions=3):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return table(spark, [(i, "text", source) for i, source in enumerate(sources)], SCHEMA, partitions)
+    rows = [(i, "text", source) for i, source in enumerate(sources)]
+    return table(spark, rows, SCHEMA, partitions)
 
 
 def poisson_quantile(level, rate):
-    count, total = 0, 0.0
-    while (total := total + math.exp(count * math.log(rate) - rate - math.lgamma(count + 1))) <= level:
-        count += 1
-    return count
+    total = 0.0
+    for count in itertools.count():
+        total += math.exp(count * math.log(rate) - rate - math.lgamma(count + 1))
+        if total > level:
+            return count
 
 
 def test_counts_invert_the_distribution_at_small_and_large_rates(spark):
     rates = {"rare": 0.05, "even": 1.0, None: 7.5, "tiny": 2500.0}
     docs = sourced(spark, {"rare": 200, "even": 200, None: 50, "tiny": 3, "unlisted": 5})
-    mixed = mix_sources(docs, spark.createDataFrame(list(rates.items()), "source string, rate double"))
+    given = spark.createDataFrame(list(rates.items()), "source string, rate double")
+    mixed = mix_sources(docs, given)
     draws = rows_of(docs.selectExpr("doc_id", "source", "xxhash64(0, doc_id, xxhash64(text))"))
     expected = [
         (doc_id, copy + 1)

@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, junk, odd_documents, prose, words_of
 from topicloom.llm.quality import BAD, fit_label_model, judge_quality
 from topicloom.llm.signals import text_signals
 
-BASE = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_counts(text):
@@ -73,7 +73,8 @@ def test_planted_accuracies_are_recovered_without_labels(spark):
     voted = spark.createDataFrame(pa.table({"votes": list(votes), "text_hash": range(20_000)}))
     model = fit_label_model(voted, 5)
     assert abs(model.good_share - 0.75) < 0.03
-    assert np.allclose([model.accuracy_on_good, model.accuracy_on_bad], [on_good, on_bad], atol=0.04)
+    assert np.allclose(model.accuracy_on_good, on_good, atol=0.04)
+    assert np.allclose(model.accuracy_on_bad, on_bad, atol=0.04)
 
 
 def test_an_empty_table_gives_no_verdicts(spark):

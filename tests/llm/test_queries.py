@@ -34,7 +34,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 @pytest.fixture(scope="module")
 def corpus_dir(tmp_path_factory):
     folder, ids = tmp_path_factory.mktemp("corpus"), range(len(TEXTS))
-    sources, sizes = [["web", "web", "news", None][i % 4] for i in ids], [len(t or "") for t in TEXTS]
+    sources = [["web", "web", "news", None][i % 4] for i in ids]
+    sizes = [len(text or "") for text in TEXTS]
     flags = pa.array([int(i in TOXIC) for i in ids], pa.int32())
     vectors = [*np.random.default_rng(0).normal(0, 0.1, (150, 8)).astype("f4"), None]
     contents = {

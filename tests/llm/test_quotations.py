@@ -44,7 +44,8 @@ def test_a_thread_comes_out_in_reply_order_without_quotes(spark):
 
 
 def test_a_nested_quote_links_a_message_that_quotes_nothing(spark):
-    messages = thread(spark, "Ask.", "Aside.", "Answer.", "> > Ask.\n> Answer.\nThanks.", "> Later.", "Later.")
+    nested = "> > Ask.\n> Answer.\nThanks."
+    messages = thread(spark, "Ask.", "Aside.", "Answer.", nested, "> Later.", "Later.")
     assert_same_rows(link_quotations(messages), [(1, 2, 0), (1, 3, 2)])
 
 
@@ -62,7 +63,8 @@ def test_random_reply_trees_are_rebuilt(spark):
             waiting += [turn for turn in range(24, 0, -1) if parents[turn] == order[-1]]
         expected.append((conv_id, order, [parents[t] for t in order], [bodies[t] for t in order]))
     found = format_conversations(table(spark, rows, SCHEMA))
-    assert_same_rows(found.select("conv_id", "messages.turn", "messages.reply_to", "messages.text"), expected)
+    fields = "messages.turn", "messages.reply_to", "messages.text"
+    assert_same_rows(found.select("conv_id", *fields), expected)
 
 
 def test_a_long_conversation_comes_in_parts_and_loses_nothing(spark):
@@ -73,6 +75,14 @@ def test_a_long_conversation_comes_in_parts_and_loses_nothing(spark):
     assert found == [(0, None)] + [(turn, 0) for turn in range(1, 250)]
 
 
+def test_a_turn_with_very_many_messages_is_not_gathered_in_one_row(spark):
+    rows = [(1, 0, "a", "Question?")] + [(1, 1, "b", f"> Question?\n{i}") for i in range(300)]
+    parts = format_conversations(table(spark, rows, SCHEMA), turns_per_part=10).collect()
+    assert max(len(part.messages) for part in parts) < 40
+    found = [(one.text, one.reply_to) for part in parts for one in part.messages]
+    assert_same_rows(found, [("Question?", None)] + [(str(i), 0) for i in range(300)])
+
+
 def test_odd_rows_have_a_defined_place(spark):
     long = prose(0, 30_000)
     rows = [(1, 0, None, long), (1, 1, "b", None), (1, 1, "a", quoted(long)), (1, 1, "b", None)]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of, setting
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import documents, fingerprint_of, odd_documents, prose
 from topicloom.llm.anchors import anchor_copies, close_links
 from topicloom.llm.components import LINKS, connected_components
 from topicloom.llm.simhash import drop_near_duplicates, near_duplicates
@@ -34,31 +34,33 @@ def flipped(rng, bits, count):
 
 @pytest.fixture(scope="module")
 def corpus():
-    near = [(300 + i, prose(9, 1500) + " ending" * i) for i in range(4)]
+    near = [(300 + i // 3, prose(9, 1500) + " ending" * i) for i in range(4)]
     copies = [(400 + i, prose(8).upper() if i % 2 else prose(8)) for i in range(30)]
     return odd_documents() + near + copies + [(500, "a tie of five words")]
 
 
 def expected_groups(rows):
+    """For each row, its id, fingerprint, component id and the least fingerprint linked to it."""
     prints = [signed(fingerprint_of(text)) for _, text in rows]
     root = smallest_reachable(prints, close_pairs(set(prints), 4))
     for (doc_id, _), own in zip(rows, prints):
-        ids = [i for (i, _), other in zip(rows, prints) if root[other] == root[own] and i is not None]
-        yield doc_id, own, min(ids, default=None)
+        ids = {i for (i, _), other in zip(rows, prints) if root[other] == root[own]} - {None}
+        yield doc_id, own, min(ids, default=None), root[own]
 
 
 def test_fingerprints_and_components_match_brute_force(spark, corpus):
-    expected = list(expected_groups(corpus))
-    assert_same_rows(near_duplicates(documents(spark, corpus)).drop("text_hash"), expected)
+    expected = [row[:3] for row in expected_groups(corpus)]
+    found = near_duplicates(documents(spark, corpus))
+    assert_same_rows(found.select("doc_id", "fingerprint", "component_id"), expected)
     assert len({own for _, own, component in expected if component == 300}) > 1
 
 
-def test_one_row_of_each_group_stays(spark, corpus):
-    docs = documents(spark, corpus)
+def test_exactly_one_row_of_each_group_stays(spark, corpus):
+    docs, group = documents(spark, corpus), dict(zip(corpus, expected_groups(corpus)))
     kept = drop_near_duplicates(docs)
-    firsts = {(i, t or "") for (i, t), (*_, first) in zip(corpus, expected_groups(corpus)) if i == first}
     assert kept.columns == docs.columns
-    assert_same_rows(kept.selectExpr("doc_id", "coalesce(text, '')"), firsts)
+    stayed = [(row[0], group[row][3]) for row in rows_of(kept.select("doc_id", "text"))]
+    assert_same_rows(stayed, {row[2:] for row in group.values()})
 
 
 @pytest.mark.parametrize("distance, cell", [(4, 1024), (4, 40), (3, 1024), (0, 1024)])
@@ -71,7 +73,8 @@ def test_anchors_miss_no_link_even_when_crowded(spark, distance, cell):
     table = spark.createDataFrame(pa.table({"fingerprint": values}))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 97):
         links = rows_of(close_links(table, distance, cell, cell))
-    assert smallest_reachable(values, links) == smallest_reachable(values, close_pairs(values, distance))
+    expected = smallest_reachable(values, close_pairs(values, distance))
+    assert smallest_reachable(values, links) == expected
     assert len(links) <= 3 * len(values)
 
 

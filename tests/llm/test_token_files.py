@@ -14,9 +14,11 @@ from topicloom.llm.pretokens import tokenizer_path
 from topicloom.llm.queries import BYTE_TOKENIZER
 from topicloom.llm.token_files import TokenShard, read_token_files, write_token_files
 
+GAPS = st.lists(st.integers(0, 3) | st.integers(0, 2**40), min_size=1)
+
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 3) | st.integers(0, 2**40), min_size=1), st.integers(1, 90), st.data())
+@given(GAPS, st.integers(1, 90), st.data())
 def test_any_range_of_a_sequence_is_restored(gaps, repeats, data):
     values = np.cumsum(gaps * repeats)
     stored = EliasFano.from_bytes(EliasFano.encode(values).to_bytes())

@@ -25,7 +25,7 @@ class Occurrences(NamedTuple):
 
 
 def count_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For runs of 32-bit values, parallel arrays: a run, a value in it and how often it is there."""
+    """For runs of 32-bit values, parallel arrays: a run, a value in it and its count there."""
     runs = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     pairs, counts = np.unique(runs << 32 | values, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts

@@ -28,8 +28,8 @@ def best_rows(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Parallel arrays of query, row and score: each query's ``k`` best allowed rows.
 
-    A query is a row of ``weights``, and ``allowed`` holds a bitmap for each. A score is the weighted
-    sum of a row's attributes. Earlier rows win ties.
+    A query is a row of ``weights``, and ``allowed`` holds a bitmap for each. A score is the
+    weighted sum of a row's attributes. Earlier rows win ties.
     """
     _, depth, words = slices.shape
     reach = int(np.abs(weights).astype(object).sum(axis=1).max()) << (depth - 1)

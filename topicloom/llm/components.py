@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_AT_ONCE)
     links = materialize(links.select(*ends).where("node != parent"), "links")
     while n_links := links.count():
         dealt = links.repartition(math.ceil(n_links / links_per_task), "node")
-        links = materialize(dealt.sortWithinPartitions("node").mapInArrow(_contract, LINKS), "links")
+        stars = dealt.sortWithinPartitions("node").mapInArrow(_contract, LINKS)
+        links = materialize(stars, "links")
         unsettled = materialize(_unsettled(links), "unsettled")
         if unsettled.isEmpty():
             break

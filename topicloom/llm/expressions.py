@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Repeats are made in runs, so that no array grows with their number.
+_REPEATS_AT_ONCE = 2**16
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -34,4 +37,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, at least once, without that column."""
-    return rows.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(times)
+    left = F.sequence(F.col(times), F.lit(1), F.lit(-_REPEATS_AT_ONCE))
+    run = F.sequence(F.lit(1), F.least(F.col(times), F.lit(_REPEATS_AT_ONCE)))
+    return rows.withColumn(times, F.explode(left)).withColumn(times, F.explode(run)).drop(times)

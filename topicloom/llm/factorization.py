@@ -62,7 +62,8 @@ def fit_machine(
     chance = np.bincount(labels)[labels] ** -0.5
     chance /= chance.sum()
     share = np.clip(chance[labels == 1].sum(), 0.01, 0.99)
-    machine = FactorizationMachine(np.log([share / (1 - share)]), np.zeros(width), np.zeros((0, width)))
+    bias = np.log([share / (1 - share)])
+    machine = FactorizationMachine(bias, np.zeros(width), np.zeros((0, width)))
     if not len(labels):
         return machine
     thresholds = np.cumsum(chance[:-1])
@@ -79,7 +80,7 @@ def fit_machine(
                 optimiser.step(gradients[name], 1 - step / count)
 
     penalty = sparsity / len(labels)
-    train(dropout, 2 * steps, bias=_Adam(machine.bias, 0.3), weights=_Adam(machine.weights, 0.3, penalty))
+    train(dropout, 2 * steps, bias=_Adam(bias, 0.3), weights=_Adam(machine.weights, 0.3, penalty))
 
     machine = replace(machine, factors=rng.normal(0, 0.01, (rank, width)))
     frequency = np.bincount(batch(0.0)[1], minlength=width) / _BATCH_ROWS

@@ -75,13 +75,14 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     The result has ``doc_id``, the SHA-256 ``digest`` of the entire canonical text, and the
     ``license`` that has this digest, if any. Since a page usually carries its licence as a notice,
     every paragraph and line is looked up too: ``licenses`` lists all that match, in order of name,
-    or only the entire text's licence if it has one. Only matches and one digest per row are shuffled.
+    or only the entire text's licence if it has one. Only matches and a digest per row shuffle.
 
     Every row gives one row, even if it is repeated or its ``doc_id`` is null or shared. Null and
     empty texts match nothing. If catalogue entries have the same digest, the first name wins.
     An empty table gives an empty one.
     """
-    entries = catalogue.select("license", _joined(_canonical_lines(whole_text())).alias("canonical"))
+    canonical = _joined(_canonical_lines(whole_text()))
+    entries = catalogue.select("license", canonical.alias("canonical"))
     entries = entries.groupBy(F.sha2("canonical", 256).alias("digest")).agg(
         F.min(F.when(F.col("canonical") != "", F.col("license"))).alias("license")
     )

@@ -24,9 +24,9 @@ def repetition_rates(
     """Each ``source`` with its ``size``, its target ``weight`` and the ``rate`` that reaches it.
 
     A source's size is its number of documents, or the sum of ``size`` over them, such as a token
-    count. The mix is ``epochs`` times the size of the corpus. Without ``weights``, a source's weight
-    is its size to the power 1 / ``temperature``. Weights are scaled to sum to 1 over the sources
-    that have any size; a source that ``weights`` leaves out gets none.
+    count. The mix is ``epochs`` times the size of the corpus. Without ``weights``, a source's
+    weight is its size to the power 1 / ``temperature``. Weights are scaled to sum to 1 over the
+    sources that have any size; a source that ``weights`` leaves out gets none.
     """
     numbers = [epochs, *(weights or {}).values()]
     if not temperature > 0 or not all(0 <= number < math.inf for number in numbers):
@@ -83,7 +83,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     target = F.floor(F.col("shuffle_key") * partitions).cast("int")
     mixed = copies.repartitionById(partitions, target).sortWithinPartitions("shuffle_key")
     row = F.col("row").withField("copy", F.col("copy"))
-    return mixed.select(row.withField("shuffle_key", F.col("shuffle_key")).alias("row")).select("row.*")
+    row = row.withField("shuffle_key", F.col("shuffle_key"))
+    return mixed.select(row.alias("row")).select("row.*")
 
 
 def _given_weight(weights: Mapping[str | None, float]) -> Column:

@@ -22,7 +22,7 @@ MAX_REPEAT_PERCENT = 30
 
 # The fit works on the distinct patterns of votes, of which n rules give at most 3**n.
 _MOST_RULES = 12
-# The prior belief that rules beat chance and most text is good weighs like this share of the corpus.
+# The belief that rules beat chance and most text is good weighs like this share of the corpus.
 _PRIOR_SHARE = 0.01
 _PRIOR_ACCURACY = 0.7
 _PRIOR_GOOD = 0.7
@@ -145,4 +145,5 @@ def judge_quality(
             "base_failed": (n_words < MIN_WORDS) | too_repetitive,
         }
     )
-    return verdicts.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)), model
+    kept = ~F.col("base_failed") & (F.col("quality") >= threshold)
+    return verdicts.withColumn("kept", kept), model

@@ -2,13 +2,16 @@
 
 Mail and forum replies repeat what they answer behind ``>`` marks. That shows which message each
 one answers, and would teach a model to parrot. So quotes are traced to their originals, used to
-order the conversation, and then removed. Messages have ``conv_id``, ``turn``, ``role`` and ``text``.
+order the conversation, and then removed.
+
+Messages have ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.expressions import let, whole_text
+from topicloom.operators.lookup import Lookup
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -66,24 +69,30 @@ def format_conversations(
     Turns count from 0, and a conversation comes in parts of ``turns_per_part`` turns, so that none
     has to fit in one task. Links reach across parts; a reply to an earlier part starts a thread.
 
-    Rows equal in turn, role and own text count once. Others that share a turn go by role and text,
-    and share a link. A null text is empty and a null role is "unknown". A message without a
-    conversation or turn stands alone, with a null ``part``. Quotes without an original are removed
-    all the same, but fenced code is never a quote. An empty table gives an empty one.
+    Repeated rows count once. Others that share a turn go by role and text, and share a link.
+    If they give a part over twice as many rows as turns, it is dealt out over several result rows.
+    A null text is empty and a null role is "unknown". A message without a conversation or turn
+    stands alone, with a null ``part``. Quotes without an original are removed all the same, but
+    fenced code is never a quote. An empty table gives an empty one.
     """
     is_placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
-    part = F.when(is_placed, F.floor(F.col("turn") / turns_per_part)).alias("part")
+    part = F.when(is_placed, F.floor(F.col("turn") / turns_per_part))
+    place = F.col("conv_id"), part.alias("part"), F.xxhash64("conv_id", part).alias("place")
+    sizes = messages.where(is_placed).select(*place).groupBy("place").count()
+    slices = F.ceil(F.col("count") / (2 * turns_per_part)).alias("slices")
+    crowded = Lookup(sizes.select("place", slices).where("slices > 1"), "place", 8)
+
     role = F.coalesce("role", F.lit("unknown")).alias("role")
-    bodies = messages.select(
-        "conv_id",
-        part,
-        F.when(~is_placed, F.xxhash64("turn", "role", "text")).alias("alone"),
-        F.struct("turn", role, _without_quotes(whole_text()).alias("text")).alias("message"),
+    message = F.struct("turn", role, _without_quotes(whole_text()).alias("text")).alias("message")
+    bodies = messages.select(*place, F.xxhash64("turn", "role", "text").alias("own"), message)
+    share = F.pmod("own", F.coalesce("slices", F.lit(1)))
+    bodies = crowded.join(bodies, "left").withColumn(
+        "slice", F.when(F.col("part").isNull(), F.col("own")).otherwise(share)
     )
-    links = link_quotations(messages).select(
-        "conv_id", part, F.struct("turn", "reply_to").alias("link")
-    )
-    parts = bodies.unionByName(links, allowMissingColumns=True).groupBy("conv_id", "part", "alone")
+    links = link_quotations(messages).select(*place, F.struct("turn", "reply_to").alias("link"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
+    links = crowded.join(links, "left").withColumn("slice", every_slice)
+    parts = bodies.unionByName(links, allowMissingColumns=True).groupBy("conv_id", "part", "slice")
     parts = parts.agg(
         F.sort_array(F.collect_set("message")).alias("messages"),
         F.map_from_entries(F.collect_list("link")).alias("links"),
@@ -159,18 +168,14 @@ def _passages(messages: DataFrame, quoted: bool) -> DataFrame:
 
     stretches = let(_quote_levels(F.col("text")), paragraphs_and_lines)
     rows = messages.select("conv_id", "turn", F.explode_outer(stretches).alias("stretch"))
-    rows = rows.where(F.col("stretch").startswith("0 ") != F.lit(quoted))
     fields = F.split("stretch", " ", 2)
+    rows = rows.withColumns({"depth": fields[0].cast("int"), "stretch": F.lower(fields[1])})
     sentences = F.transform(
-        F.split(F.lower(fields[1]), _SENTENCE_END),
+        F.split("stretch", _SENTENCE_END),
         lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""),
     )
-    rows = rows.select(
-        "conv_id",
-        "turn",
-        fields[0].cast("int").alias("depth"),
-        F.explode(F.array_remove(sentences, "")).alias("sentence"),
-    )
+    rows = rows.where("depth > 0" if quoted else "depth = 0")
+    rows = rows.withColumn("sentence", F.explode(F.array_remove(sentences, "")))
     sentence = F.xxhash64("sentence").alias("passage"), F.length("sentence").alias("size")
     return rows.select("conv_id", "turn", "depth", *sentence)
 

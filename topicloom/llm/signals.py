@@ -86,7 +86,7 @@ def _repeated_starts(windows: Column) -> Column:
 
         return F.filter(ordered, has_equal).start
 
-    entries = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    entries = F.transform(windows, lambda x, at: F.struct(x.alias("window"), at.alias("start")))
     return F.sort_array(let(F.sort_array(entries), with_equal_neighbour))
 
 

@@ -25,12 +25,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     words, start = F.col("words"), F.col("start")
-    split = docs.select("doc_id", text_hash(), split_words(_ascii_lower(whole_text())).alias("words"))
+    lowered = _ascii_lower(whole_text())
+    split = docs.select("doc_id", text_hash(), split_words(lowered).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
     shingle = F.when(F.size(words) > 0, F.xxhash64(word_run(words, start, shingle_words)))
     hashes = split.withColumn("start", F.explode(starts)).withColumn("hash", shingle.otherwise(0))
 
-    # Each sum counts two bits, in its two halves. Tasks add up a text's shingles before the shuffle.
+    # Each sum counts two bits, in its two halves. Shingles are added up before the shuffle.
     lanes = [f"sum(shiftright(hash, {bit}) & {2**32 + 1}) as lane{bit}" for bit in range(32)]
     counts = hashes.groupBy("doc_id", "text_hash").agg(
         F.count("*").alias("shingles"), F.count_if(start == 0).alias("rows"), *map(F.expr, lanes)
@@ -44,11 +45,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The ``fingerprints`` of all rows, each with ``component_id``.
+    """The ``fingerprints`` of all rows, each with ``component_id`` and ``is_first``.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest ``doc_id`` that links lead to, the row's own included. No link is missed. Equal
     fingerprints are searched as one, so a large group of copies costs no more than one document.
+    ``is_first`` marks the document with that id; among texts that share it, their hash decides.
 
     Every row gives one row, even if it is repeated. Null and empty texts are linked like any other.
     Sharing a ``doc_id`` is no link. Rows with a null id take part, and a component of only those
@@ -56,8 +58,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     salt = F.pmod(F.hash("doc_id", "text_hash"), F.lit(_SALTS))
     rows = materialize(fingerprints(docs, shingle_words), "fingerprints").withColumn("salt", salt)
+    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = rows.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts")
+        F.min(precedence).alias("first"), F.collect_set("salt").alias("salts")
     )
     distinct = materialize(distinct, "distinct-fingerprints")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
@@ -68,22 +71,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     members = members.withColumn("salt", F.pmod(F.hash("fingerprint"), F.lit(_SALTS)))
     names = members.groupBy("root").agg(
-        F.min("first_id").alias("component_id"), F.explode(F.collect_set("salt")).alias("salt")
+        F.min("first").alias("first"), F.explode(F.collect_set("salt")).alias("salt")
     )
-    named = members.join(names, ["root", "salt"]).select(
-        "fingerprint", "component_id", F.explode("salts").alias("salt")
+    named = members.drop("first").join(names, ["root", "salt"])
+    named = named.select("fingerprint", "first", F.explode("salts").alias("salt"))
+    return rows.join(named, ["fingerprint", "salt"]).select(
+        "doc_id",
+        "text_hash",
+        "fingerprint",
+        F.col("first.doc_id").alias("component_id"),
+        (precedence == F.col("first")).alias("is_first"),
     )
-    result = rows.join(named, ["fingerprint", "salt"])
-    return result.select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row of each component, with all its columns: the one with the smallest ``doc_id``.
-
-    Of rows that are equal in id and text, one stays. Different texts that tie for that id all stay.
-    """
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
+    """Exactly one row of each component, with all its columns: one with the smallest ``doc_id``."""
     groups = near_duplicates(docs, shingle_words, max_distance)
-    return keep_one_each(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return keep_one_each(docs, groups.where("is_first"))
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -25,8 +25,8 @@ _STEM_LETTERS = 5
 # A term that has nothing to do with the label reaches this G statistic one time in a thousand.
 _SIGNIFICANT = 10.83
 # Turns every ASCII character but letters and digits into a space, and folds ASCII case.
-_FOLDED = np.array(
-    [b if b > 127 else ord(chr(b).lower() if chr(b).isalnum() else " ") for b in range(256)], np.uint8
+_FOLDED = np.uint8(
+    [b if b > 127 else ord(chr(b).lower() if chr(b).isalnum() else " ") for b in range(256)]
 )
 
 
