@@ -10,7 +10,7 @@ def tokens(text: Column | str) -> Column:
 
 
 def tokens_of(stories: DataFrame) -> Column:
-    """The column ``tokens`` if the stories have been tokenised, and else those of their ``text``."""
+    """The column ``tokens`` of tokenised stories, or else the tokens of their ``text``."""
     return F.col("tokens") if "tokens" in stories.columns else tokens("text")
 
 

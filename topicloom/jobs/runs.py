@@ -10,7 +10,7 @@ from topicloom.sources import run_files
 
 
 def store_ellipses(run_lines: DataFrame, output: str) -> DataFrame:
-    """Write the ellipse of every topic of every snapshot to ``ellipses``, bad lines to ``quarantine``."""
+    """Write the topics of every snapshot to ``ellipses``, and bad lines to ``quarantine``."""
     with cached(run_files.model_lines(run_lines).where(F.col("iteration").isNotNull())) as lines:
         lines.where(~F.col("good")).select(*run_lines.columns).write.parquet(f"{output}/quarantine")
         ellipses = model_ellipses(lines.where("good"), "run_id", "iteration", "component")

@@ -160,7 +160,8 @@ def cell_centres(
     points = points.select("id", "features")
     width = len(points.first()["features"])
     count = min(count, MAX_CENTRE_CELLS // (cuts * width))
-    drawn = to_matrix(sample_points(points, cuts * count, ["id"], seed, n_rows).toArrow()["features"])
+    sample = sample_points(points, cuts * count, ["id"], seed, n_rows)
+    drawn = to_matrix(sample.toArrow()["features"])
     starts = [drawn[first : first + count] for first in range(0, len(drawn), count)]
     portion = points.where(draw(["id"], seed) <= _ROWS_PER_CELL_CENTRE * count / n_rows)
     with point_blocks(portion, width) as blocks:

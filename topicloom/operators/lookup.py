@@ -37,7 +37,9 @@ class Lookup:
         self.fits = (self.table.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes
         self._hot_keys = None
 
-    def join(self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None
+    ) -> DataFrame:
         """The ``inner`` or ``left`` join of rows to the table.
 
         Hot keys are found in the first join only, from a sample of its rows. Pass ``probe`` if
@@ -61,9 +63,10 @@ class Lookup:
         return marked.drop("_hash").fillna(1, "_pieces")
 
     def _find_hot_keys(self, sample: DataFrame) -> DataFrame:
-        """The hashes of the keys with over 1/n of the rows each, of which there are fewer than n."""
+        """The hashes of keys with over 1/n of the rows each, of which there are fewer than n."""
         tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = materialize(sample.groupBy(F.xxhash64(self.key).alias("_hash")).count(), "key-counts")
+        counts = sample.groupBy(F.xxhash64(self.key).alias("_hash")).count()
+        counts = materialize(counts, "key-counts")
         total = counts.agg(F.sum("count")).first()[0] or 1
         pieces = F.ceil(F.col("count") * _PIECES_PER_TASK * tasks / total).alias("_pieces")
         return materialize(counts.select("_hash", pieces).where("_pieces > 1"), "hot-keys")

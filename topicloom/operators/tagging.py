@@ -124,7 +124,8 @@ def _mean_posteriors(known: DataFrame, lexicon: SoftLexicon, keys: Sequence[str]
         sum_runs = partial(_sum_runs, Gaussians(lexicon.model, lexicon.cutoff))
         runs = known.select(*keys, "count", "features").mapInArrow(sum_runs, schema)
         total = sum_vectors("posteriors", lexicon.model.k)
-    sums = runs.groupBy(*keys).agg(F.sum("known_tokens").alias("known_tokens"), total.alias("scores"))
+    n_tokens = F.sum("known_tokens").alias("known_tokens")
+    sums = runs.groupBy(*keys).agg(n_tokens, total.alias("scores"))
     return sums.withColumn("scores", divide("scores", F.col("known_tokens")))
 
 

@@ -60,7 +60,7 @@ def word_vectors(
     seed: int = DEFAULT_SEED,
     settings: SkipGramSettings = SkipGramSettings(),
 ) -> DataFrame:
-    """Each frequent ``word`` of the ``tokens`` or ``text`` with its ``occurrences`` and ``features``.
+    """Each frequent ``word`` of the stories with its ``occurrences`` and ``features``.
 
     Stories are used whole, and no context crosses two of them. They are read twice.
     """
@@ -106,7 +106,7 @@ def _context_rows(
     ids = sentences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("ids"))
     gaps = F.explode(F.sequence(F.lit(1), F.lit(settings.window))).alias("gap")
     met = ids.select("ids", F.posexplode_outer("ids").alias("at", "id")).select("*", gaps)
-    met = met.withColumn("other", F.get("ids", F.col("at") + F.col("gap"))).where("other is not null")
+    met = met.selectExpr("id", "get(ids, at + gap) as other", "gap").where("other is not null")
     closeness = (settings.window + 1 - F.col("gap")) / settings.window
     # A pair is counted once, and only then given to both of its words.
     pairs = met.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
@@ -136,12 +136,13 @@ class _Pass:
         """Draw the noise words by priority sampling (Duffield, Lund and Thorup, 2007)."""
         mass = F.least(F.col("occurrences"), F.sqrt(frequent * F.col("occurrences")))
         priority = (mass / F.greatest(draw(["id"], seed), F.lit(2.0**-64))).alias("priority")
-        ranked = vectors.select("features", mass.alias("mass"), priority).orderBy(F.desc("priority"))
-        noise = ranked.limit(_NOISE_WORDS + 1).toArrow()
+        words = vectors.select("features", mass.alias("mass"), priority)
+        noise = words.orderBy(F.desc("priority")).limit(_NOISE_WORDS + 1).toArrow()
         threshold = noise["priority"].to_numpy()[_NOISE_WORDS:].sum()
         noise = noise[:_NOISE_WORDS]
         weights = np.maximum(noise["mass"].to_numpy(), threshold)
-        self._loss = NegativeSampling(to_matrix(noise["features"]), weights / weights.sum(), negatives)
+        shares = weights / weights.sum()
+        self._loss = NegativeSampling(to_matrix(noise["features"]), shares, negatives)
         self._frequent = frequent
 
     def run(self, rows: DataFrame, known: DataFrame) -> DataFrame:

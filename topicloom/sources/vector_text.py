@@ -116,7 +116,7 @@ def read_vector_text(
     element: str = "double",
 ) -> DataFrame:
     """The ``word`` and ``features`` of text files. Without a ``width``, the commonest is taken."""
-    lines = spread(spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line")))
+    lines = spread(spark.read.text(path).selectExpr("_metadata.file_name", "value as line"))
     return parse_vectors(lines, width or line_width(lines), on_bad, element).drop("file_name")
 
 
