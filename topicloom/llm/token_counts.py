@@ -33,13 +33,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, most_common: int = 500_000) ->
     """
     pretokenizer, encoder = Pretokenizer(tokenizer), LibraryEncoder(tokenizer)
 
-    @F.arrow_udf("int")
-    def pieces(pre_tokens: pa.Array) -> pa.Array:
-        return encoder.count(pre_tokens)
-
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     common = _common_pre_tokens(texts, pretokenizer, most_common)
-    common = common.withColumn("pieces", pieces("pre_token")).toArrow().combine_chunks()
+    common = _with_pieces(common, encoder).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(common)
     partial = materialize(_count_common(texts, pretokenizer, shared), "token-counts")
     # A row's place in the stored table identifies it, also when a task is run again.
@@ -47,8 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, most_common: int = 500_000) ->
     partial = partial.withColumn("row", row)
 
     frequencies = partial.select("row.*", F.inline("rare"))
-    piece_counts = frequencies.select("pre_token").distinct()
-    piece_counts = piece_counts.withColumn("pieces", pieces("pre_token"))
+    piece_counts = _with_pieces(frequencies.select("pre_token").distinct(), encoder)
     rare = frequencies.join(piece_counts.hint("merge"), "pre_token")
     rare = rare.groupBy("file", "row_index").agg(
         F.sum(F.col("pieces").cast("long") * F.col("frequency")).alias("rare_tokens")
@@ -59,6 +54,16 @@ def count_tokens(docs: DataFrame, tokenizer: str, most_common: int = 500_000) ->
     return totals.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
+def _with_pieces(pre_tokens: DataFrame, encoder: LibraryEncoder) -> DataFrame:
+    """A scalar UDF would do, but Spark would keep a second set of Python workers alive for it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("pieces", encoder.count(batch["pre_token"]))
+
+    return pre_tokens.mapInArrow(count, "pre_token string, pieces int")
+
+
 def _common_pre_tokens(texts: DataFrame, pretokenizer: Pretokenizer, limit: int) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
