@@ -105,9 +105,11 @@ def test_streamed_lines_are_appended_once(spark, tmp_path):
     batches = [[("a,0,0",), ("cut,1",)], [("a,0,0",), ("b,9,0",)]]
     job = partial(lines.score_lines, model=MODEL, output=str(tmp_path))
     stream_with_crashes(spark, tmp_path, "line string", batches, job)
-    assigned = spark.read.parquet(f"{tmp_path}/topics").select("word", "component")
+    stored = spark.read.parquet(f"{tmp_path}/lines")
+    assigned = stored.where("status = 'good'").select("word", "component")
     assert_same_rows(assigned, [("a", 0), ("a", 0), ("b", 1)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [("cut,1", "wrong_width")])
+    quarantine = stored.where("status = 'quarantine'").select("line", "reason")
+    assert_same_rows(quarantine, [("cut,1", "wrong_width")])
 
 
 def test_running_statistics_count_no_point_twice(spark, tmp_path):

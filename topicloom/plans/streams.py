@@ -30,7 +30,8 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = tables.read(spark, data_dir, "layout_lines").drop("category")
     replay(layout, partial(lines.score_lines, model=model, output=output))
     schema = "file_name string, line_no bigint, word string, density double, component int"
-    assigned = spark.read.schema(schema).parquet(f"{output}/topics")
+    stored = spark.read.schema(f"{schema}, status string").parquet(f"{output}/lines")
+    assigned = stored.where("status = 'good'")
     return assigned.select("file_name", "line_no", "word", "component", "density")
 
 

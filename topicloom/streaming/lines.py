@@ -1,28 +1,34 @@
 """Assign words to topics as their vector lines arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.mixture import Mixture
 from topicloom.operators.scoring import attach_model
-from topicloom.sources.vector_text import bad_lines, check_lines, good_lines
+from topicloom.sources.vector_text import check_lines
 
 
 def score_lines(lines: DataFrame, model: Mixture, output: str) -> list[DataStreamWriter]:
-    """Append good lines to ``<output>/topics/component=<topic>`` and bad ones to ``quarantine``.
+    """Append every line to ``<output>/lines``, reading and parsing it once.
 
-    The job keeps no state. Each file sink logs the files of a finished batch, so readers see
-    every line exactly once, whatever was retried.
+    Good ones go to ``status=good/component=<topic>``, and bad ones to ``status=quarantine`` with
+    their ``reason``. The job keeps no state. The sink logs the files of a finished batch, so
+    readers of the whole folder see every line exactly once, whatever was retried.
     """
-    checked = check_lines(lines, model.width)
-    assigned = attach_model(good_lines(checked), model, "component", "density").drop("features")
-    writers = {
-        "topics": assigned.hint("rebalance", "component").writeStream.partitionBy("component"),
-        "quarantine": bad_lines(checked).writeStream,
-    }
-    return [
-        writer.format("parquet").options(
-            path=f"{output}/{name}", checkpointLocation=f"{output}/checkpoints/{name}"
-        )
-        for name, writer in writers.items()
-    ]
+    good = F.col("reason").isNull()
+    # A bad line is scored at the origin, so that all lines can take the same way.
+    features = F.when(good, F.col("features")).otherwise(F.array_repeat(F.lit(0.0), model.width))
+    checked = check_lines(lines, model.width).withColumn("features", features)
+    scored = attach_model(checked, model, "component", "density").drop("features")
+    routed = scored.withColumns(
+        {
+            "line": F.when(~good, F.col("line")),
+            "component": F.when(good, F.col("component")),
+            "density": F.when(good, F.col("density")),
+            "status": F.when(good, "good").otherwise("quarantine"),
+        }
+    )
+    writer = routed.hint("rebalance", "component").writeStream.partitionBy("status", "component")
+    places = {"path": f"{output}/lines", "checkpointLocation": f"{output}/checkpoint"}
+    return [writer.format("parquet").options(**places)]
