@@ -50,8 +50,11 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _SPACES = " \t\r\n"
 _MARKS = ".,;:!?"
 _PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
-# The library's result objects take about a kilobyte each.
-_ENCODED_AT_ONCE = 4096
+
+# A task remembers the ids of this many pre-tokens of up to so many bytes.
+_MOST_REMEMBERED = 2**19
+_LONGEST_REMEMBERED = 12
+_IDS = pa.list_(pa.int32())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -158,6 +161,7 @@ class LibraryEncoder:
         added = tokenizer.get_added_tokens_decoder()
         self._specials = {token.content.encode(): [number] for number, token in added.items()}
         self._model = tokenizer.model
+        self._known = pa.record_batch([[], []], pa.schema({"pre_token": pa.string(), "ids": _IDS}))
         self.largest_id = max(tokenizer.get_vocab().values())
 
     def count(self, pre_tokens: pa.Array) -> pa.Array:
@@ -165,8 +169,15 @@ class LibraryEncoder:
         return pa.array(map(len, self._pieces(pre_tokens)), pa.int32())
 
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
-        """The list of ids of each pre-token."""
-        return pa.array(self._pieces(pre_tokens), pa.list_(pa.int32()))
+        """The list of ids of each of some distinct pre-tokens. Short ones are remembered."""
+        known = self._known
+        place = pc.index_in(pre_tokens, known["pre_token"]).fill_null(-1).to_numpy().copy()
+        unseen = pre_tokens.filter(place < 0)
+        new = pa.record_batch([unseen, pa.array(self._pieces(unseen), _IDS)], known.schema)
+        place[place < 0] = len(known) + np.arange(len(new))
+        short = new.filter(pc.binary_length(unseen).to_numpy() <= _LONGEST_REMEMBERED)
+        self._known = pa.concat_batches([known, short[: _MOST_REMEMBERED - len(known)]])
+        return pa.concat_arrays([known["ids"], new["ids"]]).take(place)
 
     def _pieces(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
         characters, tokenize = byte_characters(), self._model.tokenize
