@@ -29,7 +29,11 @@ def test_form_is_ignored_and_wording_is_not(spark):
         (mit.replace("without restriction", "with restriction"), None, []),
         (f"{prose(1, 20_000)}\nReleased under the MIT Licence.", None, ["MIT"]),
         ("Text\n\nLicensed under the Apache\nLicense, Version 2.0\n\n\nEnd", None, ["Apache-2.0"]),
-        (f"Licensed under CC BY-NC 4.0\n{reserved}", None, ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED]),
+        (
+            "Licensed under CC BY-NC 4.0\nText\nAll rights reserved",
+            None,
+            ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED],
+        ),
         ("This is not released under the MIT License.", None, []),
     ]
     found = scan(spark, [(i, case[0]) for i, case in enumerate(cases)]).drop("digest")

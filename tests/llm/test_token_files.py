@@ -45,8 +45,8 @@ def test_documents_come_back_in_order_and_without_gaps(spark, tokenizer, library
     rows = odd_documents()
     docs = documents(spark, rows)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        manifest = write_token_files(docs, tokenizer, f"{output}/a b", end_id, shard_ids=400)
-    stored = rows_of(read_token_files(spark, f"{output}/a b").orderBy("start"))
+        manifest = write_token_files(docs, tokenizer, f"{output}/é b", end_id, shard_ids=400)
+    stored = rows_of(read_token_files(spark, f"{output}/é b").orderBy("start"))
     assert manifest.count() > 4
     assert_same_rows(
         [(doc_id, ids) for doc_id, _, _, ids in stored],

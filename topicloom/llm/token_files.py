@@ -52,8 +52,8 @@ def write_token_files(
         raise ValueError(f"{end_id} is not a token id")
     pretokenizer, encoder = Pretokenizer(tokenizer), LibraryEncoder(tokenizer)
     id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
+    files.make_folder(spark, f"{folder}/shards")
     shards = files.qualified(spark, f"{folder}/shards")
-    files.make_folder(spark, shards)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = pretokenizer.split(batch["text"])
