@@ -1,5 +1,7 @@
 """Counts that describe how much a text looks like prose, as built-in expressions."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +68,29 @@ def _ends_a_sentence(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Windows are compared as text. Only a document that repeats one has to sort them."""
+    """Windows are compared as text, but only in a document where two of them hash alike."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
     windows = F.transform(starts, lambda start: word_run(words, start, REPEAT_WINDOW))
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    n_hashes = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, n_windows)))
+    return (
+        F.when(n_windows < 2, 0)
+        .when(n_hashes == n_windows, 0)
+        .otherwise(_words_covered(_repeated_starts(windows)))
+    )
+
+
+def _window_hashes(words: Column) -> Column:
+    """The hash of the window at each word, from those of runs of one, two and four words."""
 
-    def covered(windows: Column) -> Column:
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, _words_covered(_repeated_starts(windows))).otherwise(0)
+    def doubled(length: int, runs: Column) -> Column:
+        following = F.slice(runs, length + 1, F.size(runs))
+        return F.zip_with(runs, following, lambda a, b: F.shiftleft(a, 4 * length).bitwiseXOR(b))
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word.cast("binary")))
+    for length in (1, 2, 4):
+        hashes = let(hashes, partial(doubled, length))
+    return hashes
 
 
 def _repeated_starts(windows: Column) -> Column:
