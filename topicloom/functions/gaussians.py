@@ -185,8 +185,9 @@ def memberships(log_terms: np.ndarray, floor: float = 0.0) -> tuple[np.ndarray,
 
 
 def reported_exp(logs: np.ndarray) -> np.ndarray:
-    """The exponential of log-densities, as it is reported."""
-    return reported(np.exp(np.maximum(logs, _LOWEST_EXPONENT)))
+    """The exponential of log-densities. That of a tight, very wide topic can be infinite."""
+    with np.errstate(over="ignore"):
+        return reported(np.exp(np.maximum(logs, _LOWEST_EXPONENT)))
 
 
 def reported(values: np.ndarray) -> np.ndarray:
