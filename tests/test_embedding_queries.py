@@ -9,6 +9,7 @@ import pytest
 
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows, json_lines, rows_of, text_lines
+from topicloom.operators.neighbours import SearchSettings
 from topicloom.plans import maps, scores, stories, words
 
 
@@ -170,7 +171,9 @@ def test_layout_quality(spark, data_dir, local):
     both = sorted(vectors.keys() & positions.keys())
     spaces = [np.array([space[word] for word in both]) for space in (vectors, positions)]
     expected = [(k, len(both), bf.preservation(*spaces, k)) for k in (10, 30, 90)]
-    assert_same_rows(maps.layout_quality(spark, data_dir), expected, relative=1e-3)
+    # A search within one cell is exact. Larger tables get the error that the recall allows.
+    error = 1e-3 if len(both) <= SearchSettings().cell_rows else 0.1
+    assert_same_rows(maps.layout_quality(spark, data_dir), expected, relative=error)
 
 
 def test_place_new_words(spark, data_dir, local):
@@ -181,7 +184,12 @@ def test_place_new_words(spark, data_dir, local):
         order = np.argsort(np.linalg.norm(matrix - vectors[word], axis=1), kind="stable")
         nearest = [anchors[i] for i in order[:10]]
         expected.append((word, nearest, *np.mean([positions[a] for a in nearest], axis=0)))
-    assert_same_rows(maps.place_new_words(spark, data_dir), expected)
+    found = sorted(rows_of(maps.place_new_words(spark, data_dir)))
+    if len(anchors) > SearchSettings().cell_rows:
+        pairs = list(zip(found, sorted(expected), strict=True))
+        assert np.mean([len(set(got[1]) & set(true[1])) for got, true in pairs]) >= 9
+        expected = [(t[0], g[1], *np.mean([positions[a] for a in g[1]], axis=0)) for g, t in pairs]
+    assert_same_rows(found, expected)
 
 
 def test_trained_vectors_put_words_of_the_same_stories_together(spark, data_dir, local, output):
