@@ -3,7 +3,7 @@
 A verdict names its rows by ``doc_id`` and ``text_hash``, so ids may be null or shared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.expressions import text_hash
@@ -22,8 +22,13 @@ def keep_one_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
+    return docs.select(_key(text_hash()), F.struct("*").alias("row"))
 
 
 def _keys(verdicts: DataFrame) -> DataFrame:
-    return verdicts.select(F.struct("doc_id", "text_hash").alias("key"))
+    return verdicts.select(_key(F.col("text_hash")))
+
+
+def _key(hashed: Column) -> Column:
+    """A string, since a struct would be cast for the join and the texts then shuffled again."""
+    return F.concat_ws(" ", hashed, "doc_id").alias("key")
