@@ -41,8 +41,9 @@ def test_random_start_with_diagonal_covariances(vectors, tmp_path):
 
 
 def test_a_topic_count_is_chosen_and_its_model_tags_new_stories(spark, vectors, tmp_path):
-    main(["topic-count", vectors, "1", "3", f"{tmp_path}/sweep", "--covariance", "tied"])
+    main(["topic-count", vectors, "1", "3", f"{tmp_path}/sweep", "--covariance=tied", "--passes=9"])
     assert spark.read.parquet(f"{tmp_path}/sweep/report").count() == 3
+    assert len(text_lines(tmp_path / "sweep/topics")) == 40
     means = [component["mean"][0] for component in json_lines(tmp_path / "sweep/model")]
     assert len(means) == 2
 
@@ -52,7 +53,7 @@ def test_a_topic_count_is_chosen_and_its_model_tags_new_stories(spark, vectors,
     spark.createDataFrame(scrapes, schema).write.parquet(f"{tmp_path}/stories")
     paths = ("stories", "words.txt", "sweep/model", "tagged")
     main(["tag-stories", *(f"{tmp_path}/{path}" for path in paths)])
-    expected = [(1, 1, np.argmin(means), 0.75, 4), (1, 2, np.argmax(means), 0.25, 4)]
+    expected = [(1, 4, 0, np.argsort(means)[::-1], [0.625, 0.375]), (2, 0, 1, [], [])]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/tagged/tags"), expected)
 
 
@@ -81,6 +82,22 @@ def test_the_files_of_earlier_runs_are_reviewed_and_score_words(spark, tmp_path)
     assert list(map(float, line.split(",")[1:])) == pytest.approx(np.exp([0, -2]) / (2 * np.pi))
 
 
+def test_numbered_runs_are_imported_and_their_model_assigns_words(spark, vectors, tmp_path):
+    model = tmp_path / "runs/7/iteration0_params.json"
+    model.parent.mkdir(parents=True)
+    model.write_text("".join(f'{{"mean":[{x},0],"covariance":[[1,0],[0,1]]}}\n' for x in (0, 2)))
+    main(["import-runs", f"{tmp_path}/runs", f"{tmp_path}/imported"])
+    history = spark.read.parquet(f"{tmp_path}/imported/history")
+    assert_same_rows(history, [(7, 0, 2, 2, None, None, None)])
+
+    (tmp_path / "word.txt").write_text("east,3,0")
+    main(["assign", f"{tmp_path}/word.txt", str(model), f"{tmp_path}/assigned"])
+    folders = sorted(tmp_path.glob("assigned/topics/component=*"))
+    assert [len(text_lines(folder)) for folder in folders] == [0, 1]
+    with pytest.raises(ValueError, match="the model has width 2, but the vectors have 3"):
+        main(["assign", vectors, str(model), f"{tmp_path}/too-wide"])
+
+
 def test_a_count_that_is_no_number_ends_with_an_error(vectors, tmp_path):
     with pytest.raises(SystemExit) as ending:
         main(["word-topics", vectors, "many", "3", "10", str(tmp_path)])

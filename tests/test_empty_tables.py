@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from topicloom.plans import fits, maps, starts, stories, streams, words
+from topicloom.plans import fits, maps, models, runs, starts, stories, streams, words
 from topicloom.sources.tables import SCHEMAS, table_path
 
 
@@ -22,6 +22,10 @@ def empty_dir(data_dir, tmp_path_factory):
     [
         maps.project_2d,
         words.outlier_words,
+        models.merge_overlapping_topics,
+        runs.import_run_folders_job,
+        runs.score_legacy_model_job,
+        stories.tag_new_stories_job,
         stories.train_word_vectors,
         streams.stream_score_lines,
         streams.stream_model_drift,
@@ -37,3 +41,14 @@ def test_no_rows_in_no_rows_out(spark, empty_dir, query):
 def test_a_job_with_nothing_to_fit_says_so(spark, empty_dir, query):
     with pytest.raises(ValueError, match="no good line|at least one point"):
         query(spark, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "query, blank",
+    [
+        (stories.topic_coherence, ([], None)),
+        (stories.tag_holdout_accuracy, (0, 0, None, 0, None, 0)),
+    ],
+)
+def test_every_topic_is_reported_without_stories(spark, empty_dir, query, blank):
+    assert sorted(map(tuple, query(spark, empty_dir).collect())) == [(k, *blank) for k in range(41)]

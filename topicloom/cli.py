@@ -7,9 +7,14 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from topicloom.jobs import preparation
-from topicloom.jobs.runs import review_runs
+from topicloom.jobs.runs import import_runs, review_runs
 from topicloom.jobs.story_topics import story_topics, tag_with_saved_model
-from topicloom.jobs.word_topics import choose_topic_count, score_with_saved_model, word_topics
+from topicloom.jobs.word_topics import (
+    assign_with_saved_model,
+    choose_topic_count,
+    score_with_saved_model,
+    word_topics,
+)
 from topicloom.mixture import COVARIANCE_TYPES
 from topicloom.operators.moments import FLOORED, EMSettings
 from topicloom.sources.run_files import read_run_folders
@@ -42,6 +47,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score_with_saved_model(spark, args.vectors, args.model, args.output)
 
 
+def _assign(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the scores and topic folders of word vector files under a saved model, old or new."""
+    assign_with_saved_model(spark, args.vectors, args.model, args.output)
+
+
 def _story_topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from a Parquet table of scraped stories to each story's topic tags."""
     scrapes = spark.read.parquet(args.stories)
@@ -54,9 +64,15 @@ def _tag_stories(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _topic_count(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit every topic count in a range to word vector files, and choose one by BIC."""
+    """Fit every topic count in a range to word vector files, and cluster them by the best BIC."""
     counts = range(args.fewest, args.most + 1)
-    choose_topic_count(spark, args.vectors, counts, args.output, EMSettings(args.covariance))
+    settings = EMSettings(args.covariance, args.passes)
+    choose_topic_count(spark, args.vectors, counts, args.output, settings)
+
+
+def _import_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the numbered folders of earlier 2-D runs into tables of their lines and history."""
+    import_runs(spark, args.runs, args.output)
 
 
 def _review_runs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,9 +97,12 @@ def _parser() -> argparse.ArgumentParser:
     add("starting-means", _starting_means, vectors=str, topics=int)
     fit = add("word-topics", _word_topics, vectors=str, topics=int, passes=int, samples=int)
     add("score", _score, vectors=str, model=str)
+    add("assign", _assign, vectors=str, model=str)
     tag = add("story-topics", _story_topics, stories=str, topics=int)
     add("tag-stories", _tag_stories, stories=str, vectors=str, model=str)
     sweep = add("topic-count", _topic_count, vectors=str, fewest=int, most=int)
+    sweep.add_argument("--passes", type=int, default=10, help="the most passes of each fit")
+    add("import-runs", _import_runs, runs=str)
     add("review-runs", _review_runs, runs=str)
     for job in (fit, sweep):
         job.add_argument("--covariance", choices=COVARIANCE_TYPES, default="full")

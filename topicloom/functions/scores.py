@@ -75,9 +75,11 @@ def mixture_scores(
     return score_batch(features)
 
 
-def densest_component(features: Column | str, model: Mixture) -> Column:
+def densest_component(
+    features: Column | str, model: Mixture, cutoff: float = EIGENVALUE_CUTOFF
+) -> Column:
     """The component with the highest unweighted density, the lowest on ties."""
-    return mixture_scores(features, model, ["component"])["component"]
+    return mixture_scores(features, model, ["component"], cutoff=cutoff)["component"]
 
 
 def _first_best(values: np.ndarray) -> np.ndarray:

@@ -1,12 +1,47 @@
 """Jobs over the lines of the files that earlier 2-D training runs left."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.text import is_blank
+from topicloom.mixture import MAX_COMPONENTS
 from topicloom.operators import runs
 from topicloom.operators.maps import model_ellipses
 from topicloom.runtime import cached, write_table
-from topicloom.sources import run_files
+from topicloom.sources import files, run_files
+from topicloom.sources.tables import table_path
+
+
+def import_runs(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Load the folders under ``root``, each named by its run's number, and return their history.
+
+    ``output`` receives every line of the models and logs in ``run_lines.parquet``, where the other
+    run queries find it, the bad model lines in ``quarantine`` and a row per snapshot in
+    ``history``. A file without any line leaves no row.
+    """
+    found = run_files.read_run_folders(spark, root).where(run_files.is_run_file())
+    found = found.withColumn("run_id", F.col("run_id").cast("bigint"))
+    run_lines = write_table(found, table_path(output, "run_lines"))
+    with cached(run_files.model_lines(run_lines, keep_blank=True).drop("covariance")) as lines:
+        lines.where(~F.col("good")).select(*run_lines.columns).write.parquet(f"{output}/quarantine")
+        history = runs.snapshot_history(lines, run_files.log_lines(run_lines))
+        return write_table(history, f"{output}/history")
+
+
+def export_newest_model(run_lines: DataFrame, path: str) -> int | None:
+    """Write the newest finished run's model file as that run saved it, and return its ``run_id``.
+
+    Without a finished run, nothing is written.
+    """
+    run_id = runs.newest_finished_run(run_files.model_lines(run_lines))
+    if run_id is None:
+        return None
+    in_file = (F.col("run_id") == run_id) & (F.col("file_name") == run_files.FINAL_MODEL_FILE)
+    lines = run_lines.where(in_file & ~is_blank("line")).orderBy("line_no").take(MAX_COMPONENTS + 1)
+    if len(lines) > MAX_COMPONENTS:
+        raise ValueError(f"the model of run {run_id} has over {MAX_COMPONENTS} components")
+    files.write_file(run_lines.sparkSession, path, (row.line for row in lines))
+    return run_id
 
 
 def store_ellipses(run_lines: DataFrame, output: str) -> DataFrame:

@@ -5,13 +5,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.functions.gaussians import EIGENVALUE_CUTOFF
 from topicloom.mixture import Mixture
 from topicloom.operators.em import Fit, fit_mixtures
 from topicloom.operators.moments import EMSettings
 from topicloom.operators.sampling import DEFAULT_SEED
 from topicloom.operators.scoring import attach_model, soft_scores
 from topicloom.operators.seeding import init_from_means, init_kmeans, init_random_groups
-from topicloom.operators.selection import select_k_bic
+from topicloom.operators.selection import Selection, select_k_bic
 from topicloom.runtime import write_table
 from topicloom.sources.model_files import (
     ModelHistory,
@@ -26,6 +27,7 @@ from topicloom.sources.vector_text import (
     quarantine_bad_lines,
     read_lines,
     set_aside,
+    vectors_for_model,
     with_line_id,
     word_problem,
 )
@@ -89,13 +91,22 @@ def choose_topic_count(
     counts: Sequence[int],
     output: str,
     settings: EMSettings = EMSettings(),
-) -> DataFrame:
-    """Fit each count to vector files, and write the BIC ``report`` and the best ``model``."""
+    width: int | None = None,
+) -> tuple[Selection, DataFrame]:
+    """Fit each count to vector files; return all fits, and each line's topic under the best.
+
+    ``output`` receives the BIC curve in ``report/``, and for the count with the lowest BIC the
+    ``lines/``, ``model/``, ``scores/``, ``topics/`` and ``assignments/`` of ``word_topics``.
+    """
+    if not counts or min(counts) < 1:
+        raise ValueError("give at least one topic count, and none below 1")
     lines = read_lines(spark, input_path)
-    vectors = quarantine_bad_lines(lines, line_width(lines), f"{output}/lines")
+    vectors = quarantine_bad_lines(lines, width or line_width(lines), f"{output}/lines")
     selection = select_k_bic(with_line_id(vectors), counts, settings, ["line_id"])
-    write_model(spark, selection.models[selection.chosen], f"{output}/model")
-    return write_table(selection.report, f"{output}/report")
+    selection.report.write.parquet(f"{output}/report")
+    model = selection.models[selection.chosen]
+    write_model(spark, model, f"{output}/model")
+    return selection, _write_scores(vectors, model, settings.cutoff, output)
 
 
 def score_with_saved_model(
@@ -104,11 +115,25 @@ def score_with_saved_model(
     """Write every good line's soft scores to ``<output>/scores`` and return them, read back."""
     model = load_model(spark, model_path)
     lines = read_lines(spark, input_path, input_format)
-    vectors = quarantine_bad_lines(lines, model.width, f"{output}/lines")
+    vectors = vectors_for_model(lines, model.width, f"{output}/lines")
     write_soft_scores(soft_scores(vectors, model), f"{output}/scores")
     return read_soft_scores(spark, f"{output}/scores", model.k)
 
 
+def assign_with_saved_model(
+    spark: SparkSession, input_path: str, model_path: str, output: str, input_format: str = "text"
+) -> DataFrame:
+    """Return each good line's topic under a saved model, which needs no weights or topic numbers.
+
+    ``output`` receives the ``lines/``, ``scores/``, ``topics/`` and ``assignments/`` of
+    ``word_topics``.
+    """
+    model = load_model(spark, model_path)
+    lines = read_lines(spark, input_path, input_format)
+    vectors = vectors_for_model(lines, model.width, f"{output}/lines")
+    return _write_scores(vectors, model, EIGENVALUE_CUTOFF, output)
+
+
 def publish_topic_members(points: DataFrame, model: Mixture, output: str) -> str:
     """Write every word to its topic's folder, and return the path that holds those folders.
 

@@ -98,12 +98,17 @@ class Mixture:
         return cls(np.ones(len(means)) / len(means), means, np.ones_like(means) * variances)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Mixture:
-        """Load and check a model table. One saved without weights gets equal weights."""
-        return cls.from_arrow(table.select(*MODEL_COLUMNS).limit(MAX_COMPONENTS + 1).toArrow())
+    def from_table(cls, table: DataFrame, lenient: bool = False) -> Mixture:
+        """Load and check a model table. One saved without weights gets equal weights.
+
+        If ``lenient``, only the upper triangle of a covariance is read, and it may have negative
+        eigenvalues, as a singular one has once it is rounded. Scoring ignores those directions.
+        """
+        components = table.select(*MODEL_COLUMNS).limit(MAX_COMPONENTS + 1)
+        return cls.from_arrow(components.toArrow(), lenient)
 
     @classmethod
-    def from_arrow(cls, table: pa.Table) -> Mixture:
+    def from_arrow(cls, table: pa.Table, lenient: bool = False) -> Mixture:
         """As ``from_table``, for rows already at hand."""
         table = table.sort_by("component")
         k = table.num_rows
@@ -116,7 +121,10 @@ class Mixture:
         rows = to_matrix(pc.list_flatten(table["covariance"]), width)
         unweighted = table["weight"].null_count == k
         weights = np.full(k, 1 / k) if unweighted else table["weight"].to_numpy()
-        model = cls(weights, means, _compact(rows.reshape(k, width, width)))
+        covariances = rows.reshape(k, width, width)
+        if lenient:
+            return cls(weights, means, _compact(np.triu(covariances) + np.triu(covariances, 1).mT))
+        model = cls(weights, means, _compact(covariances))
         _check_spreads(model.spreads)
         return model
 

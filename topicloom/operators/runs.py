@@ -17,14 +17,7 @@ def recover_models(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     one good line for each of them and nothing else. The final model is taken if it is complete,
     or else the last such snapshot. The files hold no weights, so ``weight`` is null.
     """
-    n_lines, bad_lines = F.count("*"), F.count_if(~F.col("good"))
-    gapless = (F.min("line_no") == 0) & (F.max("line_no") == n_lines - 1)
-    model_files = lines.groupBy("run_id", "file_name", "iteration").agg(
-        n_lines.alias("n_lines"),
-        bad_lines.alias("bad_lines"),
-        (gapless & (bad_lines == 0)).alias("sound"),
-    )
-
+    model_files = _model_files(lines)
     name = F.col("file_name")
     # Without leading zeros, the longer of two snapshot names has the greater number.
     recency = F.when(F.col("sound"), F.struct(name == FINAL_MODEL_FILE, F.length(name), name))
@@ -43,6 +36,60 @@ def recover_models(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _model_files(lines: DataFrame) -> DataFrame:
+    """Each file's line counts. It is ``sound`` if its lines are all good and leave no gap."""
+    n_lines, bad_lines = F.count("*"), F.count_if(~F.col("good"))
+    gapless = (F.min("line_no") == 0) & (F.max("line_no") == n_lines - 1)
+    return lines.groupBy("run_id", "file_name", "iteration").agg(
+        n_lines.alias("n_lines"),
+        bad_lines.alias("bad_lines"),
+        (gapless & (bad_lines == 0)).alias("sound"),
+    )
+
+
+def newest_finished_run(lines: DataFrame) -> int | None:
+    """The greatest ``run_id`` whose final model is complete, from ``run_files.model_lines``."""
+    is_final = F.col("file_name") == FINAL_MODEL_FILE
+    model_files = _model_files(lines.where(is_final | (F.col("iteration") == 0)))
+    runs = model_files.groupBy("run_id").agg(
+        F.max(F.when(~is_final, F.col("n_lines"))).alias("expected_lines"),
+        F.max(F.when(is_final & F.col("sound"), F.col("n_lines"))).alias("final_lines"),
+    )
+    return runs.where("final_lines = expected_lines").agg(F.max("run_id")).first()[0]
+
+
+def snapshot_history(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Per snapshot of each run: its state, its logged likelihood and how far its topics moved.
+
+    ``lines`` is a result of ``run_files.model_lines``. ``first_bad`` is the first position without
+    a good line. The last good log line for an iteration counts. ``largest_move`` is the farthest
+    that a mean went since the iteration just before, among the components that are good in both.
+    """
+    good, iteration = F.col("good"), F.col("iteration")
+    x, y = (F.when(good, F.get("mean", axis)) for axis in (0, 1))
+    places = lines.where(iteration.isNotNull()).select(
+        "run_id", "iteration", "line_no", "good", x.alias("x"), y.alias("y")
+    )
+    # The window sees one component of one run, with a row per pass.
+    passes = Window.partitionBy("run_id", "line_no").orderBy("iteration")
+    step = F.hypot(*(F.col(axis) - F.lag(axis).over(passes) for axis in "xy"))
+    moved = F.when(F.lag("iteration").over(passes) == iteration - 1, step)
+    snapshots = (
+        places.withColumn("moved", moved)
+        .groupBy("run_id", "iteration")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(good).alias("n_good"),
+            F.min(F.when(~good, F.col("line_no"))).alias("first_bad"),
+            F.max("moved").alias("largest_move"),
+        )
+    )
+    logged = log_lines.where(F.col("log_likelihood").isNotNull()).groupBy("run_id", "iteration")
+    logged = logged.agg(F.max_by("log_likelihood", "line_no").alias("log_likelihood"))
+    history = snapshots.join(logged.hint("merge"), ["run_id", "iteration"], "left")
+    return history.select(*snapshots.columns[:-1], "log_likelihood", "largest_move")
+
+
 def convergence_report(log_lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
     """Per run: its good and bad log lines, its first and last values, and how often they fell."""
     value = F.col("log_likelihood")

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.ranking import top_per_group
+
 DEFAULT_SEED = 12345
 
 
@@ -33,11 +35,31 @@ def sample_points(
     small on any number of partitions. Pass ``n_rows`` if it is known, to save counting.
     """
     n_rows = points.count() if n_rows is None else n_rows
-    share = (size + 10 * math.sqrt(size) + 50) / max(n_rows, 1)
+    share = _ample_share(size, n_rows)
     candidates = points.withColumn("_lot", draw(ids, seed)).where(F.col("_lot") <= share)
     return candidates.orderBy("_lot", *ids).limit(size).drop("_lot")
 
 
+def repeated_samples(
+    points: DataFrame, size: int, times: int, ids: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Independent samples of exactly ``size`` rows each, all drawn in one scan after a count.
+
+    ``sample`` numbers them from 0 and ``rank`` gives the drawn order. Too few rows are an error.
+    """
+    n_rows = points.count()
+    if n_rows < size:
+        raise ValueError(f"a sample of {size} rows cannot be drawn from {n_rows}")
+    lots = F.array(*(draw(ids, seed + sample) for sample in range(times)))
+    candidates = points.select("*", F.posexplode(lots).alias("sample", "_lot"))
+    candidates = candidates.where(F.col("_lot") <= _ample_share(size, n_rows))
+    return top_per_group(candidates, ["sample"], ["_lot", *ids], size).drop("_lot")
+
+
+def _ample_share(size: int, n_rows: int) -> float:
+    return (size + 10 * math.sqrt(size) + 50) / max(n_rows, 1)
+
+
 def sample_portion(
     points: DataFrame,
     ids: Sequence[str] = (),

@@ -48,6 +48,23 @@ def select_k_bic(
     return _select_by_bic(points, fits, "k", "int")
 
 
+def candidate_topics(selection: Selection, assigned: DataFrame) -> DataFrame:
+    """Every component of every fit of ``select_k_bic``, beside that fit's line of the report.
+
+    ``n_members`` counts the rows ``assigned`` to it, and is null unless its fit was chosen.
+    """
+    fitted = pa.concat_tables(
+        model.to_arrow().append_column("k", pa.array([k] * model.k, pa.int32()))
+        for k, model in selection.models.items()
+    )
+    sizes = assigned.groupBy("component").agg(F.count("*").alias("n_members"))
+    # One row per count, and one per chosen topic.
+    topics = assigned.sparkSession.createDataFrame(fitted).join(F.broadcast(selection.report), "k")
+    topics = topics.join(F.broadcast(sizes), "component", "left")
+    members = F.when(F.col("chosen"), F.coalesce("n_members", F.lit(0)))
+    return topics.withColumn("n_members", members)
+
+
 def select_covariance_bic(
     points: DataFrame, start: Mixture, settings: EMSettings = EMSettings()
 ) -> Selection:
@@ -88,7 +105,7 @@ def select_restart(
         "restart int, n_rows bigint, start_log_likelihood double, log_likelihood double, "
         "largest_weight double, chosen boolean"
     )
-    return Selection(starts, _models(fits), chosen, _report(points.sparkSession, rows, schema))
+    return Selection(starts, _models(fits), chosen, report_table(points.sparkSession, rows, schema))
 
 
 def diagnose_collapse(
@@ -116,7 +133,7 @@ def diagnose_collapse(
     finals = _fit_and_score(points, fits)
     rows = [(*key, fit.passes, finals[key], fit.model.separation()) for key, fit in fits.items()]
     schema = "start string, floored boolean, passes int, log_likelihood double, separation double"
-    return _report(points.sparkSession, rows, schema)
+    return report_table(points.sparkSession, rows, schema)
 
 
 def holdout_likelihood(
@@ -135,7 +152,7 @@ def holdout_likelihood(
         (name, fit.n_rows, n_test, on_training[name], on_test[name]) for name, fit in fits.items()
     ]
     schema = "model_name string, n_train bigint, n_test bigint, train double, test double"
-    return _report(points.sparkSession, rows, schema).select(
+    return report_table(points.sparkSession, rows, schema).select(
         "model_name",
         "n_train",
         "n_test",
@@ -174,7 +191,7 @@ def _select_by_bic(points: DataFrame, fits: dict, key: str, key_type: str) -> Se
         f"{key} {key_type}, n_rows bigint, n_params int, log_likelihood double, bic double, "
         "chosen boolean"
     )
-    return Selection(starts, _models(fits), chosen, _report(points.sparkSession, rows, schema))
+    return Selection(starts, _models(fits), chosen, report_table(points.sparkSession, rows, schema))
 
 
 def _fit_and_score(points: DataFrame, fits: dict) -> dict[object, float]:
@@ -189,6 +206,8 @@ def _models(fits: dict) -> dict[object, Mixture]:
     return {name: fit.model for name, fit in fits.items()}
 
 
-def _report(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def report_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows about models, or none, as a table."""
     names = [field.split()[0] for field in schema.split(",")]
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names), schema)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns) if rows else [], schema)

@@ -67,6 +67,20 @@ def soft_lexicon(
     return SoftLexicon(Lookup(entries, "word", 8 * length, broadcast_bytes), model, cutoff)
 
 
+def averaged_lexicon(
+    vectors: DataFrame,
+    model: Mixture,
+    cutoff: float = EIGENVALUE_CUTOFF,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> SoftLexicon:
+    """As ``soft_lexicon``, for words with many vectors: each gets the mean of their posteriors."""
+    scored = attach_model(vectors.select("word", "features"), model, "posteriors", cutoff=cutoff)
+    total = sum_vectors("posteriors", model.k).alias("total")
+    sums = scored.groupBy("word").agg(total, F.count("*").alias("count"))
+    entries = sums.select("word", divide("total", F.col("count")).alias("posteriors"))
+    return SoftLexicon(Lookup(entries, "word", 8 * model.k, broadcast_bytes), model, cutoff)
+
+
 def hard_lexicon(words: DataFrame, model: Mixture, **options: float) -> Lookup:
     """Each of the unique words with the ``component`` of highest unweighted density."""
     assigned = attach_model(words, model, "component", **options).select("word", "component")
@@ -181,6 +195,42 @@ def tag_documents(
     return story_scores(stories, lexicon, keys).select(*keys, tags, "known_tokens")
 
 
+def tag_every_story(stories: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_STORY) -> DataFrame:
+    """Per story: its known and unknown tokens, and its ``n`` best ``components`` and ``scores``.
+
+    Both lists are empty for a story without a known token, such as one with null text.
+    """
+
+    def counts(some: DataFrame) -> DataFrame:
+        words = some.select("story_id", F.explode_outer(tokens_of(some)).alias("word"))
+        return words.groupBy("story_id", "word").count()
+
+    k, count = lexicon.model.k, F.col("count")
+    entries = lexicon.words if lexicon.is_scored else Lookup(lexicon.table(), "word", 8 * k)
+    words = entries.join(counts(stories), "left", counts(stories.sample(PROBED_SHARE, seed=0)))
+    words = words.select(
+        "story_id",
+        "count",
+        F.when(F.col("word").isNotNull(), count).otherwise(0).alias("tokens"),
+        F.when(F.col("posteriors").isNotNull(), count).otherwise(0).alias("known"),
+        F.coalesce("posteriors", F.array_repeat(F.lit(0.0), k)).alias("posteriors"),
+    )
+    sums = words.groupBy("story_id").agg(
+        F.sum("known").alias("known_tokens"),
+        F.sum(F.col("tokens") - F.col("known")).alias("unknown_tokens"),
+        sum_vectors("posteriors", k, weight="count").alias("total"),
+    )
+    known = F.col("known_tokens")
+    best = F.when(known > 0, best_topics(divide("total", known), n)).otherwise(F.array())
+    return sums.withColumn("best", best).select(
+        "story_id",
+        "known_tokens",
+        "unknown_tokens",
+        F.col("best.component").alias("components"),
+        F.col("best.score").alias("scores"),
+    )
+
+
 def tag_versions(scrapes: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_STORY) -> DataFrame:
     """One row per story with its latest ``scraped_at`` and that version's ``tags``.
 

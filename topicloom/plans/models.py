@@ -3,24 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.jobs.word_topics import choose_topic_count
 from topicloom.mixture import Mixture
 from topicloom.operators import model_checks, selection
+from topicloom.operators.merging import LEAST_OVERLAP, merge_overlapping
 from topicloom.operators.moments import FIXED_PASSES, EMSettings
+from topicloom.operators.stability import restart_stability
+from topicloom.plans.views import gaussian_columns
 from topicloom.runtime import new_folder, spread, write_table
 from topicloom.sources import tables
-from topicloom.sources.model_files import write_models
-from topicloom.sources.tables import EMBEDDING_MODEL, MAP_MODEL, TOPICS
+from topicloom.sources.model_files import write_model, write_models
+from topicloom.sources.tables import EMBEDDING_MODEL, MAP_MODEL, MAP_WIDTH, TOPICS
+
+TOPIC_COUNTS = range(2, 101)
 
 
 def select_k_bic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the number of topics: fit every count from 2 to 100 to the map and compare BIC."""
     output = output or new_folder(spark, "topic-counts")
     points = spread(tables.map_points(spark, data_dir))
-    result = selection.select_k_bic(points, range(2, 101), ids=["point_id"])
+    result = selection.select_k_bic(points, TOPIC_COUNTS, ids=["point_id"])
     write_models(spark, result.models, "k", f"{output}/models")
     return write_table(result.report, f"{output}/bic")
 
 
+def choose_topics_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cluster the layout files into the best of 2 to 100 topics by BIC, and give every fit."""
+    output = output or new_folder(spark, "chosen-topics")
+    layout = tables.as_text_files(spark, data_dir, "layout_lines")
+    fits, assigned = choose_topic_count(spark, layout, TOPIC_COUNTS, output, width=MAP_WIDTH)
+    return selection.candidate_topics(fits, assigned).select(
+        "k", "component", "weight", *gaussian_columns(), "n_rows", "bic", "chosen", "n_members"
+    )
+
+
 def select_covariance_bic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose full, diagonal or tied covariance for the embeddings: fit each and compare BIC."""
     start = Mixture.from_means(tables.saved_model(spark, data_dir, EMBEDDING_MODEL).means)
@@ -38,6 +54,11 @@ def fit_random_restarts(spark: SparkSession, data_dir: str, output: str | None =
     return result.report
 
 
+def topic_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far five fits of the map from random starts agree, by adjusted Rand index."""
+    return restart_stability(spread(tables.map_points(spark, data_dir)), "point_id", TOPICS)
+
+
 def diagnose_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether a random start or the training floor is what merges the embedding topics."""
     vectors = spread(tables.word_vectors(spark, data_dir))
@@ -82,3 +103,19 @@ def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much every two map topics share their points, to find some worth merging."""
     model = tables.saved_model(spark, data_dir, MAP_MODEL)
     return model_checks.topic_overlap(tables.map_points(spark, data_dir), model)
+
+
+def merge_overlapping_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    least_overlap: float = LEAST_OVERLAP,
+) -> DataFrame:
+    """Merge the map topics that overlap, store the smaller model, and give each merge's BIC."""
+    output = output or new_folder(spark, "merged-topics")
+    model = tables.saved_model(spark, data_dir, MAP_MODEL)
+    merged = merge_overlapping(tables.map_points(spark, data_dir), model, least_overlap)
+    write_model(spark, merged.model, f"{output}/model")
+    merged.successors.write.parquet(f"{output}/successors")
+    pair = "component_a", "component_b", "overlap"
+    return merged.steps.select("step", *pair, "weight", *gaussian_columns(), "bic", "bic_change")

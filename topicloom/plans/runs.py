@@ -1,13 +1,44 @@
 """Queries over the files that earlier training runs left."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicloom.jobs.runs import store_ellipses, store_models
+from topicloom.jobs.runs import export_newest_model, import_runs, store_ellipses, store_models
+from topicloom.jobs.word_topics import assign_with_saved_model
 from topicloom.operators import runs
 from topicloom.plans.views import gaussian_columns
-from topicloom.runtime import new_folder, spread
+from topicloom.runtime import new_folder, scratch_folder, spread
 from topicloom.sources import run_files, tables
 
+_SCORED_LINES = (
+    "file_name string, line_no bigint, word string, run_id bigint, component int, "
+    "log_density double"
+)
+
+
+def import_run_folders_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the runs' folders into tables; give each snapshot's state, likelihood and movement."""
+    folders = scratch_folder(spark, "run-folders")
+    run_files.write_run_folders(tables.read(spark, data_dir, "run_lines"), folders)
+    return import_runs(spark, folders, output or new_folder(spark, "imported-runs"))
+
+
+def score_legacy_model_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score the layout files with the newest finished run's model file, which has no weights."""
+    output = output or new_folder(spark, "legacy-model-scores")
+    model_file = f"{output}/{run_files.FINAL_MODEL_FILE}"
+    run_id = export_newest_model(tables.read(spark, data_dir, "run_lines"), model_file)
+    if run_id is None:
+        return spark.createDataFrame([], _SCORED_LINES)
+    layout = tables.table_path(data_dir, "layout_lines")
+    assigned = assign_with_saved_model(spark, layout, model_file, output, "parquet")
+    run = F.lit(run_id).cast("bigint").alias("run_id")
+    return assigned.select("file_name", "line_no", "word", run, "component", "log_density")
+
 
 def snapshot_ellipses_job(
     spark: SparkSession, data_dir: str, output: str | None = None

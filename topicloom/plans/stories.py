@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.jobs.preparation import learn_word_vectors
-from topicloom.jobs.story_topics import story_topics
+from topicloom.jobs.story_topics import story_topics, tag_with_saved_model
 from topicloom.jobs.upserts import StoryTagTable, main_topic_changes
-from topicloom.operators import story_reports, tagging
+from topicloom.operators import story_reports, tagging, topic_quality
 from topicloom.operators.word2vec import MIN_OCCURRENCES
 from topicloom.runtime import new_folder, write_table
 from topicloom.sources import tables
+from topicloom.sources.model_files import write_model
 from topicloom.sources.tables import EMBEDDING_MODEL, EMBEDDING_WIDTH, MAP_MODEL, TOPICS
 
 
@@ -64,6 +65,27 @@ def tag_stories(spark: SparkSession, data_dir: str, output: str | None = None) -
     return write_table(tags, output)
 
 
+def tag_new_stories_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tag the stories from a model file and the layout files, and show which cannot be tagged."""
+    output = output or new_folder(spark, "new-story-tags")
+    write_model(spark, tables.saved_model(spark, data_dir, MAP_MODEL), f"{output}/model")
+    layout = tables.as_text_files(spark, data_dir, "layout_lines")
+    scrapes = tables.read(spark, data_dir, "stories")
+    return tag_with_saved_model(scrapes, layout, f"{output}/model", output)
+
+
+def tag_holdout_accuracy(
+    spark: SparkSession, data_dir: str, split: str = "2025-03-01"
+) -> DataFrame:
+    """Match each topic to a category on the stories before a date, and test that from it on."""
+    keys = ["story_id", "category", "published_at"]
+    filed = _stories(spark, data_dir, *keys[1:]).dropna(subset=keys)
+    lexicon = map_lexicon(spark, data_dir)
+    earlier = F.col("published_at") < F.lit(split).cast("timestamp_ntz")
+    scores = tagging.story_scores(filed, lexicon, keys)
+    return topic_quality.holdout_accuracy(scores, earlier, lexicon.model)
+
+
 def tag_stories_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every story with each embedding topic that wins a tenth of its known tokens."""
     model = tables.saved_model(spark, data_dir, EMBEDDING_MODEL)
@@ -103,6 +125,13 @@ def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return story_reports.topic_keywords(_stories(spark, data_dir), words, model)
 
 
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each map topic by how much its ten most widespread words occur together in stories."""
+    model = tables.saved_model(spark, data_dir, MAP_MODEL)
+    words = tables.current_positions(spark, data_dir)
+    return topic_quality.coherence(_stories(spark, data_dir), words, model)
+
+
 def topic_top_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten stories that are most about each topic."""
     best = story_reports.top_stories(_scores(spark, data_dir, "site"))

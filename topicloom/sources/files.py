@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder, which must exist, holds nothing."""
+    system, location = _locate(spark, folder)
+    return not system.listStatusIterator(location).hasNext()
+
+
 def partition_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers of the ``<label>=<number>`` folders in a folder, in rising order."""
     names = (name.partition("=") for name in list_names(spark, folder))

@@ -56,7 +56,7 @@ def load_model(spark: SparkSession, path: str) -> Mixture:
     """Restore and check a saved model. Without component numbers, its lines are taken in order."""
     components = read_model(spark, path).select(*MODEL_COLUMNS).limit(MAX_COMPONENTS + 1).toArrow()
     if components["component"].null_count == components.num_rows:
-        return Mixture.from_table(read_unnumbered_model(spark, path))
+        return Mixture.from_table(read_unnumbered_model(spark, path), lenient=True)
     return Mixture.from_arrow(components)
 
 

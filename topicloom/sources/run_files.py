@@ -1,11 +1,18 @@
-"""Parse the files that training runs leave, given as ``run_id, file_name, line_no, line``."""
+"""The files that training runs leave, and their lines as ``run_id, file_name, line_no, line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+from functools import partial
+from itertools import groupby
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.barriers import once
 from topicloom.functions.text import is_blank
 from topicloom.functions.vectors import is_finite, is_usable
+from topicloom.sources import files
 from topicloom.sources.text_lines import numbered_lines
 
 # The names of a run's files, and the form of a line in its log.
@@ -13,22 +20,62 @@ FINAL_MODEL_FILE = "model_params.json"
 SNAPSHOT_FILE = r"^iteration(0|[1-9][0-9]*)_params\.json\z"
 LOG_FILE = "log_likelihoods.txt"
 LOG_LINE = r"^Iteration [0-9]+ log_likelihood:([0-9eE+\-. ]+)\z"
+LOGGED_ITERATION = r"^Iteration (0|[1-9][0-9]*) "
 
 _GAUSSIANS = "array<struct<mean: array<double>, covariance: array<array<double>>, seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_run_file() -> Column:
+    """Whether ``file_name`` is a final model, a log, or a snapshot of up to nine digits."""
+    snapshot = _iteration("file_name", SNAPSHOT_FILE) < 10**9
+    return F.col("file_name").isin(FINAL_MODEL_FILE, LOG_FILE) | snapshot.eqNullSafe(True)
+
+
+def _iteration(text: str, pattern: str) -> Column:
+    return F.regexp_extract(text, pattern, 1).try_cast("int")
+
+
 def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the files in each run's folder under ``root``. Its name is the ``run_id``."""
     run_id = F.element_at(F.split("file_path", "/"), -2).alias("run_id")
-    return numbered_lines(spark, f"{root}/*").select(run_id, "file_name", "line_no", "line")
+    folders = root if files.is_empty(spark, root) else f"{root}/*"
+    return numbered_lines(spark, folders).select(run_id, "file_name", "line_no", "line")
+
+
+def write_run_folders(run_lines: DataFrame, root: str) -> None:
+    """Restore the models and logs as ``<root>/<run_id>/<file_name>``. ``root`` must be new.
+
+    Spark's writer cannot name its files, so tasks stream them out. A file gets its name only once
+    it is whole, which makes a lost or repeated task harmless.
+    """
+    spark = run_lines.sparkSession
+    if files.exists(spark, root):
+        raise FileExistsError(f"{root} exists already")
+    files.make_folder(spark, root)
+    lines = run_lines.where(is_run_file()).repartition("run_id", "file_name")
+    lines = lines.sortWithinPartitions("run_id", "file_name", "line_no")
+    write = partial(_write_files, files.qualified(spark, root))
+    lines.select("run_id", "file_name", "line").foreachPartition(write)
+
+
+def _write_files(root_uri: str, rows: Iterable[Row]) -> None:
+    system, root = FileSystem.from_uri(root_uri)
+    for (run_id, name), lines in groupby(rows, lambda row: row[:2]):
+        system.create_dir(f"{root}/{run_id}")
+        # Readers skip names that begin with an underscore.
+        unfinished = f"{root}/{run_id}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(unfinished, buffer_size=2**16) as stream:
+            for row in lines:
+                stream.write(f"{row.line}\n".encode())
+        system.move(unfinished, f"{root}/{run_id}/{name}")
 
 
-def model_lines(run_lines: DataFrame) -> DataFrame:
-    """The non-blank lines of model files, with ``component``, ``mean`` and ``covariance``.
+def model_lines(run_lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """The lines of model files, with ``component``, ``mean`` and ``covariance``.
 
     ``iteration`` is null for a final model. ``good`` says that the line is a whole JSON object
-    that holds a finite two-dimensional Gaussian.
+    that holds a finite two-dimensional Gaussian. Blank lines are left out, or else kept as bad.
     """
     name = F.col("file_name")
     lines = run_lines.where((name == FINAL_MODEL_FILE) | name.rlike(SNAPSHOT_FILE))
@@ -38,7 +85,8 @@ def model_lines(run_lines: DataFrame) -> DataFrame:
     seal = F.sha2("line", 256)
     sealed = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
     listed = F.from_json(sealed, _GAUSSIANS, _STRICT_JSON)
-    parsed = lines.where(~is_blank("line")).withColumn("_list", once(listed))
+    lines = lines if keep_blank else lines.where(~is_blank("line"))
+    parsed = lines.withColumn("_list", once(listed))
     gaussian = F.get("_list", 0)
     mean, covariance = gaussian["mean"], gaussian["covariance"]
     good = F.get("_list", 1)["seal"].eqNullSafe(seal) & (F.size(covariance) == 2)
@@ -46,7 +94,7 @@ def model_lines(run_lines: DataFrame) -> DataFrame:
         good &= is_usable(vector, 2)
     return parsed.select(
         *run_lines.columns,
-        F.regexp_extract(name, SNAPSHOT_FILE, 1).try_cast("int").alias("iteration"),
+        _iteration("file_name", SNAPSHOT_FILE).alias("iteration"),
         F.col("line_no").try_cast("int").alias("component"),
         mean.alias("mean"),
         covariance.alias("covariance"),
@@ -55,8 +103,11 @@ def model_lines(run_lines: DataFrame) -> DataFrame:
 
 
 def log_lines(run_lines: DataFrame) -> DataFrame:
-    """Every line of a likelihood log, with its ``log_likelihood``, which is null for a bad line."""
+    """Every line of a log with its ``iteration``, and its ``log_likelihood`` unless it is bad."""
     value = F.regexp_extract("line", LOG_LINE, 1).try_cast("double")
     return run_lines.where(F.col("file_name") == LOG_FILE).select(
-        "run_id", "line_no", F.when(is_finite(value), value).alias("log_likelihood")
+        "run_id",
+        "line_no",
+        _iteration("line", LOGGED_ITERATION).alias("iteration"),
+        F.when(is_finite(value), value).alias("log_likelihood"),
     )

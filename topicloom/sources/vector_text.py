@@ -3,7 +3,7 @@
 Word vectors, 2-D layouts, soft scores and topic members are all written in it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.barriers import once
@@ -29,14 +29,18 @@ def with_line_id(vectors: DataFrame) -> DataFrame:
 
 def line_width(lines: DataFrame) -> int:
     """The number of values that most numeric lines have, the smaller on ties."""
-    numeric = lines.where(_after_word().rlike(DECIMAL_CHARACTERS))
-    counts = numeric.groupBy(_value_count().alias("width")).count()
-    commonest = counts.orderBy(F.desc("count"), "width").first()
+    commonest = _commonest_width(lines)
     if commonest is None:
         raise ValueError("the input holds no word vector line")
     return commonest["width"]
 
 
+def _commonest_width(lines: DataFrame) -> Row | None:
+    numeric = lines.where(_after_word().rlike(DECIMAL_CHARACTERS))
+    counts = numeric.groupBy(_value_count().alias("width")).count().where("width > 0")
+    return counts.orderBy(F.desc("count"), "width").first()
+
+
 def check_lines(lines: DataFrame, width: int, element: str = "double") -> DataFrame:
     """Add each line's ``word`` and ``features``, and for a bad line the first ``reason`` that fits.
 
@@ -86,6 +90,24 @@ def quarantine_bad_lines(lines: DataFrame, width: int, path: str) -> DataFrame:
     They lie under ``status=good``. Bad lines go to ``status=quarantine`` with their ``reason``
     and the input's other columns, such as file and line number.
     """
+    return _good_lines(_store_checked(lines, width, path))
+
+
+def vectors_for_model(lines: DataFrame, width: int, path: str) -> DataFrame:
+    """As ``quarantine_bad_lines``, but raise if the vectors are not of the model's ``width``.
+
+    They are not if the numeric lines of one other width outnumber the good lines. Only the
+    quarantine is read for that, so the check costs no scan of the input.
+    """
+    stored = _store_checked(lines, width, path)
+    vectors = _good_lines(stored)
+    other = _commonest_width(stored.where("status = 'quarantine' and reason = 'wrong_width'"))
+    if other and other["count"] > vectors.count():
+        raise ValueError(f"the model has width {width}, but the vectors have {other['width']}")
+    return vectors
+
+
+def _store_checked(lines: DataFrame, width: int, path: str) -> DataFrame:
     bad = F.col("reason").isNotNull()
     routed = check_lines(lines, width).withColumns(
         {
@@ -94,7 +116,10 @@ def quarantine_bad_lines(lines: DataFrame, width: int, path: str) -> DataFrame:
             "status": F.when(bad, "quarantine").otherwise("good"),
         }
     )
-    stored = write_table(routed, path, partition_by="status")
+    return write_table(routed, path, partition_by="status")
+
+
+def _good_lines(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("status") == "good").drop("line", "reason", "status")
 
 
