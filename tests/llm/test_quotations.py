@@ -83,6 +83,33 @@ def test_a_turn_with_very_many_messages_is_not_gathered_in_one_row(spark):
     assert_same_rows(found, [("Question?", None)] + [(str(i), 0) for i in range(300)])
 
 
+def test_thousands_of_repeats_leave_a_transcript_unchanged(spark):
+    rows = [(1, 0, "a", "Post 0.")]
+    rows += [(1, turn, "a", f"> Post {turn // 3}.\nPost {turn}.") for turn in range(1, 8)]
+    (expected,) = format_conversations(table(spark, rows, SCHEMA)).collect()
+    repeated = table(spark, rows + [rows[3]] * 5000, SCHEMA)
+    assert format_conversations(repeated).collect() == [expected]
+
+
+def test_the_pieces_of_a_crowded_part_are_its_transcript_end_to_end(spark):
+    rng, rows = random.Random(0), [(9, 0, "a", "Ask."), (9, 1, "b", "> Ask.\nAnswer.")]
+    for conv_id in range(6):
+        for turn in rng.sample(range(10), 9):
+            quote = f"> Post {rng.randrange(turn)}.\n" if turn and rng.random() < 0.7 else ""
+            texts = [f"{quote}Post {turn}. Take {i}." for i in range(rng.choice([1, 2, 3, 45]))]
+            rows += [(conv_id, turn, rng.choice("ab"), text) for text in texts] * 2
+    messages = table(spark, rows, SCHEMA)
+    cut = format_conversations(messages, turns_per_part=10).collect()
+    wholes = format_conversations(messages).collect()
+    assert len(cut) > len(wholes) == 7
+    for whole in wholes:
+        pieces = sorted(row for row in cut if row.conv_id == whole.conv_id)
+        expected = [whole.messages[at : at + 20] for at in range(0, len(whole.messages), 20)]
+        assert [row.messages for row in pieces] == expected
+        assert [(row.part, row.piece) for row in pieces] == [(0, i) for i in range(len(pieces))]
+        assert "".join(row.text for row in pieces) == whole.text
+
+
 def test_odd_rows_have_a_defined_place(spark):
     long = prose(0, 30_000)
     rows = [(1, 0, None, long), (1, 1, "b", None), (1, 1, "a", quoted(long)), (1, 1, "b", None)]

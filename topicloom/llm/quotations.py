@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.expressions import let, whole_text
 from topicloom.operators.lookup import Lookup
+from topicloom.operators.ranking import global_rank
+from topicloom.runtime import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -60,7 +62,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 def format_conversations(
     messages: DataFrame, template: str = CHAT_TEMPLATE, turns_per_part: int = 512
 ) -> DataFrame:
-    """``conv_id``, ``part``, the quote-free ``messages`` in reply order, and their chat ``text``.
+    """``conv_id``, ``part``, ``piece``, quote-free ``messages`` in reply order, and chat ``text``.
 
     A message has ``turn``, ``role``, ``text`` and ``reply_to``. It is followed by its replies and
     theirs, earlier ones first. One without a link has a null ``reply_to``, and follows on from the
@@ -70,7 +72,9 @@ def format_conversations(
     has to fit in one task. Links reach across parts; a reply to an earlier part starts a thread.
 
     Repeated rows count once. Others that share a turn go by role and text, and share a link.
-    If they give a part over twice as many rows as turns, it is dealt out over several result rows.
+    A result row holds up to ``2 * turns_per_part`` messages. A part with more is cut into
+    consecutive pieces of its reply order, numbered from 0, which end to end are its transcript.
+
     A null text is empty and a null role is "unknown". A message without a conversation or turn
     stands alone, with a null ``part``. Quotes without an original are removed all the same, but
     fenced code is never a quote. An empty table gives an empty one.
@@ -78,21 +82,33 @@ def format_conversations(
     is_placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
     part = F.when(is_placed, F.floor(F.col("turn") / turns_per_part))
     place = F.col("conv_id"), part.alias("part"), F.xxhash64("conv_id", part).alias("place")
-    sizes = messages.where(is_placed).select(*place).groupBy("place").count()
-    slices = F.ceil(F.col("count") / (2 * turns_per_part)).alias("slices")
-    crowded = Lookup(sizes.select("place", slices).where("slices > 1"), "place", 8)
+    own = F.xxhash64("turn", "role", "text").alias("own")
+    piece_size = 2 * turns_per_part
+    sizes = messages.where(is_placed).select(*place, own).groupBy("place")
+    sizes = sizes.agg(F.count_distinct("own").alias("crowd"))
+    crowded = Lookup(sizes.where(F.col("crowd") > piece_size), "place", 8)
 
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     message = F.struct("turn", role, _without_quotes(whole_text()).alias("text")).alias("message")
-    bodies = messages.select(*place, F.xxhash64("turn", "role", "text").alias("own"), message)
-    share = F.pmod("own", F.coalesce("slices", F.lit(1)))
-    bodies = crowded.join(bodies, "left").withColumn(
-        "slice", F.when(F.col("part").isNull(), F.col("own")).otherwise(share)
-    )
-    links = link_quotations(messages).select(*place, F.struct("turn", "reply_to").alias("link"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
-    links = crowded.join(links, "left").withColumn("slice", every_slice)
-    parts = bodies.unionByName(links, allowMissingColumns=True).groupBy("conv_id", "part", "slice")
+    bodies = messages.select(*place, own, message)
+    links = link_quotations(messages).select(*place, "turn", "reply_to")
+    if crowded.table.isEmpty():
+        parts = _whole_parts(bodies, links)
+    else:
+        bodies = crowded.join(bodies, "left")
+        links = materialize(crowded.join(links, "left"), "links")
+        fits = F.col("crowd").isNull()
+        parts = _whole_parts(bodies.where(fits), links.where(fits))
+        parts = parts.unionByName(_cut_parts(bodies.where(~fits), links.where(~fits), piece_size))
+    turns = F.transform("messages", lambda one: F.format_string(template, one.role, one.text))
+    return parts.withColumn("text", F.concat_ws("", turns))
+
+
+def _whole_parts(bodies: DataFrame, links: DataFrame) -> DataFrame:
+    """Each part as one piece, gathered in a row and ordered there."""
+    bodies = bodies.withColumn("alone", F.when(F.col("part").isNull(), F.col("own")))
+    links = links.select("conv_id", "part", F.struct("turn", "reply_to").alias("link"))
+    parts = bodies.unionByName(links, allowMissingColumns=True).groupBy("conv_id", "part", "alone")
     parts = parts.agg(
         F.sort_array(F.collect_set("message")).alias("messages"),
         F.map_from_entries(F.collect_list("link")).alias("links"),
@@ -103,10 +119,42 @@ def format_conversations(
             "messages", lambda one: one.withField("reply_to", F.try_element_at(links, one.turn))
         )
 
-    ordered = let(let(F.col("links"), with_links), _in_reply_order)
-    parts = parts.select("conv_id", "part", ordered.alias("messages"))
-    turns = F.transform("messages", lambda one: F.format_string(template, one.role, one.text))
-    return parts.withColumn("text", F.concat_ws("", turns))
+    ordered = let(let(F.col("links"), with_links), _in_reply_order).alias("messages")
+    return parts.select("conv_id", "part", F.lit(0).cast("long").alias("piece"), ordered)
+
+
+def _cut_parts(bodies: DataFrame, links: DataFrame, piece_size: int) -> DataFrame:
+    """Each part in consecutive pieces of its reply order, without gathering it in one task.
+
+    Replies go to the first message of a turn, and an unlinked turn follows on from the last. So
+    all messages of a turn but the first stay together, and it is enough to order two runs a turn.
+    A message's position is then the start of its run plus its rank within the run.
+    """
+    rows = bodies.select("conv_id", "part", "message.*").distinct()
+    rows = global_rank(rows, ["conv_id", "turn", "role", "text"])
+    turns = rows.groupBy("conv_id", "part", "turn").agg(
+        F.min("rank").alias("first_rank"), F.count("*").alias("count")
+    )
+    turns = turns.join(links, ["conv_id", "part", "turn"], "left")
+    lengths = F.array_remove(F.array(F.lit(1), F.col("count") - 1), 0)
+    runs = turns.select("*", F.posexplode(lengths).alias("run", "length"))
+    run = F.struct("turn", "run", "length", "first_rank", "reply_to")
+    runs = runs.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    runs = runs.select("conv_id", "part", F.posexplode(_in_reply_order(F.col("runs"))))
+    end = F.sum("col.length").over(Window.partitionBy("conv_id", "part").orderBy("pos"))
+    runs = runs.select("conv_id", "col.*", (end - F.col("col.length")).alias("start"))
+
+    slot = F.struct("conv_id", "turn").alias("slot")
+    starts = runs.groupBy(slot, "first_rank", "reply_to").agg(
+        F.min("start").alias("first_start"), F.max("start").alias("rest_start")
+    )
+    rows = Lookup(starts, "slot", 32).join(rows.select("*", slot))
+    behind = F.col("rank") - F.col("first_rank")
+    position = F.when(behind == 0, F.col("first_start")).otherwise(F.col("rest_start") + behind - 1)
+    message = F.struct("turn", "role", "text", "reply_to").alias("message")
+    entries = F.collect_list(F.struct(position.alias("position"), message))
+    pieces = rows.groupBy("conv_id", "part", F.floor(position / piece_size).alias("piece"))
+    return pieces.agg(F.sort_array(entries).message.alias("messages"))
 
 
 def _quote_levels(text: Column) -> Column:
