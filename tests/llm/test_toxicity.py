@@ -65,6 +65,22 @@ def test_pairs_are_learnt_that_no_weights_can_express(spark):
     assert with_pairs > 0.95 and additive <= 0.75
 
 
+def test_rare_words_that_matter_only_in_pairs_are_learnt(spark):
+    """Each of the four words is in 1.5% of the texts, half of them toxic, like all the others."""
+    pairs = [(word, group) for word in range(2) for group in range(2)] * 80
+    texts = [
+        f"{prose(i, 100)} {['fleeb', 'quonk'][word]} {['zorkians', 'plimps'][group]}"
+        for i, (word, group) in enumerate(pairs)
+    ]
+    toxic = [int(word == group) for word, group in pairs]
+    others = range(len(pairs), 4200)
+    texts += [rude(i, 100) if i % 2 else prose(i, 100) for i in others]
+    toxic += [i % 2 for i in others]
+    labels = table(spark, list(enumerate(toxic))[200:], LABELS)
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert accuracy(spark, model, texts[:200], toxic[:200]) > 0.95
+
+
 def test_every_row_gets_a_score_from_its_text_alone(spark, model):
     docs = documents(spark, odd_documents())
     scored = score_toxicity(docs, model)

@@ -1,10 +1,13 @@
 """A second-order factorization machine over sets of features (Rendle 2010)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 _BATCH_ROWS = 256
+# Bounds a row's error times its features. Their factors all move at once, so long rows overshoot.
+_MAX_ROW_PULL = 64
 
 
 @dataclass(frozen=True)
@@ -15,6 +18,11 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def select(self, features: np.ndarray) -> "FactorizationMachine":
+        """The machine over just these features, numbered in the order given."""
+        factors = self.factors.T.take(features, axis=0).T.astype(float, order="C")
+        return replace(self, weights=self.weights[features], factors=factors)
+
     def predict(
         self, row: np.ndarray, feature: np.ndarray, n_rows: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -28,17 +36,24 @@ class FactorizationMachine:
         return (1 + np.tanh(log_odds / 2)) / 2, sums[1:]
 
     def gradients(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> dict:
-        """The gradients of the mean logistic loss by the bias, the weights and the factors."""
+        """The gradients of the mean logistic loss by the bias, the weights and the factors.
+
+        Each row's part in the gradient by the factors is clipped.
+        """
         probability, sums = self.predict(row, feature, len(labels))
         error = (probability - labels) / len(labels)
         width = len(self.weights)
-        pulls = np.array([np.bincount(feature, e[row], width) for e in (error, *(error * sums))])
-        factors = pulls[1:] - pulls[0] * self.factors
-        return {"bias": error.sum(keepdims=True), "weights": pulls[0], "factors": factors}
+        weights, factors = np.bincount(feature, error[row], width), self.factors
+        if len(factors):
+            most = _MAX_ROW_PULL / len(labels) / np.bincount(row, minlength=len(labels)).clip(1)
+            held = np.clip(error, -most, most)
+            pulls = np.array([np.bincount(feature, e[row], width) for e in (held, *(held * sums))])
+            factors = pulls[1:] - pulls[0] * factors
+        return {"bias": error.sum(keepdims=True), "weights": weights, "factors": factors}
 
 
 def fit_machine(
-    packed: np.ndarray,
+    rows: Sequence[np.ndarray],
     labels: np.ndarray,
     width: int,
     rank: int,
@@ -48,7 +63,7 @@ def fit_machine(
     dropout: float = 0.3,
     seed: int = 0,
 ) -> FactorizationMachine:
-    """Minimise the logistic loss on rows of ``width`` features, packed into bits.
+    """Minimise the logistic loss on rows that list their distinct features, all below ``width``.
 
     Weights are fitted first, with the share ``dropout`` of each row hidden, so that a telling
     feature learns to count without the others. Factors then join in for what weights cannot
@@ -56,7 +71,8 @@ def fit_machine(
 
     L1 penalties hold neutral features at zero, so that they do not add up in a long text:
     ``sparsity`` is set against the loss of all rows, and ``pair_cost`` is due for each row that a
-    factor acts on. Rows of the rarer label are drawn more often, by the root of its rarity.
+    factor acts on. ``sparsity`` grows with the root of a feature's rows, as its chance agreement
+    with the labels does. Rows of the rarer label are drawn more often, by the root of its rarity.
     """
     rng = np.random.default_rng(seed)
     chance = np.bincount(labels)[labels] ** -0.5
@@ -68,40 +84,78 @@ def fit_machine(
         return machine
     thresholds = np.cumsum(chance[:-1])
 
-    def batch(hidden: float) -> tuple[np.ndarray, ...]:
-        rows = np.searchsorted(thresholds, rng.random(_BATCH_ROWS))
-        present = np.flatnonzero(np.unpackbits(packed[rows], axis=1, count=width).view(bool))
-        return *np.divmod(present[rng.random(len(present)) >= hidden], width), labels[rows]
-
-    def train(hidden: float, count: int, **optimisers: _Adam) -> None:
-        for step in range(count):
-            gradients = machine.gradients(*batch(hidden))
-            for name, optimiser in optimisers.items():
-                optimiser.step(gradients[name], 1 - step / count)
-
-    penalty = sparsity / len(labels)
-    train(dropout, 2 * steps, bias=_Adam(bias, 0.3), weights=_Adam(machine.weights, 0.3, penalty))
-
-    machine = replace(machine, factors=rng.normal(0, 0.01, (rank, width)))
-    frequency = np.bincount(batch(0.0)[1], minlength=width) / _BATCH_ROWS
-    # A factor at zero has no gradient, so factors get time to grow before they are held down.
-    train(0.0, steps // 5, factors=_Adam(machine.factors, 0.02))
-    train(0.0, steps, factors=_Adam(machine.factors, 0.02, penalty + pair_cost * frequency))
+    uses, frequency = np.zeros((2, width))
+    for features, row_chance in zip(rows, chance):
+        uses[features] += 1
+        frequency[features] += row_chance
+    # A step touches only its batch's features, so each pays its penalty by the rows it is drawn in.
+    penalty = sparsity * np.sqrt(1 + uses / 4) / len(labels)
+    penalty /= np.maximum(frequency, chance.min())
+
+    def batch(hidden: float, live: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, dict]:
+        """The features of some drawn rows, the share of those rows with each, and the gradients."""
+        drawn = np.searchsorted(thresholds, rng.random(_BATCH_ROWS))
+        lists = [rows[at] for at in drawn]
+        if live is not None:
+            # A row whose factors are all zero moves none of them.
+            lists = [some if live.take(some).any() else some[:0] for some in lists]
+        row = np.repeat(np.arange(_BATCH_ROWS), [len(some) for some in lists])
+        feature = np.concatenate(lists, dtype=int)
+        if hidden:
+            shown = np.flatnonzero(rng.random(len(row), np.float32) >= hidden)
+            row, feature = row[shown], feature[shown]
+        used, feature = _renumber(feature, width)
+        gradients = machine.select(used).gradients(row, feature, labels[drawn])
+        return used, np.bincount(feature) / (_BATCH_ROWS * (1 - hidden)), gradients
+
+    offset, weights = _RMSProp(bias, 0.3), _RMSProp(machine.weights, 0.3)
+    for pace in np.linspace(1, 0, 2 * steps, endpoint=False):
+        used, shares, gradients = batch(dropout)
+        offset.step(np.zeros(1, int), gradients["bias"], pace)
+        weights.step(used, gradients["weights"], pace, shares * penalty[used])
+
+    machine = replace(machine, factors=0.01 * rng.standard_normal((width, rank), np.float32).T)
+    factors, live = _RMSProp(machine.factors, 0.02), np.ones(width, bool)
+    # A factor at zero has no gradient, so factors get time to grow before they are held down. The
+    # penalty then sets in slowly, so that true pairs can take over from those that fit by chance.
+    for step in range(-(steps // 5), steps) if rank else ():
+        strength, pace = np.clip([2 * step / steps, 2 - 2 * step / steps], 0, 1)
+        used, shares, gradients = batch(0.0, live)
+        due = strength * shares * (penalty[used] + pair_cost)
+        live[used] = factors.step(used, gradients["factors"], pace, due).any(axis=0)
     return machine
 
 
-class _Adam:
-    """Updates an array in place, and after each step shrinks it by its L1 penalty."""
+def _renumber(features: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features in order, and the place of each given one among them."""
+    present, place = np.zeros(width, bool), np.empty(width, np.int32)
+    present[features] = True
+    used = np.flatnonzero(present)
+    place[used] = np.arange(len(used))
+    return used, place[features].astype(int)
+
+
+class _RMSProp:
+    """Updates some features of an array in place, and then shrinks them by their L1 penalty."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: np.ndarray | float = 0.0) -> None:
-        self._values, self._rate, self._penalty = values, rate, penalty
-        self._mean, self._square = np.zeros((2, *values.shape))
+    def __init__(self, values: np.ndarray, rate: float) -> None:
+        self._values, self._rate = values.T, rate
+        self._square, self._last_step = np.zeros((2, len(self._values)), np.float32)
         self._steps = 0
 
-    def step(self, gradient: np.ndarray, pace: float) -> None:
+    def step(
+        self, used: np.ndarray, gradient: np.ndarray, pace: float, penalty: np.ndarray | float = 0.0
+    ) -> np.ndarray:
+        """Move the features ``used`` against their gradient, and return their new values."""
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient**2 - self._square)
-        size = self._rate * pace / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-3)
-        self._values -= size * self._mean
-        self._values -= np.clip(self._values, -size * self._penalty, size * self._penalty)
+        gradient = gradient.astype(np.float32)
+        square = self._square[used] * np.exp(0.01 * (self._last_step[used] - self._steps))
+        square += 0.01 * np.atleast_2d(gradient**2).mean(axis=0)
+        self._square[used], self._last_step[used] = square, self._steps
+        size = float(self._rate * pace) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-3)
+        pull = size * np.float32(penalty)
+        values = self._values.take(used, axis=0).T.copy()
+        values -= size * gradient
+        values -= np.minimum(np.maximum(values, -pull), pull)
+        self._values[used] = values.T
+        return values

@@ -6,24 +6,23 @@ model can learn that an insult is worse next to the name of a group, which no su
 
 import zlib
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.barriers import once
-from topicloom.llm.batches import count_per_run, cut_texts, text_runs, utf8_bytes
+from topicloom.llm.batches import count_per_run, cut_texts, pack_ids, text_runs, utf8_bytes
 from topicloom.llm.expressions import text_hash, whole_text
 from topicloom.llm.factorization import FactorizationMachine, fit_machine
-from topicloom.runtime import materialize
 
 THRESHOLD = 0.7
+BUCKETS = 2**20
 
 _STEM_LETTERS = 5
-# A term that has nothing to do with the label reaches this G statistic one time in a thousand.
-_SIGNIFICANT = 10.83
 # Turns every ASCII character but letters and digits into a space, and folds ASCII case.
 _FOLDED = np.uint8(
     [b if b > 127 else ord(chr(b).lower() if chr(b).isalnum() else " ") for b in range(256)]
@@ -32,9 +31,9 @@ _FOLDED = np.uint8(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that count, and the machine over their presence."""
+    """The sorted buckets whose parameters are not all zero, and the machine over their presence."""
 
-    terms: np.ndarray
+    buckets: np.ndarray
     machine: FactorizationMachine
 
 
@@ -42,15 +41,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 50_000,
-    max_terms: int = 2048,
     rank: int = 8,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn the 0/1 column ``toxic`` of ``labels`` from the whole ``text`` of the same ``doc_id``.
 
-    At most ``max_rows`` labelled documents are drawn, by a hash of their id. Spark hashes their
-    terms and picks the ``max_terms`` that get parameters. The fit then needs a bit for each row
-    and term, which is 13 MB by default.
+    At most ``max_rows`` labelled documents are drawn, by a hash of their id. Spark hashes every
+    term into one of ``BUCKETS`` buckets, each with a weight and factors, so that a term may count
+    in a pair even if it says nothing alone. The fit holds four bytes for each bucket of each text.
 
     Null ids and labels are ignored, and copies of a text count once. If labels disagree, toxic
     wins. Without labelled documents, the model gives every text the same score near 0.
@@ -60,30 +58,32 @@ def fit_toxicity(
     known = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*draw).limit(max_rows)
 
-    @F.arrow_udf("array<long>")
-    def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([hash_terms(texts[run]) for run in text_runs(texts)])
+    @F.arrow_udf("binary")
+    def buckets_of(texts: pa.Array) -> pa.Array:
+        packed = []
+        for run in text_runs(texts):
+            text, bucket = _buckets(texts[run])
+            packed.append(pack_ids(bucket, np.searchsorted(text, np.arange(len(texts[run]) + 1))))
+        return pa.concat_arrays(packed)
 
     examples = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
-    examples = examples.select(text_hash(), "toxic", terms_of("text").alias("terms"))
+    examples = examples.select(text_hash(), "toxic", buckets_of("text").alias("buckets"))
     examples = examples.groupBy("text_hash").agg(
-        F.max("toxic").alias("toxic"), F.first("terms").alias("terms")
+        F.max("toxic").alias("toxic"), F.first("buckets").alias("buckets")
     )
-    examples = materialize(examples, "toxicity-examples")
-    terms = _telling_terms(examples, max_terms)
-
-    @F.arrow_udf("binary")
-    def bits_of(hashes: pa.Array) -> pa.Array:
-        present = np.zeros((len(hashes), len(terms)), bool)
-        present[_features(hashes, terms)] = True
-        return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
-
+    rows, toxic, seen = [], [], np.zeros(BUCKETS, bool)
     # The limit matters only if many texts share an id.
-    rows = examples.select("text_hash", "toxic", once(bits_of("terms")).alias("bits"))
-    rows = rows.orderBy("text_hash").limit(max_rows).collect()
-    packed = np.array([np.frombuffer(row.bits, np.uint8) for row in rows])
-    toxic = np.array([row.toxic for row in rows], int)
-    return ToxicityModel(terms, fit_machine(packed, toxic, len(terms), rank, seed=seed))
+    for example in islice(examples.orderBy("text_hash").toLocalIterator(), max_rows):
+        rows.append(np.frombuffer(example.buckets, "<u4").copy())
+        toxic.append(example.toxic)
+        seen[rows[-1]] = True
+    # The parameters of a bucket that no example has are zero, and need no room.
+    places = np.cumsum(seen) - 1
+    for row in rows:
+        row[:] = places[row]
+    machine = fit_machine(rows, np.array(toxic, int), np.count_nonzero(seen), rank, seed=seed)
+    nonzero = np.flatnonzero((machine.weights != 0) | machine.factors.any(axis=0))
+    return ToxicityModel(np.flatnonzero(seen)[nonzero], machine.select(nonzero))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -98,8 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     def score(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
         for run in text_runs(texts):
-            hashes = hash_terms(texts[run])
-            scores[run], _ = model.machine.predict(*_features(hashes, model.terms), len(hashes))
+            some = texts[run]
+            scores[run], _ = model.machine.predict(*_features(some, model.buckets), len(some))
         return pa.array(scores)
 
     return docs.withColumn(column, once(score(whole_text())))
@@ -132,32 +132,17 @@ def _hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, distinct), np.uint32)[coded.indices.to_numpy()]
 
 
-def _features(hashes: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row, and the place in ``terms``, of every hash that is one of them."""
-    place = pc.index_in(hashes.flatten(), pa.array(terms))
-    row = pc.list_parent_indices(hashes).filter(place.is_valid())
-    return row.to_numpy(), place.drop_null().to_numpy()
-
-
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms that say most about the label, and the most frequent, which may matter in pairs."""
-    n_rows, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    uses = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    uses = uses.agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic")).where("rows > 1")
-    uses = materialize(uses, "toxicity-terms")
-    rows, toxic = F.col("rows"), F.col("toxic")
-    doubt_left = _entropy(toxic, rows) + _entropy(n_toxic - toxic, n_rows - rows)
-    g_statistic = 2 * (_entropy(F.lit(n_toxic), F.lit(n_rows)) - doubt_left)
-    frequent = uses.orderBy(rows.desc(), "term").limit(limit // 8)
-    telling = uses.where(g_statistic >= _SIGNIFICANT).orderBy(g_statistic.desc(), "term")
-    telling = telling.limit(limit - limit // 8)
-    return np.unique(np.array([row.term for row in frequent.union(telling).collect()], np.int64))
-
-
-def _entropy(toxic: Column, rows: Column) -> Column:
-    """The total entropy of the labels of some rows, of which some are toxic."""
+def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Parallel arrays, in order: a text, and a bucket that holds at least one of its terms."""
+    hashes = hash_terms(texts)
+    text, bucket, _ = count_per_run(hashes.values.to_numpy() % BUCKETS, hashes.offsets.to_numpy())
+    return text, bucket
 
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
 
-    return weighted_log(rows) - weighted_log(toxic) - weighted_log(rows - toxic)
+def _features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text, and the place in ``buckets``, of each bucket of a text that is one of them."""
+    text, bucket = _buckets(texts)
+    places = np.full(BUCKETS, -1, np.int32)
+    places[buckets] = np.arange(len(buckets))
+    place = places[bucket]
+    return text[place >= 0], place[place >= 0]
