@@ -4,10 +4,11 @@ import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from topicloom.functions.arrays import to_lists
 
@@ -67,3 +68,23 @@ def setting(spark, name, value):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def cogrouped_rows(spark):
+    """For each cogroup made in a block of code, counters of the rows that reach its two sides."""
+    counters, original = [], PandasCogroupedOps.applyInArrow
+
+    def counting(groups, function, schema):
+        first, second = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+        counters.append((first, second))
+
+        def counted(left, right):
+            first.add(left.num_rows)
+            second.add(right.num_rows)
+            return function(left, right)
+
+        return original(groups, counted, schema)
+
+    with mock.patch.object(PandasCogroupedOps, "applyInArrow", counting):
+        yield counters
