@@ -17,3 +17,12 @@ def test_a_query_is_not_shuffled_once_for_every_cell_that_it_visits(spark):
     pairs = rows_of(neighbour_rows(found).select("id", "neighbour_id"))
     assert len({(a, b) for a, b in pairs if a != b}) == 6000
     assert 600 <= sum(queries.value for queries, _ in sent) <= 3 * 600
+
+
+def test_edges_are_paired_up_only_after_their_one_shuffle(spark):
+    rows = [(1, [2, 3], [0.75, 0.25]), (2, [1], [1.0])]
+    schema = "id bigint, neighbour_ids array<bigint>, affinities array<double>"
+    pairs = symmetric_graph(spark.createDataFrame(rows, schema).selectExpr("*", "1d as sigma"))
+    _, below = physical_plan(pairs).split("Exchange")
+    assert "Aggregate" not in below
+    assert_same_rows(pairs, [(1, 2, 0.875), (1, 3, 0.125)])
