@@ -18,3 +18,25 @@ def test_vectors_are_sent_to_one_wave_of_blocks_at_a_time(spark):
         assert word2vec.word_vectors(stories, width=4, settings=settings).count() == 40
     assert max(vectors.value for _, vectors in sent) <= 3 * 40
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_meetings_are_shuffled_as_lists_and_all_count_in_a_very_long_story(spark):
+    names, random = list("abcdefg"), np.random.default_rng(0)
+    texts = [random.choice(names, 2**18 + 9).tolist(), ["a", "rare", "b"], ["c"], [], None]
+    expected = Counter({(word, word): 1.0 for word in names})
+    for text in texts[:-1]:
+        for gap, weight in (1, 1.0), (2, 0.5):
+            for (a, b), count in Counter(zip(text, text[gap:])).items():
+                expected[a, b] += weight * count
+                expected[b, a] += weight * count
+    known = spark.createDataFrame([(word,) for word in [*names, "rare"]], "word string")
+    known = known.selectExpr("word", "xxhash64(word) as id", "1000L as occurrences")
+    ids = dict(rows_of(known.select("word", "id")))
+    sentences = spark.createDataFrame(pa.table({"words": texts}))
+    with cogrouped_rows(spark) as sent:
+        rows = word2vec.context_rows(sentences, known.where("word != 'rare'"), 2, row_contexts=4)
+    assert_same_rows(
+        rows.selectExpr("id", "part", "inline(arrays_zip(contexts, counts))").where("counts > 0"),
+        [(ids[a], ids[b] % 2, ids[b], count) for (a, b), count in expected.items() if a != "rare"],
+    )
+    assert sent[0][1].value < len(expected)
