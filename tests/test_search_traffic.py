@@ -26,3 +26,25 @@ def test_edges_are_paired_up_only_after_their_one_shuffle(spark):
     _, below = physical_plan(pairs).split("Exchange")
     assert "Aggregate" not in below
     assert_same_rows(pairs, [(1, 2, 0.875), (1, 3, 0.125)])
+
+
+@pytest.fixture
+def collected_bytes(spark, monkeypatch):
+    """The size of every table that a test collects."""
+    sizes, frame = [], type(spark.range(0))
+    original = frame.toArrow
+
+    def measured(rows):
+        table = original(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", measured)
+    return sizes
+
+
+def test_the_sums_of_many_cells_are_collected_once_and_not_per_task(spark, collected_bytes):
+    matrix = np.random.default_rng(0).normal(size=(400, 200))
+    (centres,) = cell_centres(points_table(spark, matrix).repartition(4), 400, 400, seed=1)
+    np.testing.assert_allclose(centres, np.unique(matrix, axis=0))
+    assert max(collected_bytes) < 3 * matrix.nbytes
