@@ -6,7 +6,7 @@ cache, so the plan never grows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,10 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from topicloom.functions.gaussians import Gaussians, scaled_terms
+from topicloom.functions.tiles import TileMoments
 from topicloom.mixture import Mixture
 from topicloom.operators.blocks import PointBlocks, point_blocks
 from topicloom.operators.moments import EMSettings, Expectation, Moments
 
+_LEAST_TILED_TOPICS = 500
+_WIDEST_TILED = 3
+_FITS_PER_SCAN = 128
+
 
 @dataclass
 class Fit:
@@ -84,6 +89,29 @@ def run_fits(
                 after_pass(fits[position])
 
 
+def suit_tiles(fits: Sequence[Fit]) -> bool:
+    """Whether the fits have so many plain, full-covariance topics on a map that tiles pay off."""
+    plain = all(fit.settings.covariance == "full" and not fit.settings.floor for fit in fits)
+    many = sum(fit.model.k for fit in fits) >= _LEAST_TILED_TOPICS
+    return plain and many and fits[0].model.width <= _WIDEST_TILED
+
+
+def run_fits_on_tiles(tiles: PointBlocks, fits: Sequence[Fit]) -> list[float]:
+    """As ``run_fits`` and then ``final_log_likelihoods``, for fits that ``suit_tiles``."""
+
+    def moments(some: Sequence[Fit]) -> Iterator[Moments]:
+        for first in range(0, len(some), _FITS_PER_SCAN):
+            group = some[first : first + _FITS_PER_SCAN]
+            mixtures = [Gaussians(fit.model, fit.settings.cutoff) for fit in group]
+            step = TileMoments(mixtures, [fit.model.means for fit in group])
+            yield from (Moments(*parts) for parts in step.per_mixture(*tiles.sum([step])))
+
+    while running := [fit for fit in fits if not fit.finished]:
+        for fit, sums in zip(running, moments(running)):
+            fit.advance(sums)
+    return [sums.log_likelihood for sums in moments(fits)]
+
+
 def fit_mixtures(
     points: DataFrame, fits: Sequence[Fit], after_pass: Callable[[Fit], None] | None = None
 ) -> None:

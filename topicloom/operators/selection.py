@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.gaussians import TRAINING_FLOOR
 from topicloom.mixture import COVARIANCE_TYPES, Mixture, parameter_count
-from topicloom.operators.blocks import point_blocks
-from topicloom.operators.em import Fit, final_log_likelihoods, run_fits
+from topicloom.operators.blocks import point_blocks, point_tiles
+from topicloom.operators.em import (
+    Fit,
+    final_log_likelihoods,
+    run_fits,
+    run_fits_on_tiles,
+    suit_tiles,
+)
 from topicloom.operators.kmeans import kmeans_on_portion
 from topicloom.operators.moments import EMSettings
 from topicloom.operators.sampling import DEFAULT_SEED, sample_points
@@ -197,6 +203,9 @@ def _select_by_bic(points: DataFrame, fits: dict, key: str, key_type: str) -> Se
 def _fit_and_score(points: DataFrame, fits: dict) -> dict[object, float]:
     """Run the fits that have not finished yet, then give each model's log-likelihood."""
     candidates = list(fits.values())
+    if suit_tiles(candidates):
+        with point_tiles(points, candidates[0].model.width) as tiles:
+            return dict(zip(fits, run_fits_on_tiles(tiles, candidates)))
     with point_blocks(points, candidates[0].model.width) as blocks:
         run_fits(blocks, candidates)
         return dict(zip(fits, final_log_likelihoods(blocks, candidates)))
