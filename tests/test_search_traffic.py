@@ -48,3 +48,14 @@ def test_the_sums_of_many_cells_are_collected_once_and_not_per_task(spark, colle
     (centres,) = cell_centres(points_table(spark, matrix).repartition(4), 400, 400, seed=1)
     np.testing.assert_allclose(centres, np.unique(matrix, axis=0))
     assert max(collected_bytes) < 3 * matrix.nbytes
+
+
+def test_placing_words_collects_one_set_of_cell_sums(spark, collected_bytes):
+    matrix = np.random.default_rng(0).normal(size=(401, 200))
+    words = [f"w{number:03}" for number in range(401)]
+    vectors = points_table(spark, matrix, word=words).repartition(3, "word")
+    positions = points_table(spark, matrix[:400, :2], word=words[:400])
+    placed = place_new_words(vectors, positions, 1, SearchSettings(cuts=1, cell_rows=1))
+    nearest = np.linalg.norm(matrix[:400] - matrix[400], axis=1).argmin()
+    assert_same_rows(placed, [("w400", [words[nearest]], *matrix[nearest, :2])])
+    assert max(collected_bytes) < 3 * matrix.nbytes
