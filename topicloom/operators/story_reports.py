@@ -8,21 +8,26 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import tokens
 from topicloom.functions.vectors import rank_key
 from topicloom.mixture import Mixture
 from topicloom.operators.lookup import Lookup
 from topicloom.operators.neighbours import nearest_neighbours, neighbour_rows
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.scoring import attach_model
-from topicloom.operators.tagging import TAGS_PER_STORY, best_topics, story_tokens
+from topicloom.operators.tagging import (
+    TAGS_PER_STORY,
+    best_topics,
+    counted_words,
+    story_tokens,
+    word_counts,
+)
 from topicloom.operators.vectors import l2_normalize
 from topicloom.runtime import materialize
 
 
 def vocabulary(stories: DataFrame) -> DataFrame:
     """Each distinct ``word`` with its ``occurrences`` and the ``n_stories`` that hold it."""
-    per_story = story_tokens(stories).groupBy("story_id", "word").count()
+    per_story = word_counts(stories, []).where(F.col("word").isNotNull())
     return per_story.groupBy("word").agg(
         F.sum("count").alias("occurrences"), F.count("*").alias("n_stories")
     )
@@ -31,10 +36,11 @@ def vocabulary(stories: DataFrame) -> DataFrame:
 def coverage_by_site(stories: DataFrame, known_words: DataFrame) -> DataFrame:
     """Per site: the share of its tokens that are known, and its commonest unknown one."""
     known = Lookup(known_words.select("word", F.lit(True).alias("known")).distinct(), "word", 8)
-    numbered = F.posexplode_outer(tokens("text")).alias("at", "word")
-    words = stories.select("story_id", "site", numbered).groupBy("story_id", "site", "word")
-    words = words.agg(F.min("at").alias("at"), F.count("word").alias("count"))
-    # A story's known tokens all fall in one group, and its first token stands for the story.
+    keys = ["story_id", "site"]
+    numbered = F.posexplode_outer("words").alias("at", "counted")
+    words = counted_words(stories, keys).select(*keys, numbered)
+    words = words.select(*keys, "at", "counted.*").fillna(0, "count")
+    # A story's known tokens all fall in one group, and its first word stands for the story.
     unknown = F.when(F.col("known").isNull(), F.col("word")).alias("unknown")
     per_story = (
         known.join(words, "left")

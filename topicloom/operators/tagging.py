@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
+from topicloom.functions.barriers import once
 from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, NARROW_WIDTH, Gaussians, memberships
 from topicloom.functions.text import tokens, tokens_of
 from topicloom.functions.vectors import divide, rank_key, sum_vectors
@@ -103,6 +104,29 @@ def story_tokens(stories: DataFrame, keys: Sequence[str] = ("story_id",)) -> Dat
     return stories.select(*keys, F.explode(tokens_of(stories)).alias("word"))
 
 
+def counted_words(stories: DataFrame, keys: Sequence[str] = ("story_id",)) -> DataFrame:
+    """Each story's ``keys`` and its distinct ``words``, as structs of ``word`` and ``count``.
+
+    Tokens are sorted and counted within their row, so a task holds one story's words at a time.
+    """
+
+    def ends_run(end: Column) -> Column:
+        return ~F.get("_sorted", end - 1).eqNullSafe(F.get("_sorted", end))
+
+    def run(end: Column, place: Column) -> Column:
+        count = (end - F.coalesce(F.get("_ends", place - 1), F.lit(0))).cast("long")
+        return F.struct(F.get("_sorted", end - 1).alias("word"), count.alias("count"))
+
+    rows = stories.select(*keys, once(F.sort_array(tokens_of(stories))).alias("_sorted"))
+    ends = F.filter(F.sequence(F.lit(0), F.array_size("_sorted")), ends_run)
+    return rows.withColumn("_ends", ends).select(*keys, F.transform("_ends", run).alias("words"))
+
+
+def word_counts(stories: DataFrame, keys: Sequence[str] = ("story_id",)) -> DataFrame:
+    """One row per story and ``word``, with its ``count``; both are null if a story has none."""
+    return counted_words(stories, keys).select(*keys, F.inline_outer("words"))
+
+
 def known_words(
     stories: DataFrame, lexicon: Lookup, keys: Sequence[str] = ("story_id",)
 ) -> DataFrame:
