@@ -33,3 +33,10 @@ def test_vocabulary_and_coverage_hold_one_story_at_a_time(stories, words):
     assert_same_rows(counts, [("river", 2, 1), ("bank", 2, 2), ("zzz", 1, 1)])
     expected = [("a", 2, 1, 4, 3, 0.75, "zzz"), ("b", 1, 1, 0, 0, None, None)]
     assert_same_rows(sites, [*expected, (None, 1, 0, 1, 1, 1.0, None)])
+
+
+def test_tagging_every_story_counts_one_story_at_a_time(stories, words):
+    tags = tagging.tag_every_story(stories, tagging.averaged_lexicon(words, MODEL))
+    assert not groups_by_story_and_word(tags)
+    expected = [(1, 3, 1, [0, 1]), (2, 0, 0, []), (3, 0, 0, []), (4, 1, 0, [1, 0])]
+    assert_same_rows(tags.drop("scores"), expected)

@@ -224,15 +224,10 @@ def tag_every_story(stories: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_
 
     Both lists are empty for a story without a known token, such as one with null text.
     """
-
-    def counts(some: DataFrame) -> DataFrame:
-        words = some.select("story_id", F.explode_outer(tokens_of(some)).alias("word"))
-        return words.groupBy("story_id", "word").count()
-
     k, count = lexicon.model.k, F.col("count")
     entries = lexicon.words if lexicon.is_scored else Lookup(lexicon.table(), "word", 8 * k)
-    words = entries.join(counts(stories), "left", counts(stories.sample(PROBED_SHARE, seed=0)))
-    words = words.select(
+    probe = word_counts(stories.sample(PROBED_SHARE, seed=0))
+    words = entries.join(word_counts(stories), "left", probe).select(
         "story_id",
         "count",
         F.when(F.col("word").isNotNull(), count).otherwise(0).alias("tokens"),
