@@ -51,7 +51,8 @@ def test_tags_are_the_same_when_the_lexicon_is_not_broadcast(spark, data_dir, du
     plan = physical_plan(tags)
     assert_same_rows(tags, duck.execute(STORY_TAGS).fetchall())
     # From the top: Python, the join, counting per story and word, and one tokenising of the texts.
-    steps = "MapInArrow", "SortMergeJoin", "count(1)", "Generate explode(regexp_extract_all"
+    tokenising = "Generate explode(array(sort_array(regexp_extract_all"
+    steps = "MapInArrow", "SortMergeJoin", "Generate inline(words", tokenising
     places = [plan.index(step) for step in steps]
     assert places == sorted(places) and plan.count(steps[-1]) == 1
     assert "regexp_extract_all" not in physical_plan(tagging.evidence_words(stories, lexicon))

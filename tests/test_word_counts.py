@@ -40,3 +40,9 @@ def test_tagging_every_story_counts_one_story_at_a_time(stories, words):
     assert not groups_by_story_and_word(tags)
     expected = [(1, 3, 1, [0, 1]), (2, 0, 0, []), (3, 0, 0, []), (4, 1, 0, [1, 0])]
     assert_same_rows(tags.drop("scores"), expected)
+
+
+def test_votes_are_counted_one_story_at_a_time(stories, words):
+    votes = tagging.tag_by_votes(stories, tagging.hard_lexicon(words, MODEL))
+    assert not groups_by_story_and_word(votes)
+    assert_same_rows(votes, [(1, 0, 2, 2 / 3), (1, 1, 1, 1 / 3), (4, 1, 1, 1.0)])

@@ -131,11 +131,8 @@ def known_words(
     stories: DataFrame, lexicon: Lookup, keys: Sequence[str] = ("story_id",)
 ) -> DataFrame:
     """One row per story and known ``word``: its ``count`` there and its entry in the lexicon."""
-
-    def counts(some: DataFrame) -> DataFrame:
-        return story_tokens(some, keys).groupBy(*keys, "word").count()
-
-    return lexicon.join(counts(stories), probe=counts(stories.sample(PROBED_SHARE, seed=0)))
+    probe = word_counts(stories.sample(PROBED_SHARE, seed=0), keys)
+    return lexicon.join(word_counts(stories, keys), probe=probe)
 
 
 def story_scores(
