@@ -46,3 +46,14 @@ def test_votes_are_counted_one_story_at_a_time(stories, words):
     votes = tagging.tag_by_votes(stories, tagging.hard_lexicon(words, MODEL))
     assert not groups_by_story_and_word(votes)
     assert_same_rows(votes, [(1, 0, 2, 2 / 3), (1, 1, 1, 1 / 3), (4, 1, 1, 1.0)])
+
+
+def test_only_the_story_id_goes_with_each_word_to_a_large_lexicon(stories, words):
+    keys = ["story_id", "site"]
+    stories = stories.replace(4, None, "story_id")
+    large = tagging.soft_lexicon(words, MODEL, broadcast_bytes=0)
+    scores = tagging.story_scores(stories, large, keys)
+    (scoring,) = re.findall(r"MapInArrow.*", physical_plan(scores))
+    assert "site" not in scoring
+    small = tagging.soft_lexicon(words, MODEL)
+    assert_same_rows(scores, tagging.story_scores(stories, small, keys))

@@ -142,7 +142,13 @@ def story_scores(
 
     The first of the ``keys`` tells the stories apart, and the others are carried along.
     """
-    return _mean_posteriors(known_words(stories, lexicon.words, keys), lexicon, keys)
+    story, *carried = keys
+    if lexicon.words.fits or not carried:
+        return _mean_posteriors(known_words(stories, lexicon.words, keys), lexicon, keys)
+    # Words are shuffled to a large lexicon and back. The other keys need not go with each of them.
+    scores = story_scores(stories, lexicon, [story]).withColumnRenamed(story, "_story")
+    same_story = F.col(story).eqNullSafe(F.col("_story"))
+    return stories.select(*keys).join(scores.hint("merge"), same_story).drop("_story")
 
 
 def _mean_posteriors(known: DataFrame, lexicon: SoftLexicon, keys: Sequence[str]) -> DataFrame:
@@ -226,7 +232,8 @@ def tag_every_story(stories: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_
     probe = word_counts(stories.sample(PROBED_SHARE, seed=0))
     words = entries.join(word_counts(stories), "left", probe).select(
         "story_id",
-        "count",
+        # A story without tokens still needs a weight for its row of zeros.
+        F.coalesce(count, F.lit(1)).alias("count"),
         F.when(F.col("word").isNotNull(), count).otherwise(0).alias("tokens"),
         F.when(F.col("posteriors").isNotNull(), count).otherwise(0).alias("known"),
         F.coalesce("posteriors", F.array_repeat(F.lit(0.0), k)).alias("posteriors"),
