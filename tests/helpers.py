@@ -2,15 +2,17 @@
 
 import json
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, DataFrameWriter, PandasCogroupedOps
 
 from topicloom.functions.arrays import to_lists
+from topicloom.runtime import scratch_folder
 
 
 def points_table(spark, matrix, **columns):
@@ -88,3 +90,32 @@ def cogrouped_rows(spark):
 
     with mock.patch.object(PandasCogroupedOps, "applyInArrow", counting):
         yield counters
+
+
+@contextmanager
+def disk_use(spark):
+    """What a block of code holds on disk after each table that it writes, and at its end.
+
+    Each entry counts the scratch tables by name, and the ``shuffles`` whose files still exist.
+    """
+    scratch = Path(scratch_folder(spark, "any")).parent
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def present():
+        files = [path.name for folder in folders for path in folder.glob("*/shuffle_*.data")]
+        tables = {tuple(path.name.rsplit("-", 1)) for path in scratch.glob("*")}
+        return tables | {("shuffles", name.split("_")[1]) for name in files}
+
+    earlier, held, original = present(), [], DataFrameWriter.parquet
+
+    def look():
+        held.append(Counter(name for name, _ in present() - earlier))
+
+    def writing(*arguments, **options):
+        original(*arguments, **options)
+        look()
+
+    with mock.patch.object(DataFrameWriter, "parquet", writing):
+        yield held
+    look()

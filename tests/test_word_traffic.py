@@ -5,8 +5,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from tests.helpers import assert_same_rows, cogrouped_rows, rows_of
+from tests.helpers import assert_same_rows, cogrouped_rows, disk_use, rows_of
+from topicloom.jobs.preparation import learn_word_vectors
 from topicloom.operators import word2vec
+from topicloom.runtime import materialize
 
 
 def test_vectors_are_sent_to_one_wave_of_blocks_at_a_time(spark):
@@ -40,3 +42,46 @@ def test_meetings_are_shuffled_as_lists_and_all_count_in_a_very_long_story(spark
         [(ids[a], ids[b] % 2, ids[b], count) for (a, b), count in expected.items() if a != "rare"],
     )
     assert sent[0][1].value < len(expected)
+
+
+def random_scrapes(spark):
+    words = [first + second for first in "abcde" for second in "abcdefgh"]
+    texts = np.random.default_rng(0).choice(words, (50, 40))
+    rows = [(number, 0, " ".join(text)) for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "story_id bigint, scraped_at bigint, text string")
+
+
+def test_learning_holds_two_passes_of_vectors_and_removes_only_its_own_tables(spark, output):
+    scrapes = materialize(random_scrapes(spark), "tokens")
+    with disk_use(spark) as held:
+        vectors = learn_word_vectors(scrapes, str(output), width=4)
+    assert max(sum(n for name, n in now.items() if "vectors" in name) for now in held) == 2
+    assert set(held[-1]) <= {"shuffles"}
+    assert (vectors.count(), scrapes.count()) == (40, 50)
+
+
+def test_blocks_run_in_tasks_of_their_own_and_share_one_copy_of_the_vectors(spark, monkeypatch):
+    shelved, original = [], word2vec._off_shelf
+
+    def counted(shelves, place):
+        shelved.append(shelves.count())
+        return original(shelves, place)
+
+    monkeypatch.setattr(word2vec, "_off_shelf", counted)
+    settings = word2vec.SkipGramSettings(epochs=1, block_pairs=300)
+    with disk_use(spark) as held:
+        vectors = word2vec.word_vectors(random_scrapes(spark), width=4, settings=settings)
+    assert shelved == [40] * 12
+    assert max(now["shelves"] for now in held) == 1
+    assert sum("/vectors-" in name for name in vectors.inputFiles()) == 6
+
+
+def test_waves_of_counting_and_shelves_change_no_vector(spark, monkeypatch):
+    def learnt():
+        settings = word2vec.SkipGramSettings(epochs=1, row_contexts=25)
+        return rows_of(word2vec.word_vectors(random_scrapes(spark), width=4, settings=settings))
+
+    at_once = learnt()
+    monkeypatch.setattr(word2vec, "MEETINGS_PER_TASK", 3000)
+    monkeypatch.setattr(word2vec, "_BLOCKS_PER_SHELF", 2)
+    assert_same_rows(learnt(), at_once, absolute=1e-5)
