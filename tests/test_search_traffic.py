@@ -59,3 +59,14 @@ def test_placing_words_collects_one_set_of_cell_sums(spark, collected_bytes):
     nearest = np.linalg.norm(matrix[:400] - matrix[400], axis=1).argmin()
     assert_same_rows(placed, [("w400", [words[nearest]], *matrix[nearest, :2])])
     assert max(collected_bytes) < 3 * matrix.nbytes
+
+
+def test_placing_words_does_not_broadcast_a_large_map(spark):
+    matrix = np.random.default_rng(0).normal(size=(30_005, 3))
+    words = np.array([f"w{number:05}" for number in range(len(matrix))])
+    vectors = points_table(spark, matrix, word=words)
+    positions = points_table(spark, matrix[5:, :2], word=words[5:])
+    placed = place_new_words(vectors, positions, 3, SearchSettings(recall=1.0))
+    assert "BroadcastHashJoin [neighbour_id" not in physical_plan(placed)
+    nearest = 5 + np.linalg.norm(matrix[:5, None] - matrix[5:], axis=2).argsort(axis=1)[:, :3]
+    assert_same_rows(placed, zip(words, words[nearest], *matrix[nearest, :2].mean(axis=1).T))
