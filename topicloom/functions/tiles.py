@@ -2,11 +2,18 @@
 
 Most topics of a map lie far from any one tile. Bounds over the tile's box show which of them add
 less than rounding error to every sum, and only the others are evaluated.
+
+The more points a map has, the smaller its tiles are, and the smoother memberships are across one.
+There a membership is a polynomial up to rounding, and its sum over all the tile's points is a
+weighted sum over a small Chebyshev grid (Trefethen, 2013). That is checked for every topic in every
+pass. Where it fails, a finer grid is tried, and in the end the points themselves.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
+from numpy.polynomial.chebyshev import chebpts2, chebvander
 
 from topicloom.functions.gaussians import (
     LARGEST_CANCELLED,
@@ -23,6 +30,11 @@ _STRAY_SHARE = 0.003
 _LOG_NEGLIGIBLE = np.log(2.0**-53)
 # Log-terms up to this size need no scaling against underflow or overflow.
 _SAFE_EXPONENT = 600.0
+_GRID_SIDES = (14, 20, 28, 40)
+# The most that a grid's highest degrees may add to a topic's mass, as a share of it.
+_GRID_TOLERANCE = 1e-11
+# A mixture starts on the grid that suited the one before it. One in so many tries a coarser one.
+_RETRY_EVERY = 8
 
 
 def compact_tiles(points: np.ndarray) -> Iterator[np.ndarray]:
@@ -40,6 +52,42 @@ def compact_tiles(points: np.ndarray) -> Iterator[np.ndarray]:
             yield tile
 
 
+class _Grid:
+    """Nodes in a flat tile's box, with weights that sum any polynomial as the tile's points do."""
+
+    def __init__(self, offsets: np.ndarray, reach: np.ndarray, side: int) -> None:
+        self._offsets, self._reach, self._side = offsets, reach, side
+        # Any topic that bends less than this across the box is too wide to fall between the nodes.
+        self.largest_bend = (side / 4) ** 2
+
+    @cached_property
+    def _rule(self) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes' powers; and those weighted, followed by the weights of the highest degrees."""
+        nodes, degree = chebpts2(self._side), self._side - 1
+        scaled = self._offsets / np.where(self._reach > 0, self._reach, 1.0)
+        moments = chebvander(scaled[:, 0], degree).T @ chebvander(scaled[:, 1], degree)
+        halved = np.where(np.arange(self._side) % degree, 1.0, 0.5)
+        to_series = chebvander(nodes, degree).T * np.outer(halved, halved) * (2 / degree)
+        by_x, by_y = moments @ to_series, moments.T @ to_series
+        tails = [np.outer(to_series[at], by_x[at]).ravel() for at in (-1, -2)]
+        tails += [np.outer(by_y[at], to_series[at]).ravel() for at in (-1, -2)]
+        places = np.stack(np.meshgrid(nodes, nodes, indexing="ij"), axis=-1).reshape(-1, 2)
+        columns = _powers(places * self._reach, np.zeros(2))
+        return columns, np.vstack([columns * (to_series.T @ by_x).ravel(), *tails])
+
+    def sums(self, coefficients: np.ndarray, weights: np.ndarray) -> tuple | None:
+        """A mixture's log-likelihood and moments over the tile, if this grid is fine enough."""
+        columns, weighted = self._rule
+        terms = coefficients @ columns
+        totals = np.exp(terms, out=terms).sum(axis=0)
+        sums = terms @ (weighted * (1 / totals)).T
+        moments, tails = sums[:, : len(columns)], sums[:, len(columns) :]
+        allowed = _GRID_TOLERANCE * (moments[:, 0] + len(self._offsets) * weights)
+        if (np.abs(tails) <= allowed[:, None]).all():
+            return weighted[0] @ np.log(totals), moments
+        return None
+
+
 class TileMoments:
     """Called on a tile, it gives the flat sums of one pass for each of several mixtures."""
 
@@ -48,6 +96,7 @@ class TileMoments:
         self._whitening = np.concatenate([mixture.whitening for mixture in mixtures])
         self._precisions = self._whitening.mT @ self._whitening
         self._log_weights = np.concatenate([mixture.log_weights for mixture in mixtures])
+        self._weights = np.exp(self._log_weights)
         self._log_constants = np.concatenate([mixture.log_constants for mixture in mixtures])
         self._starts = np.cumsum([0, *(mixture.k for mixture in mixtures)])
         count, width = self._means.shape
@@ -71,11 +120,25 @@ class TileMoments:
         log_likelihoods, mass, first, second = self._parts(sums)
         low, high = points.min(axis=0), points.max(axis=0)
         centre = low / 2 + high / 2
-        live, coefficients, sharp, safe = self._near(centre, high / 2 - low / 2)
+        reach = high / 2 - low / 2
+        live, coefficients, sharp, safe, bends = self._near(centre, reach)
+        bends, weights = np.where(safe & ~sharp, bends, np.inf), self._weights[live]
+        sides = [side for side in _GRID_SIDES if len(centre) == 2 and 2 * side**2 <= len(points)]
+        grids, level = [_Grid(points - centre, reach, side) for side in sides], 0
         columns = _powers(points, centre)
         local = np.empty_like(coefficients)
         edges = np.searchsorted(live, self._starts)
         for mixture, (start, end) in enumerate(zip(edges, edges[1:])):
+            if mixture % _RETRY_EVERY == 0:
+                level = max(level - 1, 0)
+            found = None
+            while not found and level < len(grids):
+                if bends[start:end].max() <= grids[level].largest_bend:
+                    found = grids[level].sums(coefficients[start:end], weights[start:end])
+                level += not found
+            if found:
+                log_likelihoods[mixture], local[start:end] = found
+                continue
             terms = coefficients[start:end] @ columns
             # These would lose digits about the tile's centre, and are measured from their mean.
             apart = {}
@@ -103,10 +166,11 @@ class TileMoments:
         return sums
 
     def _near(self, centre: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The components that matter within a box, and for each of them three things.
+        """The components that matter within a box, and for each of them four things.
 
         They are its log-term as a polynomial about the centre, whether it is too sharp for that,
-        and whether its term is safe from underflow and overflow throughout the box.
+        whether its term is safe from underflow and overflow throughout the box, and how far it
+        bends there: a bound on the squared way from the centre to a corner, in its own deviations.
         """
         offsets, sizes = centre - self._means, np.abs(self._precisions)
         whitened = np.einsum("kij,kj->ki", self._whitening, offsets)
@@ -123,7 +187,7 @@ class TileMoments:
         coefficients = np.column_stack([peaks[live] - squared[live] / 2, -slopes[live], quadratic])
         sharp = np.einsum("ki,kii->k", offsets[live] ** 2, sizes[live]) > LARGEST_CANCELLED
         safe = (lowest[live] > -_SAFE_EXPONENT) & (peaks[live] < _SAFE_EXPONENT)
-        return live, coefficients, sharp, safe
+        return live, coefficients, sharp, safe, bend[live]
 
 
 def _powers(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
