@@ -72,6 +72,21 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(rows, name):
+    """The nodes of one name in the plan that has computed some rows, with their metrics."""
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == name:
+            found.append(node)
+        waiting += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+    return found
+
+
 @contextmanager
 def cogrouped_rows(spark):
     """For each cogroup made in a block of code, counters of the rows that reach its two sides."""

tag_new_stories_job: keep posteriors out of the shuffles

Symptom: Tagging 54 MB of stories and word lines shuffled 749 MB.
Evidence: 533 MB were arrays of 41 posteriors, sent to average each word, to join it and to sum each story; the texts were also shuffled twice, 50 MB each time.
Fix: Words with few vectors travel as coordinates and are scored where their story is summed. Words are counted once, and only the commonest, 16 MB at any data size, are broadcast from a large lexicon.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1374 -> 1360 s, shuffle 9.53 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.43 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 390 -> 218 MB; at 6 GB of input CPU 6048 -> 5187 s, shuffle 65.27 -> 13.80 GB, spill 1.03 -> 0.00 GB, read 18.67 -> 20.46 GB, longest task 64 -> 31 s, peak JVM execution memory of a task 977 -> 805 MB; with hot keys, at 1 GB of input CPU 1088 -> 1359 s, shuffle 9.53 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.43 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 390 -> 218 MB.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import to_lists, to_matrix
+from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
 from topicloom.functions.gaussians import (
     EIGENVALUE_CUTOFF,
     TRAINING_FLOOR,
@@ -82,6 +82,27 @@ def densest_component(
     return mixture_scores(features, model, ["component"], cutoff=cutoff)["component"]
 
 
+def mean_posteriors(
+    coordinates: Column | str, model: Mixture, cutoff: float = EIGENVALUE_CUTOFF
+) -> Column:
+    """The mean posteriors of finite vectors that lie end to end in one array; null for none."""
+    gaussians = Gaussians(model, cutoff)
+
+    @F.arrow_udf("array<double>")
+    def average_batch(lists: pa.Array) -> pa.Array:
+        matrix = np.asarray(lists.flatten(), dtype=float).reshape(-1, gaussians.width)
+        sizes = lists.value_lengths().fill_null(0).to_numpy() // gaussians.width
+        owners = np.repeat(np.arange(len(lists)), sizes)
+        sums = np.zeros((len(lists), gaussians.k))
+        for points, owner in zip(row_chunks(matrix, gaussians.k), row_chunks(owners, gaussians.k)):
+            posteriors = _Scores(gaussians, points, TRAINING_FLOOR).posteriors
+            rows, starts = np.unique(owner, return_index=True)
+            sums[rows] += np.add.reduceat(posteriors, starts, axis=1).T
+        return to_lists(sums / np.maximum(sizes, 1)[:, None])
+
+    return F.when(F.array_size(coordinates) > 0, average_batch(coordinates))
+
+
 def _first_best(values: np.ndarray) -> np.ndarray:
     return (values >= values.max(axis=0) - _TIE).argmax(axis=0).astype(np.int32)
 

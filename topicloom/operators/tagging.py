@@ -5,7 +5,7 @@ through a ``Lookup``, so the commonest words cannot pile up in one task.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from topicloom.functions.arrays import row_chunks, to_lists, to_matrix
 from topicloom.functions.barriers import once
 from topicloom.functions.gaussians import EIGENVALUE_CUTOFF, NARROW_WIDTH, Gaussians, memberships
+from topicloom.functions.scores import mean_posteriors
 from topicloom.functions.text import tokens, tokens_of
-from topicloom.functions.vectors import divide, rank_key, sum_vectors
+from topicloom.functions.vectors import divide, is_usable, rank_key, sum_vectors
 from topicloom.mixture import Mixture
 from topicloom.operators.lookup import BROADCAST_BYTES, PROBED_SHARE, Lookup
 from topicloom.operators.ranking import latest, top_per_group
@@ -25,6 +26,15 @@ from topicloom.operators.scoring import attach_model
 from topicloom.runtime import materialize
 
 TAGS_PER_STORY = 3
+# Of a lexicon that is too large to broadcast, only this much goes to every executor.
+COMMON_BYTES = 16 * 2**20
+
+# Longer words never count as common, so that a number of common words bounds their size.
+_COMMON_WORD_BYTES = 64
+# What Spark's hash table adds to every entry.
+_ENTRY_OVERHEAD_BYTES = 128
+# Kept vectors are scored again for every story that fetches them, which pays only for a few.
+_MOST_KEPT_VECTORS = 8
 
 
 @dataclass(frozen=True)
@@ -54,6 +64,14 @@ class SoftLexicon:
         return attach_model(entries, self.model, "posteriors", cutoff=self.cutoff).drop("features")
 
 
+class _CompactLexicon(SoftLexicon):
+    """A word with few vectors holds their ``coordinates``, and null ``posteriors`` until scored."""
+
+    def scored(self, entries: DataFrame) -> DataFrame:
+        mean = mean_posteriors("coordinates", self.model, self.cutoff)
+        return entries.withColumn("posteriors", F.coalesce("posteriors", mean)).drop("coordinates")
+
+
 def soft_lexicon(
     words: DataFrame,
     model: Mixture,
@@ -74,12 +92,34 @@ def averaged_lexicon(
     cutoff: float = EIGENVALUE_CUTOFF,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> SoftLexicon:
-    """As ``soft_lexicon``, for words with many vectors: each gets the mean of their posteriors."""
+    """As ``soft_lexicon``, for words with many vectors: each gets the mean of their posteriors.
+
+    Under a narrow model, a word's few vectors are smaller than that mean, and wait to be scored
+    where they are used. Words with more are summed before the shuffle, so none can crowd a task.
+    """
+    entry_bytes, most = 8 * model.k, min(_MOST_KEPT_VECTORS, model.k // model.width)
+    if model.width > NARROW_WIDTH or not most:
+        entries = _averaged(vectors, model, cutoff)
+        return SoftLexicon(Lookup(entries, "word", entry_bytes, broadcast_bytes), model, cutoff)
+
+    counts = vectors.groupBy("word").count().where(F.col("count") > most)
+    crowded = Lookup(counts, "word", 8, min(broadcast_bytes, COMMON_BYTES))
+    # A lookup deals out a hot word's rows by their plain columns, and an array is none.
+    dealt = vectors.select("word", "features", F.xxhash64("features").alias("_salt"))
+    marked = crowded.join(dealt, "left")
+    can_wait = F.isnull("count") & F.isnotnull("word") & is_usable("features", model.width)
+    coordinates = F.flatten(F.collect_list("features")).alias("coordinates")
+    kept = marked.where(can_wait).groupBy("word").agg(coordinates)
+    averaged = _averaged(marked.where(~can_wait), model, cutoff)
+    entries = kept.unionByName(averaged, allowMissingColumns=True)
+    return _CompactLexicon(Lookup(entries, "word", entry_bytes, broadcast_bytes), model, cutoff)
+
+
+def _averaged(vectors: DataFrame, model: Mixture, cutoff: float) -> DataFrame:
     scored = attach_model(vectors.select("word", "features"), model, "posteriors", cutoff=cutoff)
     total = sum_vectors("posteriors", model.k).alias("total")
     sums = scored.groupBy("word").agg(total, F.count("*").alias("count"))
-    entries = sums.select("word", divide("total", F.col("count")).alias("posteriors"))
-    return SoftLexicon(Lookup(entries, "word", 8 * model.k, broadcast_bytes), model, cutoff)
+    return sums.select("word", divide("total", F.col("count")).alias("posteriors"))
 
 
 def hard_lexicon(words: DataFrame, model: Mixture, **options: float) -> Lookup:
@@ -153,7 +193,7 @@ def story_scores(
 
 def _mean_posteriors(known: DataFrame, lexicon: SoftLexicon, keys: Sequence[str]) -> DataFrame:
     if lexicon.is_scored:
-        runs = known.withColumnRenamed("count", "known_tokens")
+        runs = lexicon.scored(known).withColumnRenamed("count", "known_tokens")
         total = sum_vectors("posteriors", lexicon.model.k, weight="known_tokens")
     else:
         if not lexicon.words.fits:
@@ -222,19 +262,24 @@ def tag_documents(
     return story_scores(stories, lexicon, keys).select(*keys, tags, "known_tokens")
 
 
-def tag_every_story(stories: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_STORY) -> DataFrame:
+def tag_every_story(
+    stories: DataFrame,
+    lexicon: SoftLexicon,
+    n: int = TAGS_PER_STORY,
+    common_bytes: int = COMMON_BYTES,
+) -> DataFrame:
     """Per story: its known and unknown tokens, and its ``n`` best ``components`` and ``scores``.
 
     Both lists are empty for a story without a known token, such as one with null text.
     """
     k, count = lexicon.model.k, F.col("count")
-    entries = lexicon.words if lexicon.is_scored else Lookup(lexicon.table(), "word", 8 * k)
-    probe = word_counts(stories.sample(PROBED_SHARE, seed=0))
-    words = entries.join(word_counts(stories), "left", probe).select(
+    if not lexicon.is_scored:
+        lexicon = replace(lexicon, words=Lookup(lexicon.table(), "word", 8 * k))
+    words = _with_posteriors(stories, lexicon, common_bytes).select(
         "story_id",
         # A story without tokens still needs a weight for its row of zeros.
         F.coalesce(count, F.lit(1)).alias("count"),
-        F.when(F.col("word").isNotNull(), count).otherwise(0).alias("tokens"),
+        F.coalesce(count, F.lit(0)).alias("tokens"),
         F.when(F.col("posteriors").isNotNull(), count).otherwise(0).alias("known"),
         F.coalesce("posteriors", F.array_repeat(F.lit(0.0), k)).alias("posteriors"),
     )
@@ -254,6 +299,35 @@ def tag_every_story(stories: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_
     )
 
 
+def _with_posteriors(stories: DataFrame, lexicon: SoftLexicon, common_bytes: int) -> DataFrame:
+    """As ``word_counts``, with the ``posteriors`` of the known words.
+
+    Of a large lexicon only the commonest words are broadcast. They make up most of any text, so
+    just the rarer ones are shuffled to their entries and back.
+    """
+    if lexicon.words.fits:
+        return word_counts(stories).join(F.broadcast(lexicon.table()), "word", "left")
+    counted = materialize(counted_words(stories), "counted-words")
+    probe = counted.sample(PROBED_SHARE, seed=0).select(F.explode("words.word").alias("word"))
+    entries = F.broadcast(_common_entries(probe, lexicon, common_bytes))
+    words = counted.select("story_id", F.inline_outer("words")).where(~F.col("count").eqNullSafe(0))
+    rare = lexicon.words.join(words.join(entries, "word", "anti"), "left", probe)
+    if "coordinates" in rare.columns:
+        # Each story is brought together before its coordinates turn into far longer posteriors.
+        rare = rare.repartition("story_id")
+    return words.join(entries, "word").unionByName(lexicon.scored(rare))
+
+
+def _common_entries(probe: DataFrame, lexicon: SoftLexicon, most_bytes: int) -> DataFrame:
+    """The probe's commonest words that fit in ``most_bytes``, with ``posteriors`` if known."""
+    n = most_bytes // (8 * lexicon.model.k + _COMMON_WORD_BYTES + _ENTRY_OVERHEAD_BYTES)
+    counts = probe.where(F.octet_length("word") <= _COMMON_WORD_BYTES).groupBy("word").count()
+    words = counts.orderBy(F.desc("count"), "word").limit(n).select("word")
+    words = materialize(words, "common-words")
+    known = lexicon.scored(lexicon.words.table.join(F.broadcast(words), "word", "semi"))
+    return materialize(words.join(F.broadcast(known), "word", "left"), "common-entries")
+
+
 def tag_versions(scrapes: DataFrame, lexicon: SoftLexicon, n: int = TAGS_PER_STORY) -> DataFrame:
     """One row per story with its latest ``scraped_at`` and that version's ``tags``.
 
