@@ -87,6 +87,16 @@ def plan_nodes(rows, name):
     return found
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of an action read from their sources."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def cogrouped_rows(spark):
     """For each cogroup made in a block of code, counters of the rows that reach its two sides."""

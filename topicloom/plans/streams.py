@@ -8,7 +8,7 @@ from topicloom.jobs.upserts import StoryTagTable
 from topicloom.operators.tagging import hard_lexicon
 from topicloom.plans.stories import map_lexicon
 from topicloom.plans.views import gaussian_columns
-from topicloom.runtime import new_folder
+from topicloom.runtime import cached, new_folder
 from topicloom.sources import tables
 from topicloom.sources.tables import MAP_MODEL
 from topicloom.streaming import lines, models, stories
@@ -76,5 +76,6 @@ def stream_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = hard_lexicon(tables.current_positions(spark, data_dir), model)
     output = new_folder(spark, "topic-mentions")
     job = partial(stories.count_mentions, lexicon=lexicon, output=output)
-    replay(_scrapes(spark, data_dir), job)
+    with cached(lexicon.table):
+        replay(_scrapes(spark, data_dir), job)
     return stories.mention_counts(spark, output)

@@ -12,6 +12,7 @@ from topicloom.sources import files
 from topicloom.sources.versions import Versions
 
 _SCRAPE_KEY = ["story_id", "scraped_at"]
+_TOTALS = "day date, component int, mentions bigint, n_scrapes bigint"
 
 
 def tag_arriving_stories(
@@ -36,19 +37,18 @@ def count_mentions(scrapes: DataFrame, lexicon: Lookup, output: str) -> list[Dat
     def add(batch: DataFrame, number: int) -> None:
         dated = batch.withColumns({"batch": F.lit(number).cast("long"), "day": _scrape_day()})
         with cached(dated.dropDuplicates(_SCRAPE_KEY)) as unique:
-            days = [row.day for row in unique.select("day").distinct().collect()]
-            stored = batch.sparkSession.read.schema(unique.drop("text").schema).parquet(keys_path)
-            seen = stored.where(F.col("day").isin(days) & (F.col("batch") < number))
-            fresh = unique.join(seen, _SCRAPE_KEY, "anti")
-            counts = daily_mentions(fresh, lexicon)
-            if before := totals.get(number - 1):
-                counts = counts.unionByName(spark.read.schema(counts.schema).parquet(before.path))
-            summed = counts.groupBy("day", "component").agg(
-                F.sum("mentions").alias("mentions"), F.sum("n_scrapes").alias("n_scrapes")
-            )
-            totals.publish(summed.write.parquet, number)
-            new_keys = fresh.drop("text").hint("rebalance", "day")
-            new_keys.write.parquet(keys_path, mode="append", partitionBy="day")
+            seen = _stored_keys(unique, keys_path).where(F.col("batch") < number)
+            # Both writes need the repeats. They are partitioned and sorted as the batch is, so a
+            # merge join takes them out without a shuffle.
+            with cached(unique.select(*_SCRAPE_KEY).join(seen, _SCRAPE_KEY, "semi")) as repeats:
+                record(unique.join(repeats.hint("merge"), _SCRAPE_KEY, "anti"), number)
+
+    def record(fresh: DataFrame, number: int) -> None:
+        before = totals.get(number - 1)
+        earlier = spark.read.schema(_TOTALS).parquet(before.path) if before else None
+        totals.publish(daily_mentions(fresh, lexicon, earlier).write.parquet, number)
+        new_keys = fresh.drop("text").hint("rebalance", "day")
+        new_keys.write.parquet(keys_path, mode="append", partitionBy="day")
 
     writer = scrapes.select(*_SCRAPE_KEY, "text").writeStream.foreachBatch(add)
     return [writer.option("checkpointLocation", f"{output}/checkpoint")]
@@ -59,15 +59,35 @@ def mention_counts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(_mention_totals(spark, output).current_path())
 
 
-def daily_mentions(scrapes: DataFrame, lexicon: Lookup) -> DataFrame:
-    """Per ``day`` and ``component`` of distinct scrapes: its tokens, and the scrapes with any."""
+def daily_mentions(
+    scrapes: DataFrame, lexicon: Lookup, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Per ``day`` and ``component`` of distinct scrapes: its tokens, and the scrapes with any.
+
+    An ``earlier`` result for other scrapes is added in the same aggregation.
+    """
     known = known_words(scrapes, lexicon, _SCRAPE_KEY)
-    per_scrape = known.groupBy(*_SCRAPE_KEY, "component").agg(F.sum("count").alias("count"))
-    return per_scrape.groupBy(_scrape_day().alias("day"), "component").agg(
-        F.sum("count").alias("mentions"), F.count("*").alias("n_scrapes")
+    per_scrape = known.groupBy(*_SCRAPE_KEY, "component").agg(F.sum("count").alias("mentions"))
+    counts = per_scrape.select(
+        _scrape_day().alias("day"), "component", "mentions", F.lit(1).alias("n_scrapes")
+    )
+    if earlier is not None:
+        counts = counts.unionByName(earlier)
+    return counts.groupBy("day", "component").agg(
+        F.sum("mentions").alias("mentions"), F.sum("n_scrapes").alias("n_scrapes")
     )
 
 
+def _stored_keys(scrapes: DataFrame, keys_path: str) -> DataFrame:
+    """The keys stored for the days of some scrapes. No other day's folder is listed or read."""
+    spark = scrapes.sparkSession
+    days = set(files.list_names(spark, keys_path))
+    if days:
+        days &= {f"day={row.day}" for row in scrapes.select("day").distinct().collect()}
+    reader = spark.read.schema(scrapes.drop("text").schema).option("basePath", keys_path)
+    return reader.parquet(*(f"{keys_path}/{day}" for day in sorted(days)))
+
+
 def _scrape_day() -> Column:
     return F.col("scraped_at").cast("date")
 
