@@ -11,6 +11,7 @@ from topicloom.operators.lookup import Lookup
 from topicloom.operators.tagging import hard_lexicon
 from topicloom.plans import streams
 from topicloom.sources import tables
+from topicloom.sources.vector_text import vectors_for_model
 from topicloom.streaming import stories
 from topicloom.streaming.replay import run_available
 
@@ -70,3 +71,28 @@ def test_odd_and_repeated_scrapes_are_counted_across_batches(spark, tmp_path, de
     # A null key equals no stored one, so such a scrape counts once in each batch that holds it.
     expected = [(MONDAY.date(), 0, 4, 3), (None, 1, 2, 2), (date(999, 1, 1), 1, 1, 1)]
     assert_same_rows(stories.mention_counts(spark, str(tmp_path)), expected)
+
+
+def test_the_width_is_checked_without_reading_the_lines_again(spark, output):
+    # Made up for the test: every tenth line is cut short.
+    lines = spark.range(1000).selectExpr("if(id % 10 = 0, 'cut,1', 'whole,1,2') as line")
+    assert rows_read(spark, lambda: vectors_for_model(lines, 2, str(output))) == 1000
+
+
+# Made up for the test: null, repeated and damaged lines.
+@pytest.mark.parametrize(
+    "texts, n_good",
+    [
+        ([], 0),
+        ([None, "", ",1,2"], 0),
+        (["a,1,2", "a,1,2", "b,1", "b,1", None], 2),
+        (["a,1,2", "b,1", "c,1,2,3"], 1),
+        (["a,1,2", "b,x", "b,x", "c", "c"], 1),
+    ],
+)
+def test_bad_lines_pass_unless_one_other_width_prevails(spark, output, texts, n_good):
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    assert_same_rows(vectors_for_model(lines, 2, f"{output}/as-is"), n_good * [("a", [1.0, 2.0])])
+    wider = spark.createDataFrame((n_good + 1) * [("d,1,2,3,4",)], "line string")
+    with pytest.raises(ValueError, match="the model has width 2, but the vectors have 4"):
+        vectors_for_model(lines.union(wider), 2, f"{output}/wider")
